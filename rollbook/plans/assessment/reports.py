@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.functions.text import capitalised
 from rollbook.operators.frames import summarise
-from rollbook.plans.directory.hierarchy import ALL_DEPTHS, LEVELS, SCOPE, UNIT_DEPTHS, in_scopes, roll_up
+from rollbook.plans.directory.hierarchy import ALL_DEPTHS, IS_SCHOOL_LEVEL, SCOPE, UNIT_DEPTHS, in_scopes, roll_up
 from rollbook.workspace import materialize
 
-IS_SCHOOL_LEVEL = f"level IN {LEVELS[4]}"
 GENDER = "CASE sex WHEN 'male' THEN 'Boys' WHEN 'female' THEN 'Girls' END"
 
 

@@ -15,6 +15,7 @@ from rollbook.plans.enrolment.summaries import cohorts, pupils
 from rollbook.sources.tables import Tables
 
 MARK_BANDS = 5
+SEAT_KEY = ["stuid", "ayid", "school_type"]
 
 # A percentage of the attainable marks in hundredths, held within 0 and 100.
 SCORE = f"int(least({rounded_quotient('10000 * greatest(marks, 0)', 'attainable')}, 10000))"
@@ -98,15 +99,18 @@ def with_programme(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(assessments, "assid").join(programme_rules(tables), "pid")
 
 
-def at_schools(rows: DataFrame, tables: Tables, *class_columns: str) -> DataFrame:
-    """Credit rows about a student in a programme to the schools through which the student takes part.
+def seats(tables: Tables, *class_columns: str) -> DataFrame:
+    """Where each student can take part: a distinct row per year and school, or per class given 'clid'.
 
-    That needs an enrolment of any status in the programme's year, at a school of the programme's
-    type. A row comes out once per school, or once per class if `class_columns` include 'clid'.
+    An enrolment of any status will do. It counts for the programmes of its year and its school's type.
     """
     classes = cohorts(tables).join(typed_schools(tables), "sid")
-    seats = tables.enrolments.join(classes, "clid").selectExpr("stuid", "ayid", "school_type", "sid", *class_columns)
-    return rows.join(pupils(tables), "stuid").join(seats.distinct(), ["stuid", "ayid", "school_type"])
+    return tables.enrolments.join(classes, "clid").selectExpr(*SEAT_KEY, "sid", *class_columns).distinct()
+
+
+def at_schools(rows: DataFrame, tables: Tables, *class_columns: str) -> DataFrame:
+    """Credit rows about a known student in a programme to each of the student's `seats` in it."""
+    return rows.join(pupils(tables), "stuid").join(seats(tables, *class_columns), SEAT_KEY)
 
 
 def participants(tables: Tables) -> DataFrame:

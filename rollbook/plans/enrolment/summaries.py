@@ -87,10 +87,14 @@ def by_scope(enrolment: DataFrame, school_paths: DataFrame) -> DataFrame:
     return rolled.selectExpr("ayid", "level", "scope_id", "name", *HEADCOUNTS)
 
 
+def with_language(enrolment: DataFrame) -> DataFrame:
+    """Add `language`, the mother tongue without differences of case and padding."""
+    return enrolment.withColumn("language", title_cased(trimmed("mt")))
+
+
 def languages(enrolment: DataFrame) -> DataFrame:
-    """Students per school and mother tongue in one year's summary, whatever its case and padding."""
-    labelled = enrolment.withColumn("language", title_cased(trimmed("mt")))
-    return summarise(labelled, ["sid", "language"], students="sum(num)")
+    """Students per school and language in one year's summary."""
+    return summarise(with_language(enrolment), ["sid", "language"], students="sum(num)")
 
 
 def leading_languages(counts: DataFrame, keep: int = 4) -> DataFrame:

@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SINGLE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. `settings` override the defaults; `master` is best left to spark-submit."""
-    builder = SparkSession.builder.appName("rollbook").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session, leaving the master and the cluster's size to spark-submit."""
+    return SparkSession.builder.appName("rollbook").config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
+
+
+def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on this machine alone."""
+    return build_session({"spark.master": f"local[{cores}]", **SINGLE_MACHINE, **(overrides or {})})
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import stack, summarise
+
 
 def finished_batches(spark: SparkSession, folder: str, label: str = "batch") -> list[int]:
     """The numbers of the completely written batches in a folder, ascending."""
@@ -65,6 +67,14 @@ class KeyedTable:
             versions = self._versions(snapshots, later).unionByName(changes.withColumn("batch", F.lit(batch)))
             write_batch(self._latest(versions), self.folder, batch, "snapshot")
 
+    def add(self, increments: DataFrame, batch: int) -> None:
+        """Upsert the keys in `increments`, adding their rows' numbers to what was stored before this batch."""
+        counters = [name for name in increments.columns if name not in self.keys]
+        rows = stack([self._versions(*self._live_batches(batch)), increments])
+        sums = {name: f"coalesce(max_by({name}, batch), 0) + sum(if(batch IS NULL, {name}, 0))" for name in counters}
+        totals = summarise(rows, self.keys, **sums, _changed="bool_or(batch IS NULL)")
+        self.upsert(totals.where("_changed").drop("_changed"), batch)
+
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         def earlier(label: str) -> list[int]:
             return [n for n in finished_batches(self.spark, self.folder, label) if before is None or n < before]

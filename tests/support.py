@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.schema import SOURCE_TABLES
-from rollbook.session import build_session
+from rollbook.session import local_session
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -26,17 +24,9 @@ _SPARK_TYPES = {
 }
 
 
-def local_session(scratch: Path) -> SparkSession:
-    spark = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-        },
-    )
+def start_session(scratch: Path, **overrides: str) -> SparkSession:
+    folders = {"spark.checkpoint.dir": str(scratch / "shared"), "spark.sql.warehouse.dir": str(scratch / "warehouse")}
+    spark = local_session(overrides=folders | overrides)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -45,21 +35,6 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SOURCE_TABLES:
