@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import hot_groups
+from rollbook.operators.skew import broadcast_if_small, hot_groups
 from rollbook.workspace import materialize
 
 
 def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `pos`, counting each group's rows from 1 in ascending `order`, which must leave no ties."""
+    """Add `pos`, counting each group's rows from 1 in ascending `order` (nulls first), which must leave no ties."""
     if hot_groups(frame, group).isEmpty():
         window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
         return frame.selectExpr("*", f"row_number() OVER ({window}) AS pos")
@@ -36,7 +36,7 @@ def _number_in_slices(frame: DataFrame, group: Sequence[str], order: Sequence[st
         "sum(_rows) OVER (PARTITION BY _group ORDER BY _slice) - _last AS _offset",
         "sum(_rows) OVER (PARTITION BY _group) AS _size",
     )
-    numbered = slices.join(materialize(offsets), ["_group", "_slice"])
+    numbered = slices.join(broadcast_if_small(materialize(offsets)), ["_group", "_slice"])
     return numbered.selectExpr(*frame.columns, "_row + _offset AS _position", "_size")
 
 
@@ -53,7 +53,7 @@ def with_place(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
         f"sum(tied) OVER (PARTITION BY {keys} ORDER BY {value} DESC) - tied + 1 AS place",
         f"sum(tied) OVER (PARTITION BY {keys}) AS entrants",
     )
-    return frame.join(materialize(places), [*group, value])
+    return frame.join(broadcast_if_small(materialize(places)), [*group, value])
 
 
 def summarise_with_medians(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import broadcast_if_small, salted_join
 from rollbook.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -63,7 +63,7 @@ def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
     frequencies = materialize(summarise(postings, ["token"], frequency="count(*)"))
     keys = materialize(
         _tokens(bars, "probe")
-        .join(frequencies, "token", "left")
+        .join(broadcast_if_small(frequencies), "token", "left")
         .selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY frequency NULLS FIRST, token) AS rarity")
         .selectExpr("*", "explode(sequence(int(length(probe) * bar / (2 - bar)), int(length(probe) * (2 - bar) / bar))) size")
         .selectExpr("*", "int(ceil(bar * (length(probe) + size) / 2)) AS needed")

@@ -17,6 +17,8 @@ from rollbook.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
+BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 8 * 2**20
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -24,6 +26,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the files behind it are small; a larger one is joined by shuffle.
+
+    It is for tables with few keys, such as questions, where a shuffle would pile all facts into a few
+    tasks. That should not hinge on whether a cluster has switched automatic broadcasts off.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= limit else lookup
+
+
 def hot_groups(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys with more than `limit` rows, and the number of `_parts` that each must be cut into."""
     limit = limit or group_limit(frame.sparkSession)
@@ -47,7 +60,7 @@ def salted_join(
     hot = hot_groups(facts, keys, max(1, group_limit(facts.sparkSession) // fan_out))
     if hot.isEmpty():
         return facts.join(other, list(keys), how)
-    hot = materialize(hot)
+    hot = broadcast_if_small(materialize(hot))
     salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
     every_salt = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
     cut = facts.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_parts")

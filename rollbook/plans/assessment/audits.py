@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from rollbook.functions.numbers import percent
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
-from rollbook.plans.assessment.results import programme_rules, results
+from rollbook.operators.skew import broadcast_if_small
+from rollbook.plans.assessment.results import programme_rules, results, with_programme
 from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, paths, roll_up, typed_schools
 from rollbook.sources.tables import Tables
 
@@ -52,14 +53,8 @@ def reconciliation(tables: Tables) -> DataFrame:
                       WHEN size(types) = 0 THEN 'no_school'
                       WHEN NOT array_contains(types, school_type) THEN 'wrong_type'
                       ELSE 'counted' END AS outcome"""
-    judged = (
-        results(tables)
-        .join(tables.students.selectExpr("stuid", "true AS known"), "stuid", "left")
-        .join(tables.assessments.selectExpr("assid", "pid"), "assid", "left")
-        .join(programme_rules(tables), "pid", "left")
-        .join(attended, ["stuid", "ayid"], "left")
-        .selectExpr("assid", outcome)
-    )
+    sitters = results(tables).join(tables.students.selectExpr("stuid", "true AS known"), "stuid", "left")
+    judged = with_programme(sitters, tables, "left").join(attended, ["stuid", "ayid"], "left").selectExpr("assid", outcome)
     return summarise(judged, ["assid", "outcome"], students="count(*)")
 
 
@@ -93,7 +88,7 @@ def _discrimination(tables: Tables) -> DataFrame:
     sitting = "OVER (PARTITION BY stuid, assid)"
     with_rest = (
         tables.evaluations.where("mark IS NOT NULL")
-        .join(tests, "qid")
+        .join(broadcast_if_small(tests), "qid")
         .selectExpr("qid", "mark", f"sum(mark) {sitting} - mark AS rest", f"count(*) {sitting} AS answered")
         .where("answered > 1")
     )

@@ -115,6 +115,12 @@ def band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shifts(tallies(tables), paths(tables))
 
 
+def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which band the students of each baseline band ended, which tells whether the weakest moved up too."""
+    tables = Tables(spark, data_dir)
+    return standings.transitions(results.band_pairs(tables), paths(tables))
+
+
 def student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each student out of 100 on every marked assessment, and place them among all who sat it."""
     return standings.student_places(results.scores(Tables(spark, data_dir)))

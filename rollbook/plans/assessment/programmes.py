@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.hierarchy import SCOPE, in_scopes
 
 
 def headers(programmes: DataFrame) -> DataFrame:
     """Name, starting year and partner of each programme."""
-    return programmes.selectExpr("pid", "name", "year(start_date) AS year", "partner")
+    return broadcast_if_small(programmes.selectExpr("pid", "name", "year(start_date) AS year", "partner"))
 
 
 def with_header(rows: DataFrame, programmes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.functions.text import capitalised
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.hierarchy import ALL_DEPTHS, IS_SCHOOL_LEVEL, SCOPE, UNIT_DEPTHS, in_scopes, roll_up
 from rollbook.workspace import materialize
 
@@ -29,11 +30,15 @@ def scope_sums(
 
 
 def shares(tallies: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per scope, `keys` and band: its `students`, the group's `total` participants and the share `pct`."""
+    """Per scope, `keys` and band: its `students`, the group's `total` participants and the share `pct`.
+
+    `keys` include programme and cohort. Shuffling by just those lets later windows over a cohort run in place.
+    """
     counts = scope_sums(tallies, paths, [*keys, "band"], students="num", participants="participants")
     total = f"sum(participants) OVER (PARTITION BY {', '.join([*SCOPE, *keys])}) AS total"
     return (
-        counts.selectExpr(*SCOPE, *keys, "band", "students", total)
+        counts.repartition(*SCOPE, "pid", "cohort")
+        .selectExpr(*SCOPE, *keys, "band", "students", total)
         .where("band IS NOT NULL")
         .withColumn("pct", percent("students", "total"))
     )
@@ -97,7 +102,7 @@ def assessment_shares(tallies: DataFrame, paths: DataFrame) -> DataFrame:
 def with_assessment(rows: DataFrame, assessments: DataFrame) -> DataFrame:
     """Add the assessment's name and start date. Rows stay keyed by `assid`, as names repeat."""
     details = assessments.selectExpr("assid", "name AS assessment", "start_date")
-    return rows.join(details, "assid")
+    return rows.join(broadcast_if_small(details), "assid")
 
 
 def progress(tallies: DataFrame, paths: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.hierarchy import typed_schools
 from rollbook.plans.enrolment.summaries import cohorts, pupils
 from rollbook.sources.tables import Tables
@@ -54,7 +55,7 @@ def answers(tables: Tables) -> DataFrame:
         "qid", "assid", "if(maxmarks > 0, bigint(maxmarks * 100), NULL) AS maximum"
     )
     graded = tables.evaluations.withColumn("grade", null_if_empty(trimmed("grade")))
-    return graded.join(questions, "qid").selectExpr(
+    return graded.join(broadcast_if_small(questions), "qid").selectExpr(
         "stuid",
         "assid",
         "grade",
@@ -90,13 +91,17 @@ def scores(tables: Tables) -> DataFrame:
 
 def programme_rules(tables: Tables) -> DataFrame:
     """Each programme's academic year, the type of school it runs in and its kind of result."""
-    return tables.programmes.selectExpr("pid", "ayid", "btype AS school_type", "kind")
+    return broadcast_if_small(tables.programmes.selectExpr("pid", "ayid", "btype AS school_type", "kind"))
 
 
-def with_programme(rows: DataFrame, tables: Tables) -> DataFrame:
+def assessment_roles(tables: Tables) -> DataFrame:
+    """Each assessment's programme, and whether it is a baseline."""
+    return broadcast_if_small(tables.assessments.selectExpr("assid", "pid", "baseline"))
+
+
+def with_programme(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add `pid`, `baseline` and the programme's rules to rows with an `assid`."""
-    assessments = tables.assessments.selectExpr("assid", "pid", "baseline")
-    return rows.join(assessments, "assid").join(programme_rules(tables), "pid")
+    return rows.join(assessment_roles(tables), "assid", how).join(programme_rules(tables), "pid", how)
 
 
 def seats(tables: Tables, *class_columns: str) -> DataFrame:
@@ -127,7 +132,7 @@ def school_scores(tables: Tables) -> DataFrame:
 def score_pairs(tables: Tables) -> DataFrame:
     """Per student, programme and school: the mean baseline score `before` and the final score `after`, in percent."""
     tables = only_baselines_and_finals(tables)
-    staged = scores(tables).join(tables.assessments.selectExpr("assid", "pid", "baseline"), "assid")
+    staged = scores(tables).join(assessment_roles(tables), "assid")
     per_student = summarise(
         staged,
         ["stuid", "pid"],
@@ -142,3 +147,11 @@ def score_pairs(tables: Tables) -> DataFrame:
         "final / 100 AS after",
         "final * baselines > baseline_sum AS improved",
     )
+
+
+def band_pairs(tables: Tables) -> DataFrame:
+    """Per student, school and baseline assessment (`assid`): the `baseline_band` and the programme's `final_band`."""
+    tables = only_baselines_and_finals(tables)
+    final_band = f"max(if(baseline, NULL, {band_of()})) OVER (PARTITION BY stuid, pid) AS final_band"
+    banded = with_programme(results(tables), tables).selectExpr("*", f"{band_of()} AS baseline_band", final_band)
+    return at_schools(banded.where("baseline AND baseline_band IS NOT NULL AND final_band IS NOT NULL"), tables)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.numbers import rounded_quotient
+from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_place
 from rollbook.plans.assessment.reports import scope_sums
@@ -45,6 +45,14 @@ def gains(pairs: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
+def transitions(band_pairs: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per unit, baseline assessment and baseline band: how its students divide over the final bands."""
+    start = ("pid", "assid", "baseline_band")
+    moves = scope_sums(band_pairs, paths, [*start, "final_band"], UNIT_DEPTHS, students="1")
+    total = f"sum(students) OVER (PARTITION BY {', '.join([*SCOPE, *start])}) AS total"
+    return moves.selectExpr("*", total).withColumn("pct", percent("students", "total"))
+
+
 def parity(school_scores: DataFrame, paths: DataFrame) -> DataFrame:
     """Per scope and assessment: boys' and girls' numbers and mean scores, and the girls' mean over the boys'."""
     sums = scope_sums(

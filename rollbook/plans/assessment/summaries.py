@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import stack, summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.assessment.results import only_assessments, participants
 from rollbook.schema import Field, table
 from rollbook.sources.store import replace_partition, write_table
@@ -43,7 +44,7 @@ def tallies_from_summaries(participation: DataFrame, bands: DataFrame, assessmen
             bands.selectExpr("*", "0L AS participants"),
         ]
     )
-    return rows.join(assessments.selectExpr("assid", "baseline"), "assid")
+    return rows.join(broadcast_if_small(assessments.selectExpr("assid", "baseline")), "assid")
 
 
 def participation(tally_rows: DataFrame) -> DataFrame:

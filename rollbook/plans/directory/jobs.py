@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.directory import hierarchy, listings, profiles
+from rollbook.plans.directory import duplicates, hierarchy, listings, profiles
 from rollbook.sources.store import write_listings
 from rollbook.sources.tables import Tables
 from rollbook.workspace import output_folder
@@ -60,6 +60,16 @@ def village_schools(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_listings(items, output_folder(spark, out_dir), "village_listings", ["village"])
 
 
+def village_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the villages to choose from, each with its number of schools; the null village holds those without one."""
+    return listings.village_names(Tables(spark, data_dir).schools)
+
+
+def duplicate_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find schools entered twice, by official code or by name and place, as they split one school's figures."""
+    return duplicates.suspects(Tables(spark, data_dir).schools)
+
+
 def hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each boundary to its root, to find the cycles, lost parents and wrong levels that hide schools.
 

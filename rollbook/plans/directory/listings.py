@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import stack
+from rollbook.operators.frames import stack, summarise
 from rollbook.operators.ranking import with_position
 from rollbook.plans.directory.hierarchy import SCOPE, chains, level_at
 from rollbook.sources.tables import Tables
@@ -40,3 +40,8 @@ def by_village(schools: DataFrame) -> DataFrame:
     """The schools of each village, numbered by stored name. Villages are told apart by exact spelling only."""
     members = schools.where("area IS NOT NULL").selectExpr("sid", "area AS village", "name")
     return with_position(members, ["village"], ["name", "sid"]).withColumn("name", capitalised("name"))
+
+
+def village_names(schools: DataFrame) -> DataFrame:
+    """Each distinct `village`, null included, with its number of schools."""
+    return summarise(schools.selectExpr("area AS village"), ["village"], schools="count(*)")

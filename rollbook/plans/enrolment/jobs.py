@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.directory.hierarchy import paths
-from rollbook.plans.enrolment import movement, reach, summaries
+from rollbook.plans.enrolment import movement, needs, reach, summaries
 from rollbook.schema import REPORTING_YEAR
 from rollbook.sources.store import write_table
 from rollbook.sources.tables import Tables
@@ -34,7 +34,8 @@ def scope_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_counts(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Count each school's students by mother tongue, merging spellings that differ only in case or padding."""
-    return summaries.languages(summaries.summary(Tables(spark, data_dir), year))
+    tables = Tables(spark, data_dir)
+    return summaries.languages(summaries.roll(tables, year)).join(tables.schools, "sid", "left_semi")
 
 
 def top_languages(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
@@ -55,6 +56,16 @@ def double_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.counted_twice(Tables(spark, data_dir))
 
 
+def medium_of_instruction_gap(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Show per scope what share of students is not taught in their mother tongue, to direct language support."""
+    return needs.language_gaps(Tables(spark, data_dir), year)
+
+
+def over_age_students(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Show per unit and cohort what share of students is two or more years older than usual, a sign of falling behind."""
+    return needs.over_age(Tables(spark, data_dir), year)
+
+
 def approx_children_reached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many different children each unit has ever enrolled, and ever evaluated.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.enrolment.summaries import active, counted
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
@@ -40,7 +41,7 @@ def flows(tables: Tables) -> DataFrame:
     followed_years = totals.where("has_next_year").select("ayid").distinct()
     return (
         totals.where("students > 0")
-        .join(materialize(followed_years), "ayid")
+        .join(broadcast_if_small(materialize(followed_years)), "ayid")
         .selectExpr("int(ayid) AS ayid", "sid", "students", "repeated", "advanced", "moved", "departed")
     )
 

@@ -93,8 +93,9 @@ def with_language(enrolment: DataFrame) -> DataFrame:
 
 
 def languages(enrolment: DataFrame) -> DataFrame:
-    """Students per school and language in one year's summary."""
-    return summarise(with_language(enrolment), ["sid", "language"], students="sum(num)")
+    """Students per school and language in one year's enrolment. Spellings are counted first, then relabelled."""
+    spellings = summarise(enrolment, ["sid", "mt"], num="sum(num)")
+    return summarise(with_language(spellings).repartition("sid"), ["sid", "language"], students="sum(num)")
 
 
 def leading_languages(counts: DataFrame, keep: int = 4) -> DataFrame:

@@ -31,6 +31,11 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.coverage(Tables(spark, data_dir))
 
 
+def stray_school_points(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
+    """List the points to correct: those far from the rest of their cluster, left at 0 0, or with lon and lat swapped."""
+    return layers.strays(Tables(spark, data_dir).schools, km)
+
+
 def schools_within_radius(spark: SparkSession, data_dir: str, km: float = WALKING_KM) -> DataFrame:
     """List the schools within walking distance of each unit's map point, whichever unit they belong to."""
     return access.around_boundaries(Tables(spark, data_dir), km)

@@ -1,16 +1,18 @@
-"""What the map shows, and how complete it is."""
+"""What the map shows, and how complete and how right it is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.numbers import percent
-from rollbook.functions.points import located, with_point
+from rollbook.functions.points import haversine_km, located, with_point
 from rollbook.functions.text import title_cased
 from rollbook.operators.frames import stack
 from rollbook.operators.ranking import summarise_with_medians
 from rollbook.plans.directory.hierarchy import LEVELS, SCOPE, UNIT_DEPTHS, in_scopes, paths, typed_schools
+from rollbook.plans.directory.listings import village_names
 from rollbook.sources.tables import Tables
+from rollbook.workspace import materialize
 
 # The layers that a boundary's point may belong to, and the zooms at which each depth is drawn.
 BOUNDARY_LAYERS = ("District", "Block", "Cluster", "PreSchoolDistrict", "Project", "Circle")
@@ -33,7 +35,7 @@ def school_points(tables: Tables) -> DataFrame:
 
 def villages(schools: DataFrame) -> DataFrame:
     """The distinct village names, which the map offers as a list without points."""
-    return schools.select("area").distinct().selectExpr("'village' AS level", "0L AS id", "area AS name")
+    return village_names(schools).selectExpr("'village' AS level", "0L AS id", "village AS name")
 
 
 def layers(tables: Tables) -> DataFrame:
@@ -62,3 +64,19 @@ def coverage(tables: Tables) -> DataFrame:
     return units.withColumn("pct", percent("located", "schools")).selectExpr(
         *SCOPE, "schools", "located", "pct", "lon", "lat", *extent
     )
+
+
+def strays(schools: DataFrame, km: float) -> DataFrame:
+    """The schools more than `km` from the median point of their boundary's schools, with the likely `cause`.
+
+    It takes three located schools to say where a boundary lies.
+    """
+    points = materialize(located(schools.select("sid", "bid", "coord")))
+    medians = summarise_with_medians(points, ["bid"], ["lon", "lat"], "sid", peers="count(*)").where("peers >= 3")
+    centres = materialize(medians.selectExpr("bid", "lon AS centre_lon", "lat AS centre_lat"))
+    distances = {
+        "km": haversine_km("lon", "lat", "centre_lon", "centre_lat"),
+        "km_if_swapped": haversine_km("lat", "lon", "centre_lon", "centre_lat"),
+    }
+    cause = f"CASE WHEN lon = 0 AND lat = 0 THEN 'zero' WHEN km_if_swapped <= {km} THEN 'swapped' ELSE 'far' END AS cause"
+    return points.join(centres, "bid").withColumns(distances).where(f"km > {km}").selectExpr(*points.columns, "km", cause)

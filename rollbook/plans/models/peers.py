@@ -40,7 +40,8 @@ def grouped(schools: DataFrame, groups: int) -> DataFrame:
         return schools.selectExpr("*", "0 AS peer_group")
     points = schools.withColumn("features", array_to_vector(F.array(*FEATURES)))
     laid_out = points.repartition(2 + count // _SCHOOLS_PER_TASK, "sid").sortWithinPartitions("sid")
-    model = KMeans(k=groups, seed=_SEED, maxIter=50, tol=1e-3).fit(laid_out)
+    # The default block solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=_SEED, maxIter=50, tol=1e-3, solver="row").fit(laid_out)
     means = [tuple(mean) for mean in model.clusterCenters()]
     numbers = ", ".join(str(sorted(means).index(mean)) for mean in means)
     return model.transform(points).selectExpr(*schools.columns, f"array({numbers})[prediction] AS peer_group")

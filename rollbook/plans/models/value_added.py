@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 
 
 def fit(pairs: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def residuals(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each school's mean final score, the mean that its programme's line expects, and the difference."""
     schools = summarise(pairs, ["pid", "sid"], students="count(*)", baseline="avg(before)", actual="avg(after)")
     return (
-        schools.join(lines, "pid")
+        schools.join(broadcast_if_small(lines), "pid")
         .selectExpr("pid", "sid", "students", "slope", "intercept", "actual", "intercept + slope * baseline AS expected")
         .selectExpr("*", "actual - expected AS value_added")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.sources.tables import Tables
 
 # The answers that confirm a facility, in lower case, and the two verdicts.
@@ -59,7 +60,8 @@ def unpacked(forms: DataFrame, questions: DataFrame) -> DataFrame:
     carried = [name for name in forms.columns if name != "chkboxes"]
     last_first = forms.selectExpr(*carried, "reverse(split(chkboxes, ',')) AS pieces")
     named = last_first.selectExpr("*", f"transform(pieces, piece -> {field_of('piece')}) AS fields")
-    answered = named.selectExpr("*", "explode_outer(array_distinct(fields)) AS field").join(questions, "field")
+    each_field = named.selectExpr("*", "explode_outer(array_distinct(fields)) AS field")
+    answered = each_field.join(broadcast_if_small(questions), "field")
     answer = "split_part(element_at(pieces, int(array_position(fields, field))), '|', 2) AS answer"
     return answered.selectExpr(*carried, "field", "sqid", "qtext", answer)
 

@@ -80,12 +80,14 @@ class StoryStore:
 
     def ingest(self, forms: DataFrame, story_questions: DataFrame, batch: int | None = None) -> None:
         """Check and store a delivery as the next batch, or as batch number `batch`, which is safe to repeat."""
-        done = self._batches()
-        batch = max(done, default=-1) + 1 if batch is None else batch
+        finished = self._finished()
+        if batch is None:
+            # A number that a failed delivery has used in any table is skipped, so two deliveries never mix.
+            batch = max(set.union(*finished), default=-1) + 1
         questions = answers.catalog(story_questions)
         checked = judged(forms, questions)
         with_photos = checked.where("reason IS NULL")
-        known_photos = self._rows("photo_contents", [number for number in done if number < batch])
+        known_photos = self._rows("photo_contents", [n for n in set.intersection(*finished) if n < batch])
 
         def store(name: str, rows: DataFrame) -> None:
             write_batch(rows, f"{self.folder}/{name}", batch)
@@ -110,7 +112,7 @@ class StoryStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """The current rows of the five tables, by name."""
-        batches = self._batches()
+        batches = sorted(set.intersection(*self._finished()))
         rows = {name: self._rows(name, batches) for name in STORE_SCHEMAS}
         if len(batches) > 1:
             newest = summarise(stack([rows["stories"], rows["story_quarantine"]]), ["story_id"], batch="max(batch)")
@@ -129,9 +131,8 @@ class StoryStore:
             .fillna(0, ["answers", "photos"])
         )
 
-    def _batches(self) -> list[int]:
-        finished = (set(finished_batches(self.spark, f"{self.folder}/{name}")) for name in STORE_SCHEMAS)
-        return sorted(set.intersection(*finished))
+    def _finished(self) -> list[set[int]]:
+        return [set(finished_batches(self.spark, f"{self.folder}/{name}")) for name in STORE_SCHEMAS]
 
     def _rows(self, name: str, batches: list[int]) -> DataFrame:
         return read_batches(self.spark, f"{self.folder}/{name}", STORE_SCHEMAS[name], batches)

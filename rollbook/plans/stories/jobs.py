@@ -52,6 +52,12 @@ def visit_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.digest(Tables(spark, data_dir).stories)
 
 
+def visit_priorities(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Order each cluster's open schools by how overdue a visit is, so that volunteers go where nothing is known."""
+    tables = Tables(spark, data_dir)
+    return visits.overdue(tables, school_genders(tables, year))
+
+
 def duplicate_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits posted again under a new id, which inflate visit counts, and name the original of each."""
     return visits.repeated_posts(Tables(spark, data_dir).stories)

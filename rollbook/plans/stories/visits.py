@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.forms import visit_text
+from rollbook.functions.forms import visit_date, visit_text
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_position
 from rollbook.operators.skew import with_group_totals
 from rollbook.plans.stories.answers import once
+from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
 
@@ -50,3 +51,21 @@ def repeated_posts(stories: DataFrame) -> DataFrame:
     return grouped.where("story_id != original.story_id").selectExpr(
         "story_id", "original.story_id AS original_id", "sid", "posts"
     )
+
+
+def overdue(tables: Tables, genders: DataFrame) -> DataFrame:
+    """Each open school's `last_visit`, numbered within its boundary: never visited first, then longest ago.
+
+    Among equals the larger school comes first. A visit dated after its story arrived is not believed.
+    """
+    arrival_day = "date_from_unix_date(int(unix_seconds(received_at) div 86400))"
+    dated = tables.stories.withColumn("visited", visit_date("dateofvisit"))
+    latest = summarise(dated, ["sid"], last_visit=f"max(if(visited <= {arrival_day}, visited, NULL))")
+    schools = (
+        tables.schools.where("status != 0")
+        .join(latest, "sid", "left")
+        .join(genders, "sid", "left")
+        .selectExpr("sid", "bid", "last_visit", "coalesce(boys + girls, 0) AS students")
+    )
+    ordered = materialize(schools).selectExpr("*", "-students AS smallness")
+    return with_position(ordered, ["bid"], ["last_visit", "smallness", "sid"]).drop("smallness")

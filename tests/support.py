@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from pathlib import Path
@@ -86,3 +87,27 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     assert not tables
     return str(folder)
+
+
+def components_of(edges) -> set[frozenset]:
+    """Connected components by repeated merging."""
+    groups: dict[int, frozenset] = {}
+    for a, b in edges:
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+            groups.update(dict.fromkeys(merged, merged))
+    return set(groups.values())
+
+
+def documents_in(folder: str) -> list[dict]:
+    files = sorted(Path(folder).rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def data_files(folder: str) -> dict[str, bytes]:
+    return {str(file): file.read_bytes() for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
+def one_chain(btype: int = 1) -> list[dict]:
+    """District 1, block 2 and cluster 3."""
+    return [{"bid": bid, "parent": bid - 1, "name": f"UNIT {bid}", "btype": btype, "hid": 8 + bid} for bid in (1, 2, 3)]
