@@ -20,29 +20,41 @@ DEFAULT_GROUP_LIMIT = 50_000
 BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 2**20
 
+_STORED_ROW_BYTES = 32
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task is asked to handle."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads. Spark reports a source of unknown size as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if the files behind it are small; a larger one is joined by shuffle.
+    """Mark a filtered or aggregated table for broadcast if its files are small; a larger one is joined by shuffle.
 
     It is for tables with few keys, such as questions, where a shuffle would pile all facts into a few
     tasks. That should not hinge on whether a cluster has switched automatic broadcasts off.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= limit else lookup
+    return F.broadcast(lookup) if _input_bytes(lookup) <= limit else lookup
 
 
-def hot_groups(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+def _hot_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys with more than `limit` rows, and the number of `_parts` that each must be cut into."""
-    limit = limit or group_limit(frame.sparkSession)
     return summarise(frame, keys, _parts=f"ceil(count(*) / {limit})").where("_parts > 1")
 
 
+def has_hot_group(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    """Whether some key has more rows than one task should take. Files too small to burden a task are not counted."""
+    limit = limit or group_limit(frame.sparkSession)
+    return _input_bytes(frame) > limit * _STORED_ROW_BYTES and not _hot_groups(frame, keys, limit).isEmpty()
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -57,10 +69,10 @@ def salted_join(
     only that key's rows of `other` are copied to each part. `fan_out` is about how many partners a
     row may meet; the parts shrink in proportion.
     """
-    hot = hot_groups(facts, keys, max(1, group_limit(facts.sparkSession) // fan_out))
-    if hot.isEmpty():
+    limit = max(1, group_limit(facts.sparkSession) // fan_out)
+    if not has_hot_group(facts, keys, limit):
         return facts.join(other, list(keys), how)
-    hot = broadcast_if_small(materialize(hot))
+    hot = broadcast_if_small(materialize(_hot_groups(facts, keys, limit)))
     salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
     every_salt = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
     cut = facts.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_parts")
@@ -71,7 +83,7 @@ def salted_join(
 def with_group_totals(frame: DataFrame, group: Sequence[str], spread_by: Sequence[str], **measures: str) -> DataFrame:
     """Add SQL aggregates over each row's whole group. Null keys form groups like any other."""
     keys = ", ".join(group)
-    if hot_groups(frame, group).isEmpty():
+    if not has_hot_group(frame, group):
         return frame.selectExpr("*", *(f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in measures.items()))
     keyed = frame.selectExpr("*", f"struct({keys}) AS _group")
     return salted_join(keyed, summarise(keyed, ["_group"], **measures), ["_group"], spread_by).drop("_group")

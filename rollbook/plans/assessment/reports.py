@@ -15,7 +15,15 @@ from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.functions.text import capitalised
 from rollbook.operators.frames import summarise
 from rollbook.operators.skew import broadcast_if_small
-from rollbook.plans.directory.hierarchy import ALL_DEPTHS, IS_SCHOOL_LEVEL, SCOPE, UNIT_DEPTHS, in_scopes, roll_up
+from rollbook.plans.directory.hierarchy import (
+    ALL_DEPTHS,
+    IS_SCHOOL_LEVEL,
+    SCOPE,
+    UNIT_DEPTHS,
+    in_scopes,
+    per_scope,
+    roll_up,
+)
 from rollbook.workspace import materialize
 
 GENDER = "CASE sex WHEN 'male' THEN 'Boys' WHEN 'female' THEN 'Girls' END"
@@ -29,19 +37,19 @@ def scope_sums(
     return roll_up(per_school, paths, keys, depths, **{name: f"sum({name})" for name in terms})
 
 
+def band_counts(tallies: DataFrame, paths: DataFrame, keys: Sequence[str], **more_terms: str) -> DataFrame:
+    """Per scope, `keys` and band, the null band included: `students` and what it adds to the `participants`."""
+    return scope_sums(tallies, paths, [*keys, "band"], students="num", participants="participants", **more_terms)
+
+
 def shares(tallies: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per scope, `keys` and band: its `students`, the group's `total` participants and the share `pct`.
+    """Per scope, `keys` and band: its `students`, the group's `total` participants and the share `pct`."""
+    return _with_share(band_counts(tallies, paths, keys), per_scope(*keys))
 
-    `keys` include programme and cohort. Shuffling by just those lets later windows over a cohort run in place.
-    """
-    counts = scope_sums(tallies, paths, [*keys, "band"], students="num", participants="participants")
-    total = f"sum(participants) OVER (PARTITION BY {', '.join([*SCOPE, *keys])}) AS total"
-    return (
-        counts.repartition(*SCOPE, "pid", "cohort")
-        .selectExpr(*SCOPE, *keys, "band", "students", total)
-        .where("band IS NOT NULL")
-        .withColumn("pct", percent("students", "total"))
-    )
+
+def _with_share(counts: DataFrame, group_window: str) -> DataFrame:
+    totalled = counts.selectExpr("* EXCEPT (participants)", f"sum(participants) OVER ({group_window}) AS total")
+    return totalled.where("band IS NOT NULL").withColumn("pct", percent("students", "total"))
 
 
 def with_language(tallies: DataFrame) -> DataFrame:
@@ -58,11 +66,11 @@ def baseline_cohorts(tallies: DataFrame, paths: DataFrame) -> DataFrame:
         girls="sum(if(sex = 'female', participants, 0))",
         total="sum(participants)",
     )
-    per_scope = roll_up(
+    cohorts = roll_up(
         per_school, paths, ["pid", "cohort", "name"], boys="sum(boys)", girls="sum(girls)", total="sum(total)"
     )
-    programme = "OVER (PARTITION BY level, scope_id, pid)"
-    return per_scope.withColumn("name", capitalised("name")).selectExpr(
+    programme = f"OVER ({per_scope('pid')})"
+    return cohorts.withColumn("name", capitalised("name")).selectExpr(
         "*", f"sum(boys) {programme} AS all_boys", f"sum(girls) {programme} AS all_girls"
     )
 
@@ -107,37 +115,40 @@ def with_assessment(rows: DataFrame, assessments: DataFrame) -> DataFrame:
 
 def progress(tallies: DataFrame, paths: DataFrame, assessments: DataFrame) -> DataFrame:
     """Band shares of each assessment, with `pos` numbering a cohort's assessments of a programme in time order."""
-    in_time_order = "dense_rank() OVER (PARTITION BY level, scope_id, pid, cohort ORDER BY start_date NULLS LAST, assid)"
-    return with_assessment(assessment_shares(tallies, paths), assessments).selectExpr(
-        *(*SCOPE, "cohort", "assid", "band", "pid", "assessment", "start_date"),
-        *(f"{in_time_order} AS pos", "students", "total", "pct"),
+    counts = with_assessment(band_counts(tallies, paths, ["cohort", "assid", "pid"]), assessments)
+    # An assessment's rows tie in this order, so one sort gives both their total and their number.
+    in_time_order = f"{per_scope('pid', 'cohort')} ORDER BY start_date NULLS LAST, assid"
+    return (
+        _with_share(counts, f"{in_time_order} RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+        .withColumn("pos", F.expr(f"dense_rank() OVER ({in_time_order})"))
+        .select(*SCOPE, "cohort", "assid", "band", "pid", "assessment", "start_date", "pos", "students", "total", "pct")
     )
 
 
-def _beside_scopes(school_rows: DataFrame, scope_rows: DataFrame, paths: DataFrame, depths: Sequence[int]) -> DataFrame:
+def _beside_scopes(schools: DataFrame, scope_rows: DataFrame, paths: DataFrame, depths: Sequence[int]) -> DataFrame:
     # `scope_rows` is a stored table: Spark broadcasts it if small, else splits a large district's partition.
-    lookups = in_scopes(school_rows.join(paths, "sid"), depths, named=True).withColumn("name", capitalised("name"))
-    return lookups.join(scope_rows, [*SCOPE, "cohort", "assid"])
+    lookups = in_scopes(schools.join(paths, "sid"), depths, named=True).withColumn("name", capitalised("name"))
+    return lookups.select(*schools.columns, "btype", *SCOPE, "name").join(
+        scope_rows, ["scope_id", "level", "cohort", "assid"]
+    )
 
 
 def ancestor_totals(tallies: DataFrame, paths: DataFrame) -> DataFrame:
     """Each school's participants per cohort and assessment beside those of its three ancestors."""
-    per_scope = materialize(totals(tallies, paths))
-    own = per_scope.where(IS_SCHOOL_LEVEL).selectExpr("scope_id AS sid", "cohort", "assid", "total AS school_total")
-    return _beside_scopes(own, per_scope, paths, UNIT_DEPTHS).selectExpr(
+    stored = materialize(totals(tallies, paths))
+    own = stored.where(IS_SCHOOL_LEVEL).selectExpr("scope_id AS sid", "cohort", "assid", "total AS school_total")
+    return _beside_scopes(own, stored.where(f"NOT {IS_SCHOOL_LEVEL}"), paths, UNIT_DEPTHS).select(
         "sid", "cohort", "assid", "level", "pid", "scope_id", "name", "total", "school_total"
     )
 
 
 def comparisons(stored_shares: DataFrame, paths: DataFrame) -> DataFrame:
-    """The shares of a school's four scopes, for each cohort and assessment in which the school has a band.
+    """Give each school (`sid`) the rows of its four scopes, for each cohort and assessment in which it has a row.
 
-    `stored_shares` holds `assessment_shares` and is read twice.
+    `stored_shares` is keyed by scope, cohort and assessment and is read twice. The scope's `name` is added.
     """
     own = stored_shares.where(IS_SCHOOL_LEVEL).selectExpr("scope_id AS sid", "cohort", "assid").distinct()
-    return _beside_scopes(own, stored_shares, paths, ALL_DEPTHS).selectExpr(
-        "sid", "btype", "cohort", "assid", "level", "band", "pid", "name", "pct"
-    )
+    return _beside_scopes(own, stored_shares, paths, ALL_DEPTHS)
 
 
 def shifts(tallies: DataFrame, paths: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def shifts(tallies: DataFrame, paths: DataFrame) -> DataFrame:
         final_num="if(baseline, 0, num)",
         final_all="if(baseline, 0, participants)",
     )
-    cohort = f"OVER (PARTITION BY {', '.join(group)})"
+    cohort = f"OVER ({per_scope('pid', 'cohort')})"
     hundredths = counts.selectExpr(
         *group,
         "band",

@@ -8,7 +8,7 @@ from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_place
 from rollbook.plans.assessment.reports import scope_sums
-from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, roll_up
+from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, per_scope, roll_up
 from rollbook.workspace import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -49,7 +49,7 @@ def transitions(band_pairs: DataFrame, paths: DataFrame) -> DataFrame:
     """Per unit, baseline assessment and baseline band: how its students divide over the final bands."""
     start = ("pid", "assid", "baseline_band")
     moves = scope_sums(band_pairs, paths, [*start, "final_band"], UNIT_DEPTHS, students="1")
-    total = f"sum(students) OVER (PARTITION BY {', '.join([*SCOPE, *start])}) AS total"
+    total = f"sum(students) OVER ({per_scope(*start)}) AS total"
     return moves.selectExpr("*", total).withColumn("pct", percent("students", "total"))
 
 
@@ -65,7 +65,7 @@ def parity(school_scores: DataFrame, paths: DataFrame) -> DataFrame:
         girls_sum="if(sex = 'female', score, 0)",
     )
     means = sums.selectExpr(
-        *(*SCOPE, "assid", "boys", "girls"),
+        "* EXCEPT (boys_sum, girls_sum)",
         "try_divide(boys_sum, 100 * boys) AS boys_mean",
         "try_divide(girls_sum, 100 * girls) AS girls_mean",
     )

@@ -41,6 +41,11 @@ def level_at(depth: int) -> str:
     return f"if(btype = {PRESCHOOL_TYPE}, '{preschool_level}', '{school_level}')"
 
 
+def per_scope(*keys: str) -> str:
+    """SQL that partitions a window by scope and `keys`. The id leads, as it settles most comparisons of the sort."""
+    return f"PARTITION BY {', '.join(['scope_id', 'level', *keys])}"
+
+
 def chains(boundaries: DataFrame) -> DataFrame:
     """Each boundary (l3) that has a parent (l2) and a grandparent (l1), with the grandparent's `btype`."""
     bottom = boundaries.selectExpr("bid AS l3_id", "name AS l3_name", "parent AS l2_id")

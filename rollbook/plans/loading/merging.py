@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.frames import summarise
 from rollbook.schema import DUMPED_SCHOOL, SCHOOL_ATTRIBUTES, SCHOOLS
 from rollbook.sources.batches import finished_batches, read_batches, write_batch
-from rollbook.sources.dumps import LINE, conformed, statements
+from rollbook.sources.dumps import LINE, statements, typed_row
 from rollbook.sources.store import write_table
 from rollbook.workspace import materialize, side_by_side
 
@@ -18,7 +18,9 @@ _REQUIRED = [field.name for field in SCHOOLS.fields if field.required]
 
 def delivered_schools(lines: DataFrame) -> DataFrame:
     """Every school statement of the dumps, typed and defaulted but not checked."""
-    return conformed(statements(lines), DUMPED_SCHOOL).selectExpr(*LINE, "id AS sid", "aid", *DELIVERED_COLUMNS, "text")
+    schools = statements(lines).where(f"table_name = '{DUMPED_SCHOOL.name}'")
+    typed = schools.selectExpr(*LINE, "text", f"{typed_row(DUMPED_SCHOOL)} AS school").select("*", "school.*")
+    return typed.selectExpr(*LINE, "id AS sid", "aid", *DELIVERED_COLUMNS, "text")
 
 
 def merged(schools: DataFrame, changes: DataFrame) -> DataFrame:

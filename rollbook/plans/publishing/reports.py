@@ -4,101 +4,111 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import capitalised
 from rollbook.operators.frames import stack, summarise
 from rollbook.plans.assessment import programmes
-from rollbook.plans.assessment.reports import GENDER, comparisons, scope_sums, shares, with_assessment, with_language
+from rollbook.plans.assessment.reports import GENDER, band_counts, comparisons, with_assessment, with_language
 from rollbook.plans.assessment.summaries import tallies_from_summaries
 from rollbook.plans.directory.hierarchy import SCOPE, level_at, paths, scopes
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
 _DOCUMENT = (*SCOPE, "pid")
+_CHART = ("pid", "section", "cohort", "item", "assid")
 
-# The fields of each section's entries, in the order that sorts them.
-_SECTIONS = {
-    "cohorts": "cohort, boys, girls",
-    "baseline": "cohort, band, pct",
-    "gender": "cohort, item AS gender, band, pct",
-    "language": "cohort, item AS language, band, pct",
-    "progress": "start_date, cohort, assid, assessment, band, pct",
-    "comparison": "start_date, cohort, assid, assessment, item AS level, name, band, pct",
+# What a chart of each section shows besides its cohort and its bands.
+_ASSESSMENT = "chart.assid, chart.assessment, chart.start_date"
+_SECTION_FIELDS = {
+    "baseline": "chart.boys, chart.girls",
+    "gender": "chart.item AS gender",
+    "language": "chart.item AS language",
+    "progress": _ASSESSMENT,
+    "comparison": f"{_ASSESSMENT}, chart.item AS level, chart.name",
 }
-# What tells a section's entries of one cohort and band apart once they are flattened.
-_ITEMS = {
+# What tells a section's charts of one cohort apart once a document is flattened.
+_SECTION_ITEMS = {
     "baseline": "'all'",
-    "gender": "entry.gender",
-    "language": "entry.language",
-    "progress": "string(entry.assid)",
-    "comparison": "concat(entry.assid, '/', entry.level)",
+    "gender": "chart.gender",
+    "language": "chart.language",
+    "progress": "string(chart.assid)",
+    "comparison": "concat(chart.assid, '/', chart.level)",
 }
 
 
 def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> DataFrame:
     """One nested row per scope and programme with any band, from the two summaries.
 
-    A document has one entry per cohort, band and gender, language or assessment, so its size does
-    not depend on how many students or schools the scope has.
+    Each section is a list of charts, ordered by assessment date and then cohort. There is one chart
+    per cohort and gender, language or assessment, so a document does not grow with its scope.
     """
     school_paths = paths(tables)
-    tallies = tallies_from_summaries(participation, bands, tables.assessments)
-    all_shares = materialize(shares(_in_sections(tallies), school_paths, ["pid", "cohort", "section", "item", "assid"]))
-    progress = all_shares.where("section = 'progress'")
-    compared = comparisons(progress, school_paths).selectExpr(
+    own = materialize(_charts(tallies_from_summaries(participation, bands, tables.assessments), school_paths))
+    progress = own.where("section = 'progress'")
+    compared = comparisons(progress, school_paths).withColumnRenamed("level", "compared_level")
+    compared = compared.selectExpr(
+        "* EXCEPT (scope_id, section, item)",
         f"{level_at(4)} AS level",
-        *("sid AS scope_id", "pid", "'comparison' AS section", "cohort", "assid", "level AS item", "name", "band", "pct"),
+        "sid AS scope_id",
+        "'comparison' AS section",
+        "compared_level AS item",
     )
-    cohorts = scope_sums(
-        tallies.where("baseline"),
-        school_paths,
-        ["pid", "cohort"],
-        boys="if(sex = 'male', participants, 0)",
-        girls="if(sex = 'female', participants, 0)",
-    )
-    entries = stack(
-        [
-            all_shares.where("section != 'progress'"),
-            with_assessment(stack([progress, compared]), tables.assessments),
-            cohorts.selectExpr("*", "'cohorts' AS section"),
-        ]
+    charts = stack([own.where("section != 'progress'"), with_assessment(stack([progress, compared]), tables.assessments)])
+    chart = "start_date IS NULL, start_date, cohort, assid, section, item, assessment, name, boys, girls, bands"
+    listed = summarise(charts.repartition(*SCOPE), ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
+    sections = (
+        f"transform(filter(charts, chart -> chart.section = '{section}'),"
+        f" chart -> struct(chart.cohort, {fields}, chart.bands)) AS {section}"
+        for section, fields in _SECTION_FIELDS.items()
     )
-    nested = summarise(
-        entries,
-        _DOCUMENT,
-        all_boys="coalesce(sum(boys), 0)",
-        all_girls="coalesce(sum(girls), 0)",
-        **{name: _section(name) for name in _SECTIONS},
+    headcounts = (
+        f"aggregate(charts, 0L, (total, chart) -> total + if(chart.section = 'baseline', chart.{name}, 0)) AS {name}"
+        for name in ("boys", "girls")
     )
     names = scopes(tables).select(*SCOPE, "name").distinct().withColumn("name", capitalised("name"))
     return (
-        nested.where("size(progress) > 0")
-        .join(programmes.headers(tables.programmes).withColumnRenamed("name", "programme"), "pid")
+        listed.where("array_contains(charts.section, 'progress')")
         .join(names, list(SCOPE))
-        .selectExpr(*_DOCUMENT, "name", "programme", "year", "partner", "all_boys AS boys", "all_girls AS girls", *_SECTIONS)
+        .join(programmes.headers(tables.programmes).withColumnRenamed("name", "programme"), "pid")
+        .selectExpr(*_DOCUMENT, "name", "programme", "year", "partner", *headcounts, *sections)
     )
 
 
-def _in_sections(tallies: DataFrame) -> DataFrame:
-    """Repeat each tally for every section that counts it, so that one roll-up serves all four."""
+def _charts(tallies: DataFrame, school_paths: DataFrame) -> DataFrame:
+    """One row per chart of each scope, with its `bands`. One roll-up serves all four sections."""
     sections = f"""stack(4, 'progress', '', assid,
                             'baseline', '', NULL,
                             'gender', {GENDER}, NULL,
                             'language', language, NULL) AS (section, item, assid)"""
-    repeated = with_language(tallies).selectExpr("sid", "pid", "cohort", "band", "num", "participants", "baseline", sections)
-    return repeated.where("item IS NOT NULL AND (baseline OR section = 'progress')")
-
-
-def _section(name: str) -> str:
-    """SQL for one section's entries in order, with undated assessments last."""
-    entry = f"struct(start_date IS NULL AS undated, struct({_SECTIONS[name]}) AS entry)"
-    return f"sort_array(collect_list({entry}) FILTER (WHERE section = '{name}')).entry"
+    in_sections = with_language(tallies).selectExpr("* EXCEPT (assid)", sections)
+    counts = band_counts(
+        in_sections.where("item IS NOT NULL AND (baseline OR section = 'progress')"),
+        school_paths,
+        _CHART,
+        boys="if(sex = 'male', participants, 0)",
+        girls="if(sex = 'female', participants, 0)",
+    )
+    charts = summarise(
+        counts,
+        ["scope_id", "level", *_CHART],
+        boys="sum(boys)",
+        girls="sum(girls)",
+        total="sum(participants)",
+        counts="sort_array(collect_list(struct(band, students)) FILTER (WHERE band IS NOT NULL))",
+    )
+    pct = f"{rounded_quotient('10000 * entry.students', 'total')} / 100"
+    # A baseline chart stays even without bands, since it carries its cohort's boys and girls.
+    return charts.where("size(counts) > 0 OR section = 'baseline'").selectExpr(
+        "* EXCEPT (total, counts)", f"transform(counts, entry -> struct(entry.band, {pct} AS pct)) AS bands"
+    )
 
 
 def percentages(reports: DataFrame) -> DataFrame:
     """One flat row per percentage in the documents, each with its document's header."""
     sections = ", ".join(
-        f"transform({name}, entry -> struct('{name}' AS section, entry.cohort AS cohort, {item} AS item,"
-        " entry.band AS band, entry.pct AS pct))"
-        for name, item in _ITEMS.items()
+        f"transform({section}, chart -> struct('{section}' AS section, chart.cohort, {item} AS item, chart.bands))"
+        for section, item in _SECTION_ITEMS.items()
     )
-    return reports.selectExpr(*_DOCUMENT, f"inline(concat({sections}))", "name", "programme", "boys", "girls")
+    header = ("name", "programme", "boys", "girls")
+    charts = reports.selectExpr(*_DOCUMENT, *header, f"inline(concat({sections}))")
+    return charts.selectExpr(*_DOCUMENT, "section", "cohort", "item", "inline(bands)", *header)

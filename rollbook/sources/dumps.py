@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.points import point
 from rollbook.functions.text import trimmed
-from rollbook.operators.frames import stack
 from rollbook.operators.integrity import sql_literal, value_rules
 from rollbook.schema import Field, TableSpec
-from rollbook.workspace import materialize
 
 DUMP_FOLDER = "load"
 LINE = ("file_path", "line_no")
@@ -63,30 +61,27 @@ def cells(parsed: DataFrame) -> DataFrame:
     )
 
 
-def conformed(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The statements for one table, with that table's columns added: bound by name, typed and defaulted.
+def typed_row(spec: TableSpec) -> str:
+    """SQL for a statement's values as a struct of the table's columns: bound by name, typed and defaulted.
 
     A default fills only an omitted column, not an explicit NULL. A value of the wrong type becomes null.
     """
-    columns = (f"{_typed(field)} AS `{field.name}`" for field in spec.fields)
-    return parsed.where(f"table_name = '{spec.name}'").selectExpr("*", *columns)
+    return "struct(" + ", ".join(f"{_typed(field)} AS `{field.name}`" for field in spec.fields) + ")"
 
 
-def validated(lines: DataFrame, specs: Sequence[TableSpec]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split lines into each table's valid rows and the rejects (file_path, line_no, text, reason).
+def validated(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Each line with its typed row, in a column named after the table, and the `reason` to reject it, if any.
 
     The reason is 'syntax' for a malformed line, another table, or an unknown or repeated column,
     and 'value' for a row that breaks its table's specification.
     """
-    parsed = materialize(statements(lines))
-    known = ", ".join(sql_literal(spec.name) for spec in specs)
-    foreign = parsed.where(f"table_name IS NULL OR table_name NOT IN ({known})")
-    valid, rejects = {}, [foreign.selectExpr(*LINE, "text", "'syntax' AS reason")]
+    rows = (f"if(table_name = '{spec.name}', {typed_row(spec)}, NULL) AS {spec.name}" for spec in specs)
+    reason = F.lit("syntax")
     for spec in specs:
-        rows = conformed(parsed, spec).withColumn("reason", _fault(spec))
-        valid[spec.name] = rows.where("reason IS NULL").select(*LINE, "text", *spec.columns)
-        rejects.append(rows.where("reason IS NOT NULL").select(*LINE, "text", "reason"))
-    return valid, stack(rejects)
+        declared = ", ".join(map(sql_literal, spec.columns))
+        fits = F.expr(f"table_name = '{spec.name}' AND size(array_intersect(names, array({declared}))) = size(names)")
+        reason = F.when(fits, F.when(_has_bad_value(spec), "value")).otherwise(reason)
+    return statements(lines).selectExpr("*", *rows).withColumn("reason", reason).drop("names", "literals")
 
 
 def _given(field: Field) -> str:
@@ -102,12 +97,13 @@ def _typed(field: Field) -> str:
     return f"try_cast({text} AS {field.type})"
 
 
-def _fault(spec: TableSpec):
-    declared = ", ".join(map(sql_literal, spec.columns))
-    misnamed = F.expr(f"size(array_intersect(names, array({declared}))) < size(names)")
-    rules = [broken for field in spec.fields for _, broken in value_rules(field)]
-    rules += [f"`{f.name}` IS NULL AND {_given(f)} IS NOT NULL" for f in spec.fields if f.type != "string"]
-    bad_value = F.expr(" OR ".join(rules))
-    for field in (field for field in spec.fields if field.is_point):
-        bad_value |= F.isnotnull(field.name) & F.isnull(point(field.name))
-    return F.when(misnamed, "syntax").when(bad_value, "value")
+def _has_bad_value(spec: TableSpec) -> Column:
+    faults = []
+    for field in spec.fields:
+        value = f"{spec.name}.`{field.name}`"
+        faults += [F.expr(broken) for _, broken in value_rules(field, value)]
+        if field.type != "string":
+            faults.append(F.expr(f"{value} IS NULL AND {_given(field)} IS NOT NULL"))
+        if field.is_point:
+            faults.append(F.isnotnull(value) & F.isnull(point(value)))
+    return F.array_contains(F.array(*faults), True)
