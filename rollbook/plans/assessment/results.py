@@ -20,12 +20,10 @@ SEAT_KEY = ["stuid", "ayid", "school_type"]
 
 # A percentage of the attainable marks in hundredths, held within 0 and 100.
 SCORE = f"int(least({rounded_quotient('10000 * greatest(marks, 0)', 'attainable')}, 10000))"
-
-
-def band_of(grade: str = "grade", marks: str = "marks", attainable: str = "attainable") -> str:
-    """SQL for a result's band under the programme's `kind`: the best grade, or the fifth of the marks reached."""
-    fifth = f"least(greatest({MARK_BANDS} * {marks} div {attainable}, 0), {MARK_BANDS - 1})"
-    return f"CASE WHEN kind = 'grade' THEN {grade} WHEN kind = 'mark' AND {attainable} > 0 THEN string({fifth}) END"
+# A result's band under the programme's kind: the best grade, or the fifth of the marks that was reached.
+BAND = f"""CASE WHEN kind = 'grade' THEN grade
+                WHEN kind = 'mark' AND attainable > 0
+                THEN string(least(greatest({MARK_BANDS} * marks div attainable, 0), {MARK_BANDS - 1})) END"""
 
 
 def only_assessments(tables: Tables, assessments: DataFrame) -> Tables:
@@ -104,24 +102,30 @@ def with_programme(rows: DataFrame, tables: Tables, how: str = "inner") -> DataF
     return rows.join(assessment_roles(tables), "assid", how).join(programme_rules(tables), "pid", how)
 
 
-def seats(tables: Tables, *class_columns: str) -> DataFrame:
-    """Where each student can take part: a distinct row per year and school, or per class given 'clid'.
+def class_seats(tables: Tables) -> DataFrame:
+    """The classes through which a student can take part in the programmes of a year and type of school.
 
-    An enrolment of any status will do. It counts for the programmes of its year and its school's type.
+    An enrolment of any status will do. Repeated rows merge before they are shuffled.
     """
-    classes = cohorts(tables).join(typed_schools(tables), "sid")
-    return tables.enrolments.join(classes, "clid").selectExpr(*SEAT_KEY, "sid", *class_columns).distinct()
+    enrolled = tables.enrolments.select("stuid", "clid", "ayid").distinct()
+    return enrolled.join(cohorts(tables).join(typed_schools(tables), "sid"), "clid")
+
+
+def school_seats(tables: Tables) -> DataFrame:
+    """The same per school, however many of its classes the student is in."""
+    classes = tables.classes.join(typed_schools(tables), "sid")
+    return tables.enrolments.join(classes, "clid").select(*SEAT_KEY, "sid").distinct()
 
 
-def at_schools(rows: DataFrame, tables: Tables, *class_columns: str) -> DataFrame:
-    """Credit rows about a known student in a programme to each of the student's `seats` in it."""
-    return rows.join(pupils(tables), "stuid").join(seats(tables, *class_columns), SEAT_KEY)
+def at_schools(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Credit rows about a known student in a programme to each school through which the student takes part."""
+    return rows.join(pupils(tables), "stuid").join(school_seats(tables), SEAT_KEY)
 
 
 def participants(tables: Tables) -> DataFrame:
-    """One row per student, assessment and class, with the student's `band`, null if they have none."""
-    banded = with_programme(results(tables), tables).selectExpr("*", f"{band_of()} AS band")
-    return at_schools(banded, tables, "clid", "cohort")
+    """One row per known student, assessment and class, with the student's `band`, null if they have none."""
+    banded = with_programme(results(tables), tables).selectExpr("*", f"{BAND} AS band")
+    return banded.join(pupils(tables), "stuid").join(class_seats(tables), SEAT_KEY)
 
 
 def school_scores(tables: Tables) -> DataFrame:
@@ -152,6 +156,6 @@ def score_pairs(tables: Tables) -> DataFrame:
 def band_pairs(tables: Tables) -> DataFrame:
     """Per student, school and baseline assessment (`assid`): the `baseline_band` and the programme's `final_band`."""
     tables = only_baselines_and_finals(tables)
-    final_band = f"max(if(baseline, NULL, {band_of()})) OVER (PARTITION BY stuid, pid) AS final_band"
-    banded = with_programme(results(tables), tables).selectExpr("*", f"{band_of()} AS baseline_band", final_band)
+    final_band = f"max(if(baseline, NULL, {BAND})) OVER (PARTITION BY stuid, pid) AS final_band"
+    banded = with_programme(results(tables), tables).selectExpr("*", f"{BAND} AS baseline_band", final_band)
     return at_schools(banded.where("baseline AND baseline_band IS NOT NULL AND final_band IS NOT NULL"), tables)

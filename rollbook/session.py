@@ -12,15 +12,20 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SINGLE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

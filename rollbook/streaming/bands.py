@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.plans.assessment.results import SEAT_KEY, answers, band_of, seats, with_programme
+from rollbook.plans.assessment.results import BAND, SEAT_KEY, answers, class_seats, with_programme
 from rollbook.schema import EVALUATIONS
 from rollbook.streaming.base import UpsertJob
 from rollbook.workspace import materialize
@@ -29,26 +29,31 @@ class BandCounts(UpsertJob):
 
     @cached_property
     def _seats(self) -> DataFrame:
-        return materialize(seats(self.tables, "clid").join(self.tables.students, "stuid", "left_semi").drop("clid"))
+        known = class_seats(self.tables).join(self.tables.students, "stuid", "left_semi")
+        return materialize(known.select(*SEAT_KEY, "sid"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         usable = answers(self.tables.replacing(evaluations=arrivals)).where("grade IS NOT NULL OR mark IS NOT NULL")
         stamped = usable.selectExpr("*", "bigint(mark * 100) AS hundredths", "current_timestamp() AS stamp")
-        sheets = summarise(stamped, ["stuid", "assid"], sheet="collect_list(struct(stamp, grade, hundredths, attainable))")
-        return sheets.selectExpr("*", "current_timestamp() AS now").selectExpr(
-            "stuid", "assid", "sheet", "filter(sheet, answer -> answer.stamp != now) AS earlier_sheet"
+        entry = "struct(stamp, grade, hundredths, attainable)"
+        sheets = summarise(stamped, ["stuid", "assid"], latest=f"collect_list({entry})")
+        earlier = "filter(latest, answer -> answer.stamp != now)"
+        leaving_and_joining = sheets.selectExpr("*", "current_timestamp() AS now").selectExpr(
+            "stuid", "assid", f"stack(2, {earlier}, -1L, latest, 1L) AS (sheet, students)"
+        )
+        return leaving_and_joining.where("size(sheet) > 0").selectExpr(
+            "* EXCEPT (sheet)",
+            "array_min(sheet.grade) AS grade",
+            f"{_total('sheet.hundredths')} AS marks",
+            f"{_total('sheet.attainable')} AS attainable",
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        banded = with_programme(rows, self.tables).selectExpr(
-            *SEAT_KEY, "assid", f"stack(2, {_band('earlier_sheet')}, -1L, {_band('sheet')}, 1L) AS (band, students)"
-        )
+        # The state advances only if the batch is read to its end, which a join to an empty table would skip.
+        banded = with_programme(materialize(rows), self.tables).selectExpr("*", f"{BAND} AS band")
         moves = banded.where("band IS NOT NULL").join(self._seats, SEAT_KEY)
         self.table.add(moves.select(*self.keys, "students"), batch)
 
 
-def _band(sheet: str) -> str:
-    def total(values: str) -> str:
-        return f"aggregate({values}, 0L, (total, value) -> total + coalesce(value, 0))"
-
-    return band_of(f"array_min({sheet}.grade)", total(f"{sheet}.hundredths"), total(f"{sheet}.attainable"))
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0L, (total, value) -> total + coalesce(value, 0))"

@@ -26,8 +26,13 @@ _SPARK_TYPES = {
 
 
 def start_session(scratch: Path, **overrides: str) -> SparkSession:
-    folders = {"spark.checkpoint.dir": str(scratch / "shared"), "spark.sql.warehouse.dir": str(scratch / "warehouse")}
-    spark = local_session(overrides=folders | overrides)
+    for_tests = {
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # Small inputs never repay the optimising compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    spark = local_session(overrides=for_tests | overrides)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
