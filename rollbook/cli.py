@@ -16,7 +16,7 @@ from rollbook.sources.tables import Tables
 _OPTIONS = {
     "out_dir": {"required": True, "help": "folder for the tables and documents that the job writes"},
     "site_dir": {"help": "read the site's files from this folder tree instead of the site_files table"},
-    "summary_dir": {"help": "folder that holds the stored participation and band summaries"},
+    "summary_dir": {"help": "read the summaries stored in this folder instead of counting afresh"},
     "year": {"type": int, "help": "academic year"},
     "assessment": {"type": int, "help": "rebuild only this assessment"},
     "btype": {"type": int, "help": "hierarchy: 1 primary, 2 preschool, 3 high school"},
@@ -71,12 +71,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--where", help="SQL condition on the result, such as 'sid = 42'")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
 
-    streams = commands.add_parser("stream", help="run a stream").add_subparsers(dest="job", required=True, metavar="JOB")
+    streams = commands.add_parser("stream", help="run a stream").add_subparsers(dest="job", required=True)
     for name, job in stream_jobs().items():
         command = _job_parser(streams, name, job, _stream)
-        command.add_argument("--inbox", required=True, help=f"folder in which Parquet files of {job.source.name} arrive")
+        command.add_argument("--inbox", required=True, help=f"folder where Parquet files of {job.source.name} arrive")
         command.add_argument("--out-dir", required=True, help="folder for the stored result and the progress log")
-        command.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
+        command.add_argument("--every", help="keep running at an interval ('1 minute'); else stop when caught up")
         command.add_argument("--files-per-batch", type=int, default=job.files_per_batch)
         command.add_argument("--state-partitions", type=int)
     return parser

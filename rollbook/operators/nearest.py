@@ -62,7 +62,9 @@ def _cells_to_search(probes: DataFrame, cells: DataFrame) -> DataFrame:
     started = bounded.selectExpr("*", f"least({finest_level_as_wide}, {_LAST_LEVEL}) AS level")
     frontier = grid.with_cells_in_reach(started, "reach", _EDGE, "cell").join(cells, _CELL_KEY)
 
-    finer = cells.selectExpr("kind", "level - 1 AS level", f"{grid.coarser('cell')} AS cell", "cell AS child", "n", "box")
+    finer = cells.selectExpr(
+        "kind", "level - 1 AS level", f"{grid.coarser('cell')} AS cell", "cell AS child", "n", "box"
+    )
     searched = []
     while True:
         frontier = materialize(frontier.where(in_reach).drop("box"))

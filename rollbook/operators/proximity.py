@@ -17,7 +17,7 @@ from rollbook.functions.points import haversine_km
 from rollbook.operators import grid
 from rollbook.operators.frames import prefixed, spread, stack, summarise
 from rollbook.operators.graphs import connected_components
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, with_group_totals
 from rollbook.workspace import materialize
 
 CELL_LIMIT_SETTING = "spark.rollbook.maxCellPoints"
@@ -76,13 +76,13 @@ def linked_groups(points: DataFrame, km: float) -> DataFrame:
     components = connected_components(stack(rows.selectExpr("root AS src", "other_root AS dst") for rows in links))
 
     members = placed.selectExpr(*points.columns, f"{grid.cell(f'{_top_edge(reach)}D')} AS cell")
-    least = materialize(summarise(components, ["component"], least="min(node)"))
+    labelled = with_group_totals(components, ["component"], spread_by=["node"], least="min(node)")
     groups = (
         summarise(members, ["cell"], node="min(id)")
-        .join(components.join(least, "component"), "node", "left")
+        .join(labelled, "node", "left")
         .selectExpr("cell", "coalesce(least, node) AS group_id")
     )
-    return members.join(groups, "cell").drop("cell")
+    return salted_join(members, groups, ["cell"], spread_by=["id"]).drop("cell")
 
 
 def _top_edge(reach: float) -> float:
@@ -107,7 +107,8 @@ def _compare_cells(points: DataFrame, reach: float, links_only: bool) -> Iterato
         cells = summarise(members, ["cell"], n="count(*)", total="sum(weight)", least="min(id)", box=grid.BOX)
         cells = cells.selectExpr("*", f"{grid.coarser('cell')} AS parent")
         if undecided is None:
-            searching = grid.with_cells_in_reach(cells, f"{reach}D", f"{edge * grid.REFINEMENT}D", "other_parent", "box")
+            parent_edge = f"{edge * grid.REFINEMENT}D"
+            searching = grid.with_cells_in_reach(cells, f"{reach}D", parent_edge, "other_parent", "box")
             candidates = searching.join(prefixed(cells, "other_"), "other_parent")
             candidates = candidates.selectExpr("*", "least AS root", "other_least AS other_root")
         else:

@@ -46,11 +46,11 @@ def _likely_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
     shortest = "min(struct(length(candidate), candidate)).candidate"
     examples = materialize(summarise(grams(candidates, "candidate"), ["gram"], candidate=shortest))
-    return grams(probes, "probe").join(examples, "gram").drop("gram").distinct()
+    return grams(probes, "probe").join(examples, "gram").selectExpr("probe", "candidate", "0 AS needed").distinct()
 
 
 def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The pairs whose similarity may reach the probe's bar.
+    """The pairs whose similarity may reach the probe's bar, with the matched characters `needed` for that.
 
     The bar limits a candidate's length, and for each length how many of the probe's characters may
     go unmatched. A candidate must hold at least one of that many plus one of the probe's characters;
@@ -61,11 +61,12 @@ def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
         "candidate", "token", "length(candidate) AS size", "signature AS candidate_signature"
     )
     frequencies = materialize(summarise(postings, ["token"], frequency="count(*)"))
+    sizes = "sequence(int(length(probe) * bar / (2 - bar)), int(length(probe) * (2 - bar) / bar))"
     keys = materialize(
         _tokens(bars, "probe")
         .join(broadcast_if_small(frequencies), "token", "left")
         .selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY frequency NULLS FIRST, token) AS rarity")
-        .selectExpr("*", "explode(sequence(int(length(probe) * bar / (2 - bar)), int(length(probe) * (2 - bar) / bar))) size")
+        .selectExpr("*", f"explode({sizes}) AS size")
         .selectExpr("*", "int(ceil(bar * (length(probe) + size) / 2)) AS needed")
         .where("needed <= size AND rarity <= length(probe) - needed + 1")
         .selectExpr("probe", "token", "size", "needed", "signature")
@@ -74,11 +75,11 @@ def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
                           AND bit_count(candidate_signature & ~signature) <= size - needed
                           AND levenshtein(probe, candidate) <= length(probe) + size - 2 * needed"""
     joined = salted_join(keys, postings, ["token", "size"], spread_by=["probe"], fan_out=50)
-    return joined.where(can_match_enough).select("probe", "candidate").distinct()
+    return joined.where(can_match_enough).select("probe", "candidate", "needed").distinct()
 
 
 def _tokens(texts: DataFrame, text: str) -> DataFrame:
-    """One row per character, with repeats told apart ('a1', 'a2'), and a 64-bit `signature` of all the text's tokens."""
+    """One row per character, with repeats told apart ('a1', 'a2'), and a 64-bit `signature` of them all."""
     characters = texts.selectExpr("*", f"array_sort(split({text}, '')) AS characters")
     numbered = "transform(characters, (c, i) -> concat(c, i + 2 - array_position(characters, c))) AS tokens"
     signature = "aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash(token), 64))) AS signature"
@@ -89,9 +90,25 @@ def _tokens(texts: DataFrame, text: str) -> DataFrame:
 def _scored(pairs: DataFrame) -> DataFrame:
     # Declaring the result unstable keeps the optimizer from scoring a pair again for each filter on it.
     similarity = F.arrow_udf(_similarities, "double").asNondeterministic()
-    return pairs.withColumn("score", similarity("candidate", "probe"))
-
-
-def _similarities(candidates: pa.Array, probes: pa.Array) -> pa.Array:
-    pairs = zip(candidates.to_pylist(), probes.to_pylist())
-    return pa.array([SequenceMatcher(None, a, b, autojunk=False).ratio() for a, b in pairs], pa.float64())
+    return pairs.withColumn("score", similarity("candidate", "probe", "needed"))
+
+
+def _similarities(candidates: pa.Array, probes: pa.Array, needed: pa.Array) -> pa.Array:
+    """Null for a pair that cannot match the needed number of characters, which is far cheaper to tell."""
+    scores = [
+        SequenceMatcher(None, a, b, autojunk=False).ratio() if _common_subsequence(a, b) >= least else None
+        for a, b, least in zip(candidates.to_pylist(), probes.to_pylist(), needed.to_pylist())
+    ]
+    return pa.array(scores, pa.float64())
+
+
+def _common_subsequence(a: str, b: str) -> int:
+    """The length of the longest common subsequence, by the bit-vector method of Allison and Dix."""
+    positions: dict[str, int] = {}
+    for index, character in enumerate(a):
+        positions[character] = positions.get(character, 0) | 1 << index
+    row = 0
+    for character in b:
+        matches = row | positions.get(character, 0)
+        row = matches & (matches ^ (matches - (row << 1 | 1)))
+    return row.bit_count()

@@ -54,8 +54,8 @@ def reconciliation(tables: Tables) -> DataFrame:
                       WHEN NOT array_contains(types, school_type) THEN 'wrong_type'
                       ELSE 'counted' END AS outcome"""
     sitters = results(tables).join(tables.students.selectExpr("stuid", "true AS known"), "stuid", "left")
-    judged = with_programme(sitters, tables, "left").join(attended, ["stuid", "ayid"], "left").selectExpr("assid", outcome)
-    return summarise(judged, ["assid", "outcome"], students="count(*)")
+    judged = with_programme(sitters, tables, "left").join(attended, ["stuid", "ayid"], "left")
+    return summarise(judged.selectExpr("assid", outcome), ["assid", "outcome"], students="count(*)")
 
 
 def question_profiles(tables: Tables) -> DataFrame:

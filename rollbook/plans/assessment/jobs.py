@@ -39,69 +39,69 @@ def band_summary(
     return summaries.store(Tables(spark, data_dir), summaries.bands, out_dir, BAND_SUMMARY.name, assessment)
 
 
-def scope_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_programmes(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """List the partner-run programmes that have results in each scope, which are the reports it can offer."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return programmes.by_scope(tallies(tables), paths(tables), tables.programmes)
 
 
-def programme_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def programme_list(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Pack each scope's programmes into one ordered text for machines and one for readers."""
-    return programmes.packed(scope_programmes(spark, data_dir), SCOPE)
+    return programmes.packed(scope_programmes(spark, data_dir, summary_dir), SCOPE)
 
 
-def baseline_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_cohort(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Count the boys and girls with whom each programme started, per scope and cohort."""
-    tables = results.only_baselines(Tables(spark, data_dir))
+    tables = results.only_baselines(Tables(spark, data_dir, summary_dir))
     return reports.baseline_cohorts(tallies(tables), paths(tables))
 
 
-def baseline_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_bands(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Show where students stood when a programme began: each band's share, per scope and cohort."""
-    tables = results.only_baselines(Tables(spark, data_dir))
+    tables = results.only_baselines(Tables(spark, data_dir, summary_dir))
     return reports.baseline_shares(tallies(tables), paths(tables))
 
 
-def baseline_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_by_gender(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Show whether boys and girls started level, by giving baseline band shares within each."""
-    tables = results.only_baselines(Tables(spark, data_dir))
+    tables = results.only_baselines(Tables(spark, data_dir, summary_dir))
     return reports.baseline_gender_shares(tallies(tables), paths(tables))
 
 
-def baseline_language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_language_totals(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Count baseline participants by mother tongue, the denominators of `baseline_by_language`."""
-    tables = results.only_baselines(Tables(spark, data_dir))
+    tables = results.only_baselines(Tables(spark, data_dir, summary_dir))
     return reports.baseline_languages(tallies(tables), paths(tables))
 
 
-def baseline_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_by_language(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Show whether language groups started level, by giving baseline band shares within each mother tongue."""
-    tables = results.only_baselines(Tables(spark, data_dir))
+    tables = results.only_baselines(Tables(spark, data_dir, summary_dir))
     return reports.baseline_language_shares(tallies(tables), paths(tables))
 
 
-def assessed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessed_totals(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Count the participants of every assessment per scope and cohort, the denominators of `band_progress`."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     totals = reports.with_assessment(reports.totals(tallies(tables), paths(tables)), tables.assessments)
     return totals.selectExpr(*SCOPE, "cohort", "assid", "pid", "assessment", "start_date", "total")
 
 
-def band_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_progress(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Follow band shares through a programme's assessments in time order, per scope and cohort."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return reports.progress(tallies(tables), paths(tables), tables.assessments)
 
 
-def ancestor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ancestor_totals(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Put a school's participants beside its cluster's, block's and district's, to show its weight in each."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return reports.ancestor_totals(tallies(tables), paths(tables))
 
 
-def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_comparison(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Put a school's band shares beside its cluster's, block's and district's, each over its own total."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     school_paths = paths(tables)
     shares = materialize(reports.assessment_shares(tallies(tables), school_paths))
     return reports.with_assessment(reports.comparisons(shares, school_paths), tables.assessments).selectExpr(
@@ -109,9 +109,9 @@ def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def band_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_shift(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Show by how many points each band's share moved between the baseline and the final assessment."""
-    tables = results.only_baselines_and_finals(Tables(spark, data_dir))
+    tables = results.only_baselines_and_finals(Tables(spark, data_dir, summary_dir))
     return reports.shifts(tallies(tables), paths(tables))
 
 
@@ -150,12 +150,12 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.quantiles(results.school_scores(tables), paths(tables))
 
 
-def assessment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_coverage(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Show what part of a unit's enrolled students and schools each assessment reached.
 
     The share can pass 100, because inactive enrolments can take part but do not count as enrolled.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return audits.coverage(tallies(tables), enrolment.roll(tables), tables)
 
 

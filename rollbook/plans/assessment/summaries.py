@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import stack, summarise
 from rollbook.operators.skew import broadcast_if_small
@@ -28,16 +28,21 @@ _DETAILS = (Field("pid", "bigint"), Field("cohort"), Field("num", "bigint"))
 PARTICIPATION_SUMMARY = table("participation_summary", *_GROUP, *_DETAILS)
 BAND_SUMMARY = table("band_summary", *_GROUP, Field("band", required=True), *_DETAILS)
 
+_GROUP_KEYS = [name for name in PARTICIPATION_SUMMARY.columns if name != "num"]
+_BAND_KEYS = [name for name in BAND_SUMMARY.columns if name != "num"]
+
 
 def tallies(tables: Tables) -> DataFrame:
-    """Tallies straight from the source tables, one per participant."""
+    """Tallies from the stored summaries if there are any, otherwise one per participant from the source tables."""
+    if tables.summary_dir:
+        return tallies_from_summaries(*both_summaries(tables), tables.assessments)
     return participants(tables).selectExpr(
-        *BAND_SUMMARY.columns[:-1], "baseline", "bigint(band IS NOT NULL) AS num", "1L AS participants"
+        *_BAND_KEYS, "baseline", "bigint(band IS NOT NULL) AS num", "1L AS participants"
     )
 
 
 def tallies_from_summaries(participation: DataFrame, bands: DataFrame, assessments: DataFrame) -> DataFrame:
-    """Tallies from the two stored summaries, or from band counts that were worked out elsewhere."""
+    """Tallies from the two summaries. The bands may also have been worked out elsewhere, by another rule."""
     rows = stack(
         [
             participation.withColumnRenamed("num", "participants").selectExpr("*", "0L AS num"),
@@ -49,28 +54,24 @@ def tallies_from_summaries(participation: DataFrame, bands: DataFrame, assessmen
 
 def participation(tally_rows: DataFrame) -> DataFrame:
     """Participants (`num`) per school, assessment, class, sex and mother tongue."""
-    return summarise(tally_rows, PARTICIPATION_SUMMARY.columns[:-1], num="sum(participants)")
+    return summarise(tally_rows, _GROUP_KEYS, num="sum(participants)")
 
 
 def bands(tally_rows: DataFrame) -> DataFrame:
     """The same groups split by band, without the participants who have none."""
-    return summarise(tally_rows.where("band IS NOT NULL"), BAND_SUMMARY.columns[:-1], num="sum(num)")
+    return summarise(tally_rows.where("band IS NOT NULL"), _BAND_KEYS, num="sum(num)")
 
 
 def both_summaries(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The participation and band summaries from one pass over the evaluations."""
+    """The participation and band summaries: the stored ones, or else both from one pass over the evaluations."""
+    if tables.summary_dir:
+        return tables.stored(PARTICIPATION_SUMMARY), tables.stored(BAND_SUMMARY)
     counts = materialize(
-        summarise(tallies(tables), BAND_SUMMARY.columns[:-1], num="sum(num)", participants="sum(participants)")
+        summarise(tallies(tables), _BAND_KEYS, num="sum(num)", participants="sum(participants)")
     )
     return participation(counts), counts.where("band IS NOT NULL").drop("participants")
 
 
-def stored_summaries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The participation and band summaries that earlier jobs stored in a folder."""
-    specs = (PARTICIPATION_SUMMARY, BAND_SUMMARY)
-    return tuple(spark.read.schema(spec.ddl).parquet(f"{folder}/{spec.name}") for spec in specs)
-
-
 def store(
     tables: Tables, build: Callable[[DataFrame], DataFrame], out_dir: str, name: str, assessment: int | None = None
 ) -> DataFrame:

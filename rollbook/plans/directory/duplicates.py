@@ -18,8 +18,7 @@ def suspects(schools: DataFrame) -> DataFrame:
         return rf"nullif(regexp_replace(lower({text}), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ''), '')"
 
     name_and_place = f"concat({bare('name')}, ' ', {bare('area')}, ' ', bid)"
-    keyed = schools.selectExpr("sid", f"stack(2, 'code', {bare('dise_code')}, 'name', {name_and_place}) AS (evidence, key)")
-    grouped = with_group_totals(
-        keyed.where("key IS NOT NULL"), ["evidence", "key"], ["sid"], first_sid="min(sid)", schools="count(*)"
-    )
+    both_keys = f"stack(2, 'code', {bare('dise_code')}, 'name', {name_and_place}) AS (evidence, key)"
+    keyed = schools.selectExpr("sid", both_keys).where("key IS NOT NULL")
+    grouped = with_group_totals(keyed, ["key", "evidence"], ["sid"], first_sid="min(sid)", schools="count(*)")
     return grouped.where("sid != first_sid").drop("key")

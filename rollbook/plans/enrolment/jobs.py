@@ -23,24 +23,28 @@ def enrolment_summary(
     return summaries.store_summary(Tables(spark, data_dir), output_folder(spark, out_dir), year)
 
 
-def scope_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_enrolment(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Count schools, boys and girls for every school, cluster, block and district in every year.
 
     A school counts in a year only if it has an active enrolment then.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return summaries.by_scope(summaries.roll(tables), paths(tables))
 
 
-def language_counts(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def language_counts(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Count each school's students by mother tongue, merging spellings that differ only in case or padding."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return summaries.languages(summaries.roll(tables, year)).join(tables.schools, "sid", "left_semi")
 
 
-def top_languages(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def top_languages(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Reduce each school's mother tongues to the four largest and 'Others', the slices of its language chart."""
-    return summaries.leading_languages(language_counts(spark, data_dir, year))
+    return summaries.leading_languages(language_counts(spark, data_dir, year, summary_dir))
 
 
 def enrolment_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +60,15 @@ def double_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.counted_twice(Tables(spark, data_dir))
 
 
-def medium_of_instruction_gap(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def medium_of_instruction_gap(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Show per scope what share of students is not taught in their mother tongue, to direct language support."""
-    return needs.language_gaps(Tables(spark, data_dir), year)
+    return needs.language_gaps(Tables(spark, data_dir, summary_dir), year)
 
 
 def over_age_students(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Show per unit and cohort what share of students is two or more years older than usual, a sign of falling behind."""
+    """Show per unit and cohort the share of students two or more years older than usual, who have fallen behind."""
     return needs.over_age(Tables(spark, data_dir), year)
 
 

@@ -24,7 +24,11 @@ def flows(tables: Tables) -> DataFrame:
         both_years, ["stuid", "ayid", "sid", "cohort"], now="bool_or(is_current)", later="bool_or(NOT is_current)"
     )
     at_school = summarise(
-        in_class, ["stuid", "ayid", "sid"], here="bool_or(now)", stays="bool_or(later)", repeats="bool_or(now AND later)"
+        in_class,
+        ["stuid", "ayid", "sid"],
+        here="bool_or(now)",
+        stays="bool_or(later)",
+        repeats="bool_or(now AND later)",
     ).selectExpr("*", "bool_or(stays) OVER (PARTITION BY stuid, ayid) AS continues")
     totals = materialize(
         summarise(

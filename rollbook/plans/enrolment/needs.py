@@ -26,7 +26,7 @@ def language_gaps(tables: Tables, year: int) -> DataFrame:
 
     An entry such as 'English and Hindi' stands for each language that it names.
     """
-    speakers = summarise(roll(tables, year), ["sid", "mt"], num="sum(num)").join(tables.schools.select("sid", "moi"), "sid")
+    speakers = summarise(roll(tables, year), ["sid", "mt"], num="sum(num)").join(tables.schools, "sid")
     known = speakers.withColumns({name: F.lower(trimmed(name)) for name in ("mt", "moi")}).where(
         f"mt NOT IN {UNSPECIFIC_LANGUAGES} AND moi NOT IN {UNSPECIFIC_LANGUAGES}"
     )

@@ -6,15 +6,25 @@ The summary counts enrolment rows rather than children: a row filed twice counts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.text import title_cased, trimmed
 from rollbook.operators.frames import summarise
 from rollbook.plans.directory.hierarchy import roll_up
+from rollbook.schema import Field, table
 from rollbook.sources.store import replace_partition, write_table
 from rollbook.sources.tables import Tables
 
-SUMMARY_TABLE = "enrolment_summary"
+ENROLMENT_SUMMARY = table(
+    "enrolment_summary",
+    Field("ayid", "int"),
+    Field("sid", "bigint"),
+    Field("sex"),
+    Field("mt"),
+    Field("name"),
+    Field("bid", "bigint"),
+    Field("num", "bigint"),
+)
+
 UNKNOWN_LANGUAGE = "Not known"
 OTHER_LANGUAGES = "Others"
 
@@ -46,11 +56,14 @@ def counted(tables: Tables, year: int | None = None) -> DataFrame:
 
 
 def roll(tables: Tables, year: int | None = None) -> DataFrame:
-    """Active enrolments in the summary's shape, one row each, before the school is checked to exist.
+    """Active enrolments as (ayid, sid, sex, mt, num): the stored summary if there is one, otherwise one row each.
 
-    Reports take this or the stored summary. They count before they join to schools, which leaves
-    even the largest school with a handful of rows.
+    A row's school may not exist. Reports count before they join to schools, which leaves even the
+    largest school with a handful of rows.
     """
+    if tables.summary_dir:
+        stored = tables.stored(ENROLMENT_SUMMARY).drop("name", "bid")
+        return stored if year is None else stored.where(f"ayid = {int(year)}")
     rows = active(tables, year).join(pupils(tables), "stuid").join(tables.classes.selectExpr("clid", "sid"), "clid")
     return rows.selectExpr("ayid", "sid", "sex", "mt", "1L AS num")
 
@@ -60,15 +73,15 @@ def summary(tables: Tables, year: int | None = None) -> DataFrame:
     return (
         summarise(roll(tables, year), ["ayid", "sid", "sex", "mt"], num="sum(num)")
         .join(tables.schools.selectExpr("sid", "name", "bid"), "sid")
-        .selectExpr("ayid", "sid", "sex", "mt", "name", "bid", "num")
+        .select(*ENROLMENT_SUMMARY.columns)
     )
 
 
 def store_summary(tables: Tables, out_dir: str, year: int | None = None) -> DataFrame:
     """Rebuild the stored summary, or only one year of it, and return the whole stored table."""
     if year is None:
-        return write_table(summary(tables), out_dir, SUMMARY_TABLE, partition_by="ayid")
-    return replace_partition(summary(tables, year), out_dir, SUMMARY_TABLE, "ayid", year)
+        return write_table(summary(tables), out_dir, ENROLMENT_SUMMARY.name, partition_by="ayid")
+    return replace_partition(summary(tables, year), out_dir, ENROLMENT_SUMMARY.name, "ayid", year)
 
 
 def genders(enrolment: DataFrame) -> DataFrame:

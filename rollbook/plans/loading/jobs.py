@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import summarise
-from rollbook.plans.enrolment.summaries import SUMMARY_TABLE, summary
+from rollbook.plans.enrolment.summaries import ENROLMENT_SUMMARY, summary
 from rollbook.plans.loading import loader, merging
 from rollbook.schema import REPORTING_YEAR
 from rollbook.sources import dumps
@@ -92,7 +92,7 @@ def database_rebuild(
     out_dir = output_folder(spark, out_dir)
     loaded = loader.load_directory(_lines(spark, data_dir, site_dir), out_dir).tables
     tables = Tables(spark, data_dir, schools=loaded["school"].selectExpr("id AS sid", "name", "bid", "aid", "moi"))
-    enrolment = write_table(summary(tables, year), out_dir, SUMMARY_TABLE, partition_by="ayid")
+    enrolment = write_table(summary(tables, year), out_dir, ENROLMENT_SUMMARY.name, partition_by="ayid")
     return (
         tables.schools.join(loaded["boundary"].selectExpr("id AS bid", "name AS boundary_name"), "bid")
         .join(loaded["address"].selectExpr("id AS aid", "area"), "aid")

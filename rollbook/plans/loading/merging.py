@@ -38,7 +38,8 @@ def merged(schools: DataFrame, changes: DataFrame) -> DataFrame:
         f"if(change IS NULL, {name}, change.{name}) AS {name}" if name in DELIVERED_COLUMNS else name
         for name in SCHOOLS.columns
     ]
-    return schools.selectExpr(*SCHOOLS.columns, "true AS known").join(latest, "sid", "full").selectExpr(*columns, action)
+    known = schools.selectExpr(*SCHOOLS.columns, "true AS known")
+    return known.join(latest, "sid", "full").selectExpr(*columns, action)
 
 
 def stored_schools(spark: SparkSession, out_dir: str) -> DataFrame:

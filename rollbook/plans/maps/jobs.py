@@ -32,7 +32,7 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stray_school_points(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
-    """List the points to correct: those far from the rest of their cluster, left at 0 0, or with lon and lat swapped."""
+    """List the points to correct: far from the rest of their cluster, left at 0 0, or with lon and lat swapped."""
     return layers.strays(Tables(spark, data_dir).schools, km)
 
 
@@ -42,10 +42,14 @@ def schools_within_radius(spark: SparkSession, data_dir: str, km: float = WALKIN
 
 
 def school_catchment(
-    spark: SparkSession, data_dir: str, km: float = WALKING_KM, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    km: float = WALKING_KM,
+    year: int = REPORTING_YEAR,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Count the other open schools and their students around each open school, to spot isolation and crowding."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return access.catchments(tables.schools, school_genders(tables, year), km)
 
 

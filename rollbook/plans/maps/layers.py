@@ -60,7 +60,9 @@ def coverage(tables: Tables) -> DataFrame:
         *SCOPE, "sid", "lon", "lat", "lon AS x", "lat AS y"
     )
     extent = {"west": "min(x)", "east": "max(x)", "south": "min(y)", "north": "max(y)"}
-    units = summarise_with_medians(scoped, SCOPE, ["lon", "lat"], "sid", schools="count(*)", located="count(x)", **extent)
+    units = summarise_with_medians(
+        scoped, SCOPE, ["lon", "lat"], "sid", schools="count(*)", located="count(x)", **extent
+    )
     return units.withColumn("pct", percent("located", "schools")).selectExpr(
         *SCOPE, "schools", "located", "pct", "lon", "lat", *extent
     )
@@ -78,5 +80,8 @@ def strays(schools: DataFrame, km: float) -> DataFrame:
         "km": haversine_km("lon", "lat", "centre_lon", "centre_lat"),
         "km_if_swapped": haversine_km("lat", "lon", "centre_lon", "centre_lat"),
     }
-    cause = f"CASE WHEN lon = 0 AND lat = 0 THEN 'zero' WHEN km_if_swapped <= {km} THEN 'swapped' ELSE 'far' END AS cause"
-    return points.join(centres, "bid").withColumns(distances).where(f"km > {km}").selectExpr(*points.columns, "km", cause)
+    cause = f"""CASE WHEN lon = 0 AND lat = 0 THEN 'zero'
+                     WHEN km_if_swapped <= {km} THEN 'swapped'
+                     ELSE 'far' END AS cause"""
+    measured = points.join(centres, "bid").withColumns(distances)
+    return measured.where(f"km > {km}").selectExpr(*points.columns, "km", cause)

@@ -15,7 +15,7 @@ from rollbook.workspace import materialize, output_folder
 
 
 def school_value_added(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure each school against what its students' baseline scores predict, so that intake does not pass for teaching.
+    """Measure each school against what its baseline scores predict, so that intake does not pass for teaching.
 
     Writes each programme's fitted line to `value_added_coefficients`.
     """
@@ -41,12 +41,18 @@ def leaver_risk(
 
 
 def school_peer_groups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORTING_YEAR, groups: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    groups: int = 6,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Group schools by size, share of girls and share of their main language, as fairer peers than their neighbours.
 
     Writes each group's size and centre to `peer_group_centres`.
     """
-    members = peers.grouped(materialize(peers.features(summary(Tables(spark, data_dir), year))), groups)
+    enrolment = summary(Tables(spark, data_dir, summary_dir), year)
+    members = peers.grouped(materialize(peers.features(enrolment)), groups)
     write_table(peers.centres(members), output_folder(spark, out_dir), "peer_group_centres")
     return members

@@ -27,6 +27,7 @@ def residuals(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     schools = summarise(pairs, ["pid", "sid"], students="count(*)", baseline="avg(before)", actual="avg(after)")
     return (
         schools.join(broadcast_if_small(lines), "pid")
-        .selectExpr("pid", "sid", "students", "slope", "intercept", "actual", "intercept + slope * baseline AS expected")
+        .selectExpr("*", "intercept + slope * baseline AS expected")
+        .select("pid", "sid", "students", "slope", "intercept", "actual", "expected")
         .selectExpr("*", "actual - expected AS value_added")
     )

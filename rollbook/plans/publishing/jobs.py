@@ -1,10 +1,10 @@
-"""Publishing jobs. Each writes JSON documents, one per line, and returns rows read back from them."""
+"""Publishing jobs. Documents are JSON, one per line, and a job that writes them returns rows read back from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.assessment.summaries import both_summaries, stored_summaries, tallies
+from rollbook.plans.assessment.summaries import both_summaries, tallies
 from rollbook.plans.publishing import cards, pages, reports
 from rollbook.schema import REPORTING_YEAR
 from rollbook.sources.store import write_documents
@@ -13,32 +13,46 @@ from rollbook.workspace import output_folder
 
 
 def school_card(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Publish to `school_cards` what the map shows on clicking a school: its boys, girls and stories."""
-    rows = cards.school_cards(Tables(spark, data_dir), year)
+    rows = cards.school_cards(Tables(spark, data_dir, summary_dir), year)
     return write_documents(rows, output_folder(spark, out_dir), "school_cards")
 
 
 def boundary_card(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Publish to `boundary_cards` what the map shows on clicking a unit: schools, boys, girls and programmes."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     rows = cards.boundary_cards(tables, tallies(tables), year)
     return write_documents(rows, output_folder(spark, out_dir), "boundary_cards")
 
 
-def constituency_summary(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def constituency_summary(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Total the school cards for each assembly and parliament constituency, for its elected representative."""
-    return cards.constituency_totals(Tables(spark, data_dir), year)
+    return cards.constituency_totals(Tables(spark, data_dir, summary_dir), year)
 
 
 def school_page(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Publish to `school_pages` everything on each school's page, so that the site can serve it with one read."""
-    documents = pages.documents(Tables(spark, data_dir), year)
+    documents = pages.documents(Tables(spark, data_dir, summary_dir), year)
     return pages.overview(write_documents(documents, output_folder(spark, out_dir), "school_pages"))
 
 
@@ -50,7 +64,6 @@ def assessment_report(
     It works from the participation and band summaries stored in `summary_dir`, or builds them first.
     Returns one row per published percentage.
     """
-    tables = Tables(spark, data_dir)
-    participation, bands = stored_summaries(spark, summary_dir) if summary_dir else both_summaries(tables)
-    documents = reports.documents(participation, bands, tables)
+    tables = Tables(spark, data_dir, summary_dir)
+    documents = reports.documents(*both_summaries(tables), tables)
     return reports.percentages(write_documents(documents, output_folder(spark, out_dir), "assessment_reports"))

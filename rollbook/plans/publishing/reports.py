@@ -53,9 +53,10 @@ def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> Dat
         "'comparison' AS section",
         "compared_level AS item",
     )
-    charts = stack([own.where("section != 'progress'"), with_assessment(stack([progress, compared]), tables.assessments)])
+    dated = with_assessment(stack([progress, compared]), tables.assessments)
+    charts = stack([own.where("section != 'progress'"), dated]).repartition(*SCOPE)
     chart = "start_date IS NULL, start_date, cohort, assid, section, item, assessment, name, boys, girls, bands"
-    listed = summarise(charts.repartition(*SCOPE), ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
+    listed = summarise(charts, ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
     sections = (
         f"transform(filter(charts, chart -> chart.section = '{section}'),"
         f" chart -> struct(chart.cohort, {fields}, chart.bands)) AS {section}"

@@ -37,9 +37,10 @@ def cascade_delete_year_and_students(
     Writes six tables to `snapshot` and returns the rows deleted and kept for each key that lost any.
     """
     of_that_year = f"ayid = {int(year)}"
+    names = ("students", "enrolments", "programmes", "assessments", "questions", "evaluations")
     return purge(
         Tables(spark, data_dir),
-        (schema.STUDENTS, schema.ENROLMENTS, schema.PROGRAMMES, schema.ASSESSMENTS, schema.QUESTIONS, schema.EVALUATIONS),
+        [schema.SOURCE_TABLES[name] for name in names],
         {"students": "status = 0", "enrolments": of_that_year, "programmes": of_that_year},
         output_folder(spark, out_dir),
     )

@@ -1,5 +1,6 @@
 WITH orphan (table_name, column_name, value) AS (
-    SELECT 'boundaries', 'parent', parent FROM boundaries WHERE parent <> 0 AND parent NOT IN (SELECT bid FROM boundaries)
+    SELECT 'boundaries', 'parent', parent FROM boundaries
+    WHERE parent <> 0 AND parent NOT IN (SELECT bid FROM boundaries)
     UNION ALL SELECT 'schools', 'bid', bid FROM schools ANTI JOIN boundaries USING (bid)
     UNION ALL SELECT 'classes', 'sid', sid FROM classes ANTI JOIN schools USING (sid)
     UNION ALL SELECT 'stories', 'sid', sid FROM stories ANTI JOIN schools USING (sid)

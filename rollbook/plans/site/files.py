@@ -34,9 +34,10 @@ def matched_reports(schools: DataFrame, site_files: DataFrame, cutoff: float) ->
     """Each constituency with the English report whose name is most like `<kind>_<constituency>`, ignoring case."""
     named = with_seats(schools).where("constituency IS NOT NULL").select("kind", "constituency").distinct()
     english = downloads(site_files).where("language = 'English'").selectExpr("name", "lower(name) AS candidate")
+    probe = "concat(kind, '_', replace(lower(constituency), ' ', '_')) AS probe"
     seats, reports = side_by_side(
         schools.sparkSession,
-        lambda: materialize(named.selectExpr("*", "concat(kind, '_', replace(lower(constituency), ' ', '_')) AS probe")),
+        lambda: materialize(named.selectExpr("*", probe)),
         lambda: materialize(summarise(english, ["candidate"], file="max(name)")),
     )
     best = best_matches(seats.select("probe").distinct(), reports.select("candidate"), cutoff)

@@ -33,7 +33,7 @@ def once(stories: DataFrame, *columns: str) -> DataFrame:
 
 def catalog(story_questions: DataFrame) -> DataFrame:
     """The question (sqid, qtext) behind each form `field`; of several, the newest."""
-    questions = story_questions.where("NOT display AND qfield IS NOT NULL").selectExpr("qfield AS field", "sqid", "qtext")
+    questions = story_questions.where("NOT display AND qfield IS NOT NULL").withColumnRenamed("qfield", "field")
     return summarise(questions, ["field"], sqid="max(sqid)", qtext="max_by(qtext, sqid)")
 
 

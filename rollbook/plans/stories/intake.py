@@ -18,7 +18,8 @@ from rollbook.workspace import materialize, side_by_side
 
 TEXT_LIMITS = {field.name: field.max_length for field in STORIES.fields if field.max_length}
 
-_FORM = "story_id bigint, sid bigint, " + ", ".join(f"{name} string" for name in TEXT_LIMITS) + ", received_at timestamp"
+_TEXTS = ", ".join(f"{name} string" for name in TEXT_LIMITS)
+_FORM = f"story_id bigint, sid bigint, {_TEXTS}, received_at timestamp"
 STORE_SCHEMAS = {
     "stories": f"{_FORM}, verified string",
     "story_quarantine": f"{_FORM}, reason string",

@@ -52,9 +52,11 @@ def visit_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.digest(Tables(spark, data_dir).stories)
 
 
-def visit_priorities(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def visit_priorities(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Order each cluster's open schools by how overdue a visit is, so that volunteers go where nothing is known."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return visits.overdue(tables, school_genders(tables, year))
 
 
@@ -68,9 +70,11 @@ def facility_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.consensus(answers.given(Tables(spark, data_dir)))
 
 
-def facility_rollup(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def facility_rollup(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, summary_dir: str | None = None
+) -> DataFrame:
     """Show per unit how many visited schools have each facility, and how many students may be without it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, summary_dir)
     return facilities.by_unit(answers.consensus(answers.given(tables)), school_genders(tables, year), paths(tables))
 
 

@@ -67,12 +67,11 @@ def approved(stories: DataFrame) -> DataFrame:
 
 def reused(stories: DataFrame) -> DataFrame:
     """The non-empty photos that came with more than one story, and the story that brought each first."""
-    photos = uploads(stories).selectExpr("hash_file", "story_id", "slot", "sid", "received_at", "length(content) AS size")
-    per_story = summarise(
-        photos.where("size > 0"), ["hash_file", "sid", "story_id", "received_at", "size"], slots="bit_or(shiftleft(1, slot))"
-    )
+    photos = uploads(stories).selectExpr("*", "length(content) AS size").where("size > 0")
+    # A mask of the slots counts a story's uploads once, however often the story was delivered.
+    story = ["hash_file", "sid", "story_id", "received_at", "size"]
     return summarise(
-        per_story,
+        summarise(photos, story, slots="bit_or(shiftleft(1, slot))"),
         ["hash_file"],
         uploads="sum(bit_count(slots))",
         stories="count(*)",
@@ -90,7 +89,8 @@ def with_camera_details(photos: DataFrame) -> DataFrame:
         return f"get(filter(tags, t -> t.directory = '{directory}' AND t.tag = {number}), 0) AS {name}"
 
     def degrees(angle: str, negative: str) -> str:
-        parts = (f"get({angle}.numbers, {2 * i}) / nullif(get({angle}.numbers, {2 * i + 1}), 0) / {60**i}" for i in range(3))
+        numbers = f"{angle}.numbers"
+        parts = (f"try_divide(get({numbers}, {2 * i}), get({numbers}, {2 * i + 1})) / {60**i}" for i in range(3))
         return f"if({angle}Ref.text = '{negative}', -1, 1) * ({' + '.join(parts)})"
 
     carried = [name for name in photos.columns if name != "content"]
@@ -146,4 +146,5 @@ def location_checks(stories: DataFrame, schools: DataFrame, km: float) -> DataFr
                        WHEN days != 0 THEN 'other_day'
                        WHEN km IS NULL OR days IS NULL THEN 'unknown'
                        ELSE 'consistent' END AS verdict"""
-    return measured.selectExpr("story_id", "slot", "sid", "km", "datediff(day, visited) AS days").selectExpr("*", verdict)
+    gaps = measured.selectExpr("story_id", "slot", "sid", "km", "datediff(day, visited) AS days")
+    return gaps.selectExpr("*", verdict)

@@ -13,8 +13,8 @@ WITH cleaned AS (
                      THEN 'email'
                 WHEN regexp_full_match(coalesce(dateofvisit, ''), '[\s\v]*') THEN 'date'
                 WHEN story_id IN (SELECT story_id FROM packed_pieces WHERE sqid IS NULL) THEN 'answers'
-                WHEN greatest(length(name), length(email)) > 100 OR greatest(length(telephone), length(dateofvisit)) > 50
-                     THEN 'length'
+                WHEN greatest(length(name), length(email)) > 100
+                  OR greatest(length(telephone), length(dateofvisit)) > 50 THEN 'length'
                 ELSE 'accepted' END AS outcome
     FROM cleaned
 )

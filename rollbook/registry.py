@@ -18,7 +18,8 @@ from rollbook.streaming.stories import FacilityConsensus, MonthlyVisits, StoryCo
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `jobs` modules. Each takes a session, a data folder and its own options."""
-    modules = (importlib.import_module(f"{plans.__name__}.{package.name}.jobs") for package in pkgutil.iter_modules(plans.__path__))
+    subjects = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(f"{subject.name}.jobs") for subject in subjects)
     return {
         name: job
         for module in modules
@@ -29,4 +30,5 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def stream_jobs() -> dict[str, type[StreamJob]]:
     """Every streaming job."""
-    return {job.name: job for job in (StoryIngest, StoryCounts, MonthlyVisits, FacilityConsensus, EnrolmentRollup, BandCounts)}
+    jobs = (StoryIngest, StoryCounts, MonthlyVisits, FacilityConsensus, EnrolmentRollup, BandCounts)
+    return {job.name: job for job in jobs}

@@ -51,6 +51,7 @@ FORM_CONTROLS = ("text", "numeric", "radio", "checkbox")
 class Field:
     """A column and the rules that its values should follow.
 
+    `default` stands in for a column that a delivery omits, never for a null.
     `parent` names the table whose key the column points at, and `no_parent` a value that stands
     for "none". With `cascades`, deleting the parent row deletes this row too.
     """
@@ -151,8 +152,8 @@ STUDENTS = table(
     Field("status", "int", required=True),
     Field("name", max_length=300),
     Field("dob", "date"),
-    Field("sex", required=True, allowed=SEXES),
-    Field("mt", allowed=LANGUAGES),
+    Field("sex", required=True, allowed=SEXES, default="male"),
+    Field("mt", allowed=LANGUAGES, default="English"),
 )
 ENROLMENTS = table(
     "enrolments",
@@ -188,7 +189,7 @@ QUESTIONS = table(
     Field("description", required=True, max_length=100),
     Field("qtype", "int"),
     Field("maxmarks", "decimal(18,2)"),
-    Field("minmarks", "decimal(18,2)"),
+    Field("minmarks", "decimal(18,2)", default="0"),
     Field("grade", max_length=100),
 )
 EVALUATIONS = table(

@@ -56,7 +56,7 @@ def statements(lines: DataFrame) -> DataFrame:
 
 def cells(parsed: DataFrame) -> DataFrame:
     """One row per literal, with `pos` from 1; a malformed line gives one row with `pos` 0."""
-    return parsed.selectExpr(*LINE, "table_name", "literals", "posexplode_outer(names) AS (index, column_name)").selectExpr(
+    return parsed.selectExpr("*", "posexplode_outer(names) AS (index, column_name)").selectExpr(
         *LINE, "coalesce(index + 1, 0) AS pos", "table_name", "column_name", "literals[index] AS value"
     )
 

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schema import SOURCE_TABLES
+from rollbook.schema import SOURCE_TABLES, TableSpec
 
 
-class Tables:
+class Tables(Mapping[str, DataFrame]):
     """Opens `<data_dir>/<table>.parquet` on first use, under the table's declared schema.
 
-    Tables are attributes (`tables.schools`). A keyword argument supplies a table from anywhere
-    else, such as a catalogue, a database or a stream.
+    Tables are also attributes (`tables.schools`). A keyword argument supplies a table from anywhere
+    else, such as a catalogue, a database or a stream. With `summary_dir`, reports read the summaries
+    that were stored there instead of counting enrolments and evaluations afresh.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None = None, summary_dir: str | None = None, **frames: DataFrame
+    ):
         unknown = frames.keys() - SOURCE_TABLES.keys()
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
+        self.summary_dir = summary_dir
         self._frames = frames
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self._data_dir is None:
+            spec = SOURCE_TABLES[name]
+            if self.data_dir is None:
                 raise ValueError(f"Table {name} was not given, and there is no data folder to read it from")
-            reader = self.spark.read.schema(SOURCE_TABLES[name].ddl)
-            self._frames[name] = reader.parquet(f"{self._data_dir}/{name}.parquet")
+            self._frames[name] = self.spark.read.schema(spec.ddl).parquet(f"{self.data_dir}/{name}.parquet")
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -35,6 +41,16 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(SOURCE_TABLES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_TABLES)
+
+    def stored(self, summary: TableSpec) -> DataFrame:
+        """One of the summaries in `summary_dir`."""
+        return self.spark.read.schema(summary.ddl).parquet(f"{self.summary_dir}/{summary.name}")
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped, for example for a filtered version."""
-        return Tables(self.spark, self._data_dir, **(self._frames | frames))
+        return Tables(self.spark, self.data_dir, self.summary_dir, **(self._frames | frames))

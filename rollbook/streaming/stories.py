@@ -70,7 +70,8 @@ class MonthlyVisits(UpsertJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         districts = materialize(in_scopes(paths(self.tables), [1]).select("sid", *SCOPE))
-        dated = arrivals.withColumn("month", F.trunc(visit_date("dateofvisit"), "month")).dropna(subset=["sid", "month"])
+        month = F.trunc(visit_date("dateofvisit"), "month")
+        dated = arrivals.withColumn("month", month).dropna(subset=["sid", "month"])
         # A stream cannot count distinct values, so a school's first visit of a month is an event of its
         # own. The salted first step thins out a much-visited school's rows in many tasks.
         first_visits = (

@@ -6,10 +6,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 TEXTS = ["", " ", "\t", "Oru", "oru", " ORU\n", "NULL", "É/b (c)", "ज़ो 🙂", "～", "a,b|c", 'q"\\', "x" * 301]
-LANGUAGES = [None, "", "Hindi", " hindi\v", "URDU", "Other", "others", "Not known", "English and Hindi", "Tamil", "Oriya"]
+TONGUES = [None, "", "Hindi", " hindi\v", "URDU", "Other", "others", "Not known", "English and Hindi", "Tamil", "Oriya"]
 PLACES = ["70 28", "70.01 28", "70.025 28.0", "28 70", "0 0", "-0 0.0", "180 60", "-179.99 60", "15 90", "-80 89.999"]
 DAYS = [None, "", " ", "1/2/23", " 1-2-23", "01/02/2023", "31/4/23", "1/1/0001", "5/10/1582", "9/9/9999", "soon" * 13]
-PIECES = ["a|yes", "a|YES|x", "a|no", "b|", "b|Available and functional", "c|12", "c|१", "d|yes", "|yes"] * 3 + ["a", "", "z|1"]
+PIECES = ["a|yes", "a|YES|x", "a|no", "b|", "b|Available and functional", "c|12", "c|१", "d|yes", "|yes"] * 3
+PIECES += ["a", "", "z|1"]
 LITERALS = ["1", "2", "'3'", "-0", "1.0", "NULL", "'NULL'", "'it''s, (x);'", "''", "99999999999", "'Boys'", "10"]
 DUMPS = {
     "tb_boundary": {"id": "1", "parent": "0", "name": "'B'", "hid": "9", "type": "1"},
@@ -45,19 +46,28 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     marks = [None, *map(Decimal, ["0", "-1", "0.01", "2", "6", "7.5", "999.99"])]
     uploads = [None, *rows("name", [None, "", "a.JPG", "b.pdf"] * 5, content=[None, b"", b"1", b"2"], verified="YYyN")]
 
-    boundaries = rows(
-        "bid", ids(14), name=TEXTS, hid=range(8, 16), btype=[1, 1, 1, 2, 3], coord=coords,
-        coord_type=[None, "District", "Cluster", "Circle", "block"],
-    )
+    grades = [None, " ", "A ", "a", "B+", "🙂", "～"]
+    layers = [None, "District", "Cluster", "Circle", "block"]
+    types = [1, 1, 1, 2, 3]
+
+    boundaries = rows("bid", ids(14), name=TEXTS, hid=range(8, 16), btype=types, coord=coords, coord_type=layers)
     for index, boundary in enumerate(boundaries):
         boundary["parent"] = rng.choice([None, 0, 77, *ids(14)] if index < 4 else ids(14)[index - 3 : index])
     stories = rows(
-        "story_id", ids(120), sid=[None, 77, *ids(6)], name=texts, telephone=texts[:4], comments=[*texts, "a\n" * 300],
-        email=[None, " ", "a@example.org", "A@example.org", "a@example.org\n"], dateofvisit=DAYS,
-        chkboxes=[None if pieces is None else ",".join(pieces) for pieces in some(PIECES, 4)], files=some(uploads, 7),
+        "story_id",
+        ids(120),
+        sid=[None, 77, *ids(6)],
+        name=texts,
+        telephone=texts[:4],
+        comments=[*texts, "a\n" * 300],
+        email=[None, " ", "a@example.org", "A@example.org", "a@example.org\n"],
+        dateofvisit=DAYS,
+        chkboxes=[None if pieces is None else ",".join(pieces) for pieces in some(PIECES, 4)],
+        files=some(uploads, 7),
         received_at=[datetime(2023, 1, 1), datetime(2023, 2, 1), datetime(2024, 1, 1)],
     )
-    site = {f"{folder}/{name}": None for folder in ("rawdata", "reports/English") for name in ("", "MP_é", "a/b", "a.zip")}
+    downloads = ("", "MP_é", "a/b", "a.zip")
+    site = {f"{folder}/{name}": None for folder in ("rawdata", "reports/English") for name in downloads}
     site |= {"feeds/1": json.dumps({"entry": [None, {"link": []}]}), "feeds/2": "null", "load/0/tb_school.sql": None}
     for delivery in ("1", "é"):
         for name in ("tb_boundary", "tb_address", "tb_school", "coords"):
@@ -66,29 +76,56 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "boundaries": boundaries,
         "schools": rows(
-            "sid", ids(30), bid=[77, *ids(14)], name=TEXTS, status=[0, 1, 2], coord=coords, mla=seats, mp=seats,
-            moi=LANGUAGES, cat=[None, "Primary", "primary"], dise_code=texts, area=texts, pincode=texts,
+            "sid",
+            ids(30),
+            bid=[77, *ids(14)],
+            name=TEXTS,
+            status=[0, 1, 2],
+            coord=coords,
+            mla=seats,
+            mp=seats,
+            moi=TONGUES,
+            cat=[None, "Primary", "primary"],
+            dise_code=texts,
+            area=texts,
+            pincode=texts,
         ),
         "classes": rows("clid", ids(40), sid=[None, 77, *ids(12)], name=["1", "1 ", "\t1", "2", "", "KG"]),
         "students": rows(
-            "stuid", ids(80), cid=ids(60), status=[0, 1, 1], sex=["male", "female", "Male"], mt=LANGUAGES, dob=dates
+            "stuid", ids(80), cid=ids(60), status=[0, 1, 1], sex=["male", "female", "Male"], mt=TONGUES, dob=dates
+        ),
+        "enrolments": rows(
+            "stuid", ids(85) * 7, clid=[77, *ids(40)], ayid=[101, 102, 102, 103], status=[0, 1, 1, 1, 2]
         ),
-        "enrolments": rows("stuid", ids(85) * 7, clid=[77, *ids(40)], ayid=[101, 102, 102, 103], status=[0, 1, 1, 1, 2]),
         "programmes": rows(
-            "pid", [*ids(6), 10], name=TEXTS, start_date=dates, btype=[1, 1, 1, 2, 3], ayid=[None, 101, 102, 102, 102],
-            partner=texts[:6], kind=["grade", "mark", "mark", "mark", "Mark", None],
+            "pid",
+            [*ids(6), 10],
+            name=TEXTS,
+            start_date=dates,
+            btype=types,
+            ayid=[None, 101, 102, 102, 102],
+            partner=texts[:6],
+            kind=["grade", "mark", "mark", "mark", "Mark", None],
+        ),
+        "assessments": rows(
+            "assid", ids(24), pid=[None, 77, *ids(6), 10], name=TEXTS, start_date=dates, baseline=[True, False]
         ),
-        "assessments": rows("assid", ids(24), pid=[None, 77, *ids(6), 10], name=TEXTS, start_date=dates, baseline=[True, False]),
         "questions": rows("qid", ids(60), assid=[None, 77, *ids(24)], maxmarks=marks, minmarks=marks),
         "evaluations": [
             row | {"qid": qid}
             for qid in ids(62)
-            for row in rows("stuid", rng.sample(ids(85), rng.randint(0, 70)), mark=marks, grade=[None, " ", "A ", "a", "B+", "🙂", "～"])
+            for row in rows("stuid", rng.sample(ids(85), rng.randint(0, 70)), mark=marks, grade=grades)
         ],
         "stories": stories + stories[::7],
         "story_questions": rows(
-            "sqid", ids(24), display=[False, False, True], hiertype=[None, 1, 2, 3], qtext=texts[:5],
-            qfield=[None, "", *"abcd"], qtype=[None, "checkbox", "numeric"], choices=some(some([None, "a", "b"], 2), 3),
+            "sqid",
+            ids(24),
+            display=[False, False, True],
+            hiertype=[None, 1, 2, 3],
+            qtext=texts[:5],
+            qfield=[None, "", *"abcd"],
+            qtype=[None, "checkbox", "numeric"],
+            choices=some(some([None, "a", "b"], 2), 3),
         ),
         "site_files": [{"file_path": path, "body": body} for path, body in site.items()],
     }

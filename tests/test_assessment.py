@@ -15,7 +15,9 @@ def programme(*evaluations, kind="mark"):
         "schools": [{"sid": sid, "bid": 3, "name": f"SCHOOL {sid}"} for sid in (1, 2)],
         "classes": [{"clid": sid, "sid": sid, "name": "4  "} for sid in (1, 2)],
         "students": [{"stuid": stuid, "sex": ("female", "male")[stuid % 2]} for stuid in range(1, 9)],
-        "enrolments": [{"stuid": stuid, "clid": 1 + (stuid > 2), "ayid": 102, "status": 0} for stuid in (1, *range(1, 9))],
+        "enrolments": [
+            {"stuid": stuid, "clid": 1 + (stuid > 2), "ayid": 102, "status": 0} for stuid in (1, *range(1, 9))
+        ],
         "programmes": [{"name": "Sums", "ayid": 102, "kind": kind, "partner": "Fund", "start_date": date(2022, 6, 1)}],
         "assessments": [
             {"assid": 1, "pid": 1, "name": "Opening", "baseline": True, "start_date": date(2022, 7, 1)},
@@ -32,7 +34,8 @@ def programme(*evaluations, kind="mark"):
 
 
 def test_mark_bands_are_exact_at_their_edges_and_held_in_range(spark, made_up):
-    marks = [(3, 10, "0.09"), (4, 10, "0.08"), (5, 10, "9"), (6, 10, "-1"), (7, 10, "0.15"), (7, 11, None), (8, 10, None)]
+    marks = [(3, 10, "0.09"), (4, 10, "0.08"), (5, 10, "9"), (6, 10, "-1")]
+    marks += [(7, 10, "0.15"), (7, 11, None), (8, 10, None)]
     school = jobs.baseline_bands(spark, made_up(**programme(*marks))).where("level = 'school'")
     assert rows_of(school, "band", "students", "total") == [("0", 1, 6), ("2", 1, 6), ("3", 1, 6), ("4", 2, 6)]
 
@@ -80,7 +83,7 @@ def test_report_documents_are_built_from_the_stored_summaries(spark, made_up, ou
     school = reports["school"]
     header = [school[field] for field in ("name", "programme", "year", "partner", "boys", "girls")]
     assert header == ["School 1", "Sums", 2022, "Fund", 2, 0]
-    assert school["cohorts"] == [{"cohort": "4", "boys": 2, "girls": 0}]
+    assert school["baseline"] == [{"cohort": "4", "boys": 2, "girls": 0, "bands": [{"band": "4", "pct": 100.0}]}]
     assert [(entry["assid"], entry["assessment"], entry.get("start_date")) for entry in school["progress"]] == [
         (2, "Opening", "2022-06-01"),
         (1, "Opening", "2022-07-01"),

@@ -1,18 +1,43 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
+import inspect
+
 import pytest
 
 from rollbook.definitions import defined_names, definition
 from rollbook.registry import batch_jobs
-from tests.support import assert_matches_sql
+from tests.odd_rows import odd_tables
+from tests.support import assert_matches_sql, write_tables
 
 JOBS = batch_jobs()
 DEFINED = sorted(JOBS.keys() & set(defined_names()))
+ODD_TABLES = odd_tables(seed=2)
+
 
+@pytest.fixture(scope="module")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
 
+
+@pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, medium_data, name):
-    assert_matches_sql(JOBS[name](spark, medium_data), definition(name), medium_data)
+def test_job_matches_its_definition(spark, request, name, folder):
+    data = request.getfixturevalue(folder)
+    assert_matches_sql(JOBS[name](spark, data), definition(name), data)
+
+
+@pytest.fixture(scope="module")
+def summarised_data(spark, odd_data, tmp_path_factory):
+    """The odd tables with the three stored summaries in place of their enrolments and evaluations."""
+    folder = write_tables(tmp_path_factory.mktemp("summarised"), **ODD_TABLES | {"enrolments": [], "evaluations": []})
+    for name in ("enrolment_summary", "participation_summary", "band_summary"):
+        JOBS[name](spark, odd_data, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if "summary_dir" in inspect.getfullargspec(JOBS[name]).args])
+def test_stored_summaries_are_enough(spark, odd_data, summarised_data, name):
+    assert_matches_sql(JOBS[name](spark, summarised_data, summary_dir=summarised_data), definition(name), odd_data)
 
 
 def test_only_jobs_that_sql_cannot_state_lack_a_definition():

@@ -11,7 +11,14 @@ from tests.support import assert_matches_sql, documents_in, one_chain, rows_of,
 
 @pytest.mark.parametrize(
     "levels, ids",
-    [(["block", "preschool"], None), (None, [1, 5]), (["district"], [1, 2]), (["village"], None), ([], None), (None, [])],
+    [
+        (["block", "preschool"], None),
+        (None, [1, 5]),
+        (["district"], [1, 2]),
+        (["village"], None),
+        ([], None),
+        (None, []),
+    ],
 )
 def test_restricted_scopes_equal_the_filtered_whole(spark, small_data, levels, ids):
     whole = run_sql(definition("school_scopes"), small_data).fetchall()

@@ -56,7 +56,8 @@ def test_leading_languages_keep_ties_and_the_total(spark):
 
 def test_each_student_has_one_fate(spark, made_up):
     first_year = [(stuid, 1, 101) for stuid in (1, 1, 2, 3, 4)]
-    data = made_up(**SCHOOL, enrolments=enrolled(*first_year, (1, 2, 102), (1, 3, 102), (2, 3, 102), (3, 4, 102), (4, 5, 102)))
+    second_year = [(1, 2, 102), (1, 3, 102), (2, 3, 102), (3, 4, 102), (4, 5, 102)]
+    data = made_up(**SCHOOL, enrolments=enrolled(*first_year, *second_year))
     assert rows_of(jobs.enrolment_flow(spark, data)) == [(101, 1, 4, 1, 1, 1, 1)]
 
 

@@ -61,8 +61,8 @@ def test_visit_dates(spark):
         "10/10/1582": date(1582, 10, 10),
         "1/1/0001": date(1, 1, 1),
     }
-    bad = ["31/02/2011", "29/02/1900", "1/2/011", "1/2/0000", "0/1/2020", "12/25/2022", "2022-01-02", "1.2.22", "१/2/22"]
-    assert_maps(spark, forms.visit_date, good | dict.fromkeys([*bad, "1/2/22 x", "", None]))
+    bad = ["31/02/2011", "29/02/1900", "1/2/011", "1/2/0000", "0/1/2020", "12/25/2022", "2022-01-02", "1.2.22"]
+    assert_maps(spark, forms.visit_date, good | dict.fromkeys([*bad, "१/2/22", "1/2/22 x", "", None]))
 
 
 def test_cleaning_keeps_spaces_and_nulls_only_what_was_empty(spark):

@@ -66,7 +66,8 @@ def test_every_line_is_loaded_or_quarantined(spark, made_up, out_dir):
     assert [outcome for _, outcome in outcomes] == list(lines.values())
     quarantine = rows_of(spark.read.parquet(f"{out_dir}/directory_quarantine"), "text", "reason")
     assert quarantine == sorted(line for line in lines.items() if line[1] != "loaded")
-    assert rows_of(spark.read.parquet(f"{out_dir}/school"), "id", "sex", "moi", "cat") == [(1, "Co-ed", "English", None)]
+    loaded = spark.read.parquet(f"{out_dir}/school")
+    assert rows_of(loaded, "id", "sex", "moi", "cat") == [(1, "Co-ed", "English", None)]
 
 
 def test_the_first_valid_point_wins_whatever_file_holds_it(spark, made_up, out_dir):
@@ -106,14 +107,16 @@ def test_a_rebuild_after_a_stop_replaces_the_earlier_store(spark, made_up, out_d
 
 def test_upsert_keeps_what_is_not_delivered_and_survives_a_stop(spark, made_up, out_dir):
     stored = [{"sid": 1, "area": "Oru", "cat": "Primary", "mp": {"rep": "R"}}, {"sid": 2}]
-    data = made_up(schools=stored, site_files=dumps(tb_school=[school(1), school(1, "'Last'"), school(2, "NULL"), school(3)]))
+    changes = [school(1), school(1, "'Last'"), school(2, "NULL"), school(3)]
+    data = made_up(schools=stored, site_files=dumps(tb_school=changes))
     first = rows_of(jobs.school_upsert(spark, data, out_dir))
     assert rows_of(merging.stored_schools(spark, out_dir), "sid", "name", "cat", "area", "mp.rep", "action") == [
         (1, "Last", None, "Oru", "R", "updated"),
         (2, "x", None, None, None, "kept"),
         (3, "S", None, None, None, "inserted"),
     ]
-    assert rows_of(spark.read.parquet(f"{out_dir}/school_change_quarantine"), "line_no", "reason") == [(3, "missing name")]
+    quarantine = spark.read.parquet(f"{out_dir}/school_change_quarantine")
+    assert rows_of(quarantine, "line_no", "reason") == [(3, "missing name")]
 
     cut_short = Path(out_dir, "school_versions/version=2")
     cut_short.mkdir()

@@ -92,7 +92,9 @@ def test_roots_are_traced_through_long_chains_cycles_and_lost_parents(spark):
         while node in parents and node not in seen:
             seen.append(node)
             node = parents[node]
-        return ("rooted", seen[-1], len(seen)) if node is None else ("cyclic" if node in seen else "orphaned", None, None)
+        if node is None:
+            return "rooted", seen[-1], len(seen)
+        return "cyclic" if node in seen else "orphaned", None, None
 
     links = spark.createDataFrame(list(parents.items()), "node bigint, parent bigint")
     assert rows_of(trace_roots(links)) == sorted((node, *walk(node)) for node in parents)

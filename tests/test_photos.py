@@ -70,7 +70,8 @@ def test_details_are_read_from_either_container_in_either_byte_order(spark, made
     jfif = (segment(0xE0, b"JFIF\0" + bytes(9)), segment(0xE0, b"JFXX\0\x10"))
     headers = [tiff("<")[0], tiff(">")[0]]
     readable = [*headers, *(jpeg(header) for header in headers), *(jpeg(header, *jfif) for header in headers)]
-    others = [b"", None, b"\x89PNG\r\n\x1a\n" + headers[0], b"\xff\xd8" + jfif[0], b"\xff\xd8\xff\xe0", b"II*\0" + b"\xff" * 40]
+    others = [b"", None, b"\x89PNG\r\n\x1a\n" + headers[0]]
+    others += [b"\xff\xd8" + jfif[0], b"\xff\xd8\xff\xe0", b"II*\0" + b"\xff" * 40]
     stories = stories_with(readable + others)
     found = jobs.photo_metadata(spark, made_up(stories=stories + stories[:1]))
     assert_same_rows(rows_of(found), [(index, 1, *DETAILS) for index in range(len(readable))])

@@ -1,4 +1,6 @@
+from rollbook.operators.integrity import conform
 from rollbook.plans.quality import jobs
+from rollbook.schema import STUDENTS
 from rollbook.sources.tables import Tables
 from tests.support import data_files, rows_of
 
@@ -39,3 +41,8 @@ def test_a_purge_follows_every_path_once_and_spares_orphans_and_sources(spark, m
     ]
     assert rows_of(Tables(spark, f"{out_dir}/snapshot").evaluations, "qid", "stuid") == [(2, 2), (2, 9)]
     assert data_files(data) == sources
+
+
+def test_conforming_fills_absent_columns_but_not_nulls(spark):
+    delivered = spark.sql("SELECT '7' AS STUID, 'x' AS cid, NULL AS mt, '2015-02-30' AS dob, 1 AS unknown")
+    assert rows_of(conform(delivered, STUDENTS)) == [(7, None, None, None, None, None, "male", None)]

@@ -55,7 +55,10 @@ def test_report_match_breaks_ties_by_name_and_keeps_unmatched_seats(spark, made_
     names = ["MLA_Oru_a.pdf", "MLA_Oru_b.pdf", "mla_oru_b.pdf", "MLA_Oru.zip"]
     data = made_up(
         site_files=[{"file_path": f"reports/English/{name}"} for name in names],
-        schools=[{"sid": 1, "mla": {"constituency": "Oru"}, "mp": {"constituency": "Xyzzyx Qwv"}}, {"sid": 2, "mla": {}}],
+        schools=[
+            {"sid": 1, "mla": {"constituency": "Oru"}, "mp": {"constituency": "Xyzzyx Qwv"}},
+            {"sid": 2, "mla": {}},
+        ],
     )
     assert rows_of(jobs.constituency_report_match(spark, data)) == [
         ("mla", "Oru", "mla_oru_b.pdf", 0.7),

@@ -26,7 +26,8 @@ def photo(content, verified=None):
 
 
 def test_the_last_repeat_wins_and_odd_pieces_are_skipped(spark, made_up):
-    data = made_up(story_questions=QUESTIONS, stories=[form(1, chkboxes="tap|yes,roof|,tap|no|x,tap,,shown|y, roof|z")] * 2)
+    packed = "tap|yes,roof|,tap|no|x,tap,,shown|y, roof|z"
+    data = made_up(story_questions=QUESTIONS, stories=[form(1, chkboxes=packed)] * 2)
     assert rows_of(jobs.story_answers(spark, data), "sqid", "answer") == [(2, "no"), (3, "")]
 
 
@@ -90,7 +91,8 @@ def test_a_much_visited_school_gets_further_pages_and_loses_nothing(spark, made_
         ],
     )
     with settings(spark, {PAGE_SIZE_SETTING: 3}):
-        rows = rows_of(school_page(spark, data, out_dir), "sid", "visits", "dates", "comments", "photos", "facilities_yes")
+        overview = school_page(spark, data, out_dir)
+    rows = rows_of(overview, "sid", "visits", "dates", "comments", "photos", "facilities_yes")
     assert rows == [(1, 3, 2, 5, 3, 1), (2, 0, 0, 0, 0, 0)]
 
     pages = {(page["sid"], page["page"]): page for page in documents_in(f"{out_dir}/school_pages")}
