@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,14 @@ def prefixed(frame: DataFrame, prefix: str) -> DataFrame:
     return frame.toDF(*(prefix + name for name in frame.columns))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of work that costs far more than their size suggests.
 
     Naming the partition count stops adaptive execution from merging the small partitions again.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)

@@ -17,7 +17,7 @@ from rollbook.functions.points import haversine_km
 from rollbook.operators import grid
 from rollbook.operators.frames import prefixed, spread, stack, summarise
 from rollbook.operators.graphs import connected_components
-from rollbook.operators.skew import salted_join, with_group_totals
+from rollbook.operators.skew import salted_join, tiled_join, with_group_totals
 from rollbook.workspace import materialize
 
 CELL_LIMIT_SETTING = "spark.rollbook.maxCellPoints"
@@ -33,7 +33,7 @@ def pairs_within(centres: DataFrame, points: DataFrame, km: float) -> DataFrame:
     """Every (centre, id, km) with the point at most `km` from the centre.
 
     A point lies in one cell and a centre looks into the eight or so that it reaches, so each pair
-    meets once. Crowded cells are salted.
+    meets once. A crowded cell is shared among many tasks.
     """
     reach = grid.chord(km) + grid.TOLERANCE_KM
     edge = f"{2 * reach}D"
@@ -42,7 +42,7 @@ def pairs_within(centres: DataFrame, points: DataFrame, km: float) -> DataFrame:
         "id AS centre", "lon AS centre_lon", "lat AS centre_lat", "cell"
     )
     return (
-        salted_join(placed, searching, ["cell"], spread_by=["id"], fan_out=50)
+        tiled_join(placed, searching, ["cell"])
         .withColumn("km", haversine_km("centre_lon", "centre_lat", "lon", "lat"))
         .where(f"km <= {km}")
         .selectExpr("centre", "id", "km")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import broadcast_if_small, salted_join
+from rollbook.operators.skew import broadcast_if_small, tiled_join
 from rollbook.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -74,7 +74,7 @@ def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
     can_match_enough = """bit_count(signature & ~candidate_signature) <= length(probe) - needed
                           AND bit_count(candidate_signature & ~signature) <= size - needed
                           AND levenshtein(probe, candidate) <= length(probe) + size - 2 * needed"""
-    joined = salted_join(keys, postings, ["token", "size"], spread_by=["probe"], fan_out=50)
+    joined = tiled_join(keys, postings, ["token", "size"])
     return joined.where(can_match_enough).select("probe", "candidate", "needed").distinct()
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import spread, summarise
+from rollbook.operators.frames import shuffle_partitions, spread, summarise
 from rollbook.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
@@ -20,7 +20,9 @@ DEFAULT_GROUP_LIMIT = 50_000
 BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 2**20
 
+# A rough size of a stored row, and how much smaller a part must be when each of its rows meets many partners.
 _STORED_ROW_BYTES = 32
+_FAN_OUT = 50
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -35,18 +37,20 @@ def _input_bytes(frame: DataFrame) -> int:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a filtered or aggregated table for broadcast if its files are small; a larger one is joined by shuffle.
+    """Mark a lookup table for broadcast if the files it is drawn from are small; a larger one is joined by shuffle.
 
-    It is for tables with few keys, such as questions, where a shuffle would pile all facts into a few
-    tasks. That should not hinge on whether a cluster has switched automatic broadcasts off.
+    The table must have no more rows than those files. Spark's own check falls short in two ways: it
+    takes any join of small tables for huge, and clusters often switch it off, whereupon a join on a
+    key with few values, such as the question, piles all facts into a few tasks.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(lookup) if _input_bytes(lookup) <= limit else lookup
 
 
-def _hot_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys with more than `limit` rows, and the number of `_parts` that each must be cut into."""
-    return summarise(frame, keys, _parts=f"ceil(count(*) / {limit})").where("_parts > 1")
+def _hot_groups(frame: DataFrame, keys: Sequence[str], limit: int, parts: str = "_parts") -> DataFrame:
+    """The keys with more than `limit` rows, and into how many `parts` to cut each: at most a few per task."""
+    most = 4 * shuffle_partitions(frame.sparkSession)
+    return summarise(frame, keys, **{parts: f"least(ceil(count(*) / {limit}), {most})"}).where(f"{parts} > 1")
 
 
 def has_hot_group(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
@@ -55,29 +59,47 @@ def has_hot_group(frame: DataFrame, keys: Sequence[str], limit: int | None = Non
     return _input_bytes(frame) > limit * _STORED_ROW_BYTES and not _hot_groups(frame, keys, limit).isEmpty()
 
 
+def _one_part(parts: str, spread_by: Sequence[str]) -> Column:
+    return F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce({parts}, 1))")
+
+
+def _every_part(parts: str) -> Column:
+    return F.expr(f"explode(sequence(0L, coalesce({parts}, 1) - 1))")
+
+
 def salted_join(
-    facts: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    fan_out: int = 1,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which no task gets a whole hot key of `facts`.
+    """An inner or left join to a table with few rows per key, in which no task gets a whole hot key of `facts`.
+
+    A hot key's facts are cut into parts by a hash of `spread_by`, which should tell them apart, and
+    only that key's rows of `lookup` are copied to each part.
+    """
+    if not has_hot_group(facts, keys):
+        return facts.join(lookup, list(keys), how)
+    hot = broadcast_if_small(materialize(_hot_groups(facts, keys, group_limit(facts.sparkSession))))
+    cut = facts.join(hot, list(keys), "left").withColumn("_parts", _one_part("_parts", spread_by))
+    copied = lookup.join(hot, list(keys), "left").withColumn("_parts", _every_part("_parts"))
+    return spread(cut, *keys, "_parts").join(copied, [*keys, "_parts"], how).drop("_parts")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join in which a key that is hot on either side is cut into tiles.
 
-    A hot key's rows are cut into parts by a hash of `spread_by`, which should tell them apart, and
-    only that key's rows of `other` are copied to each part. `fan_out` is about how many partners a
-    row may meet; the parts shrink in proportion.
+    Each side's rows of such a key are cut into parts, and every pair of parts goes to a task of its own.
     """
-    limit = max(1, group_limit(facts.sparkSession) // fan_out)
-    if not has_hot_group(facts, keys, limit):
-        return facts.join(other, list(keys), how)
-    hot = broadcast_if_small(materialize(_hot_groups(facts, keys, limit)))
-    salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
-    every_salt = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
-    cut = facts.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_parts")
-    copied = other.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_parts")
-    return spread(cut, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
+    limit = max(1, group_limit(left.sparkSession) // _FAN_OUT)
+    if not has_hot_group(left, keys, limit) and not has_hot_group(right, keys, limit):
+        return left.join(right, list(keys))
+    hot = _hot_groups(left, keys, limit, "_left").join(_hot_groups(right, keys, limit, "_right"), list(keys), "full")
+    hot = broadcast_if_small(materialize(hot))
+
+    def in_tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        cut = rows.join(hot, list(keys), "left").withColumn(own, _one_part(own, rows.columns))
+        return spread(cut.withColumn(opposite, _every_part(opposite)), *keys, "_left", "_right")
+
+    tiles = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), [*keys, "_left", "_right"])
+    return tiles.drop("_left", "_right")
 
 
 def with_group_totals(frame: DataFrame, group: Sequence[str], spread_by: Sequence[str], **measures: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rollbook.functions.numbers import percent
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
 from rollbook.operators.skew import broadcast_if_small
-from rollbook.plans.assessment.results import programme_rules, results, with_programme
+from rollbook.plans.assessment.results import programme_rules, results, typed_classes, with_programme
 from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, paths, roll_up, typed_schools
 from rollbook.sources.tables import Tables
 
@@ -43,10 +43,8 @@ def coverage(tallies: DataFrame, enrolment: DataFrame, tables: Tables) -> DataFr
 
 def reconciliation(tables: Tables) -> DataFrame:
     """Evaluated students per assessment, by the first condition of participation that they fail."""
-    class_types = tables.classes.join(typed_schools(tables), "sid").selectExpr("clid", "school_type")
-    attended = summarise(
-        tables.enrolments.join(class_types, "clid", "left"), ["stuid", "ayid"], types="collect_set(school_type)"
-    )
+    enrolled = tables.enrolments.join(typed_classes(tables), "clid", "left")
+    attended = summarise(enrolled, ["stuid", "ayid"], types="collect_set(school_type)")
     outcome = """CASE WHEN school_type IS NULL THEN 'no_programme'
                       WHEN known IS NULL THEN 'no_student'
                       WHEN types IS NULL THEN 'not_enrolled'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
 from rollbook.operators.skew import broadcast_if_small
-from rollbook.plans.directory.hierarchy import SCOPE, in_scopes
+from rollbook.plans.directory.hierarchy import SCOPE, in_scopes, with_path
 
 
 def headers(programmes: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def by_school(tallies: DataFrame) -> DataFrame:
 
 def by_scope(tallies: DataFrame, paths: DataFrame, programmes: DataFrame) -> DataFrame:
     """The programmes with a banded student in each scope, with their headers."""
-    present = in_scopes(by_school(tallies).join(paths, "sid")).selectExpr(*SCOPE, "pid").distinct()
+    present = in_scopes(with_path(by_school(tallies), paths)).selectExpr(*SCOPE, "pid").distinct()
     return with_header(present, programmes).selectExpr(*SCOPE, "pid", "name", "year", "partner")
 
 

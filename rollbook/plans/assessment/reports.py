@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import summarise
+from rollbook.operators.frames import spread, summarise
 from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.hierarchy import (
     ALL_DEPTHS,
@@ -23,6 +23,7 @@ from rollbook.plans.directory.hierarchy import (
     in_scopes,
     per_scope,
     roll_up,
+    with_path,
 )
 from rollbook.workspace import materialize
 
@@ -127,7 +128,7 @@ def progress(tallies: DataFrame, paths: DataFrame, assessments: DataFrame) -> Da
 
 def _beside_scopes(schools: DataFrame, scope_rows: DataFrame, paths: DataFrame, depths: Sequence[int]) -> DataFrame:
     # `scope_rows` is a stored table: Spark broadcasts it if small, else splits a large district's partition.
-    lookups = in_scopes(schools.join(paths, "sid"), depths, named=True).withColumn("name", capitalised("name"))
+    lookups = in_scopes(with_path(schools, paths), depths, named=True).withColumn("name", capitalised("name"))
     return lookups.select(*schools.columns, "btype", *SCOPE, "name").join(
         scope_rows, ["scope_id", "level", "cohort", "assid"]
     )
@@ -147,8 +148,8 @@ def comparisons(stored_shares: DataFrame, paths: DataFrame) -> DataFrame:
 
     `stored_shares` is keyed by scope, cohort and assessment and is read twice. The scope's `name` is added.
     """
-    own = stored_shares.where(IS_SCHOOL_LEVEL).selectExpr("scope_id AS sid", "cohort", "assid").distinct()
-    return _beside_scopes(own, stored_shares, paths, ALL_DEPTHS)
+    own = stored_shares.where(IS_SCHOOL_LEVEL).selectExpr("scope_id AS sid", "cohort", "assid")
+    return _beside_scopes(spread(own, "sid", "assid").distinct(), stored_shares, paths, ALL_DEPTHS)
 
 
 def shifts(tallies: DataFrame, paths: DataFrame) -> DataFrame:

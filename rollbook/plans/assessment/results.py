@@ -102,19 +102,22 @@ def with_programme(rows: DataFrame, tables: Tables, how: str = "inner") -> DataF
     return rows.join(assessment_roles(tables), "assid", how).join(programme_rules(tables), "pid", how)
 
 
+def typed_classes(tables: Tables) -> DataFrame:
+    """Each class whose school and that school's boundary exist, with its cohort and `school_type`."""
+    return broadcast_if_small(cohorts(tables).join(broadcast_if_small(typed_schools(tables)), "sid"))
+
+
 def class_seats(tables: Tables) -> DataFrame:
     """The classes through which a student can take part in the programmes of a year and type of school.
 
     An enrolment of any status will do. Repeated rows merge before they are shuffled.
     """
-    enrolled = tables.enrolments.select("stuid", "clid", "ayid").distinct()
-    return enrolled.join(cohorts(tables).join(typed_schools(tables), "sid"), "clid")
+    return tables.enrolments.select("stuid", "clid", "ayid").distinct().join(typed_classes(tables), "clid")
 
 
 def school_seats(tables: Tables) -> DataFrame:
     """The same per school, however many of its classes the student is in."""
-    classes = tables.classes.join(typed_schools(tables), "sid")
-    return tables.enrolments.join(classes, "clid").select(*SEAT_KEY, "sid").distinct()
+    return tables.enrolments.join(typed_classes(tables), "clid").select(*SEAT_KEY, "sid").distinct()
 
 
 def at_schools(rows: DataFrame, tables: Tables) -> DataFrame:

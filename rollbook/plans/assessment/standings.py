@@ -8,7 +8,7 @@ from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_place
 from rollbook.plans.assessment.reports import scope_sums
-from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, per_scope, roll_up
+from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, per_scope, roll_up, with_path
 from rollbook.workspace import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -28,7 +28,7 @@ def school_places(school_scores: DataFrame, paths: DataFrame) -> DataFrame:
     means = summarise(
         school_scores, ["assid", "sid"], students="count(*)", mean=rounded_quotient("sum(score)", "count(*)")
     )
-    entries = in_scopes(means.join(paths, "sid"), UNIT_DEPTHS).selectExpr(*means.columns, "depth", "scope_id")
+    entries = in_scopes(with_path(means, paths), UNIT_DEPTHS).selectExpr(*means.columns, "depth", "scope_id")
     return summarise(
         with_place(materialize(entries), ["assid", "depth", "scope_id"], "mean"),
         ["assid", "sid", "students"],

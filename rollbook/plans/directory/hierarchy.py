@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
 from rollbook.operators.graphs import trace_roots
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.sources.tables import Tables
 
 PRESCHOOL_TYPE = 2
@@ -57,7 +58,7 @@ def chains(boundaries: DataFrame) -> DataFrame:
 def paths(tables: Tables, *school_columns: str) -> DataFrame:
     """Each school that has a whole chain above it, with that chain and any further school columns."""
     schools = tables.schools.selectExpr("sid", "name AS school_name", "bid AS l3_id", *school_columns)
-    return schools.join(chains(tables.boundaries), "l3_id")
+    return schools.join(broadcast_if_small(chains(tables.boundaries)), "l3_id")
 
 
 def typed_schools(tables: Tables, *school_columns: str) -> DataFrame:
@@ -66,6 +67,11 @@ def typed_schools(tables: Tables, *school_columns: str) -> DataFrame:
     return tables.schools.join(types, "bid").selectExpr("sid", "school_type", *school_columns)
 
 
+def with_path(facts: DataFrame, school_paths: DataFrame) -> DataFrame:
+    """Add their school's path to facts with a `sid`, dropping those whose school has none."""
+    return facts.join(broadcast_if_small(school_paths), "sid")
+
+
 def in_scopes(rows: DataFrame, depths: Sequence[int] = ALL_DEPTHS, named: bool = False) -> DataFrame:
     """Repeat rows that carry a path once per scope, adding depth, level, scope_id and, if asked, name."""
     scopes_of_row = ", ".join(
@@ -101,7 +107,7 @@ def roll_up(
     Pass facts already reduced to a few rows per school. Each task then folds its share of a large
     district into partial totals before the shuffle.
     """
-    scoped = in_scopes(facts.join(school_paths, "sid"), depths, named="name" in keys)
+    scoped = in_scopes(with_path(facts, school_paths), depths, named="name" in keys)
     return summarise(scoped, [*SCOPE, *keys], **measures)
 
 

@@ -90,7 +90,7 @@ def _charts(tallies: DataFrame, school_paths: DataFrame) -> DataFrame:
         girls="if(sex = 'female', participants, 0)",
     )
     charts = summarise(
-        counts,
+        counts.repartition(*_DOCUMENT),
         ["scope_id", "level", *_CHART],
         boys="sum(boys)",
         girls="sum(girls)",

@@ -8,8 +8,16 @@ import pytest
 
 from rollbook.operators.graphs import connected_components, trace_roots
 from rollbook.operators.ranking import summarise_with_medians, with_place, with_position
-from rollbook.operators.skew import GROUP_LIMIT_SETTING, salted_join, with_group_totals
+from rollbook.operators.skew import (
+    BROADCAST_LIMIT_SETTING,
+    GROUP_LIMIT_SETTING,
+    broadcast_if_small,
+    salted_join,
+    tiled_join,
+    with_group_totals,
+)
 from rollbook.session import settings
+from rollbook.workspace import materialize
 from tests.support import assert_same_rows, components_of, rows_of
 
 
@@ -82,6 +90,25 @@ def test_salted_join_equals_a_join_and_splits_the_hot_key(spark, lopsided, how):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+@pytest.mark.parametrize("few_on_the_left", [True, False])
+def test_tiled_join_equals_a_join_and_splits_a_key_that_is_hot_on_either_side(spark, lopsided, few_on_the_left):
+    left = lopsided.where("id < 12") if few_on_the_left else lopsided
+    right = lopsided.toDF("other_id", "team", "other_value")
+    with settings(spark, {GROUP_LIMIT_SETTING: 600}):
+        rows = rows_of(tiled_join(left, right, ["team"]).selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:-1] for row in rows], rows_of(left.join(right, "team")))
+    per_task = Counter(row[-1] for row in rows if row[0] == "big")
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_only_a_table_of_known_small_size_is_broadcast(spark, lopsided):
+    stored = materialize(lopsided)
+    assert broadcast_if_small(stored) is not stored
+    assert broadcast_if_small(lopsided) is lopsided
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 100}):
+        assert broadcast_if_small(stored) is stored
+
+
 def test_roots_are_traced_through_long_chains_cycles_and_lost_parents(spark):
     parents = {1: None} | {node: node - 1 for node in range(2, 131)}
     parents |= {node: node - 1 for node in range(201, 227)}

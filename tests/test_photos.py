@@ -6,7 +6,7 @@ import struct
 import pytest
 
 from rollbook.definitions import definition
-from rollbook.plans.stories import jobs
+from rollbook.plans.stories import jobs, photos
 from tests.support import assert_same_rows, rows_of, run_sql
 
 TAKEN = "2023:02:01 10:30:00"
@@ -94,6 +94,12 @@ def test_a_zero_denominator_spoils_only_its_own_angle(spark, made_up):
     assert rows_of(jobs.photo_metadata(spark, data), "lon", "lat") == [(-70.5, None)]
 
 
+def test_details_can_be_read_from_a_folder_of_photos(spark, tmp_path):
+    (tmp_path / "a.jpg").write_bytes(jpeg(tiff()[0]))
+    files = spark.read.load(str(tmp_path), "binaryFile").select("content")
+    assert_same_rows(rows_of(photos.with_camera_details(files)), [DETAILS])
+
+
 def test_tag_dump_returns_what_was_written(spark, made_up):
     data = made_up(stories=stories_with([jpeg(tiff()[0])]) * 2)
     assert rows_of(jobs.photo_tag_dump(spark, data), "directory", "tag", "name", "value", "meaning") == [
