@@ -35,7 +35,10 @@ def read_batches(
     spark: SparkSession, folder: str, schema: str, numbers: Sequence[int], label: str = "batch"
 ) -> DataFrame:
     """The rows of these batches, with their `batch` column."""
-    return spark.read.schema(f"{schema}, batch bigint").parquet(*(f"{folder}/{label}={n}" for n in numbers))
+    schema = f"{schema}, batch bigint"
+    if not numbers:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*(f"{folder}/{label}={n}" for n in numbers))
 
 
 @dataclass(frozen=True)

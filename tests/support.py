@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -37,6 +38,20 @@ def start_session(scratch: Path, **overrides: str) -> SparkSession:
     return spark
 
 
+def check_all_at_once(request, check) -> dict[str, Future]:
+    """Run `check` with the parameters of each selected test that uses the calling fixture; outcomes by test name.
+
+    Small jobs spend most of their time planning on one core, so several at once finish much sooner.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            item.name: pool.submit(check, **item.callspec.params)
+            for item in tests
+            if request.fixturename in item.fixturenames
+        }
+
+
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 

@@ -7,37 +7,53 @@ import pytest
 from rollbook.definitions import defined_names, definition
 from rollbook.registry import batch_jobs
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, check_all_at_once, write_tables
 
 JOBS = batch_jobs()
 DEFINED = sorted(JOBS.keys() & set(defined_names()))
+FROM_SUMMARIES = [name for name in DEFINED if "summary_dir" in inspect.signature(JOBS[name]).parameters]
 ODD_TABLES = odd_tables(seed=2)
 
 
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+def folders(medium_data, tmp_path_factory):
+    return {
+        "sample": medium_data,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def from_sources(request, spark, folders):
+    def check(name, folder):
+        assert_matches_sql(JOBS[name](spark, folders[folder]), definition(name), folders[folder])
+
+    return check_all_at_once(request, check)
 
 
-@pytest.mark.parametrize("folder", ["medium_data", "odd_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, folder):
-    data = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data), definition(name), data)
+@pytest.mark.parametrize("folder", ["sample", "odd", "empty"])
+def test_job_matches_its_definition(request, from_sources, name, folder):
+    from_sources[request.node.name].result()
 
 
 @pytest.fixture(scope="module")
-def summarised_data(spark, odd_data, tmp_path_factory):
-    """The odd tables with the three stored summaries in place of their enrolments and evaluations."""
+def from_summaries(request, spark, folders, tmp_path_factory):
+    """Uses the odd tables with the three stored summaries in place of their enrolments and evaluations."""
     folder = write_tables(tmp_path_factory.mktemp("summarised"), **ODD_TABLES | {"enrolments": [], "evaluations": []})
-    for name in ("enrolment_summary", "participation_summary", "band_summary"):
-        JOBS[name](spark, odd_data, folder)
-    return folder
+    for summary in ("enrolment_summary", "participation_summary", "band_summary"):
+        JOBS[summary](spark, folders["odd"], folder)
+
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, folder, summary_dir=folder), definition(name), folders["odd"])
+
+    return check_all_at_once(request, check)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if "summary_dir" in inspect.getfullargspec(JOBS[name]).args])
-def test_stored_summaries_are_enough(spark, odd_data, summarised_data, name):
-    assert_matches_sql(JOBS[name](spark, summarised_data, summary_dir=summarised_data), definition(name), odd_data)
+@pytest.mark.parametrize("name", FROM_SUMMARIES)
+def test_stored_summaries_are_enough(request, from_summaries, name):
+    from_summaries[request.node.name].result()
 
 
 def test_only_jobs_that_sql_cannot_state_lack_a_definition():

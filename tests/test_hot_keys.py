@@ -4,12 +4,12 @@ import pytest
 
 from rollbook.definitions import definition
 from rollbook.operators.proximity import CELL_LIMIT_SETTING
-from rollbook.operators.skew import GROUP_LIMIT_SETTING
+from rollbook.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from rollbook.registry import batch_jobs
 from rollbook.schema import SOURCE_TABLES
 from rollbook.session import settings
 from rollbook.sources.store import PAGE_SIZE_SETTING
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, check_all_at_once, run_sql
 
 CROWDED = {
     "schools": """if(sid % 3 = 0, (SELECT max(bid) FROM schools WHERE sid = 1), bid) AS bid,
@@ -23,6 +23,7 @@ CROWDED = {
                   if(story_id % 3 = 0, '1/2/23', dateofvisit) AS dateofvisit""",
 }
 LOW_LIMITS = {
+    BROADCAST_LIMIT_SETTING: 0,
     GROUP_LIMIT_SETTING: 8,
     CELL_LIMIT_SETTING: 4,
     PAGE_SIZE_SETTING: 8,
@@ -40,9 +41,20 @@ def crowded_data(tmp_path_factory, medium_data):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, crowded_data):
+    def check(name):
+        assert_matches_sql(batch_jobs()[name](spark, crowded_data), definition(name), crowded_data)
+
+    with settings(spark, LOW_LIMITS):
+        return check_all_at_once(request, check)
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "band_progress",
+        "directory_load",
         "double_enrolments",
         "drilldown_listing",
         "duplicate_schools",
@@ -62,6 +74,5 @@ def crowded_data(tmp_path_factory, medium_data):
         "visit_priorities",
     ],
 )
-def test_job_matches_its_definition(spark, crowded_data, name):
-    with settings(spark, LOW_LIMITS):
-        assert_matches_sql(batch_jobs()[name](spark, crowded_data), definition(name), crowded_data)
+def test_job_matches_its_definition(request, outcomes, name):
+    outcomes[request.node.name].result()
