@@ -62,26 +62,32 @@ def _tiff_of(content: bytes) -> bytes:
 
 def _tags(tiff: bytes, wanted: frozenset) -> list[tuple]:
     order = _BYTE_ORDERS.get(tiff[:4])
-    if order is None or len(tiff) < 8:
+    first = _number_at(tiff, order + "I", 4) if order else 0
+    if not first:
         return []
-    starts = {"Image": struct.unpack_from(order + "I", tiff, 4)[0]}
+    # The first directory is followed by the offset of the thumbnail's.
+    after_first = first + 2 + 12 * _number_at(tiff, order + "H", first)
+    starts = {"Image": first, "Thumbnail": _number_at(tiff, order + "I", after_first)}
     found = {}
-    for directory in ("Image", *_POINTERS.values()):
-        for tag, field_type, value in _entries(tiff, order, starts.get(directory, len(tiff))):
+    for directory in (*starts, *_POINTERS.values()):
+        for tag, field_type, value in _entries(tiff, order, starts.get(directory, 0)):
             key = directory, tag
             if key in wanted or key in _POINTERS:
                 text, numbers = _decoded(bytes(value), order, field_type)
                 if key in wanted:
                     found[key] = (*key, field_type, text, numbers)
-                if key in _POINTERS and numbers and numbers[0] > 0:
+                if key in _POINTERS and numbers:
                     starts[_POINTERS[key]] = numbers[0]
     return list(found.values())
 
 
+def _number_at(tiff: bytes, layout: str, at: int) -> int:
+    return struct.unpack_from(layout, tiff, at)[0] if 0 < at <= len(tiff) - struct.calcsize(layout) else 0
+
+
 def _entries(tiff: bytes, order: str, start: int) -> Iterator[tuple[int, int, memoryview]]:
     """The tag, field type and value bytes of each entry of one directory that lies wholly within the file."""
-    declared = struct.unpack_from(order + "H", tiff, start)[0] if start + 2 <= len(tiff) else 0
-    for at in range(start + 2, len(tiff) - 11, 12)[:declared]:
+    for at in range(start + 2, len(tiff) - 11, 12)[: _number_at(tiff, order + "H", start)]:
         tag, field_type, count, offset = struct.unpack_from(order + "HHII", tiff, at)
         if field_type in _LAYOUTS:
             size = count * struct.calcsize(order + _LAYOUTS[field_type])

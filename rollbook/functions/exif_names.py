@@ -146,6 +146,7 @@ TAG_NAMES = {
     },
     "Interoperability": {1: "InteroperabilityIndex", 2: "InteroperabilityVersion"},
 }
+TAG_NAMES["Thumbnail"] = TAG_NAMES["Image"]
 
 # What the numbers of the most common coded tags stand for.
 VALUE_NAMES = {

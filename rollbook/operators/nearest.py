@@ -9,7 +9,7 @@ from rollbook.operators import grid
 from rollbook.operators.frames import stack, summarise
 from rollbook.operators.proximity import cell_limit
 from rollbook.operators.skew import salted_join
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_all
 
 # Level 0 is one cell around the whole globe; the cells of the last level are four metres wide.
 _TOP_EDGE_KM = 16384
@@ -29,8 +29,8 @@ def nearest(probes: DataFrame, targets: DataFrame) -> DataFrame:
     within which some target lies, and only cells within that reach are searched. A crowded one is
     replaced by its finer cells, which tighten the reach, so no probe is compared with a whole town.
     """
-    sites = materialize(grid.in_space(summarise(targets, ["kind", "lon", "lat"], id="min(id)")))
-    probes = materialize(grid.in_space(probes))
+    distinct_targets = summarise(targets, ["kind", "lon", "lat"], id="min(id)")
+    sites, probes = materialize_all(grid.in_space(distinct_targets), grid.in_space(probes))
     members = _at_every_level(sites)
     cells = materialize(summarise(members, _CELL_KEY, n="count(*)", box=grid.BOX))
 

@@ -57,7 +57,7 @@ def neighbour_totals(points: DataFrame, km: float) -> DataFrame:
     parts = [points.selectExpr("id", "-1L AS n", "-weight AS total", "weight")]
     for members, pairs in _compare_cells(points, reach, links_only=False):
         settled = summarise(pairs.where("verdict = 'within'"), ["cell"], n="sum(other_n)", total="sum(other_total)")
-        parts.append(members.join(materialize(settled), "cell").selectExpr("id", "n", "total"))
+        parts.append(salted_join(members, settled, ["cell"], spread_by=["id"]).selectExpr("id", "n", "total"))
         parts.append(_close_points(members, pairs, reach).selectExpr("one.id", "1L AS n", "other.weight AS total"))
     return summarise(stack(parts), ["id"], weight="max(weight)", neighbours="sum(n)", neighbour_weight="sum(total)")
 

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.operators.frames import stack, summarise
 from rollbook.plans.enrolment.summaries import active, cohorts, pupils
@@ -68,12 +69,12 @@ def evaluate(scored: DataFrame) -> DataFrame:
     cells = materialize(_labelled(summarise(scored, ["risk", "departed"], weight="count(*)")))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight", numBins=0)
     return summarise(
-        cells,
+        cells.withColumn("area", F.lit(evaluator.evaluate(cells))),
         [],
         students="coalesce(sum(weight), 0)",
         mean_risk="sum(risk * weight) / sum(weight)",
         departure_rate="sum(label * weight) / sum(weight)",
-        area_under_roc=f"if(min(label) < max(label), {evaluator.evaluate(cells)}D, NULL)",
+        area_under_roc="if(min(label) < max(label), max(area), NULL)",
     )
 
 

@@ -8,7 +8,7 @@ from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_position
 from rollbook.operators.similarity import best_matches
 from rollbook.plans.directory.profiles import with_seats
-from rollbook.workspace import materialize, side_by_side
+from rollbook.workspace import materialize_all
 
 _DOWNLOAD = r"\A(?:reports/(English|Kannada)|rawdata)/([^/]+)\z"
 
@@ -35,10 +35,6 @@ def matched_reports(schools: DataFrame, site_files: DataFrame, cutoff: float) ->
     named = with_seats(schools).where("constituency IS NOT NULL").select("kind", "constituency").distinct()
     english = downloads(site_files).where("language = 'English'").selectExpr("name", "lower(name) AS candidate")
     probe = "concat(kind, '_', replace(lower(constituency), ' ', '_')) AS probe"
-    seats, reports = side_by_side(
-        schools.sparkSession,
-        lambda: materialize(named.selectExpr("*", probe)),
-        lambda: materialize(summarise(english, ["candidate"], file="max(name)")),
-    )
+    seats, reports = materialize_all(named.selectExpr("*", probe), summarise(english, ["candidate"], file="max(name)"))
     best = best_matches(seats.select("probe").distinct(), reports.select("candidate"), cutoff)
     return seats.join(best.join(reports, "candidate"), "probe", "left").select("kind", "constituency", "file", "score")

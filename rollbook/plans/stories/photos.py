@@ -19,17 +19,17 @@ ALBUM_URL = "/uploaded_images/school_pics_hash/"
 PHOTO_NAMES = f"filter(slice(files.name, 1, {PHOTO_SLOTS}), name -> name != '')"
 PHOTO_COUNT = f"coalesce(array_size({PHOTO_NAMES}), 0)"
 
-_TAG_OF = {name: (directory, tag) for directory, names in TAG_NAMES.items() for tag, name in names.items()}
-_CAMERA_TAGS = (
-    "Make",
-    "Model",
-    "Orientation",
-    "DateTimeOriginal",
-    "GPSLatitudeRef",
-    "GPSLatitude",
-    "GPSLongitudeRef",
-    "GPSLongitude",
-)
+_CAMERA_TAGS = {
+    "Make": ("Image", 0x010F),
+    "Model": ("Image", 0x0110),
+    "Orientation": ("Image", 0x0112),
+    "DateTimeOriginal": ("Exif", 0x9003),
+    "GPSLatitudeRef": ("GPS", 1),
+    "GPSLatitude": ("GPS", 2),
+    "GPSLongitudeRef": ("GPS", 3),
+    "GPSLongitude": ("GPS", 4),
+}
+_STANDARD_TAGS = {(directory, tag): name for directory, names in TAG_NAMES.items() for tag, name in names.items()}
 
 
 def uploads(stories: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def with_camera_details(photos: DataFrame) -> DataFrame:
     """Replace `content` by make, model, orientation, taken, lon and lat, each null if it cannot be read."""
 
     def tag(name: str) -> str:
-        directory, number = _TAG_OF[name]
+        directory, number = _CAMERA_TAGS[name]
         return f"get(filter(tags, t -> t.directory = '{directory}' AND t.tag = {number}), 0) AS {name}"
 
     def degrees(angle: str, negative: str) -> str:
@@ -94,7 +94,7 @@ def with_camera_details(photos: DataFrame) -> DataFrame:
         return f"if({angle}Ref.text = '{negative}', -1, 1) * ({' + '.join(parts)})"
 
     carried = [name for name in photos.columns if name != "content"]
-    tagged = photos.withColumn("tags", exif_tags("content", [_TAG_OF[name] for name in _CAMERA_TAGS]))
+    tagged = photos.withColumn("tags", exif_tags("content", _CAMERA_TAGS.values()))
     return tagged.selectExpr(*carried, *map(tag, _CAMERA_TAGS)).selectExpr(
         *carried,
         "Make.text AS make",
@@ -114,7 +114,7 @@ def camera_details(stories: DataFrame) -> DataFrame:
 
 def all_tags(stories: DataFrame) -> DataFrame:
     """One row per standard tag of each upload, with its name, its printable `value` and what a coded value means."""
-    names = ", ".join(f"'{directory} {tag}', '{name}'" for name, (directory, tag) in _TAG_OF.items())
+    names = ", ".join(f"'{directory} {tag}', '{name}'" for (directory, tag), name in _STANDARD_TAGS.items())
     meanings = ", ".join(
         f"'{name} {code}', '{meaning}'" for name, codes in VALUE_NAMES.items() for code, meaning in codes.items()
     )
@@ -125,7 +125,7 @@ def all_tags(stories: DataFrame) -> DataFrame:
                       WHEN field_type IN ({RATIONAL}, {SIGNED_RATIONAL})
                            THEN regexp_replace({listed}, r'(-?\d+), (-?\d+)', '$1/$2')
                       ELSE {listed} END AS value"""
-    tagged = uploads(stories).withColumn("tags", exif_tags("content", _TAG_OF.values()))
+    tagged = uploads(stories).withColumn("tags", exif_tags("content", _STANDARD_TAGS))
     # Dropping redeliveries before the tags are unnested shuffles one row per photo instead of one per tag.
     tags = tagged.select("story_id", "slot", "tags").distinct().selectExpr("story_id", "slot", "inline(tags)")
     named = tags.selectExpr(

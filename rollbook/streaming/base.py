@@ -24,6 +24,7 @@ class StreamJob(ABC):
     resumes where the last one stopped. Output is stored under the micro-batch's number, which makes
     a replayed batch replace itself. There is no watermark: rows count however late they come.
 
+    The progress folder and the stored output belong together; keep or discard both.
     `state_partitions` is fixed by the first start, and defaults to the session's shuffle partitions.
     """
 

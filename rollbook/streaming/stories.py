@@ -18,12 +18,22 @@ from rollbook.schema import STORIES
 from rollbook.streaming.base import StreamJob, UpsertJob
 from rollbook.workspace import materialize
 
-_SCHOOL_SALTS = 256
+_SALTS = 256
+
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, however much later its repeats come.
+
+    Unlike its batch form, a stream's `dropDuplicates` merges nothing before the shuffle. A salted
+    first step therefore thins out a flood of one key in many tasks.
+    """
+    salted = stream.selectExpr("*", f"pmod(spark_partition_id(), {_SALTS}) AS salt")
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
 
 
 def first_deliveries(arrivals: DataFrame, *columns: str) -> DataFrame:
-    """`story_id` and some columns of each story, the first time that it arrives."""
-    return arrivals.selectExpr("story_id", *columns).dropDuplicates(["story_id"])
+    """`story_id` and some columns of each story, without redeliveries."""
+    return first_arrivals(arrivals.selectExpr("story_id", *columns), "story_id")
 
 
 class StoryIngest(StreamJob):
@@ -72,14 +82,8 @@ class MonthlyVisits(UpsertJob):
         districts = materialize(in_scopes(paths(self.tables), [1]).select("sid", *SCOPE))
         month = F.trunc(visit_date("dateofvisit"), "month")
         dated = arrivals.withColumn("month", month).dropna(subset=["sid", "month"])
-        # A stream cannot count distinct values, so a school's first visit of a month is an event of its
-        # own. The salted first step thins out a much-visited school's rows in many tasks.
-        first_visits = (
-            dated.selectExpr("sid", "month", f"pmod(hash(story_id), {_SCHOOL_SALTS}) AS salt")
-            .distinct()
-            .drop("salt")
-            .distinct()
-        )
+        # A stream cannot count distinct values, so a school's first visit of a month is an event of its own.
+        first_visits = first_arrivals(dated.select("sid", "month"), "sid", "month")
         events = stack([first_deliveries(dated, "sid", "month"), first_visits]).join(districts, "sid")
         return summarise(events, self.keys, visits="count(story_id)", schools="count_if(story_id IS NULL)")
 

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames at the same time."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at once, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

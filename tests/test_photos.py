@@ -1,6 +1,7 @@
 """Photo jobs, on image files that the tests assemble byte by byte. Cameras and places are made up."""
 
 import hashlib
+import random
 import struct
 
 import pytest
@@ -117,6 +118,23 @@ def test_tag_dump_returns_what_was_written(spark, made_up):
     ]
 
 
+def test_tag_dump_reaches_the_thumbnail_and_survives_a_loop(spark, made_up):
+    def width_directory(width):
+        return struct.pack("<HHHIII", 1, 0x0100, 4, 1, width, 26)
+
+    data = made_up(stories=stories_with([b"II*\0\x08\0\0\0" + width_directory(4000) + width_directory(160)]))
+    assert rows_of(jobs.photo_tag_dump(spark, data), "directory", "value") == [("Image", "4000"), ("Thumbnail", "160")]
+
+
+def test_randomly_damaged_files_never_raise(spark, made_up):
+    rng = random.Random(6)
+    whole = jpeg(tiff()[0])
+    damaged = [bytes(rng.choice([byte] * 40 + [0, 7, 9, 255]) for byte in whole) for _ in range(3000)]
+    data = made_up(stories=stories_with(damaged, sid=1), schools=[{"sid": 1, "coord": "POINT(0 0)"}])
+    assert len(rows_of(jobs.photo_location_check(spark, data))) == len(damaged)
+    assert rows_of(jobs.photo_tag_dump(spark, data))
+
+
 def test_location_verdicts(spark, made_up):
     photo = tiff()[0]
     cases = {

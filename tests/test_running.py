@@ -1,6 +1,7 @@
 """The command line, the shared folder and the source tables."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert batch_jobs().keys() <= set(capsys.readouterr().out.split())
 
 
+def test_the_job_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in batch_jobs() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_job_takes_its_options_and_saves_its_result(spark, small_data, tmp_path):
     options = ["--out-dir", str(tmp_path / "store"), "--year", "103", "--where", "sex = 'male'"]
     main(["run", "enrolment_summary", small_data, *options, "--save", str(tmp_path / "result")], spark)
