@@ -77,10 +77,9 @@ def span(box: str, other: str | None = None) -> str:
     return _length([f"greatest({high} - {bottom}, {top} - {low})" for low, high, bottom, top in ends])
 
 
-def distance(point: str, other: str | None = None) -> str:
-    """The distance between a struct with x, y and z and the row's point, or another such struct."""
-    prefix = f"{other}." if other else ""
-    return _length([f"({point}.{axis} - {prefix}{axis})" for axis in AXES])
+def distance(point: str) -> str:
+    """The distance between a struct with x, y and z and the row's point."""
+    return _length([f"({point}.{axis} - {axis})" for axis in AXES])
 
 
 def _ends(box: str | None, axis: str) -> tuple[str, str]:

@@ -52,8 +52,7 @@ def _at_every_level(points: DataFrame) -> DataFrame:
 
 def _cells_to_search(probes: DataFrame, cells: DataFrame) -> DataFrame:
     """Pair each probe with uncrowded cells that together hold its nearest target."""
-    # One probe against a cell costs far less than a cell against a cell, so cells may be fuller here.
-    crowded = f"n > {4 * cell_limit(probes.sparkSession)} AND level < {_LAST_LEVEL}"
+    crowded = f"n > {cell_limit(probes.sparkSession)} AND level < {_LAST_LEVEL}"
     proven_reach = f"min({grid.span('box')}) + {grid.TOLERANCE_KM}"
     in_reach = f"{grid.gap('box')} <= reach"
 

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate, pairwise, starmap
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.points import haversine_km
@@ -18,10 +22,14 @@ from rollbook.operators import grid
 from rollbook.operators.frames import prefixed, spread, stack, summarise
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.skew import salted_join, tiled_join, with_group_totals
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 CELL_LIMIT_SETTING = "spark.rollbook.maxCellPoints"
-DEFAULT_CELL_LIMIT = 512
+DEFAULT_CELL_LIMIT = 2048
+
+_ROOTS = ["root", "other_root"]
 
 
 def cell_limit(spark: SparkSession) -> int:
@@ -58,7 +66,7 @@ def neighbour_totals(points: DataFrame, km: float) -> DataFrame:
     for members, pairs in _compare_cells(points, reach, links_only=False):
         settled = summarise(pairs.where("verdict = 'within'"), ["cell"], n="sum(other_n)", total="sum(other_total)")
         parts.append(salted_join(members, settled, ["cell"], spread_by=["id"]).selectExpr("id", "n", "total"))
-        parts.append(_close_points(members, pairs, reach).selectExpr("one.id", "1L AS n", "other.weight AS total"))
+        parts.append(_close_points(members, pairs, reach).drop(*_ROOTS))
     return summarise(stack(parts), ["id"], weight="max(weight)", neighbours="sum(n)", neighbour_weight="sum(total)")
 
 
@@ -70,9 +78,11 @@ def linked_groups(points: DataFrame, km: float) -> DataFrame:
     """
     reach = grid.chord(km)
     placed = materialize(grid.in_space(points).selectExpr("*", "0L AS weight"))
-    links = []
-    for members, pairs in _compare_cells(placed, reach, links_only=True):
-        links += [pairs.where("verdict = 'within'"), _close_points(members, pairs, reach)]
+    levels = list(_compare_cells(placed, reach, links_only=True))
+    certain = stack(pairs.where("verdict = 'within'") for _, pairs in levels)
+    links = [certain]
+    for members, pairs in levels:
+        links.append(_close_points(members, pairs.join(certain, _ROOTS, "left_anti"), reach))
     components = connected_components(stack(rows.selectExpr("root AS src", "other_root AS dst") for rows in links))
 
     members = placed.selectExpr(*points.columns, f"{grid.cell(f'{_top_edge(reach)}D')} AS cell")
@@ -115,9 +125,7 @@ def _compare_cells(points: DataFrame, reach: float, links_only: bool) -> Iterato
             candidates = undecided.join(cells, "parent").join(prefixed(cells, "other_"), "other_parent")
         near = f"{grid.gap('box', 'other_box')} <= {reach}D" + (" AND root < other_root" if links_only else "")
         pairs = materialize(
-            candidates.where(near).selectExpr(
-                "root", "other_root", "cell", "other_cell", "other_n", "other_total", verdict
-            )
+            candidates.where(near).selectExpr(*_ROOTS, "cell", "other_cell", "other_n", "other_total", verdict)
         )
         yield members, pairs
 
@@ -125,9 +133,9 @@ def _compare_cells(points: DataFrame, reach: float, links_only: bool) -> Iterato
         if undecided.isEmpty():
             return
         if links_only:
-            undecided = undecided.join(pairs.where("verdict = 'within'"), ["root", "other_root"], "left_anti")
+            undecided = undecided.join(pairs.where("verdict = 'within'"), _ROOTS, "left_anti")
         points = materialize(members.join(_cells_of(undecided), "cell", "left_semi").drop("cell"))
-        undecided = undecided.selectExpr("root", "other_root", "cell AS parent", "other_cell AS other_parent")
+        undecided = undecided.selectExpr(*_ROOTS, "cell AS parent", "other_cell AS other_parent")
         edge /= grid.REFINEMENT
 
 
@@ -136,7 +144,10 @@ def _cells_of(pairs: DataFrame) -> DataFrame:
 
 
 def _close_points(members: DataFrame, pairs: DataFrame, reach: float) -> DataFrame:
-    """The points `one` and `other` in reach of each other, from the pairs of small cells that straddle the limit."""
+    """Compare the pairs of small cells that straddle the limit.
+
+    A row says that `n` points of the other cell, with a `total` weight, are in reach of the point `id`.
+    """
     straddling = pairs.where("verdict = 'compare'")
     in_small_cells = members.join(_cells_of(straddling), "cell", "left_semi")
     packed = summarise(in_small_cells, ["cell"], points="collect_list(struct(id, weight, x, y, z))")
@@ -144,7 +155,26 @@ def _close_points(members: DataFrame, pairs: DataFrame, reach: float) -> DataFra
         spread(straddling, "cell")
         .join(packed, "cell")
         .join(prefixed(packed, "other_"), "other_cell")
-        .selectExpr("root", "other_root", "other_points", "explode(points) AS one")
-        .selectExpr("root", "other_root", "one", "explode(other_points) AS other")
-        .where(f"{grid.distance('one', 'other')} <= {reach}D")
+        .select(*_ROOTS, "points", "other_points")
+        .mapInArrow(partial(_count_in_reach, reach), "root long, other_root long, id long, n long, total long")
     )
+
+
+def _count_in_reach(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, others = batch["points"].flatten(), batch["other_points"].flatten()
+        here, there = (np.column_stack([side.field(axis) for axis in "xyz"]) for side in (own, others))
+        weights = others.field("weight").to_numpy()
+        n, total = np.zeros((2, len(own)), np.int64)
+        for mine, theirs in zip(_slices(batch["points"]), _slices(batch["other_points"])):
+            # Measuring from a nearby origin keeps the expanded square |a|² + |b|² - 2ab accurate.
+            a, b = here[mine] - here[mine.start], there[theirs] - here[mine.start]
+            close = (b * b).sum(axis=1) - 2 * a @ b.T <= reach**2 - (a * a).sum(axis=1, keepdims=True)
+            n[mine], total[mine] = close.sum(axis=1), close @ weights[theirs]
+        pair = batch["points"].value_parent_indices()
+        columns = {name: batch[name].take(pair) for name in _ROOTS} | {"id": own.field("id"), "n": n, "total": total}
+        yield pa.record_batch(columns).filter(pa.array(n > 0))
+
+
+def _slices(lists: pa.ListArray) -> Iterator[slice]:
+    return starmap(slice, pairwise(accumulate(lists.value_lengths().to_pylist(), initial=0)))

@@ -75,13 +75,14 @@ def validated(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     The reason is 'syntax' for a malformed line, another table, or an unknown or repeated column,
     and 'value' for a row that breaks its table's specification.
     """
-    rows = (f"if(table_name = '{spec.name}', {typed_row(spec)}, NULL) AS {spec.name}" for spec in specs)
-    reason = F.lit("syntax")
+    rows = statements(lines).selectExpr("*", "'syntax' AS reason")
+    # One step per table keeps each generated method small enough for the JVM to compile.
     for spec in specs:
         declared = ", ".join(map(sql_literal, spec.columns))
-        fits = F.expr(f"table_name = '{spec.name}' AND size(array_intersect(names, array({declared}))) = size(names)")
-        reason = F.when(fits, F.when(_has_bad_value(spec), "value")).otherwise(reason)
-    return statements(lines).selectExpr("*", *rows).withColumn("reason", reason).drop("names", "literals")
+        fits = f"table_name = '{spec.name}' AND size(array_intersect(names, array({declared}))) = size(names)"
+        reason = F.when(F.isnull(spec.name), F.col("reason")).when(_has_bad_value(spec), "value")
+        rows = rows.selectExpr("*", f"if({fits}, {typed_row(spec)}, NULL) AS {spec.name}").withColumn("reason", reason)
+    return rows.drop("names", "literals")
 
 
 def _given(field: Field) -> str:
@@ -106,4 +107,4 @@ def _has_bad_value(spec: TableSpec) -> Column:
             faults.append(F.expr(f"{value} IS NULL AND {_given(field)} IS NOT NULL"))
         if field.is_point:
             faults.append(F.isnotnull(value) & F.isnull(point(value)))
-    return F.array_contains(F.array(*faults), True)
+    return F.exists(F.array(*faults), lambda fault: fault)
