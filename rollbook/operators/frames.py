@@ -14,7 +14,7 @@ def summarise(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFra
     return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.points import haversine_km
 from rollbook.operators import grid
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.proximity import cell_limit
 from rollbook.operators.skew import salted_join
 from rollbook.workspace import materialize, materialize_all
@@ -69,7 +69,7 @@ def _cells_to_search(probes: DataFrame, cells: DataFrame) -> DataFrame:
         frontier = materialize(frontier.where(in_reach).drop("box"))
         searched.append(frontier.where(f"NOT ({crowded})"))
         if frontier.where(crowded).isEmpty():
-            return stack(searched)
+            return union_all(searched)
         children = frontier.where(crowded).drop("n").join(finer, _CELL_KEY).where(in_reach)
         tighter = summarise(children, ["id"], reach=f"least(min(reach), {proven_reach})")
         frontier = children.selectExpr(*_PROBE, "level + 1 AS level", "child AS cell", "n", "box").join(tighter, "id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.points import haversine_km
 from rollbook.operators import grid
-from rollbook.operators.frames import prefixed, spread, stack, summarise
+from rollbook.operators.frames import prefixed, spread, summarise, union_all
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.skew import salted_join, tiled_join, with_group_totals
 from rollbook.workspace import materialize, ship_with_tasks
@@ -67,7 +67,7 @@ def neighbour_totals(points: DataFrame, km: float) -> DataFrame:
         settled = summarise(pairs.where("verdict = 'within'"), ["cell"], n="sum(other_n)", total="sum(other_total)")
         parts.append(salted_join(members, settled, ["cell"], spread_by=["id"]).selectExpr("id", "n", "total"))
         parts.append(_close_points(members, pairs, reach).drop(*_ROOTS))
-    return summarise(stack(parts), ["id"], weight="max(weight)", neighbours="sum(n)", neighbour_weight="sum(total)")
+    return summarise(union_all(parts), ["id"], weight="max(weight)", neighbours="sum(n)", neighbour_weight="sum(total)")
 
 
 def linked_groups(points: DataFrame, km: float) -> DataFrame:
@@ -79,11 +79,11 @@ def linked_groups(points: DataFrame, km: float) -> DataFrame:
     reach = grid.chord(km)
     placed = materialize(grid.in_space(points).selectExpr("*", "0L AS weight"))
     levels = list(_compare_cells(placed, reach, links_only=True))
-    certain = stack(pairs.where("verdict = 'within'") for _, pairs in levels)
+    certain = union_all(pairs.where("verdict = 'within'") for _, pairs in levels)
     links = [certain]
     for members, pairs in levels:
         links.append(_close_points(members, pairs.join(certain, _ROOTS, "left_anti"), reach))
-    components = connected_components(stack(rows.selectExpr("root AS src", "other_root AS dst") for rows in links))
+    components = connected_components(union_all(rows.selectExpr("root AS src", "other_root AS dst") for rows in links))
 
     members = placed.selectExpr(*points.columns, f"{grid.cell(f'{_top_edge(reach)}D')} AS cell")
     labelled = with_group_totals(components, ["component"], spread_by=["node"], least="min(node)")

@@ -60,13 +60,12 @@ def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
     postings = _tokens(candidates, "candidate").selectExpr(
         "candidate", "token", "length(candidate) AS size", "signature AS candidate_signature"
     )
-    frequencies = materialize(summarise(postings, ["token"], frequency="count(*)"))
-    sizes = "sequence(int(length(probe) * bar / (2 - bar)), int(length(probe) * (2 - bar) / bar))"
+    frequencies = materialize(summarise(postings, ["token"], frequency="count(*)", sizes="collect_set(size)"))
     keys = materialize(
         _tokens(bars, "probe")
         .join(broadcast_if_small(frequencies), "token", "left")
         .selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY frequency NULLS FIRST, token) AS rarity")
-        .selectExpr("*", f"explode({sizes}) AS size")
+        .selectExpr("*", "explode(sizes) AS size")
         .selectExpr("*", "int(ceil(bar * (length(probe) + size) / 2)) AS needed")
         .where("needed <= size AND rarity <= length(probe) - needed + 1")
         .selectExpr("probe", "token", "size", "needed", "signature")

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.assessment.results import only_assessments, participants
 from rollbook.schema import Field, table
@@ -43,7 +43,7 @@ def tallies(tables: Tables) -> DataFrame:
 
 def tallies_from_summaries(participation: DataFrame, bands: DataFrame, assessments: DataFrame) -> DataFrame:
     """Tallies from the two summaries. The bands may also have been worked out elsewhere, by another rule."""
-    rows = stack(
+    rows = union_all(
         [
             participation.withColumnRenamed("num", "participants").selectExpr("*", "0L AS num"),
             bands.selectExpr("*", "0L AS participants"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.ranking import with_position
 from rollbook.plans.directory.hierarchy import SCOPE, chains, level_at
 from rollbook.sources.tables import Tables
@@ -25,7 +25,7 @@ def drilldown(tables: Tables) -> DataFrame:
             *SCOPE, "child_id", "child_name"
         )
 
-    children = stack(
+    children = union_all(
         [
             listed(units, 1, "l2_id", "l2_name").distinct(),
             listed(units, 2, "l3_id", "l3_name"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.numbers import percent
 from rollbook.functions.points import haversine_km, located, with_point
 from rollbook.functions.text import title_cased
-from rollbook.operators.frames import stack
+from rollbook.operators.frames import union_all
 from rollbook.operators.ranking import summarise_with_medians
 from rollbook.plans.directory.hierarchy import LEVELS, SCOPE, UNIT_DEPTHS, in_scopes, paths, typed_schools
 from rollbook.plans.directory.listings import village_names
@@ -44,7 +44,7 @@ def layers(tables: Tables) -> DataFrame:
         f"WHEN level IN {LEVELS[depth]} THEN array({low}, {'NULL' if high is None else high})"
         for depth, (low, high) in ZOOMS.items()
     )
-    rows = stack([boundary_points(tables.boundaries), school_points(tables), villages(tables.schools)])
+    rows = union_all([boundary_points(tables.boundaries), school_points(tables), villages(tables.schools)])
     return rows.selectExpr("*", f"(CASE {ranges} END)[0] AS min_zoom", f"(CASE {ranges} END)[1] AS max_zoom")
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.enrolment.summaries import active, cohorts, pupils
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
@@ -52,7 +52,7 @@ def fit(history: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(_labelled(stack([cells, prior])).hint("rebalance")))
+    return Pipeline(stages=stages).fit(materialize(_labelled(union_all([cells, prior])).hint("rebalance")))
 
 
 def score(model: PipelineModel, students: DataFrame) -> DataFrame:

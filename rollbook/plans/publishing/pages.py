@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.points import with_point
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.directory.profiles import profiles
 from rollbook.plans.enrolment.summaries import BY_GENDER, languages, leading_languages, summary
 from rollbook.plans.stories import answers, photos, visits
@@ -43,7 +43,7 @@ def documents(tables: Tables, year: int) -> DataFrame:
         ),
         summarise(items, ["sid"], visits="sum(dated)"),
         summarise(
-            with_page(stack([items, album.selectExpr("sid", "'photo' AS kind", "pos", "url AS value")])),
+            with_page(union_all([items, album.selectExpr("sid", "'photo' AS kind", "pos", "url AS value")])),
             ["sid", "page"],
             **{
                 name: f"sort_array(collect_list(struct(pos, value)) FILTER (WHERE kind = '{kind}')).value"

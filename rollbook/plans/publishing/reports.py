@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.assessment import programmes
 from rollbook.plans.assessment.reports import GENDER, band_counts, comparisons, with_assessment, with_language
 from rollbook.plans.assessment.summaries import tallies_from_summaries
@@ -53,8 +53,8 @@ def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> Dat
         "'comparison' AS section",
         "compared_level AS item",
     )
-    dated = with_assessment(stack([progress, compared]), tables.assessments)
-    charts = stack([own.where("section != 'progress'"), dated]).repartition(*SCOPE)
+    dated = with_assessment(union_all([progress, compared]), tables.assessments)
+    charts = union_all([own.where("section != 'progress'"), dated]).repartition(*SCOPE)
     chart = "start_date IS NULL, start_date, cohort, assid, section, item, assessment, name, boys, girls, bands"
     listed = summarise(charts, ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
     sections = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import schema
-from rollbook.operators.frames import stack
+from rollbook.operators.frames import union_all
 from rollbook.operators.integrity import orphans, violations
 from rollbook.plans.assessment.summaries import BAND_SUMMARY, PARTICIPATION_SUMMARY, both_summaries
 from rollbook.plans.quality.purging import purge
@@ -21,7 +21,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     specs = (schema.BOUNDARIES, schema.SCHOOLS, schema.STUDENTS, schema.STORIES)
-    return stack(violations(tables[spec.name], spec) for spec in specs)
+    return union_all(violations(tables[spec.name], spec) for spec in specs)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import stack
+from rollbook.operators.frames import union_all
 from rollbook.operators.integrity import cascade, losses
 from rollbook.schema import TableSpec
 from rollbook.sources.store import write_table
@@ -28,4 +28,4 @@ def purge(
         return losses(tables[spec.name], stored, spec)
 
     spark = tables[specs[0].name].sparkSession
-    return stack(side_by_side(spark, *(partial(snapshot, spec) for spec in specs)))
+    return union_all(side_by_side(spark, *(partial(snapshot, spec) for spec in specs)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.forms import DIGITS, EMAIL, PHOTO_NAME, cleaned, matches, one_line, visit_date, visit_text
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.stories import answers, photos
 from rollbook.schema import STORIES
 from rollbook.sources.batches import finished_batches, read_batches, write_batch
@@ -87,7 +87,7 @@ class StoryStore:
             batch = max(set.union(*finished), default=-1) + 1
         questions = answers.catalog(story_questions)
         checked = judged(forms, questions)
-        with_photos = checked.where("reason IS NULL")
+        accepted_forms = checked.where("reason IS NULL")
         known_photos = self._rows("photo_contents", [n for n in set.intersection(*finished) if n < batch])
 
         def store(name: str, rows: DataFrame) -> None:
@@ -104,11 +104,12 @@ class StoryStore:
                 partial(store, "story_answers", given.select("story_id", "sqid", "answer")),
             )
 
+        new_photos = photos.contents(accepted_forms).join(known_photos, "hash_file", "left_anti")
         side_by_side(
             self.spark,
             store_texts,
-            lambda: store("story_photos", photos.register(with_photos)),
-            lambda: store("photo_contents", photos.contents(with_photos).join(known_photos, "hash_file", "left_anti")),
+            partial(store, "story_photos", photos.register(accepted_forms)),
+            partial(store, "photo_contents", new_photos),
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -116,7 +117,7 @@ class StoryStore:
         batches = sorted(set.intersection(*self._finished()))
         rows = {name: self._rows(name, batches) for name in STORE_SCHEMAS}
         if len(batches) > 1:
-            newest = summarise(stack([rows["stories"], rows["story_quarantine"]]), ["story_id"], batch="max(batch)")
+            newest = summarise(union_all([rows["stories"], rows["story_quarantine"]]), ["story_id"], batch="max(batch)")
             for name in STORE_SCHEMAS.keys() - {"photo_contents"}:
                 rows[name] = rows[name].join(newest, ["story_id", "batch"], "left_semi")
         return {name: table.drop("batch") for name, table in rows.items()}
@@ -124,7 +125,7 @@ class StoryStore:
     def ledger(self) -> DataFrame:
         """Each stored or quarantined story with its `outcome` and its numbers of stored answers and photos."""
         stored = self.tables()
-        forms = stack([stored["stories"], stored["story_quarantine"]])
+        forms = union_all([stored["stories"], stored["story_quarantine"]])
         return (
             forms.selectExpr("story_id", "sid", *TEXT_LIMITS, "coalesce(reason, 'accepted') AS outcome")
             .join(summarise(stored["story_answers"], ["story_id"], answers="count(*)"), "story_id", "left")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 
 
 def finished_batches(spark: SparkSession, folder: str, label: str = "batch") -> list[int]:
@@ -73,7 +73,7 @@ class KeyedTable:
     def add(self, increments: DataFrame, batch: int) -> None:
         """Upsert the keys in `increments`, adding their rows' numbers to what was stored before this batch."""
         counters = [name for name in increments.columns if name not in self.keys]
-        rows = stack([self._versions(*self._live_batches(batch)), increments])
+        rows = union_all([self._versions(*self._live_batches(batch)), increments])
         sums = {name: f"coalesce(max_by({name}, batch), 0) + sum(if(batch IS NULL, {name}, 0))" for name in counters}
         totals = summarise(rows, self.keys, **sums, _changed="bool_or(batch IS NULL)")
         self.upsert(totals.where("_changed").drop("_changed"), batch)

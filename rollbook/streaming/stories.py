@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.forms import visit_date
-from rollbook.operators.frames import stack, summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.directory.hierarchy import SCOPE, in_scopes, paths
 from rollbook.plans.stories import answers
 from rollbook.plans.stories.intake import StoryStore
@@ -84,7 +84,7 @@ class MonthlyVisits(UpsertJob):
         dated = arrivals.withColumn("month", month).dropna(subset=["sid", "month"])
         # A stream cannot count distinct values, so a school's first visit of a month is an event of its own.
         first_visits = first_arrivals(dated.select("sid", "month"), "sid", "month")
-        events = stack([first_deliveries(dated, "sid", "month"), first_visits]).join(districts, "sid")
+        events = union_all([first_deliveries(dated, "sid", "month"), first_visits]).join(districts, "sid")
         return summarise(events, self.keys, visits="count(story_id)", schools="count_if(story_id IS NULL)")
 
 

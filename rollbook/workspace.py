@@ -24,13 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     lasts until Python exits.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        return f"{configured.rstrip('/')}/rollbook-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root:
-            if not context.master.startswith("local"):
-                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            root = _temporary_folder()
-        context.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

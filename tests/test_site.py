@@ -57,12 +57,13 @@ def test_report_match_breaks_ties_by_name_and_keeps_unmatched_seats(spark, made_
         site_files=[{"file_path": f"reports/English/{name}"} for name in names],
         schools=[
             {"sid": 1, "mla": {"constituency": "Oru"}, "mp": {"constituency": "Xyzzyx Qwv"}},
-            {"sid": 2, "mla": {}},
+            {"sid": 2, "mla": {}, "mp": {"constituency": "oru " * 1500}},
         ],
     )
     assert rows_of(jobs.constituency_report_match(spark, data)) == [
         ("mla", "Oru", "mla_oru_b.pdf", 0.7),
         ("mp", "Xyzzyx Qwv", None, None),
+        ("mp", "oru " * 1500, None, None),
     ]
 
 
