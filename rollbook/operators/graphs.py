@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from rollbook.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _JUMPS_PER_PASS = 4
-_BATCHES_PER_CHUNK = 100
+_EDGES_PER_CHUNK = 500_000
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -60,19 +61,25 @@ def _append_walk(walks: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = _EDGES_PER_CHUNK) -> DataFrame:
     """Label each node of the undirected (src, dst) edges with `component`, one member of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass a node joins the
     node of lowest hash that some chunk of edges connects it to, and the merged nodes form the next,
     smaller graph. Edges are never grouped by node, so a node of high degree burdens no task.
+    The last pass is the one whose edges fit in a single chunk.
     """
     passes = []
-    edges = materialize(edges.where("src != dst").select("src", "dst").distinct())
-    while not edges.isEmpty():
+    edges = materialize(edges.where("src != dst").select("src", "dst"))
+    while remaining := edges.count():
         seed = len(passes)
         hashed = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS a", f"xxhash64({seed}, dst) AS b")
-        proposals = hashed.mapInArrow(_contract_chunks, "node bigint, leader bigint, priority bigint")
+        proposals = hashed.coalesce(math.ceil(remaining / chunk_size)).mapInArrow(
+            partial(_contract_chunks, chunk_size), "node bigint, leader bigint, priority bigint"
+        )
+        if remaining <= chunk_size:
+            passes.append(materialize(proposals.selectExpr("node", "leader AS component")))
+            break
         leaders = materialize(summarise(proposals, ["node"], component="min_by(leader, priority)"))
         passes.append(leaders)
         edges = materialize(
@@ -89,19 +96,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _contract_chunks(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each bounded chunk of edges, give every node the lowest-hashed node connected to it."""
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        src, dst, src_hash, dst_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+    for chunk in _chunks(batches, chunk_size):
+        src, dst, src_hash, dst_hash = (column.to_numpy() for column in chunk.columns)
         nodes, first, ends = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
         priority = np.concatenate([src_hash, dst_hash])[first]
         by_priority = np.argsort(priority)
         left, right = np.split(np.argsort(by_priority)[ends], 2)
-        leaders = by_priority[_lowest_connected(left, right, len(nodes))]
+        leaders = by_priority[lowest_connected(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes[by_priority], "leader": nodes[leaders], "priority": priority[leaders]})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` numbered nodes, the lowest number that the edges (left, right) connect it to."""
     lowest = np.arange(size)
     while (lowest[left] != lowest[right]).any():
         a, b = lowest[left], lowest[right]

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import broadcast_if_small, has_hot_group
+from rollbook.operators.skew import broadcast_if_small, has_hot_group, stored_for_probing
 from rollbook.workspace import materialize
 
 
 def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `pos`, counting each group's rows from 1 in ascending `order` (nulls first), which must leave no ties."""
+    frame = stored_for_probing(frame)
     if not has_hot_group(frame, group):
         window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
         return frame.selectExpr("*", f"row_number() OVER ({window}) AS pos")
@@ -64,6 +65,7 @@ def summarise_with_medians(
     Nulls are ignored and an even count takes the mean of the middle two. Spark's `median` holds a
     whole group in memory, so it is used only when every group is small. Keys must not be null.
     """
+    frame = stored_for_probing(frame)
     if not has_hot_group(frame, group):
         return summarise(frame, group, **measures, **{name: f"median({name})" for name in medians})
     values = frame.unpivot([*group, row_id], list(medians), "_column", "_value").where("_value IS NOT NULL")

@@ -30,7 +30,7 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
     """The size of the files that a frame reads. Spark reports a source of unknown size as huge."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
@@ -43,8 +43,21 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     takes any join of small tables for huge, and clusters often switch it off, whereupon a join on a
     key with few values, such as the question, piles all facts into a few tasks.
     """
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(lookup) if _input_bytes(lookup) <= limit else lookup
+    return input_bytes(lookup) <= limit
+
+
+def _could_burden_a_task(frame: DataFrame, limit: int | None = None) -> bool:
+    return input_bytes(frame) > (limit or group_limit(frame.sparkSession)) * _STORED_ROW_BYTES
+
+
+def stored_for_probing(frame: DataFrame) -> DataFrame:
+    """Store a frame whose groups are about to be counted, so that its sources are read only once."""
+    return materialize(frame) if _could_burden_a_task(frame) else frame
 
 
 def _hot_groups(frame: DataFrame, keys: Sequence[str], limit: int, parts: str = "_parts") -> DataFrame:
@@ -56,7 +69,7 @@ def _hot_groups(frame: DataFrame, keys: Sequence[str], limit: int, parts: str =
 def has_hot_group(frame: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
     """Whether some key has more rows than one task should take. Files too small to burden a task are not counted."""
     limit = limit or group_limit(frame.sparkSession)
-    return _input_bytes(frame) > limit * _STORED_ROW_BYTES and not _hot_groups(frame, keys, limit).isEmpty()
+    return _could_burden_a_task(frame, limit) and not _hot_groups(frame, keys, limit).isEmpty()
 
 
 def _one_part(parts: str, spread_by: Sequence[str]) -> Column:
@@ -75,9 +88,31 @@ def salted_join(
     A hot key's facts are cut into parts by a hash of `spread_by`, which should tell them apart, and
     only that key's rows of `lookup` are copied to each part.
     """
-    if not has_hot_group(facts, keys):
+    hot = _stored_hot_groups(facts, keys)
+    if hot is None:
         return facts.join(lookup, list(keys), how)
-    hot = broadcast_if_small(materialize(_hot_groups(facts, keys, group_limit(facts.sparkSession))))
+    return _join_in_parts(facts, lookup, hot, keys, spread_by, how)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored table with one row per key: by broadcast if its files are small, else by `salted_join`."""
+    if _fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how)
+
+
+def _stored_hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    if not _could_burden_a_task(frame):
+        return None
+    hot = materialize(_hot_groups(frame, keys, group_limit(frame.sparkSession)))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def _join_in_parts(
+    facts: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
     cut = facts.join(hot, list(keys), "left").withColumn("_parts", _one_part("_parts", spread_by))
     copied = lookup.join(hot, list(keys), "left").withColumn("_parts", _every_part("_parts"))
     return spread(cut, *keys, "_parts").join(copied, [*keys, "_parts"], how).drop("_parts")
@@ -105,7 +140,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def with_group_totals(frame: DataFrame, group: Sequence[str], spread_by: Sequence[str], **measures: str) -> DataFrame:
     """Add SQL aggregates over each row's whole group. Null keys form groups like any other."""
     keys = ", ".join(group)
-    if not has_hot_group(frame, group):
-        return frame.selectExpr("*", *(f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in measures.items()))
+    frame = stored_for_probing(frame)
     keyed = frame.selectExpr("*", f"struct({keys}) AS _group")
-    return salted_join(keyed, summarise(keyed, ["_group"], **measures), ["_group"], spread_by).drop("_group")
+    hot = _stored_hot_groups(keyed, ["_group"])
+    if hot is None:
+        return frame.selectExpr("*", *(f"{sql} OVER (PARTITION BY {keys}) AS {name}" for name, sql in measures.items()))
+    totals = summarise(keyed, ["_group"], **measures)
+    return _join_in_parts(keyed, totals, hot, ["_group"], spread_by, "inner").drop("_group")

@@ -7,8 +7,10 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which every executor can reach.
@@ -51,12 +55,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table outlives lost executors and cuts the lineage. It also gives Spark a measured size,
     so a later join broadcasts it only if it really is small.
     """
+    return _store(_scope_folder.get(), frame)
+
+
+def _store(folder: str | None, frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
-    path = output_folder(spark)
+    path = f"{folder or shared_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put the tables that `materialize` writes during a block in a new folder, and remove that folder afterwards.
+
+    Yields a version of `materialize` for the tables that must outlast the block.
+    """
+    keep = partial(_store, _scope_folder.get())
+    made = output_folder(spark)
+    token = _scope_folder.set(made)
+    try:
+        yield keep
+    finally:
+        _scope_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
@@ -65,7 +90,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at once, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -53,6 +53,8 @@ def check_all_at_once(request, check) -> dict[str, Future]:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data in sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

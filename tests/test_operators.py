@@ -134,13 +134,14 @@ def test_no_chain_is_taken_for_a_cycle_at_the_end_of_a_pass(spark, length, top,
     assert rows_of(trace_roots(links), "state") == [(state,)] * length
 
 
-def test_components_of_a_path_a_star_and_scraps_over_several_passes(spark):
+@pytest.mark.parametrize("chunk_size", [100, 10_000])
+def test_components_of_a_path_a_star_and_scraps_in_one_pass_or_several(spark, chunk_size):
     rng = random.Random(2)
     path = rng.sample(range(1000, 9000), 400)
     edges = [*zip(path, path[1:]), *((-7, leaf) for leaf in range(200))]
     edges += [(rng.randrange(300, 600), rng.randrange(300, 600)) for _ in range(150)] + [(2**40, 2**41)] * 2
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
-        labels = rows_of(connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")))
+        labels = rows_of(connected_components(spark.createDataFrame(edges, "src bigint, dst bigint"), chunk_size))
     found = {frozenset(node for node, _ in members) for members in grouped(labels).values()}
     assert found == components_of((a, b) for a, b in edges if a != b)
     assert len(labels) == len(dict(labels))
