@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     spans = materialize(repeated_spans(docs, window))
     rows = docs.select(F.struct("*").alias("row"), document_key()).join(broadcast_if_small(spans), "document", "left")
     split = rows.selectExpr("row", r"split(row.text, '\n') AS lines", "coalesce(spans, array()) AS spans")
-    gap = "slice(lines, kept_from + 1, coalesce(span.start, size(lines)) - kept_from)"
+    # Lines are picked by number, because `slice` would copy all of them for each gap between two spans.
+    gap = "transform(array_repeat(0, coalesce(span.start, size(lines)) - kept_from), (_, at) -> lines[kept_from + at])"
     kept = f"flatten(zip_with(concat(array(0), spans.stop), spans, (kept_from, span) -> {gap}))"
     results = {
         "text": rf"if(size(spans) = 0, row.text, array_join({kept}, '\n'))",
@@ -53,8 +54,8 @@ def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
     hashed = across_cores(docs.select("doc_id", "text")).select(document_key(), _hashed_lines().alias("lines"))
     hashed = materialize(hashed).where(f"size(lines) >= {window}")
     starts = f"sequence(0, size(lines) - {window})"
-    # Start and stop share one number, because Spark subtracts arrays of structs in quadratic time.
-    span = f"shiftleft(bigint(lines[at].line), 32) + lines[at + {window - 1}].line + 1"
+    # A span's start and length share one number, because Spark subtracts arrays of structs in quadratic time.
+    span = f"shiftleft(bigint(lines[at].line), 32) + lines[at + {window - 1}].line - lines[at].line + 1"
     halves = (", ".join(f"lines[at + {step}].{half}" for step in range(window)) for half in ("high", "low"))
     digest = "struct(xxhash64({}) AS high, xxhash64({}) AS low)".format(*halves)
     windows = hashed.selectExpr("document", f"inline(transform({starts}, at -> struct({digest} AS digest, {span} AS span)))")
@@ -62,7 +63,7 @@ def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
     firsts = summarise(windows, ["digest"], first="min(struct(document, span))").select("first.*")
     stays = summarise(firsts, ["document"], stays="collect_list(span)")
     every = hashed.selectExpr("document", f"transform({starts}, at -> {span}) AS every").dropDuplicates(["document"])
-    unpacked = "span -> named_struct('start', int(shiftright(span, 32)), 'stop', int(span & 4294967295))"
+    unpacked = "span -> named_struct('start', int(shiftright(span, 32)), 'stop', int(shiftright(span, 32) + (span & 4294967295)))"
     later = every.join(stays, "document", "left").selectExpr(
         "document", f"transform(array_except(every, coalesce(stays, array())), {unpacked}) AS later"
     )
