@@ -16,7 +16,7 @@ import pandas as pd
 
 from rollbook.llm.toxicity.voters import CLEAN, TOXIC
 
-_ITERATIONS = 15
+_STEPS_PER_LINK = 4
 _SMOOTHING = 1.0
 _TINY = 1e-12
 
@@ -80,17 +80,18 @@ def fit_label_model(voters: Sequence[str], votes: np.ndarray, counts: np.ndarray
     toxic_votes, clean_votes = (votes == TOXIC).sum(axis=1), (votes == CLEAN).sum(axis=1)
     # Most voters know only one kind of abuse, so a vote for toxic starts out worth several for clean.
     belief = 1 / (1 + np.exp(np.clip(clean_votes - 3.0 * toxic_votes, -30, 30)))
-    for _ in range(_ITERATIONS):
+    # Dependences are admitted one at a time. A whole tree at once would explain away what the label has yet to.
+    for step in range(_STEPS_PER_LINK * len(voters)):
         belief = np.where(np.isnan(known), belief, known)
         joint = np.stack([(indicators.T * (counts * share)) @ indicators for share in (1 - belief, belief)])
         joint = joint.reshape(2, len(voters), 3, len(voters), 3)
-        model = LabelModel(voters, joint, _dependence_tree(joint))
+        model = LabelModel(voters, joint, _dependence_tree(joint, links=step // _STEPS_PER_LINK))
         belief = model.posterior(votes)
     return model
 
 
-def _dependence_tree(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of greatest mutual information given the label. The root is its own."""
+def _dependence_tree(joint: np.ndarray, links: int) -> np.ndarray:
+    """Each voter's parent by the strongest `links` of the tree of greatest mutual information. A root is its own."""
     marginals = np.einsum("yiaia->yia", joint) + _TINY
     independent = np.einsum("yia,yjb->yiajb", marginals, _shares(marginals))
     information = np.round((joint * np.log((joint + _TINY) / independent)).sum(axis=(0, 2, 4)), 6)
@@ -100,6 +101,9 @@ def _dependence_tree(joint: np.ndarray) -> np.ndarray:
         open_links = np.where(placed[:, None] & ~placed, information, -np.inf)
         parent, child = np.unravel_index(open_links.argmax(), open_links.shape)
         parents[child], placed[child] = parent, True
+    children = np.arange(1, len(parents))
+    weakest = children[np.argsort(-information[children, parents[1:]], kind="stable")[links:]]
+    parents[weakest] = weakest
     return parents
 
 
