@@ -33,7 +33,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     remaining = cut.where((cut.n_removed_lines == 0) | cut.text.rlike(r"\S"))
     row = cut.original.withField("text", cut.text)
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(cut.n_removed_lines > 0, F.length("text")).otherwise(cut.original.n_chars))
+        recounted = F.when(cut.n_removed_lines > 0, F.length("text")).otherwise(cut.original.n_chars)
+        row = row.withField("n_chars", recounted)
     return remaining.select(row.alias("row")).select("row.*")
 
 

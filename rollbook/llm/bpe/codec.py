@@ -112,7 +112,8 @@ class Encoder:
     def _piece_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A special token's string is one piece, and the text on either side is split on its own."""
         texts = zip(offsets, offsets[1:]) if self._specials else ()
-        edges = [edge for start, end in texts for hit in self._specials.finditer(data, start, end) for edge in hit.span()]
+        hits = (hit for start, end in texts for hit in self._specials.finditer(data, start, end))
+        edges = [edge for hit in hits for edge in hit.span()]
         if not edges:
             return self._splitter.piece_starts(data, offsets)
         starts = self._splitter.piece_starts(data, np.union1d(offsets, edges))

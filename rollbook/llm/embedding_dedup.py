@@ -52,7 +52,9 @@ def find_near_duplicates(
         "*", "struct(usable, label, xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS vector"
     )
     with scratch_scope(embeddings.sparkSession) as keep:
-        distinct = summarise(rows.where("usable"), ["vector"], embedding="first(embedding)", copies="count(*)", least="min(vec_id)")
+        distinct = summarise(
+            rows.where("usable"), ["vector"], embedding="first(embedding)", copies="count(*)", least="min(vec_id)"
+        )
         vectors = materialize(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
         members = materialize(_with_cells(vectors, _fit_centroids(vectors, cell_size, sample_size), threshold))
         found = materialize(_compare_in_blocks(members, threshold, block_size))
@@ -61,7 +63,10 @@ def find_near_duplicates(
         linked = summarise(found, ["node"], neighbours="sum(neighbours)").join(groups, "node")
         grouped = vectors.join(linked, "node", "left").where("copies > 1 OR neighbours > 0")
         grouped = grouped.selectExpr(
-            "vector", "least", "copies - 1 + coalesce(neighbours, 0) AS n_links", "coalesce(component, node) AS component"
+            "vector",
+            "least",
+            "copies - 1 + coalesce(neighbours, 0) AS n_links",
+            "coalesce(component, node) AS component",
         )
         results = keep(with_group_totals(grouped, ["component"], ["vector"], component_id="min(least)"))
     return lookup_join(rows.select("vec_id", "vector"), results, ["vector"], ["vec_id"], "left").selectExpr(

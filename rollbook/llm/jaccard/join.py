@@ -63,13 +63,15 @@ def _groups(docs: DataFrame, words: int, threshold: float, tree_size: int) -> Da
 
         wanted = classes.where("NOT loner").selectExpr("first AS document", "node", "size")
         fetched = texts.join(broadcast_if_small(wanted), "document").dropDuplicates(["node"])
-        sets = materialize(fetched.select("node", "size", whole_set("text", words).alias("set")).select("node", "size", "set.*"))
+        shingled = fetched.withColumn("set", whole_set("text", words))
+        sets = materialize(shingled.select("node", "size", "set.*"))
         labels = find_components(sets, prefix_buckets(sets, ratio), ratio, tree_size)
 
         labelled = classes.join(broadcast_if_small(labels), "node", "left").selectExpr(
             "digest", "first", "if(loner, node, coalesce(component, node)) AS component"
         )
-        leaders = keep(with_group_totals(labelled, ["component"], ["digest"], leader="min(first)").select("digest", "leader"))
+        grouped = with_group_totals(labelled, ["component"], ["digest"], leader="min(first)")
+        leaders = keep(grouped.select("digest", "leader"))
     led = lookup_join(members, leaders, ["digest"], ["document"], "left")
     return led.selectExpr("document", "size", "coalesce(leader, document) AS leader")
 

@@ -55,7 +55,8 @@ def find_components(sets: DataFrame, entries: DataFrame, threshold: Fraction, tr
             labels = connected_components(links)
         if unfinished.isEmpty():
             return labels
-        searching = entries.join(broadcast_if_small(unfinished), "node").join(broadcast_if_small(labels), "node", "left")
+        searching = entries.join(broadcast_if_small(unfinished), "node")
+        searching = searching.join(broadcast_if_small(labels), "node", "left")
         searching, quota = searching.withColumn("component", F.coalesce("component", "node")), quota * _QUOTA_GROWTH
 
 

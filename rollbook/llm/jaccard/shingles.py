@@ -14,7 +14,7 @@ SIGNATURE_BITS = 2048
 
 
 def sampled_set(text: str, words: int, share: float) -> Column:
-    """A struct of the set's `size`, its 128-bit `digest`, and `sample`: its shingles in a fixed `share` of all hashes."""
+    """A struct of the set's `size`, its 128-bit `digest`, and the `sample` that lies in a `share` of all hashes."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def describe(texts: pa.Array) -> pa.Array:

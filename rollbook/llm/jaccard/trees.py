@@ -55,7 +55,8 @@ class Level:
         """The node pairs that could hold a link between two components, each with its greatest possible overlap."""
 
         def enough(overlap: np.ndarray) -> np.ndarray:
-            union = np.maximum(self.smallest[a] + self.smallest[b] - overlap, np.maximum(self.smallest[a], self.smallest[b]))
+            left, right = self.smallest[a], self.smallest[b]
+            union = np.maximum.reduce([left + right - overlap, left, right])
             return overlap * threshold.denominator >= union * threshold.numerator
 
         lowest = np.minimum(self.first_component[a], self.first_component[b])

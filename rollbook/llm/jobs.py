@@ -48,7 +48,9 @@ def _held_out() -> Column:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line windows that occurred earlier, and what was cut from it."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = "array_join(transform(removed_spans, span -> concat(span.start, '-', span.stop)), ',')"
+    return cut.withColumn("removed_spans", F.expr(listed))
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

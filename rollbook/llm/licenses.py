@@ -109,7 +109,8 @@ class _Scanner:
         for number, notice in enumerate(notices):
             # The spaces around a phrase make a match inside a longer word cost an edit.
             padded, parts = f" {notice.phrase} ", notice.max_edits + 1
-            self._patterns.append([regex.compile(f"(?:{regex.escape(padded)}){{e<={edits}}}") for edits in range(parts)])
+            escaped = regex.escape(padded)
+            self._patterns.append([regex.compile(f"(?:{escaped}){{e<={edits}}}") for edits in range(parts)])
             cuts = [len(padded) * part // parts for part in range(parts + 1)]
             for start, stop in zip(cuts, cuts[1:]):
                 seeds[padded[start:stop]].append((number, stop))
@@ -155,6 +156,7 @@ class _Scanner:
             if taken.isdisjoint(covered):
                 taken |= covered
                 notice = self._notices[number]
-                values = notice.label, notice.phrase, edits, 1 - edits / len(notice.phrase), first, starts[first], ends[last]
+                similarity = 1 - edits / len(notice.phrase)
+                values = notice.label, notice.phrase, edits, similarity, first, starts[first], ends[last]
                 matches.append(dict(zip(_MATCH.names, values)))
         return sorted(matches, key=lambda match: (match["word"], match["phrase"]))

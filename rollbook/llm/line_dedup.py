@@ -58,12 +58,14 @@ def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
     span = f"shiftleft(bigint(lines[at].line), 32) + lines[at + {window - 1}].line - lines[at].line + 1"
     halves = (", ".join(f"lines[at + {step}].{half}" for step in range(window)) for half in ("high", "low"))
     digest = "struct(xxhash64({}) AS high, xxhash64({}) AS low)".format(*halves)
-    windows = hashed.selectExpr("document", f"inline(transform({starts}, at -> struct({digest} AS digest, {span} AS span)))")
+    each_window = f"inline(transform({starts}, at -> struct({digest} AS digest, {span} AS span)))"
+    windows = hashed.selectExpr("document", each_window)
 
     firsts = summarise(windows, ["digest"], first="min(struct(document, span))").select("first.*")
     stays = summarise(firsts, ["document"], stays="collect_list(span)")
     every = hashed.selectExpr("document", f"transform({starts}, at -> {span}) AS every").dropDuplicates(["document"])
-    unpacked = "span -> named_struct('start', int(shiftright(span, 32)), 'stop', int(shiftright(span, 32) + (span & 4294967295)))"
+    start = "int(shiftright(span, 32))"
+    unpacked = f"span -> named_struct('start', {start}, 'stop', {start} + int(span & {2**32 - 1}))"
     later = every.join(stays, "document", "left").selectExpr(
         "document", f"transform(array_except(every, coalesce(stays, array())), {unpacked}) AS later"
     )

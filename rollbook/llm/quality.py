@@ -69,9 +69,8 @@ class Policy:
 
 
 BASE = Policy(1, ("too_short", "repeated_phrases"))
-STANDARD = Policy(
-    2, (*BASE.rules, "many_symbols", "repeated_lines", "stuttering", "shouting", "few_letters", "tiny_words", "huge_words")
-)
+_JUNK = ("many_symbols", "repeated_lines", "stuttering", "shouting", "few_letters", "tiny_words", "huge_words")
+STANDARD = Policy(2, (*BASE.rules, *_JUNK))
 STRICT = Policy(3, (*STANDARD.rules, "short", "some_repeated_lines", "unusual_word_length"))
 
 

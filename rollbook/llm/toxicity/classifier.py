@@ -57,7 +57,8 @@ def train(
     A null label, a label of a null id and an id whose labels disagree teach nothing.
     """
     with scratch_scope(docs.sparkSession):
-        agreed = summarise(labels.where("doc_id IS NOT NULL"), ["doc_id"], toxic="max(toxic = 1)", least="min(toxic = 1)")
+        named = labels.where("doc_id IS NOT NULL")
+        agreed = summarise(named, ["doc_id"], toxic="max(toxic = 1)", least="min(toxic = 1)")
         drawn = agreed.where("toxic = least").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
         known = F.broadcast(materialize(drawn.select("doc_id", "toxic")))
         texts = across_cores(docs.selectExpr("doc_id", "make_valid_utf8(text) AS text"))
@@ -93,7 +94,8 @@ def _fit_to_votes(texts: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[LabelM
         return pa.array([row.tobytes() for row in _vote_matrix(slab, Evidence.of(slab, lexicons))], pa.binary())
 
     cast = texts.select(text_function(lambda: ballots, "binary")("text").alias("votes"), "toxic")
-    patterns = cast.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    patterns = cast.groupBy("votes", "toxic").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     blank = next(slabs(pa.array([""])))
     voters = list(cast_votes(blank, Evidence.of(blank, lexicons)))
     votes = np.frombuffer(b"".join(patterns["votes"].to_pylist()), np.int8).reshape(-1, len(voters))
@@ -101,7 +103,9 @@ def _fit_to_votes(texts: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[LabelM
     return fit_label_model(voters, votes, counts, patterns["toxic"].cast(pa.float64()).to_numpy()), int(counts.sum())
 
 
-def _fit_classifier(sample: DataFrame, lexicons: Sequence[Lexicon], label_model: LabelModel) -> tuple[np.ndarray, float]:
+def _fit_classifier(
+    sample: DataFrame, lexicons: Sequence[Lexicon], label_model: LabelModel
+) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each text counts for both classes, weighted by its posterior."""
 
     def describe(slab: pa.Array) -> pa.Array:

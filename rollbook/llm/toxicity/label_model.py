@@ -23,7 +23,7 @@ _TINY = 1e-12
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[y, i, a, j, b]` is the expected number of texts of label y on which voter i votes a - 1 and j votes b - 1."""
+    """`joint[y, i, a, j, b]` is the expected count of texts of label y where voter i votes a - 1 and j, b - 1."""
 
     voters: Sequence[str]
     joint: np.ndarray
@@ -58,7 +58,7 @@ class LabelModel:
         columns = {
             "coverage": cast / np.maximum((clean + toxic).sum(axis=1), _TINY),
             "accuracy": (clean[:, CLEAN + 1] + toxic[:, TOXIC + 1]) / np.where(cast > 0, cast, np.nan),
-            "depends_on": [None if parent == voter else self.voters[parent] for voter, parent in enumerate(self.parents)],
+            "depends_on": np.where(self.parents == own, None, np.take(self.voters, self.parents)),
             "correlation": np.where(self.parents == own, np.nan, self.correlations()[own, self.parents]),
         }
         return pd.DataFrame(columns, index=list(self.voters))

@@ -82,8 +82,9 @@ def mine_lexicons(examples: DataFrame, max_terms: int = 20_000) -> list[Lexicon]
     terms tried. Each toxic text then nominates its strongest few among the best `max_terms`. That
     leaves out the harmless words that merely travel with the many copies of one toxic text.
     """
-    partial_counts = examples.mapInArrow(_count_terms, "kind int, term bigint, texts bigint, toxic bigint, clean bigint")
-    counts = materialize(summarise(partial_counts, ["kind", "term"], texts="sum(texts)", toxic="sum(toxic)", clean="sum(clean)"))
+    tallies = examples.mapInArrow(_count_terms, "kind int, term bigint, texts bigint, toxic bigint, clean bigint")
+    sums = {name: f"sum({name})" for name in ("texts", "toxic", "clean")}
+    counts = materialize(summarise(tallies, ["kind", "term"], **sums))
     tried, toxic, clean = counts.selectExpr("count(*)", "sum(toxic)", "sum(clean)").first()
     if not toxic or not clean:
         return []
@@ -116,7 +117,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for tally, hashes in zip(tallies, terms.hashes):
                     tally.append(_tally(hashes, terms.words.owners))
             for kind, tally in enumerate(tallies):
-                total = pa.concat_tables(tally).group_by("term", use_threads=False).aggregate([("texts", "sum"), ("uses", "sum")])
+                by_term = pa.concat_tables(tally).group_by("term", use_threads=False)
+                total = by_term.aggregate([("texts", "sum"), ("uses", "sum")])
                 nothing = np.zeros(len(total), np.int64)
                 columns = {
                     "kind": np.full(len(total), kind, np.int32),

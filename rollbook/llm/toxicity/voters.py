@@ -53,7 +53,8 @@ class Evidence:
         def per_text(words: np.ndarray) -> np.ndarray:
             return np.bincount(owners[words], minlength=len(texts))
 
-        return cls(terms, {name: per_text(words) for name, words in found.items()}, per_text(distinct), per_text(addressed))
+        hits = {name: per_text(words) for name, words in found.items()}
+        return cls(terms, hits, per_text(distinct), per_text(addressed))
 
     def density(self, name: str) -> np.ndarray:
         """The share of each text's words that are hits."""

@@ -36,7 +36,8 @@ def encoder(vocabulary):
 
 
 def encoded(encoder, texts):
-    return [ids for slab in slabs(pa.array(texts, pa.string())) for ids in list_array(*encoder.encode(slab)).to_pylist()]
+    lists = (list_array(*encoder.encode(slab)) for slab in slabs(pa.array(texts, pa.string())))
+    return pa.concat_arrays(lists).to_pylist()
 
 
 def tricky_texts():

@@ -17,7 +17,8 @@ def test_links_across_cells_and_blocks_equal_brute_force(spark, dimensions, cell
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
     leaders = {node: min(group) for group in components_of(np.argwhere(linked).tolist()) for node in group}
-    expected = [(node, n, leaders.get(node, node), leaders.get(node, node) == node) for node, n in enumerate(linked.sum(1))]
+    first = [leaders.get(node, node) for node in range(len(unit))]
+    expected = [(node, links, first[node], first[node] == node) for node, links in enumerate(linked.sum(1))]
 
     frame = spark.createDataFrame(list(zip(range(len(unit)), vectors.tolist(), labels.tolist())), SCHEMA)
     found = find_near_duplicates(frame, cell_size=cell_size, sample_size=300, block_size=block_size)

@@ -45,7 +45,8 @@ def edited(rng, text, edits):
 def families(rng):
     """Stars and chains of near copies on both sides of the threshold, under boilerplate that all share."""
     boilerplate, star, long = prose(rng, 12), prose(rng, 90), prose(rng, 6000)
-    texts = [edited(rng, star, rng.randrange(6)) for _ in range(70)] + [edited(rng, long, 150 + 20 * at) for at in range(8)]
+    texts = [edited(rng, star, rng.randrange(6)) for _ in range(70)]
+    texts += [edited(rng, long, 150 + 20 * at) for at in range(8)]
     for _ in range(6):
         texts.append(prose(rng, rng.randint(20, 120)))
         for _ in range(8):
@@ -107,7 +108,8 @@ def test_traversal_finds_all_links_between_components_and_little_else(connected)
     sets = [set(rng.sample(base, len(base) - rng.randrange(12))) for base in bases for _ in range(15)]
     bitmaps = np.array([np.frombuffer(signature(np.array(list(own), np.uint64)), np.uint64) for own in sets])
     sizes, numbers = np.array([len(own) for own in sets]), np.arange(len(sets))
-    forest = Forest(Level.of_leaves(bitmaps, sizes, sizes, numbers // 15 if connected else numbers), np.array([50, 100]))
+    leaves = Level.of_leaves(bitmaps, sizes, sizes, numbers // 15 if connected else numbers)
+    forest = Forest(leaves, np.array([50, 100]))
     chunks = forest.traverse(np.array([0, 0, 1]), np.array([0, 1, 1]), Fraction(17, 20))
     found = {pair for a, b, _ in chunks for pair in zip(a.tolist(), b.tolist())}
     links = {(a, b) for a, b in combinations(numbers, 2) if 20 * len(sets[a] & sets[b]) >= 17 * len(sets[a] | sets[b])}

@@ -55,7 +55,8 @@ def test_spans_point_into_the_original_text(spark):
 def test_odd_rows_have_no_matches(spark):
     rows = odd_documents()
     docs = documents(spark, rows, "found", "labels", "score")
-    assert_same_rows(rows_of(scan_licenses(docs)), [(doc_id, len(words_in(text)), [], [], 0.0) for doc_id, text in rows])
+    expected = [(doc_id, len(words_in(text)), [], [], 0.0) for doc_id, text in rows]
+    assert_same_rows(rows_of(scan_licenses(docs)), expected)
     assert scan_licenses(docs.limit(0)).collect() == []
     with pytest.raises(ValueError):
         Notice("mit", "mit", 2)
@@ -64,10 +65,8 @@ def test_odd_rows_have_no_matches(spark):
 def test_the_job_counts_every_exact_base_phrase(spark, tmp_path):
     rng = random.Random(11)
     scraps = ["cc", "CC by", "by", "acc", "byé", "all rights", "Reserved", "General_Public", "license", "licenses"]
-    rows = odd_documents(100) + [
-        (100 + at, "".join(scrap + rng.choice(["", " ", " ", "-\n"]) for scrap in rng.choices(scraps, k=rng.randrange(30))))
-        for at in range(300)
-    ]
+    scraps = [scrap + gap for scrap in scraps for gap in ("", " ", " ", "-\n")]
+    rows = odd_documents(100) + [(100 + at, "".join(rng.choices(scraps, k=rng.randrange(30)))) for at in range(300)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     def expected(doc_id, text):

@@ -82,7 +82,8 @@ def test_shards_pack_ordered_input_tightly(spark):
 def test_impossible_lengths_get_no_place_and_other_columns_stay(spark):
     pieces = spark.createDataFrame([(None,), (0,), (10,), (11,)], "length int")
     packed = pack(pieces.selectExpr("*", "'r' AS row", "'n' AS number", "-1 AS offset"), 10)
-    assert rows_of(packed.drop("sequence_id")) == [(0, "r", "n", None), (10, "r", "n", 0), (11, "r", "n", None), (None, "r", "n", None)]
+    assert rows_of(packed, "length", "offset") == [(0, None), (10, 0), (11, None), (None, None)]
+    assert rows_of(packed, "row", "number") == [("r", "n")] * 4
     assert pack(pieces.limit(0), 10).collect() == []
 
 

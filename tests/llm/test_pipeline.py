@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     rows = [*odd_documents(20_000), *(clean | toxic | planted).items()]
     folder = write_corpus(spark, tmp_path, rows, [(doc_id, 1, int(doc_id in toxic)) for doc_id in range(200, 320)])
 
-    docs = read_table(spark, folder, "documents").selectExpr("*", "1 AS n_lines", "2 AS row", "3 AS original", "4 AS score")
+    clashing = ("1 AS n_lines", "2 AS row", "3 AS original", "4 AS score")
+    docs = read_table(spark, folder, "documents").selectExpr("*", *clashing)
     columns, removed = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))

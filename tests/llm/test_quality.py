@@ -46,7 +46,8 @@ def test_each_kind_of_junk_sets_its_own_bit(spark):
         "huge_words": " ".join(word * 8 for word in words),
     }
     entries = quality.ledger(documents(spark, list(enumerate([*texts.values(), " ".join(words[:10])]))))
-    assert [failed_rules(bits) for _, bits in rows_of(entries, "doc_id", "failure_bits")] == [*({rule} for rule in texts), set()]
+    failures = [failed_rules(bits) for _, bits in rows_of(entries, "doc_id", "failure_bits")]
+    assert failures == [*({rule} for rule in texts), set()]
 
 
 def test_policies_and_ablations_need_only_the_bits(spark):

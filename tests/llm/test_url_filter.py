@@ -43,7 +43,8 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_hosts_have_a_registered_domain_and_a_suffix(spark):
     urls = ["http://me@a.b.co.uk.:81/", "http://a.b.test", "http://localhost", "http://10.0.0.1:80"]
-    assert [row[1:] for row in rows_of(with_url_parts(pages_of(spark, urls)), "page_id", "site", "domain", "suffix")] == [
+    parts = rows_of(with_url_parts(pages_of(spark, urls)), "page_id", "site", "domain", "suffix")
+    assert [row[1:] for row in parts] == [
         ("a.b.co.uk", "b.co.uk", "co.uk"),
         ("a.b.test", "b.test", "test"),
         ("localhost", "localhost", "localhost"),
@@ -55,8 +56,9 @@ def test_thin_records_shrink_to_the_domain_and_thick_ones_stand(spark):
     records = {f"fine{at}.good.test": (at % 3, 40) for at in range(12)}
     records |= {f"shop{at}.spam.test": (38 - at, 40) for at in range(4)}
     records |= {"unlucky.good.test": (1, 1), "rogue.good.test": (55, 60), "lucky.spam.test": (0, 1)}
-    hosts = ["unlucky.good.test", "rogue.good.test", "new.good.test", "shop0.spam.test", "lucky.spam.test", "new.spam.test"]
-    judged = judge_urls(pages_of(spark, [f"http://{host}/" for host in hosts]), fit_reputation(outcomes_of(spark, records)))
+    hosts = ["unlucky.good", "rogue.good", "new.good", "shop0.spam", "lucky.spam", "new.spam"]
+    pages = pages_of(spark, [f"http://{host}.test/" for host in hosts])
+    judged = judge_urls(pages, fit_reputation(outcomes_of(spark, records)))
     _, verdicts, shares, bounds = zip(*rows_of(judged, "page_id", "verdict", "bad_share", "bad_share_bound"))
     assert verdicts[:4] == ("allow", "block", "allow", "block")
     assert shares[2] < shares[0] < 0.5 < shares[4] < shares[5]
