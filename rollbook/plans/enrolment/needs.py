@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from rollbook.workspace import materialize
 
 # Entries of the language list that name no language, in lower case.
 UNSPECIFIC_LANGUAGES = ("", "multi lng", "not known", "other", "others")
-# A student this many years older than is usual is over age; beyond the second gap the date is not believed.
+# A student this many years older than is usual is over age.
 OVER_AGE_YEARS = 2
-IMPLAUSIBLE_YEARS = 10
+# The dates that databases and spreadsheets put in for an unknown one.
+PLACEHOLDER_DATES = ("0001-01-01", "1753-01-01", "1899-12-30", "1900-01-01", "1970-01-01", "9999-12-31")
 
 
 def language_gaps(tables: Tables, year: int) -> DataFrame:
@@ -35,27 +38,31 @@ def language_gaps(tables: Tables, year: int) -> DataFrame:
     return gaps.withColumn("pct", percent("other_medium", "students"))
 
 
-def over_age(tables: Tables, year: int) -> DataFrame:
-    """Per unit and cohort: students with a believable birth date, and those who are over age.
+def over_age(tables: Tables, year: int, placeholder_dates: Sequence[str] = PLACEHOLDER_DATES) -> DataFrame:
+    """Per unit and cohort: all `students` by their kind of birth date, and the over-age share of the `dated` ones.
 
     The usual birth year is learned: it is the commonest, or of several the latest, in the cohort and hierarchy.
     """
     school_paths = paths(tables)
-    dated = counted(tables, year).where("dob IS NOT NULL").selectExpr("sid", "cohort", "year(dob) AS born")
+    placeholder = F.col("dob").cast("string").isin(list(placeholder_dates))
+    born = F.when(~placeholder, F.year("dob"))
+    students = counted(tables, year).withColumns({"placeholder": placeholder, "born": born})
     births = materialize(
-        summarise(dated, ["sid", "cohort", "born"], num="count(*)").join(
+        summarise(students, ["sid", "cohort", "born", "placeholder"], num="count(*)").join(
             school_paths.selectExpr("sid", "btype AS hierarchy"), "sid"
         )
     )
-    per_year = summarise(births, ["hierarchy", "cohort", "born"], num="sum(num)")
+    per_year = summarise(births.where("born IS NOT NULL"), ["hierarchy", "cohort", "born"], num="sum(num)")
     norms = summarise(per_year, ["hierarchy", "cohort"], usual="max(struct(num, born)).born")
-    norms = broadcast_if_small(materialize(norms))
     units = roll_up(
-        births.join(norms, ["hierarchy", "cohort"]).where(f"abs(usual - born) < {IMPLAUSIBLE_YEARS}"),
+        births.join(broadcast_if_small(materialize(norms)), ["hierarchy", "cohort"], "left"),
         school_paths,
         ["cohort"],
         UNIT_DEPTHS,
         students="sum(num)",
+        dated="sum(if(born IS NOT NULL, num, 0))",
+        placeholder="sum(if(placeholder, num, 0))",
+        undated="sum(if(placeholder IS NULL, num, 0))",
         over_age=f"sum(if(usual - born >= {OVER_AGE_YEARS}, num, 0))",
     )
-    return units.withColumn("pct", percent("over_age", "students"))
+    return units.withColumn("pct", percent("over_age", "dated"))

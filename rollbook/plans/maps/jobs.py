@@ -33,7 +33,7 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stray_school_points(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
     """List the points to correct: far from the rest of their cluster, left at 0 0, or with lon and lat swapped."""
-    return layers.strays(Tables(spark, data_dir).schools, km)
+    return layers.strays(Tables(spark, data_dir), km)
 
 
 def schools_within_radius(spark: SparkSession, data_dir: str, km: float = WALKING_KM) -> DataFrame:

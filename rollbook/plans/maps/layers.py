@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from rollbook.functions.numbers import percent
 from rollbook.functions.points import haversine_km, located, with_point
 from rollbook.functions.text import title_cased
-from rollbook.operators.frames import union_all
+from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.ranking import summarise_with_medians
+from rollbook.operators.skew import broadcast_if_small, lookup_join
 from rollbook.plans.directory.hierarchy import LEVELS, SCOPE, UNIT_DEPTHS, in_scopes, paths, typed_schools
 from rollbook.plans.directory.listings import village_names
 from rollbook.sources.tables import Tables
@@ -68,20 +69,44 @@ def coverage(tables: Tables) -> DataFrame:
     )
 
 
-def strays(schools: DataFrame, km: float) -> DataFrame:
-    """The schools more than `km` from the median point of their boundary's schools, with the likely `cause`.
+def strays(tables: Tables, km: float) -> DataFrame:
+    """The schools at 0 0 or more than `km` from the centre of their unit, with the likely `cause`.
 
-    It takes three located schools to say where a boundary lies.
+    Every located school is judged. It takes three points to outvote a wrong one, so a unit with
+    fewer borrows the centre of its parent or grandparent; failing that, the fullest of the three serves.
     """
-    points = materialize(located(schools.select("sid", "bid", "coord")))
-    medians = summarise_with_medians(points, ["bid"], ["lon", "lat"], "sid", peers="count(*)").where("peers >= 3")
-    centres = materialize(medians.selectExpr("bid", "lon AS centre_lon", "lat AS centre_lat"))
+    links = tables.boundaries.select("bid", "parent")
+    links = links.join(links.selectExpr("bid AS parent"), "parent", "left_semi")
+    lineage = links.join(links.selectExpr("bid AS parent", "parent AS grandparent"), "parent", "left")
+    schools = located(tables.schools.select("sid", "bid", "coord"))
+    points = materialize(schools.join(broadcast_if_small(lineage), "bid", "left"))
+
+    units = "array_distinct(array_compact(array(bid, parent, grandparent)))"
+    candidates = points.selectExpr("bid", f"posexplode({units}) AS (height, unit)").distinct()
+    in_units = points.where("lon != 0 OR lat != 0").selectExpr("sid", "lon", "lat", f"explode({units}) AS unit")
+    best = "max(struct(least(peers, 3), -height, centre_lon, centre_lat))"
+    centres = summarise(candidates.join(_centres(in_units), "unit"), ["bid"], centre=best)
+    centres = materialize(centres.select("bid", "centre.centre_lon", "centre.centre_lat"))
+
     distances = {
         "km": haversine_km("lon", "lat", "centre_lon", "centre_lat"),
         "km_if_swapped": haversine_km("lat", "lon", "centre_lon", "centre_lat"),
     }
     cause = f"""CASE WHEN lon = 0 AND lat = 0 THEN 'zero'
-                     WHEN km_if_swapped <= {km} THEN 'swapped'
-                     ELSE 'far' END AS cause"""
-    measured = points.join(centres, "bid").withColumns(distances)
-    return measured.where(f"km > {km}").selectExpr(*points.columns, "km", cause)
+                     WHEN km > {km} THEN if(km_if_swapped <= {km}, 'swapped', 'far') END AS cause"""
+    measured = lookup_join(points, centres, ["bid"], ["sid"], "left").withColumns(distances)
+    return measured.selectExpr("sid", "bid", "lon", "lat", "km", cause).where("cause IS NOT NULL")
+
+
+def _centres(points: DataFrame) -> DataFrame:
+    """Each unit's median point, taken in three dimensions so that longitude 180 is no edge."""
+    spatial = points.selectExpr(
+        "unit",
+        "sid",
+        "cos(radians(lat)) * cos(radians(lon)) AS x",
+        "cos(radians(lat)) * sin(radians(lon)) AS y",
+        "sin(radians(lat)) AS z",
+    )
+    return summarise_with_medians(spatial, ["unit"], ["x", "y", "z"], "sid", peers="count(*)").selectExpr(
+        "unit", "peers", "degrees(atan2(y, x)) AS centre_lon", "degrees(atan2(z, hypot(x, y))) AS centre_lat"
+    )
