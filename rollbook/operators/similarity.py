@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import broadcast_if_small, tiled_join
-from rollbook.workspace import materialize, ship_with_tasks
+from rollbook.operators.skew import lookup_join, tiled_join
+from rollbook.workspace import materialize, materialize_all, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _GRAM = 5
+# The lengths of the runs that candidates are indexed by, the most selective first.
+_RUNS = (10, 6, 4)
 _SLACK = 1e-9
 
 
@@ -52,38 +54,82 @@ def _likely_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 def _possible_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs whose similarity may reach the probe's bar, with the matched characters `needed` for that.
 
-    The bar limits a candidate's length, and for each length how many of the probe's characters may
-    go unmatched. A candidate must hold at least one of that many plus one of the probe's characters;
-    taking the rarest makes (character, length) a selective join key. Two cheap upper bounds on the
-    matched characters then thin the pairs inside the join.
+    Two cheap upper bounds on the matched characters thin the pairs inside the join.
     """
-    postings = _tokens(candidates, "candidate").selectExpr(
-        "candidate", "token", "length(candidate) AS size", "signature AS candidate_signature"
+    can_match_enough = """bit_count(signature & ~candidate_signature) <= length(probe) - needed
+                          AND bit_count(candidate_signature & ~signature) <= size - needed
+                          AND levenshtein(probe, candidate) <= length(probe) + size - 2 * needed"""
+    return joined_pairs(bars, candidates).where(can_match_enough).select("probe", "candidate", "needed").distinct()
+
+
+def joined_pairs(bars: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Join (probe, bar) rows to the candidates on their rarest tokens, losing no pair that reaches the bar.
+
+    The bar limits how many of a probe's tokens a candidate of each length may lack, so it must hold
+    one of that many plus one. A probe with a close match joins on long runs of characters, which few
+    candidates share. One with a low bar has only single characters to go by.
+    """
+    extension = _commonest_extension(candidates)
+    ending = F.when(F.col("candidate").endswith(extension), extension).otherwise("")
+    shaped = candidates.withColumns({"size": F.length("candidate"), "ending": ending})
+    postings = _tokens(shaped.withColumn("run", F.explode(F.lit([1, *_RUNS]))), "candidate")
+    frequencies, searches = materialize_all(
+        summarise(postings, ["run", "token"], frequency="count(*)"), _searches(bars, shaped)
     )
-    frequencies = materialize(summarise(postings, ["token"], frequency="count(*)", sizes="collect_set(size)"))
+    tokens = _tokens(searches.select("probe", "run").distinct(), "probe")
+    rarity = "row_number() OVER (PARTITION BY probe, run ORDER BY frequency NULLS FIRST, token) AS rarity"
     keys = materialize(
-        _tokens(bars, "probe")
-        .join(broadcast_if_small(frequencies), "token", "left")
-        .selectExpr("*", "row_number() OVER (PARTITION BY probe ORDER BY frequency NULLS FIRST, token) AS rarity")
-        .selectExpr("*", "explode(sizes) AS size")
+        lookup_join(tokens, frequencies, ["run", "token"], ["probe"], "left")
+        .selectExpr("*", rarity)
+        .join(searches, ["probe", "run"])
+        .where("frequency > 0 AND rarity <= may_lack + 1")
+        .select("probe", "run", "token", "size", "ending", "needed", "signature")
+    )
+    postings = postings.withColumnRenamed("signature", "candidate_signature")
+    return tiled_join(keys, postings, ["run", "token", "size", "ending"])
+
+
+def _commonest_extension(candidates: DataFrame) -> str:
+    endings = candidates.selectExpr(r"regexp_extract(candidate, r'\.\w{1,4}\z', 0) AS ending")
+    return endings.groupBy("ending").count().selectExpr("max(struct(count, ending)).ending").first()[0] or ""
+
+
+def _searches(bars: DataFrame, shaped: DataFrame) -> DataFrame:
+    """Per probe and candidates' (size, ending): the longest `run` to join on, and how many of those a match `may_lack`.
+
+    An unmatched character of the probe breaks `run` runs, and one `inserted` in the candidate one
+    fewer. The candidate's file extension breaks none, but for one per character that it could have
+    `borrowed` from the probe's end.
+    """
+    shapes = shaped.agg(F.collect_set(F.struct("size", "ending"))).scalar()
+    last = "right(probe, n + length(probe) - needed)"
+    borrowed = f"""array_max(filter(sequence(0, length(ending)),
+                                    n -> length({last}) - length(translate({last}, ending, '')) >= n))"""
+    broken = "run * (length(probe) - needed) + (run - 1) * inserted + borrowed"
+    # The runs to spare let the rarest ones avoid a prefix that all names share.
+    longest = f"coalesce(get(filter(array{_RUNS}, run -> {broken} + run + 2 <= length(probe)), 0), 1)"
+    return (
+        bars.withColumn("shapes", shapes)
+        .selectExpr("probe", "bar", "inline(shapes)")
         .selectExpr("*", "int(ceil(bar * (length(probe) + size) / 2)) AS needed")
-        .where("needed <= size AND rarity <= length(probe) - needed + 1")
-        .selectExpr("probe", "token", "size", "needed", "signature")
+        .where("needed <= least(size, length(probe))")
+        .selectExpr("*", f"{borrowed} AS borrowed")
+        .selectExpr("*", "size - length(ending) - needed + borrowed AS inserted")
+        .where("inserted >= 0")
+        .selectExpr("*", f"{longest} AS run")
+        .selectExpr("*", f"if(run = 1, length(probe) - needed, {broken}) AS may_lack")
+        .select("probe", "size", "ending", "needed", "run", "may_lack")
     )
-    can_match_enough = """bit_count(signature & ~candidate_signature) <= length(probe) - needed
-                          AND bit_count(candidate_signature & ~signature) <= size - needed
-                          AND levenshtein(probe, candidate) <= length(probe) + size - 2 * needed"""
-    joined = tiled_join(keys, postings, ["token", "size"])
-    return joined.where(can_match_enough).select("probe", "candidate", "needed").distinct()
 
 
 def _tokens(texts: DataFrame, text: str) -> DataFrame:
-    """One row per character, with repeats told apart ('a1', 'a2'), and a 64-bit `signature` of them all."""
+    """One row per `run` of characters, and a 64-bit `signature` of the text. Single repeats are told apart: a1, a2."""
     characters = texts.selectExpr("*", f"array_sort(split({text}, '')) AS characters")
-    numbered = "transform(characters, (c, i) -> concat(c, i + 2 - array_position(characters, c))) AS tokens"
-    signature = "aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash(token), 64))) AS signature"
+    numbered = "transform(characters, (c, i) -> concat(c, i + 2 - array_position(characters, c))) AS singles"
+    signature = "aggregate(singles, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash(token), 64))) AS signature"
     signed = characters.selectExpr(*texts.columns, numbered).selectExpr("*", signature)
-    return signed.selectExpr(*texts.columns, "signature", "explode_outer(tokens) AS token")
+    runs = f"transform(array_repeat(0, length({text}) - run + 1), (_, at) -> substring({text}, at + 1, run))"
+    return signed.selectExpr(*texts.columns, "signature", f"explode_outer(if(run = 1, singles, {runs})) AS token")
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

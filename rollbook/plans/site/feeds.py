@@ -9,12 +9,11 @@ from rollbook.functions.forms import calendar_date
 
 SNIPPET_LENGTH = 100
 
-# Entries are typed one by one, so a misshapen entry or field costs only its own value.
-FEED_SCHEMA = "entry array<variant>"
-ENTRY_SCHEMA = (
-    "struct<title: struct<`$t`: string>, content: struct<`$t`: string>, published: struct<`$t`: string>,"
-    " link: array<struct<rel: string, href: string>>>"
-)
+# Each level is read as text and typed on its own, so a misshapen entry or field costs only its own value.
+FEED_SCHEMA = "entry array<string>"
+ENTRY_SCHEMA = "title string, content string, published string, link string"
+TEXT_SCHEMA = "`$t` string"
+LINK_SCHEMA = "rel string, href string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKUP = r"<\S[^>]*>"
@@ -27,12 +26,15 @@ def digest(site_files: DataFrame, entries: int) -> DataFrame:
     listed = feeds.withColumn("feed", F.from_json("body", FEED_SCHEMA, _STRICT_JSON)).selectExpr(
         "file_path", f"posexplode(slice(feed.entry, 1, {int(entries)})) AS (index, raw)"
     )
-    typed = listed.selectExpr("file_path", "index + 1 AS pos", f"try_cast(raw AS {ENTRY_SCHEMA}) AS entry")
-    return typed.withColumn("published", calendar_date("entry.published.`$t`")).selectExpr(
+    entry = F.from_json("raw", ENTRY_SCHEMA)
+    fields = {name: F.from_json(entry[name], TEXT_SCHEMA)["$t"] for name in ("title", "content", "published")}
+    links = F.transform(F.from_json(entry["link"], "array<string>"), lambda link: F.from_json(link, LINK_SCHEMA))
+    typed = listed.withColumns(fields | {"links": links}).withColumn("published", calendar_date("published"))
+    return typed.selectExpr(
         "file_path",
-        "pos",
+        "index + 1 AS pos",
         "published",
-        "entry.title.`$t` AS title",
-        "get(filter(entry.link, link -> link.rel = 'alternate'), 0).href AS link",
-        f"left(regexp_replace(entry.content.`$t`, r'{_MARKUP}', ''), {SNIPPET_LENGTH}) AS snippet",
+        "title",
+        "get(filter(links, link -> link.rel = 'alternate'), 0).href AS link",
+        f"left(regexp_replace(content, r'{_MARKUP}', ''), {SNIPPET_LENGTH}) AS snippet",
     )

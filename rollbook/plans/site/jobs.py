@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.site import feeds, files
-from rollbook.sources.folders import read_tree
+from rollbook.sources.folders import list_tree, read_tree
 from rollbook.sources.tables import Tables
 
 
-def _site_files(spark: SparkSession, data_dir: str, site_dir: str | None) -> DataFrame:
-    return read_tree(spark, site_dir) if site_dir else Tables(spark, data_dir).site_files
+def _file_paths(spark: SparkSession, data_dir: str, site_dir: str | None) -> DataFrame:
+    return list_tree(spark, site_dir) if site_dir else Tables(spark, data_dir).site_files
 
 
 def report_catalog(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
     """List the constituency reports and raw-data files for the download page, from their names alone."""
-    return files.catalog(_site_files(spark, data_dir, site_dir))
+    return files.catalog(_file_paths(spark, data_dir, site_dir))
 
 
 def constituency_report_match(
@@ -25,9 +25,9 @@ def constituency_report_match(
 
     `file` and `score` are null where no report reaches the cutoff.
     """
-    return files.matched_reports(Tables(spark, data_dir).schools, _site_files(spark, data_dir, site_dir), cutoff)
+    return files.matched_reports(Tables(spark, data_dir).schools, _file_paths(spark, data_dir, site_dir), cutoff)
 
 
 def feed_digest(spark: SparkSession, data_dir: str, site_dir: str | None = None, entries: int = 2) -> DataFrame:
     """Reduce each news feed to the teasers shown on the front page. Broken feeds give no rows."""
-    return feeds.digest(_site_files(spark, data_dir, site_dir), entries)
+    return feeds.digest(read_tree(spark, site_dir) if site_dir else Tables(spark, data_dir).site_files, entries)

@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, output_folder
+
+_NAMES_PER_FILE = 100_000
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_path` of every file below `root`, empty and hidden ones included. No file is opened.
+
+    Directories are listed one at a time, and the names go to a scratch table in bounded chunks.
+    """
+    names, table = _file_paths(spark, root), output_folder(spark)
+    while True:
+        chunk = pa.table({"file_path": pa.array(islice(names, _NAMES_PER_FILE), pa.string())})
+        spark.createDataFrame(chunk).write.mode("append").parquet(table)
+        if len(chunk) < _NAMES_PER_FILE:
+            return spark.read.schema("file_path string").parquet(table)
+
+
+def _file_paths(spark: SparkSession, root: str) -> Iterator[str]:
+    top = spark._jvm.org.apache.hadoop.fs.Path(root)
+    file_system = top.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def below(directory, prefix: str) -> Iterator[str]:
+        entries = file_system.listStatusIterator(directory)
+        while entries.hasNext():
+            entry = entries.next()
+            name = prefix + entry.getPath().getName()
+            yield from below(entry.getPath(), f"{name}/") if entry.isDirectory() else [name]
+
+    return below(top, "")
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:

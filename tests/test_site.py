@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from rollbook.definitions import definition
-from rollbook.operators.similarity import best_matches
+from rollbook.operators.similarity import best_matches, joined_pairs
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.site import jobs
 from rollbook.session import settings
@@ -51,6 +51,32 @@ def test_no_filter_loses_the_best_match(spark, cutoff, limit):
         assert_same_rows(rows_of(found), [row for row in expected if row[1]])
 
 
+def texts(spark, column, values):
+    return spark.createDataFrame([(value,) for value in values], f"{column} string")
+
+
+def test_no_close_match_is_lost_among_near_twins_with_an_extension(spark):
+    rng = random.Random(8)
+
+    def misspelt(name):
+        at = rng.randrange(len(name) + 1)
+        return name[:at] + rng.choice(["", "a", "p", "df", "."]) + name[at + rng.randrange(2) :]
+
+    names = ["".join(rng.choices("apdf_k", k=rng.randint(8, 30))) for _ in range(20)]
+    candidates = {misspelt(name) + rng.choice([".pdf"] * 4 + ["", ".txt"]) for name in names for _ in range(6)}
+    probes = {misspelt(name) for name in names for _ in range(5)}
+    found = best_matches(texts(spark, "probe", probes), texts(spark, "candidate", candidates), 0.6)
+    assert_same_rows(rows_of(found), [(probe, *best_of(probe, candidates)) for probe in probes])
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_a_name_with_a_close_report_meets_only_a_few_however_many_there_are(spark, count):
+    rng = random.Random(9)
+    names = ["mla_" + "".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(10, 14))) for _ in range(count)]
+    bars = texts(spark, "probe", names).selectExpr("*", "length(probe) / (length(probe) + 2) - 1e-9 AS bar")
+    assert count <= joined_pairs(bars, texts(spark, "candidate", [f"{name}.pdf" for name in names])).count() < 3 * count
+
+
 def test_report_match_breaks_ties_by_name_and_keeps_unmatched_seats(spark, made_up):
     names = ["MLA_Oru_a.pdf", "MLA_Oru_b.pdf", "mla_oru_b.pdf", "MLA_Oru.zip"]
     data = made_up(
@@ -77,6 +103,22 @@ def test_catalog_of_a_folder_tree(spark, tmp_path):
     assert rows_of(catalog, "file_path", "kind") == list(zip(listed, ["raw", "mp", "mla", "mla"]))
 
 
+def test_a_folder_with_empty_and_hidden_files_gives_the_same_catalog_as_the_table(spark, made_up, tmp_path):
+    files = {"a.csv": b"1", "empty.csv": b"", "_2023.csv": b"1", ".x.csv": b"1"}
+    (tmp_path / "rawdata").mkdir()
+    for name, content in files.items():
+        (tmp_path / "rawdata" / name).write_bytes(content)
+    data = made_up(site_files=[{"file_path": f"rawdata/{name}"} for name in files])
+    from_table = rows_of(jobs.report_catalog(spark, data))
+    assert rows_of(jobs.report_catalog(spark, "unused", site_dir=str(tmp_path))) == from_table and len(from_table) == 4
+
+
+def test_a_repeated_key_does_not_spoil_a_feed(spark, made_up):
+    body = '{"entry": [{"title": {"$t": "One"}}, {"x": 1, "x": 2, "title": {"$t": "Two"}}, {"x": 1, "x": 2}]}'
+    digest = jobs.feed_digest(spark, made_up(site_files=[{"file_path": "feeds/a", "body": body}]))
+    assert rows_of(digest, "pos", "title") == [(1, "One"), (2, "Two")]
+
+
 def test_a_broken_feed_or_entry_costs_only_itself(spark, made_up):
     # The damaged feeds are made up for the test.
     sound = {
