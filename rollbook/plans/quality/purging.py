@@ -19,13 +19,13 @@ def purge(
 ) -> DataFrame:
     """Write the tables without the deleted rows and their dependants to `snapshot/<table>.parquet`.
 
-    Returns what each key lost, found by comparing the sources with the snapshots as written.
+    Returns what each key lost.
     """
-    remaining = cascade(tables, specs, delete_where)
+    marked = cascade(tables, specs, delete_where)
 
     def snapshot(spec: TableSpec) -> DataFrame:
-        stored = write_table(remaining[spec.name], out_dir, f"snapshot/{spec.name}.parquet")
-        return losses(tables[spec.name], stored, spec)
+        write_table(marked[spec.name].where("NOT _deleted").drop("_deleted"), out_dir, f"snapshot/{spec.name}.parquet")
+        return losses(marked[spec.name], spec)
 
     spark = tables[specs[0].name].sparkSession
     return union_all(side_by_side(spark, *(partial(snapshot, spec) for spec in specs)))
