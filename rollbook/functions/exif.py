@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Collection, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,13 +19,16 @@ ship_with_tasks(__name__)
 ASCII, RATIONAL, UNDEFINED, SIGNED_RATIONAL = 2, 5, 7, 10
 
 # The `struct` codes of one value of each field type, and the tags that point at a further directory.
-_LAYOUTS = {1: "B", 2: "s", 3: "H", 4: "I", 5: "II", 6: "b", 7: "s", 8: "h", 9: "i", 10: "ii"}
+_LAYOUTS = dict(enumerate(["B", "s", "H", "I", "II", "b", "s", "h", "i", "ii", "f", "d", "I"], 1))
 _POINTERS = {("Image", 0x8769): "Exif", ("Image", 0x8825): "GPS", ("Exif", 0xA005): "Interoperability"}
 _BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
+# JPEG markers: the JFIF and Exif segments, and the end of the file and start of the pixels, after which no tags come.
+_APP0, _APP1, _LAST_MARKERS = 0xE0, 0xE1, (0xD9, 0xDA)
 
 _TAG_LIST = pa.list_(
     pa.struct(
         {
+            "image": pa.int32(),
             "directory": pa.string(),
             "tag": pa.int32(),
             "field_type": pa.int32(),
@@ -35,50 +39,61 @@ _TAG_LIST = pa.list_(
 )
 
 
-def exif_tags(content: ColumnOrName, wanted: Collection[tuple[str, int]]) -> Column:
-    """The wanted (directory, tag) pairs of each file, as an array of (directory, tag, field_type, text, numbers).
+def exif_tags(content: ColumnOrName, wanted: Collection[tuple[str, int]] | None = None) -> Column:
+    """The tags of each file, as an array of (image, directory, tag, field_type, text, numbers).
 
-    A fraction is two neighbouring numbers. A tag cut off by the end of the file is left out, and
-    any other format gives an empty array.
+    `image` counts the file's chain of images from 0; the second is usually the thumbnail. Given the
+    `wanted` (directory, tag) pairs, only the last of each in the first image is read, and only where
+    a JPEG's Exif segment stands where the standard puts it. A fraction is two neighbouring numbers.
+    A tag cut off by the end of the file is left out, and any other format gives an empty array.
     """
-    wanted = frozenset(wanted)
+    wanted = None if wanted is None else frozenset(wanted)
+
+    def tags_of(file: bytes) -> list[tuple]:
+        if wanted is None:
+            return list(_tags(_tiff_of(file, anywhere=True)))
+        first_image = takewhile(lambda tag: tag[0] == 0, _tags(_tiff_of(file, anywhere=False), wanted))
+        return list({tag[1:3]: tag for tag in first_image}.values())
 
     def read(files: pa.Array) -> pa.Array:
-        return pa.array([_tags(_tiff_of(file.as_py() or b""), wanted) for file in files], _TAG_LIST)
+        return pa.array([tags_of(file.as_py() or b"") for file in files], _TAG_LIST)
 
     # Declaring the result unstable keeps the optimizer from reading a file again for each filter on it.
     return F.arrow_udf(read, from_arrow_type(_TAG_LIST)).asNondeterministic()(content)
 
 
-def _tiff_of(content: bytes) -> bytes:
-    """The file itself or, for a JPEG, what follows the Exif header after any JFIF segments."""
+def _tiff_of(content: bytes, anywhere: bool) -> bytes:
+    """The file itself or, for a JPEG, what follows the Exif header after JFIF segments or, if `anywhere`, after any."""
     if not content.startswith(b"\xff\xd8"):
         return content
     at = 2
-    while content.startswith(b"\xff\xe0", at):
-        at += 2 + int.from_bytes(content[at + 2 : at + 4], "big")
-    return content[at + 10 :] if content.startswith(b"\xff\xe1", at) and content.startswith(b"Exif", at + 4) else b""
+    while len(marker := content[at : at + 2]) == 2 and marker[0] == 0xFF and marker[1] not in _LAST_MARKERS:
+        if marker[1] == _APP1 and content.startswith(b"Exif", at + 4):
+            return content[at + 10 :]
+        if marker[1] != _APP0 and not anywhere:
+            break
+        at += 1 if marker[1] == 0xFF else 2 + int.from_bytes(content[at + 2 : at + 4], "big")
+    return b""
 
 
-def _tags(tiff: bytes, wanted: frozenset) -> list[tuple]:
+def _tags(tiff: bytes, wanted: frozenset | None = None) -> Iterator[tuple]:
+    """Follow the chain of images, and the directories below each. None is read twice, so a loop ends."""
     order = _BYTE_ORDERS.get(tiff[:4])
-    first = _number_at(tiff, order + "I", 4) if order else 0
-    if not first:
-        return []
-    # The first directory is followed by the offset of the thumbnail's.
-    after_first = first + 2 + 12 * _number_at(tiff, order + "H", first)
-    starts = {"Image": first, "Thumbnail": _number_at(tiff, order + "I", after_first)}
-    found = {}
-    for directory in (*starts, *_POINTERS.values()):
-        for tag, field_type, value in _entries(tiff, order, starts.get(directory, 0)):
-            key = directory, tag
-            if key in wanted or key in _POINTERS:
-                text, numbers = _decoded(bytes(value), order, field_type)
-                if key in wanted:
-                    found[key] = (*key, field_type, text, numbers)
-                if key in _POINTERS and numbers:
-                    starts[_POINTERS[key]] = numbers[0]
-    return list(found.values())
+    image, start, visited = 0, _number_at(tiff, order + "I", 4) if order else 0, {0}
+    while start not in visited:
+        starts = {"Image": start}
+        for directory in ("Image", *_POINTERS.values()):
+            if starts.get(directory, 0) in visited:
+                continue
+            visited.add(starts[directory])
+            for tag, field_type, value in _entries(tiff, order, starts[directory]):
+                key = directory, tag
+                if wanted is None or key in wanted:
+                    yield image, *key, field_type, *_decoded(bytes(value), order, field_type)
+                if key in _POINTERS and (offsets := _decoded(bytes(value), order, field_type)[1]):
+                    starts[_POINTERS[key]] = offsets[0]
+        after_entries = start + 2 + 12 * _number_at(tiff, order + "H", start)
+        image, start = image + 1, _number_at(tiff, order + "I", after_entries)
 
 
 def _number_at(tiff: bytes, layout: str, at: int) -> int:
@@ -99,4 +114,5 @@ def _entries(tiff: bytes, order: str, start: int) -> Iterator[tuple[int, int, me
 def _decoded(value: bytes, order: str, field_type: int) -> tuple[str | None, list[int] | None]:
     if field_type in (ASCII, UNDEFINED):
         return (value.partition(b"\0")[0] if field_type == ASCII else value).decode("latin-1"), None
-    return None, [number for item in struct.iter_unpack(order + _LAYOUTS[field_type], value) for number in item]
+    numbers = [number for item in struct.iter_unpack(order + _LAYOUTS[field_type], value) for number in item]
+    return (", ".join(map(repr, numbers)), None) if _LAYOUTS[field_type] in "fd" else (None, numbers)

@@ -3,11 +3,14 @@
 # Tag names per directory, by tag number.
 TAG_NAMES = {
     "Image": {
+        0x00FE: "NewSubfileType",
+        0x00FF: "SubfileType",
         0x0100: "ImageWidth",
         0x0101: "ImageLength",
         0x0102: "BitsPerSample",
         0x0103: "Compression",
         0x0106: "PhotometricInterpretation",
+        0x0107: "Thresholding",
         0x010A: "FillOrder",
         0x010D: "DocumentName",
         0x010E: "ImageDescription",
@@ -18,18 +21,33 @@ TAG_NAMES = {
         0x0115: "SamplesPerPixel",
         0x0116: "RowsPerStrip",
         0x0117: "StripByteCounts",
+        0x0118: "MinSampleValue",
+        0x0119: "MaxSampleValue",
         0x011A: "XResolution",
         0x011B: "YResolution",
         0x011C: "PlanarConfiguration",
         0x011D: "PageName",
+        0x011E: "XPosition",
+        0x011F: "YPosition",
         0x0128: "ResolutionUnit",
+        0x0129: "PageNumber",
         0x012D: "TransferFunction",
         0x0131: "Software",
         0x0132: "DateTime",
         0x013B: "Artist",
         0x013C: "HostComputer",
+        0x013D: "Predictor",
         0x013E: "WhitePoint",
         0x013F: "PrimaryChromaticities",
+        0x0140: "ColorMap",
+        0x0142: "TileWidth",
+        0x0143: "TileLength",
+        0x0144: "TileOffsets",
+        0x0145: "TileByteCounts",
+        0x0152: "ExtraSamples",
+        0x0153: "SampleFormat",
+        0x0156: "TransferRange",
+        0x0200: "JPEGProc",
         0x0201: "JPEGInterchangeFormat",
         0x0202: "JPEGInterchangeFormatLength",
         0x0211: "YCbCrCoefficients",
@@ -146,7 +164,6 @@ TAG_NAMES = {
     },
     "Interoperability": {1: "InteroperabilityIndex", 2: "InteroperabilityVersion"},
 }
-TAG_NAMES["Thumbnail"] = TAG_NAMES["Image"]
 
 # What the numbers of the most common coded tags stand for.
 VALUE_NAMES = {
@@ -195,4 +212,31 @@ VALUE_NAMES = {
     "ExposureMode": {0: "auto", 1: "manual", 2: "auto bracket"},
     "WhiteBalance": {0: "auto", 1: "manual"},
     "SceneCaptureType": {0: "standard", 1: "landscape", 2: "portrait", 3: "night scene"},
+    "Compression": {1: "none", 2: "CCITT 1D", 3: "group 3", 4: "group 4", 5: "LZW", 6: "JPEG", 32773: "PackBits"},
+    "LightSource": {
+        0: "unknown",
+        1: "daylight",
+        2: "fluorescent",
+        3: "tungsten",
+        4: "flash",
+        9: "fine weather",
+        10: "cloudy weather",
+        11: "shade",
+        255: "other",
+    },
+    "SensingMethod": {
+        1: "not defined",
+        2: "one-chip colour area",
+        3: "two-chip colour area",
+        4: "three-chip colour area",
+        5: "colour sequential area",
+        7: "trilinear",
+        8: "colour sequential linear",
+    },
+    "CustomRendered": {0: "normal", 1: "custom"},
+    "GainControl": {0: "none", 1: "low gain up", 2: "high gain up", 3: "low gain down", 4: "high gain down"},
+    "Contrast": {0: "normal", 1: "soft", 2: "hard"},
+    "Saturation": {0: "normal", 1: "low", 2: "high"},
+    "Sharpness": {0: "normal", 1: "soft", 2: "hard"},
+    "SubjectDistanceRange": {0: "unknown", 1: "macro", 2: "close view", 3: "distant view"},
 }

@@ -12,9 +12,9 @@ from rollbook.functions.forms import DIGITS, EMAIL, PHOTO_NAME, cleaned, matches
 from rollbook.operators.frames import summarise, union_all
 from rollbook.plans.stories import answers, photos
 from rollbook.schema import STORIES
-from rollbook.sources.batches import finished_batches, read_batches, write_batch
+from rollbook.sources.batches import KeyedTable, finished_batches, read_batches, unseen, write_batch
 from rollbook.sources.tables import Tables
-from rollbook.workspace import materialize, side_by_side
+from rollbook.workspace import materialize, scratch_scope, side_by_side
 
 TEXT_LIMITS = {field.name: field.max_length for field in STORIES.fields if field.max_length}
 
@@ -27,6 +27,8 @@ STORE_SCHEMAS = {
     "story_photos": "story_id bigint, slot int, sid bigint, original_file string, hash_file string, verified string",
     "photo_contents": "hash_file string, content binary",
 }
+# A decision is about the content too, so another photo delivered to the same slot is not approved unseen.
+_PHOTO = ["story_id", "slot", "hash_file"]
 
 
 def field_checks(tables: Tables) -> DataFrame:
@@ -85,10 +87,13 @@ class StoryStore:
         if batch is None:
             # A number that a failed delivery has used in any table is skipped, so two deliveries never mix.
             batch = max(set.union(*finished), default=-1) + 1
+        known_photos = self.rows("photo_contents", [n for n in set.intersection(*finished) if n < batch])
+        self.write(forms, story_questions, batch, known_photos)
+
+    def write(self, forms: DataFrame, story_questions: DataFrame, batch: int, known_photos: DataFrame) -> None:
+        """Check and store one batch, without the contents of the photos whose `hash_file` is already known."""
         questions = answers.catalog(story_questions)
         checked = judged(forms, questions)
-        accepted_forms = checked.where("reason IS NULL")
-        known_photos = self._rows("photo_contents", [n for n in set.intersection(*finished) if n < batch])
 
         def store(name: str, rows: DataFrame) -> None:
             write_batch(rows, f"{self.folder}/{name}", batch)
@@ -104,24 +109,49 @@ class StoryStore:
                 partial(store, "story_answers", given.select("story_id", "sqid", "answer")),
             )
 
-        new_photos = photos.contents(accepted_forms).join(known_photos, "hash_file", "left_anti")
-        side_by_side(
-            self.spark,
-            store_texts,
-            partial(store, "story_photos", photos.register(accepted_forms)),
-            partial(store, "photo_contents", new_photos),
-        )
+        def store_photos() -> None:
+            registered = photos.register(checked.where("reason IS NULL"))
+            side_by_side(
+                self.spark,
+                partial(store, "story_photos", registered),
+                lambda: store("photo_contents", photos.contents(forms, unseen(registered, known_photos, "hash_file"))),
+            )
+
+        with scratch_scope(self.spark):
+            side_by_side(self.spark, store_texts, store_photos)
+
+    def moderate(self, decisions: DataFrame, batch: int | None = None) -> None:
+        """Set stored photos to the 'Y' or 'N' of (story_id, slot, verified) rows, as the next update or as `batch`.
+
+        Any other value, and a decision on a photo that is not stored, is ignored. Where one update
+        holds both, 'N' wins. An update counts only once it is complete, and rewrites no other table.
+        """
+        verdicts = summarise(decisions.where("verified IN ('Y', 'N')"), ["story_id", "slot"], decision="min(verified)")
+        decided = self.tables()["story_photos"].join(verdicts, ["story_id", "slot"])
+        number = self._decisions.next_batch() if batch is None else batch
+        self._decisions.upsert(decided.select(*_PHOTO, "decision"), number)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The current rows of the five tables, by name."""
+        """The current rows of the five tables, by name. Each photo also says whether it was `decided` on."""
         batches = sorted(set.intersection(*self._finished()))
-        rows = {name: self._rows(name, batches) for name in STORE_SCHEMAS}
+        rows = {name: self.rows(name, batches) for name in STORE_SCHEMAS}
         if len(batches) > 1:
             newest = summarise(union_all([rows["stories"], rows["story_quarantine"]]), ["story_id"], batch="max(batch)")
             for name in STORE_SCHEMAS.keys() - {"photo_contents"}:
                 rows[name] = rows[name].join(newest, ["story_id", "batch"], "left_semi")
+        moderated = rows["story_photos"].join(self._decisions.read(), _PHOTO, "left")
+        rows["story_photos"] = moderated.selectExpr(
+            *rows["story_photos"].drop("verified").columns,
+            "coalesce(decision, verified) AS verified",
+            "decision IS NOT NULL AS decided",
+        )
         return {name: table.drop("batch") for name, table in rows.items()}
 
+    def gallery(self) -> DataFrame:
+        """Each stored photo, with its `url` and `pos` if it is in a school's album."""
+        stored = self.tables()["story_photos"]
+        return stored.join(photos.albums(stored).drop("sid"), ["story_id", "slot"], "left")
+
     def ledger(self) -> DataFrame:
         """Each stored or quarantined story with its `outcome` and its numbers of stored answers and photos."""
         stored = self.tables()
@@ -133,8 +163,14 @@ class StoryStore:
             .fillna(0, ["answers", "photos"])
         )
 
+    def rows(self, name: str, batches: list[int]) -> DataFrame:
+        """What these batches put in one of the tables."""
+        return read_batches(self.spark, f"{self.folder}/{name}", STORE_SCHEMAS[name], batches)
+
+    @property
+    def _decisions(self) -> KeyedTable:
+        schema = "story_id bigint, slot int, hash_file string, decision string"
+        return KeyedTable(self.spark, f"{self.folder}/story_photos/moderation", schema, _PHOTO)
+
     def _finished(self) -> list[set[int]]:
         return [set(finished_batches(self.spark, f"{self.folder}/{name}")) for name in STORE_SCHEMAS]
-
-    def _rows(self, name: str, batches: list[int]) -> DataFrame:
-        return read_batches(self.spark, f"{self.folder}/{name}", STORE_SCHEMAS[name], batches)

@@ -84,8 +84,27 @@ def photo_register(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes the distinct photos to `photo_store`.
     """
     stories = Tables(spark, data_dir).stories
-    write_table(photos.contents(stories), output_folder(spark, out_dir), "photo_store")
-    return photos.register(stories)
+    registered = photos.register(stories)
+    write_table(photos.contents(stories, registered), output_folder(spark, out_dir), "photo_store")
+    return registered
+
+
+def photo_moderation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, decisions: str | None = None
+) -> DataFrame:
+    """Apply moderators' decisions to the photos of the story store, and list each with its place in the school's album.
+
+    `decisions` names a Parquet table of (story_id, slot, verified) for the store in `out_dir`. Without
+    it, the posted forms are ingested first and the decisions noted on them are applied.
+    """
+    store = intake.StoryStore(spark, output_folder(spark, out_dir))
+    if decisions:
+        store.moderate(spark.read.parquet(decisions))
+    else:
+        tables = Tables(spark, data_dir)
+        store.ingest(tables.stories, tables.story_questions)
+        store.moderate(photos.decisions(tables.stories))
+    return store.gallery()
 
 
 def verified_album(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +123,7 @@ def photo_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def photo_tag_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every standard image, Exif and GPS tag of every upload, to see what a photo reveals before it is shown."""
+    """List every image, Exif and GPS tag of every upload, to see what a photo reveals before it is shown."""
     return photos.all_tags(Tables(spark, data_dir).stories)
 
 

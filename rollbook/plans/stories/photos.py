@@ -10,7 +10,9 @@ from rollbook.functions.forms import calendar_date, visit_date
 from rollbook.functions.points import haversine_km, with_point
 from rollbook.operators.frames import summarise
 from rollbook.operators.ranking import with_position
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.stories.answers import once
+from rollbook.workspace import materialize
 
 PHOTO_SLOTS = 5
 ALBUM_URL = "/uploaded_images/school_pics_hash/"
@@ -32,36 +34,56 @@ _CAMERA_TAGS = {
 _STANDARD_TAGS = {(directory, tag): name for directory, names in TAG_NAMES.items() for tag, name in names.items()}
 
 
-def uploads(stories: DataFrame) -> DataFrame:
-    """One row per filled photo slot of each story row, redeliveries included.
-
-    `hash_file`, the stored name, depends on the content alone. `moderation` is the moderator's decision.
-    """
+def _filled_slots(stories: DataFrame) -> DataFrame:
     slots = stories.selectExpr("*", f"posexplode(slice(files, 1, {PHOTO_SLOTS})) AS (index, file)")
     return slots.where("file.name != ''").selectExpr(
         *(name for name in stories.columns if name != "files"),
         "index + 1 AS slot",
         "file.name AS original_file",
-        "concat(md5(coalesce(file.content, X'')), '.jpg') AS hash_file",
         "coalesce(file.content, X'') AS content",
-        "file.verified AS moderation",
+        "file.verified",
     )
 
 
+def uploads(stories: DataFrame) -> DataFrame:
+    """One row per filled photo slot of each story row, redeliveries included.
+
+    `hash_file`, the stored name, depends on the content alone. `verified` is the moderator's decision.
+    """
+    return _filled_slots(stories).selectExpr("*", "concat(md5(content), '.jpg') AS hash_file")
+
+
 def register(stories: DataFrame) -> DataFrame:
-    """One row per upload, awaiting moderation."""
-    return once(uploads(stories), "slot", "sid", "original_file", "hash_file", "'N' AS verified")
+    """One stored row per upload, awaiting moderation. This is the only step that hashes the photos."""
+    return materialize(once(uploads(stories), "slot", "sid", "original_file", "hash_file", "'N' AS verified"))
+
+
+def contents(stories: DataFrame, registered: DataFrame) -> DataFrame:
+    """Each distinct photo among the `registered` uploads once, as (hash_file, content).
+
+    One upload per photo is chosen on the narrow rows, and only its bytes are fetched.
+    """
+    owners = summarise(registered, ["hash_file"], owner="min(struct(story_id, slot))").select("hash_file", "owner.*")
+    slots = _filled_slots(stories.select("story_id", "files"))
+    fetched = slots.join(broadcast_if_small(materialize(owners)), ["story_id", "slot"])
+    return fetched.dropDuplicates(["story_id", "slot"]).select("hash_file", "content")
 
 
-def contents(stories: DataFrame) -> DataFrame:
-    """Each distinct photo once, as (hash_file, content). Copies within a task merge before the shuffle."""
-    return uploads(stories).select("hash_file", "content").dropDuplicates(["hash_file"])
+def decisions(stories: DataFrame) -> DataFrame:
+    """What moderators noted on the posted uploads, as (story_id, slot, verified), read without the photos."""
+    noted = stories.selectExpr("story_id", "posexplode(files.verified) AS (index, verified)")
+    return noted.selectExpr("story_id", "index + 1 AS slot", "verified")
 
 
 def approved(stories: DataFrame) -> DataFrame:
+    """The `albums` of the posted forms, by the decisions noted on them."""
+    return albums(uploads(stories))
+
+
+def albums(photos: DataFrame) -> DataFrame:
     """The approved photos of each school with their `url`, numbered by story and slot."""
-    photos = uploads(stories).where("moderation = 'Y' AND sid IS NOT NULL")
-    listed = photos.selectExpr("story_id", "slot", "sid", f"concat('{ALBUM_URL}', hash_file) AS url").distinct()
+    shown = photos.where("verified = 'Y' AND sid IS NOT NULL")
+    listed = shown.selectExpr("story_id", "slot", "sid", f"concat('{ALBUM_URL}', hash_file) AS url").distinct()
     return with_position(listed, ["sid"], ["story_id", "slot"])
 
 
@@ -113,7 +135,10 @@ def camera_details(stories: DataFrame) -> DataFrame:
 
 
 def all_tags(stories: DataFrame) -> DataFrame:
-    """One row per standard tag of each upload, with its name, its printable `value` and what a coded value means."""
+    """One row per tag of every image in each upload, with its printable `value` and what a coded value means.
+
+    A tag that the standards do not name is listed all the same, with a null `name`.
+    """
     names = ", ".join(f"'{directory} {tag}', '{name}'" for (directory, tag), name in _STANDARD_TAGS.items())
     meanings = ", ".join(
         f"'{name} {code}', '{meaning}'" for name, codes in VALUE_NAMES.items() for code, meaning in codes.items()
@@ -125,11 +150,11 @@ def all_tags(stories: DataFrame) -> DataFrame:
                       WHEN field_type IN ({RATIONAL}, {SIGNED_RATIONAL})
                            THEN regexp_replace({listed}, r'(-?\d+), (-?\d+)', '$1/$2')
                       ELSE {listed} END AS value"""
-    tagged = uploads(stories).withColumn("tags", exif_tags("content", _STANDARD_TAGS))
+    tagged = uploads(stories).withColumn("tags", exif_tags("content"))
     # Dropping redeliveries before the tags are unnested shuffles one row per photo instead of one per tag.
     tags = tagged.select("story_id", "slot", "tags").distinct().selectExpr("story_id", "slot", "inline(tags)")
     named = tags.selectExpr(
-        "story_id", "slot", "directory", "tag", f"map({names})[concat(directory, ' ', tag)] AS name", value
+        "story_id", "slot", "image", "directory", "tag", f"map({names})[concat(directory, ' ', tag)] AS name", value
     )
     return named.selectExpr("*", f"map({meanings})[concat(name, ' ', value)] AS meaning")
 

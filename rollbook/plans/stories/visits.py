@@ -16,12 +16,17 @@ from rollbook.workspace import materialize
 
 
 def items(stories: DataFrame) -> DataFrame:
+    """`cleaned_items` of forms as they were posted, where an empty field stands for a missing one."""
+    return cleaned_items(stories.withColumns({name: null_if_empty(name) for name in ("dateofvisit", "comments")}))
+
+
+def cleaned_items(stories: DataFrame) -> DataFrame:
     """Each school's distinct visit dates and all its comments, numbered within their `kind` by story.
 
     `dated` is the number of stories that give the item's date, and 0 for a comment.
     """
     texts = stories.where("sid IS NOT NULL").withColumns(
-        {"day": visit_text(null_if_empty("dateofvisit")), "comment": trimmed(null_if_empty("comments"))}
+        {"day": visit_text("dateofvisit"), "comment": trimmed("comments")}
     )
     # Equal dates merge into one item; a comment's own story id keeps it apart from equal comments.
     both = once(texts, "sid", "day", "comment").selectExpr(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.skew import broadcast_if_small
+from rollbook.workspace import materialize
 
 
 def finished_batches(spark: SparkSession, folder: str, label: str = "batch") -> list[int]:
@@ -41,6 +43,12 @@ def read_batches(
     return spark.read.schema(schema).parquet(*(f"{folder}/{label}={n}" for n in numbers))
 
 
+def unseen(delivery: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored delivery whose key is not in `history`. A small delivery does not shuffle the history."""
+    repeats = history.select(key).join(broadcast_if_small(delivery.select(key)), key, "left_semi")
+    return delivery.join(repeats, key, "left_anti")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The current row of each key, kept as a snapshot and the batches of changed rows that followed it.
@@ -61,6 +69,21 @@ class KeyedTable:
         """The current rows, or the rows as they were before a batch."""
         return self._latest(self._versions(*self._live_batches(before)))
 
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that the keys of a stored frame had before a batch. Only those rows are shuffled."""
+        key = f"struct({', '.join(self.keys)}) AS _key"
+        keys = broadcast_if_small(wanted.selectExpr(key))
+        return self._latest(self.versions(before).selectExpr("*", key).join(keys, "_key", "left_semi").drop("_key"))
+
+    def versions(self, before: int) -> DataFrame:
+        """Every version of every row from the last snapshot before a batch on."""
+        return self._versions(*self._live_batches(before))
+
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        numbers = (n for label in ("snapshot", "changes") for n in finished_batches(self.spark, self.folder, label))
+        return max(numbers, default=-1) + 1
+
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store one new row for each changed key."""
         snapshots, later = self._live_batches(batch)
@@ -72,18 +95,23 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Upsert the keys in `increments`, adding their rows' numbers to what was stored before this batch."""
-        counters = [name for name in increments.columns if name not in self.keys]
-        rows = union_all([self._versions(*self._live_batches(batch)), increments])
-        sums = {name: f"coalesce(max_by({name}, batch), 0) + sum(if(batch IS NULL, {name}, 0))" for name in counters}
-        totals = summarise(rows, self.keys, **sums, _changed="bool_or(batch IS NULL)")
-        self.upsert(totals.where("_changed").drop("_changed"), batch)
+        sums = {name: f"sum({name})" for name in increments.columns if name not in self.keys}
+        changes = materialize(summarise(increments, self.keys, **sums))
+        self.upsert(summarise(union_all([self.lookup(changes, batch), changes]), self.keys, **sums), batch)
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        def earlier(label: str) -> list[int]:
-            return [n for n in finished_batches(self.spark, self.folder, label) if before is None or n < before]
-
-        snapshots = earlier("snapshot")[-1:]
-        return snapshots, [n for n in earlier("changes") if n > max(snapshots, default=-1)]
+        """The last snapshot and the changes since, found by stepping back, so older batches are not even listed."""
+        later = []
+        for number in reversed(range(self.next_batch() if before is None else before)):
+            if self._is_finished("snapshot", number):
+                return [number], later
+            if self._is_finished("changes", number):
+                later.append(number)
+        return [], later
+
+    def _is_finished(self, label: str, number: int) -> bool:
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{label}={number}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
 
     def _versions(self, snapshots: list[int], later: list[int]) -> DataFrame:
         snapshot = read_batches(self.spark, self.folder, self.schema, snapshots, "snapshot")

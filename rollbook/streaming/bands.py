@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import summarise
+from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.assessment.results import BAND, SEAT_KEY, answers, class_seats, with_programme
 from rollbook.schema import EVALUATIONS
+from rollbook.sources.batches import KeyedTable
 from rollbook.streaming.base import UpsertJob
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, side_by_side
+
+_SHEET = ["stuid", "assid"]
+_TOTALS = {"grade": "min(grade)", "marks": "sum(marks)", "attainable": "sum(attainable)"}
 
 
 class BandCounts(UpsertJob):
     """Keep each school's students per assessment and band current while marks are still being entered.
 
-    The state holds a student's answers to an assessment, at most one per question, each stamped with
-    the time of its micro-batch, which Spark repeats on a replay. That gives the band before and
-    after a batch without rereading earlier files, and a student whose band changed is moved.
+    The state is one row of fixed size per student and assessment: the best grade, the marks and the
+    attainable marks. A batch looks up the rows that it changes, and moves those students' bands.
     """
 
     name = "band_counts"
@@ -27,33 +29,23 @@ class BandCounts(UpsertJob):
     keys = ("sid", "assid", "band")
     exists_if = "students > 0"
 
-    @cached_property
-    def _seats(self) -> DataFrame:
-        known = class_seats(self.tables).join(self.tables.students, "stuid", "left_semi")
-        return materialize(known.select(*SEAT_KEY, "sid"))
+    @property
+    def sheets(self) -> KeyedTable:
+        schema = "stuid bigint, assid bigint, grade string, marks bigint, attainable bigint"
+        return KeyedTable(self.tables.spark, f"{self.out_dir}/{self.name}_sheets", schema, _SHEET)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        usable = answers(self.tables.replacing(evaluations=arrivals)).where("grade IS NOT NULL OR mark IS NOT NULL")
-        stamped = usable.selectExpr("*", "bigint(mark * 100) AS hundredths", "current_timestamp() AS stamp")
-        entry = "struct(stamp, grade, hundredths, attainable)"
-        sheets = summarise(stamped, ["stuid", "assid"], latest=f"collect_list({entry})")
-        earlier = "filter(latest, answer -> answer.stamp != now)"
-        leaving_and_joining = sheets.selectExpr("*", "current_timestamp() AS now").selectExpr(
-            "stuid", "assid", f"stack(2, {earlier}, -1L, latest, 1L) AS (sheet, students)"
-        )
-        return leaving_and_joining.where("size(sheet) > 0").selectExpr(
-            "* EXCEPT (sheet)",
-            "array_min(sheet.grade) AS grade",
-            f"{_total('sheet.hundredths')} AS marks",
-            f"{_total('sheet.attainable')} AS attainable",
-        )
+        known = class_seats(self.tables).join(self.tables.students, "stuid", "left_semi")
+        self._seats = materialize(known.select(*SEAT_KEY, "sid"))
+        return arrivals
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # The state advances only if the batch is read to its end, which a join to an empty table would skip.
-        banded = with_programme(materialize(rows), self.tables).selectExpr("*", f"{BAND} AS band")
-        moves = banded.where("band IS NOT NULL").join(self._seats, SEAT_KEY)
-        self.table.add(moves.select(*self.keys, "students"), batch)
-
-
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0L, (total, value) -> total + coalesce(value, 0))"
+        usable = answers(self.tables.replacing(evaluations=rows)).where("grade IS NOT NULL OR mark IS NOT NULL")
+        arrived = materialize(summarise(usable.selectExpr("*", "bigint(mark * 100) AS marks"), _SHEET, **_TOTALS))
+        before = materialize(self.sheets.lookup(arrived, batch))
+        after = summarise(union_all([before, arrived]), _SHEET, **_TOTALS)
+
+        moving = union_all([before.selectExpr("*", "-1L AS students"), after.selectExpr("*", "1L AS students")])
+        banded = with_programme(moving, self.tables).selectExpr("*", f"{BAND} AS band").where("band IS NOT NULL")
+        moves = self._seats.join(broadcast_if_small(banded), SEAT_KEY).select(*self.keys, "students")
+        side_by_side(self.tables.spark, lambda: self.sheets.upsert(after, batch), lambda: self.table.add(moves, batch))

@@ -14,6 +14,7 @@ from rollbook.schema import TableSpec
 from rollbook.session import settings
 from rollbook.sources.batches import KeyedTable
 from rollbook.sources.tables import Tables
+from rollbook.workspace import scratch_scope
 
 
 @dataclass
@@ -39,11 +40,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The stream of new or changed rows."""
+        """The stream of new or changed rows. Scratch tables made here last as long as the stream."""
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Write one micro-batch; it must be safe to do so twice."""
+        """Write one micro-batch; it must be safe to do so twice. Scratch tables made here go with the batch."""
 
     @abstractmethod
     def current(self) -> DataFrame:
@@ -58,7 +59,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.out_dir}/{self.name}_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_release)
         )
         # A query copies the session's settings as it starts.
         with settings(spark, {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}):
@@ -69,6 +70,10 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.current()
 
+    def _store_and_release(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.tables.spark):
+            self.store(rows, batch)
+
 
 class UpsertJob(StreamJob):
     """A job whose result is one keyed table in `<out_dir>/<name>`."""

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from rollbook.plans.directory.hierarchy import IS_SCHOOL_LEVEL, SCOPE, paths, roll_up
+from rollbook.plans.directory.hierarchy import SCOPE, in_scopes, paths, roll_up, with_path
 from rollbook.plans.enrolment.summaries import HEADCOUNTS, genders, roll
 from rollbook.schema import ENROLMENTS
 from rollbook.streaming.base import UpsertJob
@@ -24,16 +22,14 @@ class EnrolmentRollup(UpsertJob):
     schema = "ayid int, level string, scope_id bigint, schools bigint, boys bigint, girls bigint, students bigint"
     keys = ("ayid", *SCOPE)
 
-    @cached_property
-    def _paths(self) -> DataFrame:
-        return materialize(paths(self.tables).select("sid", "l1_id", "l2_id", "l3_id", "btype"))
-
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        self._paths = materialize(paths(self.tables).select("sid", "l1_id", "l2_id", "l3_id", "btype"))
         return arrivals
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.table.read(before=batch).where(IS_SCHOOL_LEVEL)
-        counted = earlier.selectExpr("ayid", "scope_id AS sid", "true AS counted")
-        per_school = genders(roll(self.tables.replacing(enrolments=rows))).join(counted, ["ayid", "sid"], "left")
+        arrived = genders(roll(self.tables.replacing(enrolments=rows)))
+        schools = materialize(in_scopes(with_path(arrived, self._paths), [4]).select(*self.keys, "boys", "girls"))
+        counted = self.table.lookup(schools, batch).selectExpr(*self.keys, "true AS counted")
+        per_school = schools.join(counted, list(self.keys), "left").withColumnRenamed("scope_id", "sid").drop("level")
         measures = HEADCOUNTS | {"schools": "count_if(counted IS NULL)"}
         self.table.add(roll_up(per_school, self._paths, ["ayid"], **measures), batch)

@@ -1,6 +1,6 @@
 """Streams of posted visit forms.
 
-A story may be redelivered at any time, so the state store remembers every story id, and only the id.
+A story may be redelivered at any time, so every stream remembers every story id, and only the id.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.forms import visit_date
 from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.hierarchy import SCOPE, in_scopes, paths
 from rollbook.plans.stories import answers
 from rollbook.plans.stories.intake import StoryStore
 from rollbook.plans.stories.photos import PHOTO_COUNT
 from rollbook.schema import STORIES
+from rollbook.sources.batches import KeyedTable, unseen
 from rollbook.streaming.base import StreamJob, UpsertJob
 from rollbook.workspace import materialize
 
@@ -37,7 +39,11 @@ def first_deliveries(arrivals: DataFrame, *columns: str) -> DataFrame:
 
 
 class StoryIngest(StreamJob):
-    """Check arriving forms and append them, each once, to the story store or its quarantine."""
+    """Check arriving forms and append them, each once, to the story store or its quarantine.
+
+    Two narrow, regularly compacted indexes remember the stored story ids and photo hashes, so a
+    batch never opens the store's earlier batches, and only the bytes of new photos are shuffled.
+    """
 
     name = "story_ingest"
     source = STORIES
@@ -47,11 +53,19 @@ class StoryIngest(StreamJob):
         return StoryStore(self.tables.spark, f"{self.out_dir}/{self.name}")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_deliveries(arrivals, *STORIES.columns[1:])
+        return arrivals
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Five tables are filled from the batch, and the state must advance only once.
-        self.stories.ingest(materialize(rows), self.tables.story_questions, batch)
+        story_ids, photo_hashes = self._index("story_id", "bigint"), self._index("hash_file", "string")
+        arrived = materialize(rows.select("story_id").distinct())
+        new_ids = materialize(unseen(arrived, story_ids.versions(batch), "story_id"))
+        forms = rows.join(broadcast_if_small(new_ids), "story_id", "left_semi")
+        self.stories.write(forms, self.tables.story_questions, batch, photo_hashes.versions(batch))
+        story_ids.upsert(new_ids, batch)
+        photo_hashes.upsert(self.stories.rows("photo_contents", [batch]).select("hash_file"), batch)
+
+    def _index(self, key: str, key_type: str) -> KeyedTable:
+        return KeyedTable(self.tables.spark, f"{self.out_dir}/{self.name}/{key}_index", f"{key} {key_type}", [key])
 
     def current(self) -> DataFrame:
         return self.stories.ledger().select("story_id", "sid", "outcome", "answers", "photos")

@@ -118,12 +118,34 @@ def test_tag_dump_returns_what_was_written(spark, made_up):
     ]
 
 
-def test_tag_dump_reaches_the_thumbnail_and_survives_a_loop(spark, made_up):
-    def width_directory(width):
-        return struct.pack("<HHHIII", 1, 0x0100, 4, 1, width, 26)
-
-    data = made_up(stories=stories_with([b"II*\0\x08\0\0\0" + width_directory(4000) + width_directory(160)]))
-    assert rows_of(jobs.photo_tag_dump(spark, data), "directory", "value") == [("Image", "4000"), ("Thumbnail", "160")]
+def chained(*directories, last_link=0) -> bytes:
+    """A TIFF of directories of (tag, field type, four value bytes), each linked to the next."""
+    file = b"II*\0\x08\0\0\0"
+    for number, entries in enumerate(directories, 1):
+        file += struct.pack("<H", len(entries))
+        file += b"".join(struct.pack("<HHI4s", tag, field_type, 1, value) for tag, field_type, value in entries)
+        file += struct.pack("<I", last_link if number == len(directories) else len(file) + 4)
+    return file
+
+
+def test_tag_dump_follows_the_whole_chain_and_survives_a_loop(spark, made_up):
+    file = chained(*([(0x0100, 1, bytes([width]))] for width in (200, 16, 8)), last_link=26)
+    dump = jobs.photo_tag_dump(spark, made_up(stories=stories_with([file])))
+    assert rows_of(dump, "image", "directory", "value") == [(0, "Image", "200"), (1, "Image", "16"), (2, "Image", "8")]
+
+
+def test_tag_dump_lists_rare_private_and_floating_point_tags_behind_any_segments(spark, made_up):
+    rare = {0xFE: "NewSubfileType", 0x100: "ImageWidth", 0x103: "Compression", 0x107: "Thresholding"}
+    rare |= {0x13D: "Predictor", 0x142: "TileWidth", 0x153: "SampleFormat", 0x156: "TransferRange", 0x200: "JPEGProc"}
+    private = [(0xFDE8, 11, struct.pack("<f", 1.5)), (0xFDE9, 13, b"\x07")]
+    header = chained([*((tag, 3, b"\x05") for tag in rare), *private])
+    earlier = segment(0xED, b"Photoshop 3.0\0"), b"\xff", segment(0xE1, b"other metadata\0")
+    dump = jobs.photo_tag_dump(spark, made_up(stories=stories_with([jpeg(header, *earlier)])))
+    assert rows_of(dump, "tag", "name", "value", "meaning") == [
+        *((tag, name, "5", "LZW" if name == "Compression" else None) for tag, name in rare.items()),
+        (0xFDE8, None, "1.5", None),
+        (0xFDE9, None, "7", None),
+    ]
 
 
 def test_randomly_damaged_files_never_raise(spark, made_up):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from rollbook.sources.tables import Tables
 from rollbook.streaming.bands import BandCounts
 from rollbook.streaming.enrolment import EnrolmentRollup
 from rollbook.streaming.stories import FacilityConsensus, MonthlyVisits, StoryCounts, StoryIngest
+from rollbook.workspace import shared_folder
 from tests.support import assert_matches_sql, one_chain, rows_of
 from tests.test_assessment import programme
 
@@ -51,6 +53,22 @@ def test_a_batch_that_was_stored_but_not_recorded_is_not_counted_twice(spark, sm
     assert_matches_sql(result, f"SELECT {columns} FROM ({definition(name)}) GROUP BY ALL", small_data)
 
 
+@pytest.mark.parametrize("job", [StoryIngest, EnrolmentRollup, BandCounts])
+def test_a_batch_leaves_no_scratch_behind(spark, small_data, tmp_path, job):
+    scratch_before_batch = []
+
+    class Watched(job):
+        def store(self, rows, batch):
+            scratch_before_batch.append(set(Path(shared_folder(spark)).glob("*")))
+            super().store(rows, batch)
+
+    table = pq.read_table(f"{small_data}/{job.source.name}.parquet")
+    for start in range(0, 60, 20):
+        deliver(tmp_path / "inbox", table.slice(start, 20))
+    Watched(Tables(spark, small_data), str(tmp_path / "inbox"), str(tmp_path / "out"), 1, 2).catch_up()
+    assert scratch_before_batch == scratch_before_batch[:1] * 3
+
+
 @pytest.fixture
 def feed(spark, made_up, tmp_path):
     """Delivers made-up rows to a job, runs it until it has caught up, and returns its stored rows."""
