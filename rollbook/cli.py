@@ -19,6 +19,8 @@ _OPTIONS = {
     "summary_dir": {"help": "read the summaries stored in this folder instead of counting afresh"},
     "year": {"type": int, "help": "academic year"},
     "assessment": {"type": int, "help": "rebuild only this assessment"},
+    "programme": {"type": int, "help": "republish only this programme"},
+    "decisions": {"help": "Parquet table of moderators' decisions: story_id, slot, verified"},
     "btype": {"type": int, "help": "hierarchy: 1 primary, 2 preschool, 3 high school"},
     "levels": {"nargs": "+", "help": "keep only these levels"},
     "ids": {"type": int, "nargs": "+", "help": "keep only these scope ids"},

@@ -6,6 +6,7 @@ Marks and scores are carried as whole hundredths, so sums and comparisons are ex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import null_if_empty, trimmed
@@ -17,6 +18,7 @@ from rollbook.sources.tables import Tables
 
 MARK_BANDS = 5
 SEAT_KEY = ["stuid", "ayid", "school_type"]
+_MOST_PUSHED_IDS = 1000
 
 # A percentage of the attainable marks in hundredths, held within 0 and 100.
 SCORE = f"int(least({rounded_quotient('10000 * greatest(marks, 0)', 'attainable')}, 10000))"
@@ -27,9 +29,14 @@ BAND = f"""CASE WHEN kind = 'grade' THEN grade
 
 
 def only_assessments(tables: Tables, assessments: DataFrame) -> Tables:
-    """The tables cut down to some assessments, so that other evaluations are dropped before any shuffle."""
+    """The tables cut down to some assessments, so that other evaluations are dropped before any shuffle.
+
+    A short list of their questions also goes to the scan, which can then skip whole files.
+    """
     questions = tables.questions.join(assessments, "assid", "left_semi")
-    return tables.replacing(assessments=assessments, questions=questions)
+    qids = [row.qid for row in questions.select("qid").take(_MOST_PUSHED_IDS + 1)]
+    evaluations = tables.evaluations.where(F.col("qid").isin(qids) if len(qids) <= _MOST_PUSHED_IDS else "true")
+    return tables.replacing(assessments=assessments, questions=questions, evaluations=evaluations)
 
 
 def only_baselines(tables: Tables) -> Tables:
@@ -127,8 +134,22 @@ def at_schools(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def participants(tables: Tables) -> DataFrame:
     """One row per known student, assessment and class, with the student's `band`, null if they have none."""
-    banded = with_programme(results(tables), tables).selectExpr("*", f"{BAND} AS band")
-    return banded.join(pupils(tables), "stuid").join(class_seats(tables), SEAT_KEY)
+    rows = with_programme(results(tables), tables)
+    return in_classes(rows.selectExpr(*SEAT_KEY, "assid", "pid", "baseline", f"{BAND} AS band"), tables)
+
+
+def in_classes(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat distinct rows about a known student in a programme once for each class through which they take part.
+
+    The student alone is the join key, so rows that are already grouped by student stay where they
+    are. Year and type of school are compared as ranges to keep Spark from adding them to the key.
+    """
+    seats = tables.enrolments.join(typed_classes(tables), "clid").selectExpr(
+        "stuid", "clid", "sid", "cohort", "ayid AS seat_year", "school_type AS seat_type"
+    )
+    matched = rows.join(pupils(tables).select("stuid", "sex", "mt"), "stuid").join(seats, "stuid")
+    fitting = "seat_year BETWEEN ayid AND ayid AND seat_type BETWEEN school_type AND school_type"
+    return matched.where(fitting).drop("seat_year", "seat_type", "ayid", "school_type").distinct()
 
 
 def school_scores(tables: Tables) -> DataFrame:

@@ -9,21 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import summarise
 from rollbook.plans.enrolment.summaries import ENROLMENT_SUMMARY, summary
-from rollbook.plans.loading import loader, merging
+from rollbook.plans.loading import assembly, loader, merging
 from rollbook.schema import REPORTING_YEAR
 from rollbook.sources import dumps
-from rollbook.sources.folders import read_lines
+from rollbook.sources.dumps import dump_lines
 from rollbook.sources.store import write_table
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, output_folder
 
 
-def _lines(spark: SparkSession, data_dir: str, site_dir: str | None) -> DataFrame:
-    if site_dir:
-        return read_lines(spark, site_dir, dumps.DUMP_FOLDER)
-    return dumps.lines_of(Tables(spark, data_dir).site_files)
-
-
 def dump_parse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site_dir: str | None = None
 ) -> DataFrame:
@@ -31,7 +25,7 @@ def dump_parse(
 
     A malformed line gives one row with `pos` 0, and its text is kept in `malformed_lines`.
     """
-    parsed = materialize(dumps.statements(_lines(spark, data_dir, site_dir)))
+    parsed = materialize(dumps.statements(dump_lines(spark, data_dir, site_dir)))
     malformed = parsed.where("table_name IS NULL").select(*dumps.LINE, "text")
     write_table(malformed, output_folder(spark, out_dir), "malformed_lines")
     return dumps.cells(parsed)
@@ -39,7 +33,7 @@ def dump_parse(
 
 def dump_conform_schools(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
     """Give every dumped school row its declared types and defaults, without judging or dropping any."""
-    return merging.delivered_schools(_lines(spark, data_dir, site_dir)).drop("text")
+    return merging.delivered_schools(dump_lines(spark, data_dir, site_dir)).drop("text")
 
 
 def directory_load(
@@ -50,7 +44,7 @@ def directory_load(
     Replaces `boundary`, `address`, `school` and `directory_quarantine`. A bad line is quarantined
     with its text and reason; it neither stops the load nor blocks a later line with the same id.
     """
-    result = loader.load_directory(_lines(spark, data_dir, site_dir), output_folder(spark, out_dir))
+    result = loader.load_directory(dump_lines(spark, data_dir, site_dir), output_folder(spark, out_dir))
     return loader.directory_ledger(result)
 
 
@@ -61,10 +55,21 @@ def coordinate_load(
 
     Replaces `school_point`, `boundary_point` and `point_quarantine`.
     """
-    result = loader.load_points(_lines(spark, data_dir, site_dir), output_folder(spark, out_dir))
+    result = loader.load_points(dump_lines(spark, data_dir, site_dir), output_folder(spark, out_dir))
     return loader.all_points(result.tables["school_point"], result.tables["boundary_point"])
 
 
+def directory_assemble(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, site_dir: str | None = None
+) -> DataFrame:
+    """Load the dumps and join them into `boundaries.parquet` and `schools.parquet`, which every report can read.
+
+    Also replaces the tables and quarantines of `directory_load` and `coordinate_load`.
+    """
+    directory = assembly.assemble_directory(dump_lines(spark, data_dir, site_dir), output_folder(spark, out_dir))
+    return assembly.directory_rows(**directory)
+
+
 def school_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site_dir: str | None = None
 ) -> DataFrame:
@@ -72,7 +77,7 @@ def school_upsert(
 
     Adds a version to `school_versions`, and puts incomplete changes in `school_change_quarantine`.
     """
-    delivered = merging.delivered_schools(_lines(spark, data_dir, site_dir))
+    delivered = merging.delivered_schools(dump_lines(spark, data_dir, site_dir))
     stored = merging.upsert(Tables(spark, data_dir).schools, delivered, output_folder(spark, out_dir))
     return stored.selectExpr("sid", *merging.DELIVERED_COLUMNS, "action")
 
@@ -90,7 +95,7 @@ def database_rebuild(
     after a stop at any point gives the same store. Returns each loaded school with its student count.
     """
     out_dir = output_folder(spark, out_dir)
-    loaded = loader.load_directory(_lines(spark, data_dir, site_dir), out_dir).tables
+    loaded = loader.load_directory(dump_lines(spark, data_dir, site_dir), out_dir).tables
     tables = Tables(spark, data_dir, schools=loaded["school"].selectExpr("id AS sid", "name", "bid", "aid", "moi"))
     enrolment = write_table(summary(tables, year), out_dir, ENROLMENT_SUMMARY.name, partition_by="ayid")
     return (

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.assessment.summaries import both_summaries, tallies
-from rollbook.plans.publishing import cards, pages, reports
+from rollbook.plans.assessment.summaries import tallies
+from rollbook.plans.publishing import build, cards, downloads, pages, reports
 from rollbook.schema import REPORTING_YEAR
-from rollbook.sources.store import write_documents
+from rollbook.sources.dumps import dump_lines
+from rollbook.sources.store import write_csv, write_documents
 from rollbook.sources.tables import Tables
 from rollbook.workspace import output_folder
 
@@ -57,13 +58,38 @@ def school_page(
 
 
 def assessment_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, summary_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    summary_dir: str | None = None,
+    programme: int | None = None,
 ) -> DataFrame:
     """Publish to `assessment_reports` each programme's baseline, progress and comparisons for every scope.
 
-    It works from the participation and band summaries stored in `summary_dir`, or builds them first.
-    Returns one row per published percentage.
+    It works from the participation and band summaries stored in `summary_dir`, or counts afresh. With
+    `programme`, only that one's documents are recomputed and replaced. Returns one row per stored percentage.
     """
     tables = Tables(spark, data_dir, summary_dir)
-    documents = reports.documents(*both_summaries(tables), tables)
-    return reports.percentages(write_documents(documents, output_folder(spark, out_dir), "assessment_reports"))
+    return reports.percentages(reports.publish(tables, output_folder(spark, out_dir), programme))
+
+
+def rawdata_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write to `rawdata` the answers behind the reports, as CSV per programme and district, with no child's name."""
+    rows = downloads.answer_rows(Tables(spark, data_dir))
+    return write_csv(rows, output_folder(spark, out_dir), "rawdata", **downloads.FOLDERS)
+
+
+def site_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """Build the whole site from its raw inputs: dumps and posted forms become school pages, cards and map layers.
+
+    The directory, the enrolment summary and the moderated stories are stored first, with their
+    quarantines, and the documents are made from those stores. Returns one row per published page.
+    """
+    lines = dump_lines(spark, data_dir, site_dir)
+    return build.build_site(Tables(spark, data_dir), lines, year, output_folder(spark, out_dir))

@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.points import with_point
 from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.skew import broadcast_if_small
 from rollbook.plans.directory.profiles import profiles
 from rollbook.plans.enrolment.summaries import BY_GENDER, languages, leading_languages, summary
 from rollbook.plans.stories import answers, photos, visits
-from rollbook.sources.store import with_page
+from rollbook.plans.stories.intake import StoryStore
+from rollbook.sources.store import ordered_lists
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, side_by_side
 
-_PAGED_LISTS = {"dates": "date", "comments": "comment", "photos": "photo"}
+_LISTS = {"dates": "date", "comments": "comment", "photos": "photo"}
 
 
 def documents(tables: Tables, year: int) -> DataFrame:
-    """One nested row per school: profile, point, enrolment, languages, facilities, visits and photos.
-
-    Every section is reduced to one row per school before the joins, so none multiplies another.
-    Dates, comments and photos grow without limit; beyond a page of them the school gets further
-    documents, which repeat the rest.
-    """
+    """One nested row per school: profile, point, enrolment, languages, and all posted forms' visits and photos."""
     enrolment, items, album = side_by_side(
         tables.spark,
         lambda: materialize(summary(tables, year)),
         lambda: visits.items(tables.stories),
         lambda: photos.approved(tables.stories),
     )
+    return _assembled(tables, enrolment, items, answers.given(tables), album)
+
+
+def documents_from_store(tables: Tables, year: int, store: StoryStore) -> DataFrame:
+    """The same documents, showing only the stories that a store accepted and the photos approved there."""
+    stored = store.tables()
+    wording = broadcast_if_small(tables.story_questions.select("sqid", "qtext"))
+    given = stored["story_answers"].join(stored["stories"].select("story_id", "sid"), "story_id").join(wording, "sqid")
+    items, album = visits.cleaned_items(stored["stories"]), photos.albums(stored["story_photos"])
+    return _assembled(tables, summary(tables, year), items, given, album)
+
+
+def _assembled(tables: Tables, enrolment: DataFrame, items: DataFrame, given: DataFrame, album: DataFrame) -> DataFrame:
+    """Every section is reduced to one row per school before the joins, so none multiplies another."""
     sections = [
         summarise(enrolment, ["sid"], **BY_GENDER),
         summarise(
@@ -37,18 +48,15 @@ def documents(tables: Tables, year: int) -> DataFrame:
             languages="sort_array(collect_list(struct(pos, language, students)))",
         ),
         summarise(
-            answers.consensus(answers.given(tables)),
+            answers.consensus(given),
             ["sid"],
             facilities="sort_array(collect_list(struct(qtext AS question, verdict, answers)))",
         ),
         summarise(items, ["sid"], visits="sum(dated)"),
-        summarise(
-            with_page(union_all([items, album.selectExpr("sid", "'photo' AS kind", "pos", "url AS value")])),
-            ["sid", "page"],
-            **{
-                name: f"sort_array(collect_list(struct(pos, value)) FILTER (WHERE kind = '{kind}')).value"
-                for name, kind in _PAGED_LISTS.items()
-            },
+        ordered_lists(
+            union_all([items, album.selectExpr("sid", "'photo' AS kind", "pos", "url AS value")]),
+            ["sid"],
+            **{name: f"if(kind = '{kind}', value, NULL)" for name, kind in _LISTS.items()},
         ),
     ]
     page = profile = with_point(profiles(tables, "coord"))
@@ -56,18 +64,17 @@ def documents(tables: Tables, year: int) -> DataFrame:
         page = page.join(section, "sid", "left")
     return page.selectExpr(
         "sid",
-        "coalesce(page, 1) AS page",
         f"struct({', '.join(name for name in profile.columns if name not in ('sid', 'lon', 'lat'))}) AS profile",
         "if(lon IS NULL, NULL, struct(lon, lat)) AS point",
         *(f"coalesce({name}, 0) AS {name}" for name in ("boys", "girls", "visits")),
-        *(f"coalesce({name}, array()) AS {name}" for name in ("languages", "facilities", *_PAGED_LISTS)),
+        *(f"coalesce({name}, array()) AS {name}" for name in ("languages", "facilities", *_LISTS)),
     )
 
 
 def overview(pages: DataFrame) -> DataFrame:
-    """One flat row per school from its documents, with counts in place of the lists."""
+    """One flat row per school from its document, with counts in place of the lists."""
     header = ("name", "l1_name", "l2_name", "l3_name", "closed")
-    flat = pages.selectExpr(
+    return pages.selectExpr(
         "sid",
         *(f"profile.{name}" for name in header),
         "boys",
@@ -75,11 +82,9 @@ def overview(pages: DataFrame) -> DataFrame:
         "boys + girls AS students",
         "nullif(array_join(transform(languages, l -> concat(l.language, ':', l.students)), ';'), '') AS languages",
         "visits",
-        *(f"size({name}) AS {name}" for name in _PAGED_LISTS),
+        *(f"bigint(size({name})) AS {name}" for name in _LISTS),
         f"bigint(size(filter(facilities, f -> f.verdict = '{answers.CONFIRMED}'))) AS facilities_yes",
         f"bigint(size(filter(facilities, f -> f.verdict != '{answers.CONFIRMED}'))) AS facilities_no",
         "point.lon",
         "point.lat",
     )
-    repeated = [name for name in flat.columns if name not in _PAGED_LISTS]
-    return summarise(flat, repeated, **{name: f"sum({name})" for name in _PAGED_LISTS}).selectExpr(*flat.columns)

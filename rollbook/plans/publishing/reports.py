@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.frames import spread, summarise, union_all
 from rollbook.plans.assessment import programmes
-from rollbook.plans.assessment.reports import GENDER, band_counts, comparisons, with_assessment, with_language
-from rollbook.plans.assessment.summaries import tallies_from_summaries
-from rollbook.plans.directory.hierarchy import SCOPE, level_at, paths, scopes
+from rollbook.plans.assessment.reports import GENDER, comparisons, with_assessment, with_language
+from rollbook.plans.assessment.results import only_assessments
+from rollbook.plans.assessment.summaries import tallies
+from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, level_at, paths, scopes, with_path
+from rollbook.sources.store import replace_partition, write_documents
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
+_REPORTS, _FOLDER = "assessment_reports", "programme_id"
 _DOCUMENT = (*SCOPE, "pid")
 _CHART = ("pid", "section", "cohort", "item", "assid")
 
@@ -36,14 +40,23 @@ _SECTION_ITEMS = {
 }
 
 
-def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> DataFrame:
-    """One nested row per scope and programme with any band, from the two summaries.
+def publish(tables: Tables, out_dir: str, programme: int | None = None) -> DataFrame:
+    """Replace the stored reports, or recompute and replace only one programme's; return all stored documents."""
+    if programme is None:
+        return write_documents(documents(tables).withColumn(_FOLDER, F.col("pid")), out_dir, _REPORTS, _FOLDER)
+    chosen = only_assessments(tables, tables.assessments.where(F.col("pid") == programme))
+    filed = documents(chosen).withColumn(_FOLDER, F.col("pid"))
+    return replace_partition(filed, out_dir, _REPORTS, _FOLDER, programme, "json")
+
+
+def documents(tables: Tables) -> DataFrame:
+    """One nested row per scope and programme with any band.
 
     Each section is a list of charts, ordered by assessment date and then cohort. There is one chart
     per cohort and gender, language or assessment, so a document does not grow with its scope.
     """
     school_paths = paths(tables)
-    own = materialize(_charts(tallies_from_summaries(participation, bands, tables.assessments), school_paths))
+    own = materialize(_charts(tallies(tables), school_paths))
     progress = own.where("section = 'progress'")
     compared = comparisons(progress, school_paths).withColumnRenamed("level", "compared_level")
     compared = compared.selectExpr(
@@ -54,7 +67,7 @@ def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> Dat
         "compared_level AS item",
     )
     dated = with_assessment(union_all([progress, compared]), tables.assessments)
-    charts = union_all([own.where("section != 'progress'"), dated]).repartition(*SCOPE)
+    charts = spread(union_all([own.where("section != 'progress'"), dated]), *SCOPE)
     chart = "start_date IS NULL, start_date, cohort, assid, section, item, assessment, name, boys, girls, bands"
     listed = summarise(charts, ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
     sections = (
@@ -75,22 +88,33 @@ def documents(participation: DataFrame, bands: DataFrame, tables: Tables) -> Dat
     )
 
 
-def _charts(tallies: DataFrame, school_paths: DataFrame) -> DataFrame:
-    """One row per chart of each scope, with its `bands`. One roll-up serves all four sections."""
+def _charts(tally_rows: DataFrame, school_paths: DataFrame) -> DataFrame:
+    """One row per chart of each scope, with its `bands`.
+
+    Classes are summed away and the units rolled up before a row is copied to its sections. A
+    school's own rows go straight to its document.
+    """
+    group = ["pid", "assid", "baseline", "cohort", "sex", "language", "band"]
+    sums = {"num": "sum(num)", "participants": "sum(participants)"}
+    schools = with_path(materialize(summarise(with_language(tally_rows), ["sid", *group], **sums)), school_paths)
+    units = summarise(in_scopes(schools, UNIT_DEPTHS), [*SCOPE, *group], **sums)
+    scoped = spread(units.unionByName(in_scopes(schools, [4]).select(*units.columns)), *_DOCUMENT)
+
     sections = f"""stack(4, 'progress', '', assid,
                             'baseline', '', NULL,
                             'gender', {GENDER}, NULL,
                             'language', language, NULL) AS (section, item, assid)"""
-    in_sections = with_language(tallies).selectExpr("* EXCEPT (assid)", sections)
-    counts = band_counts(
+    in_sections = scoped.selectExpr("* EXCEPT (assid)", sections)
+    counts = summarise(
         in_sections.where("item IS NOT NULL AND (baseline OR section = 'progress')"),
-        school_paths,
-        _CHART,
-        boys="if(sex = 'male', participants, 0)",
-        girls="if(sex = 'female', participants, 0)",
+        [*SCOPE, *_CHART, "band"],
+        students="sum(num)",
+        participants="sum(participants)",
+        boys="sum(if(sex = 'male', participants, 0))",
+        girls="sum(if(sex = 'female', participants, 0))",
     )
     charts = summarise(
-        counts.repartition(*_DOCUMENT),
+        counts,
         ["scope_id", "level", *_CHART],
         boys="sum(boys)",
         girls="sum(girls)",

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.points import point
 from rollbook.functions.text import trimmed
 from rollbook.operators.integrity import sql_literal, value_rules
 from rollbook.schema import Field, TableSpec
+from rollbook.sources.folders import read_lines
+from rollbook.sources.tables import Tables
 
 DUMP_FOLDER = "load"
 LINE = ("file_path", "line_no")
@@ -23,6 +25,11 @@ _HEAD = rf"\A(?i:INSERT ++INTO) ++({_NAME}) *+\( *+({_NAME}(?: *+, *+{_NAME})*+)
 _STATEMENT = rf"{_HEAD} *+({_LITERAL}(?: *+, *+{_LITERAL})*+) *+\) *+;\z"
 
 
+def dump_lines(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
+    """The numbered lines of the dumps in a folder tree or, without `site_dir`, in the `site_files` table."""
+    return read_lines(spark, site_dir, DUMP_FOLDER) if site_dir else lines_of(Tables(spark, data_dir).site_files)
+
+
 def lines_of(site_files: DataFrame) -> DataFrame:
     """(file_path, line_no, text) of the dump files in the `site_files` table."""
     dumps = site_files.where(f"startswith(file_path, '{DUMP_FOLDER}/')")

@@ -1,17 +1,17 @@
-"""Stored tables and JSON documents. Each lives in a folder of its own name below the output folder."""
+"""Stored tables, JSON documents and CSV files. Each lives in a folder of its own name below the output folder."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
 from rollbook.workspace import materialize
 
-PAGE_SIZE_SETTING = "spark.rollbook.itemsPerPage"
-DEFAULT_PAGE_SIZE = 10_000
+_ITEMS_PER_CHUNK = 10_000
 
 
 def write_table(frame: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -27,8 +27,30 @@ def write_documents(frame: DataFrame, out_dir: str, name: str, partition_by: str
     return _replace(frame, f"{out_dir}/{name}", "json", partition_by)
 
 
-def replace_partition(frame: DataFrame, out_dir: str, name: str, column: str, value: int) -> DataFrame:
-    """Replace one partition of a stored table, leaving the others' files alone; return the whole table.
+def write_csv(frame: DataFrame, out_dir: str, name: str, **folders: str) -> DataFrame:
+    """Replace a set of CSV files with a header line, in folders named after SQL expressions; return the stored rows.
+
+    Text is kept exactly. A null is written as nothing, and an empty text as a pair of quotes.
+    """
+    path = f"{out_dir}/{name}"
+    dialect = {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    divided = frame.withColumns({folder: F.expr(sql) for folder, sql in folders.items()}).hint("rebalance", *folders)
+    divided.write.save(path, "csv", "overwrite", list(folders), partitionOverwriteMode="static", **dialect)
+    # Spark's reader keeps the two apart only if its spelling of null is not the empty text.
+    reader = frame.sparkSession.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **dialect)
+    return reader.csv(path, frame.schema).select(*frame.columns)
+
+
+def replace_partition(
+    frame: DataFrame, out_dir: str, name: str, column: str, value: int, file_format: str = "parquet"
+) -> DataFrame:
+    """Replace one partition of a table or set of documents, leaving the others' files alone; return the whole.
 
     The new rows are complete before the old ones go, so a failure while computing them loses nothing.
     """
@@ -36,10 +58,10 @@ def replace_partition(frame: DataFrame, out_dir: str, name: str, column: str, va
     rows = materialize(frame.where(F.col(column) == value))
     if rows.isEmpty():
         # A dynamic overwrite touches only partitions that get rows, which would keep the old ones.
-        rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={int(value)}")
+        rows.drop(column).write.save(f"{path}/{column}={int(value)}", file_format, "overwrite")
     else:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    return _read_like(frame, path, "parquet")
+        rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
+    return _read_like(frame, path, file_format)
 
 
 def _replace(frame: DataFrame, path: str, file_format: str, partition_by: str | None) -> DataFrame:
@@ -51,23 +73,25 @@ def _read_like(frame: DataFrame, path: str, file_format: str) -> DataFrame:
     return frame.sparkSession.read.load(path, file_format, frame.schema).selectExpr(*frame.columns)
 
 
-def page_size(spark: SparkSession) -> int:
-    """The most items that one list in one document holds."""
-    return int(spark.conf.get(PAGE_SIZE_SETTING, str(DEFAULT_PAGE_SIZE)))
-
+def ordered_lists(rows: DataFrame, group: Sequence[str], **lists: str) -> DataFrame:
+    """One row per group, with the non-null values of each SQL expression as a whole list in `pos` order.
 
-def with_page(items: DataFrame) -> DataFrame:
-    """Add the `page`, from 1, on which an item with this `pos` falls."""
-    return items.selectExpr("*", f"int((pos - 1) div {page_size(items.sparkSession)}) + 1 AS page")
+    Many tasks gather and sort a long list in chunks. The group's own task only joins the chunks.
+    """
+    chunks = summarise(
+        rows.selectExpr("*", f"pos div {_ITEMS_PER_CHUNK} AS _chunk"),
+        [*group, "_chunk"],
+        **{
+            name: f"sort_array(collect_list(struct(pos, {sql} AS item)) FILTER (WHERE {sql} IS NOT NULL)).item"
+            for name, sql in lists.items()
+        },
+    )
+    joined = {name: f"flatten(sort_array(collect_list(struct(_chunk, {name}))).{name})" for name in lists}
+    return summarise(chunks, group, **joined)
 
 
 def write_listings(items: DataFrame, out_dir: str, name: str, group: Sequence[str]) -> DataFrame:
-    """Write each group's items as one JSON listing in `pos` order, and return the items as stored.
-
-    A listing longer than a page continues in further documents, so no document grows without bound.
-    """
+    """Write each group's items as one JSON listing in `pos` order, and return the items as stored."""
     details = [column for column in items.columns if column not in (*group, "pos")]
-    listings = summarise(
-        with_page(items), [*group, "page"], items=f"sort_array(collect_list(struct(pos, {', '.join(details)})))"
-    )
+    listings = ordered_lists(items, group, items=f"struct(pos, {', '.join(details)})")
     return write_documents(listings, out_dir, name).selectExpr(*group, "inline(items)").selectExpr(*items.columns)

@@ -66,4 +66,5 @@ def test_only_jobs_that_sql_cannot_state_lack_a_definition():
         "photo_metadata",
         "photo_tag_dump",
         "school_peer_groups",
+        "site_publish",
     }

@@ -4,8 +4,6 @@ from rollbook.definitions import definition
 from rollbook.plans.directory import jobs
 from rollbook.plans.maps import jobs as maps
 from rollbook.plans.publishing.jobs import boundary_card
-from rollbook.session import settings
-from rollbook.sources.store import PAGE_SIZE_SETTING
 from tests.support import assert_matches_sql, documents_in, one_chain, rows_of, run_sql
 
 
@@ -35,17 +33,27 @@ def test_a_block_needs_a_cluster_to_be_listed_but_a_cluster_needs_no_school(spar
     assert len(documents_in(f"{out_dir}/drilldown_listings")) == 2
 
 
-def test_a_long_listing_continues_on_further_pages(spark, made_up, out_dir):
+def test_a_listing_is_ordered_by_stored_name_and_then_id(spark, made_up, out_dir):
     schools = [{"sid": sid, "area": "Oru", "name": name} for sid, name in enumerate(["b", "B", "a", "B", "É"])]
-    with settings(spark, {PAGE_SIZE_SETTING: 2}):
-        jobs.village_schools(spark, made_up(schools=[*schools, {"sid": 9, "area": ""}, {"sid": 10}]), out_dir)
-    pages = documents_in(f"{out_dir}/village_listings")
-    assert sorted((page["village"], page["page"], [item["sid"] for item in page["items"]]) for page in pages) == [
-        ("", 1, [9]),
-        ("Oru", 1, [1, 3]),
-        ("Oru", 2, [2, 0]),
-        ("Oru", 3, [4]),
+    data = made_up(schools=[*schools, {"sid": 9, "area": ""}, {"sid": 10}])
+    jobs.village_schools(spark, data, out_dir)
+    listings = documents_in(f"{out_dir}/village_listings")
+    assert sorted((listing["village"], [item["sid"] for item in listing["items"]]) for listing in listings) == [
+        ("", [9]),
+        ("Oru", [1, 3, 2, 0, 4]),
     ]
+    assert rows_of(jobs.village_list(spark, data)) == [("", 1), ("Oru", 5), (None, 1)]
+
+
+def test_a_very_long_listing_is_still_one_whole_document(spark, made_up, out_dir):
+    schools = [{"sid": sid, "bid": 3, "area": "Oru", "name": f"{30_000 - sid:05}"} for sid in range(25_001)]
+    data = made_up(boundaries=one_chain(), schools=schools)
+    jobs.village_schools(spark, data, out_dir)
+    jobs.drilldown_listing(spark, data, out_dir)
+    (village,) = documents_in(f"{out_dir}/village_listings")
+    (cluster,) = (listing for listing in documents_in(f"{out_dir}/drilldown_listings") if listing["scope_id"] == 3)
+    assert [item["sid"] for item in village["items"]] == list(range(25_000, -1, -1))
+    assert [item["child_id"] for item in cluster["items"]] == list(range(25_000, -1, -1))
 
 
 @pytest.mark.parametrize("job", [jobs.school_scopes, jobs.drilldown_listing, jobs.hierarchy_audit, boundary_card])
@@ -78,8 +86,24 @@ def test_each_zoom_selects_the_layers_whose_range_holds_it(spark, small_data, ou
     assert documents_in(f"{out_dir}/map_layers/level=village")
 
 
-def test_stray_points_and_their_causes(spark, made_up):
-    places = ["70 28", "70.01 28", "70 28.01", "70.01 28.01", "28 70", "0 0", "75 28"]
-    schools = [{"sid": sid, "coord": f"POINT({place})"} for sid, place in enumerate(places)]
-    data = made_up(schools=[*schools, {"sid": 9, "bid": 2, "coord": "POINT(0 0)"}])
-    assert rows_of(maps.stray_school_points(spark, data), "sid", "cause") == [(4, "swapped"), (5, "zero"), (6, "far")]
+@pytest.mark.parametrize(
+    "clusters, strays",
+    [
+        (
+            {3: ["70 28", "70.01 28", "70 28.01", "70.01 28.01", "28 70", "0 0", "75 28"], 9: ["0 0"]},
+            [(34, "swapped"), (35, "zero"), (36, "far"), (90, "zero")],
+        ),
+        ({3: ["70 28", "0 0"]}, [(31, "zero")]),
+        ({3: ["70 28", "0 0", "0 0"]}, [(31, "zero"), (32, "zero")]),
+        ({3: ["179.99 -17", "179.98 -17", "-179.99 -17", "-179.98 -17"]}, []),
+        ({3: ["70 28", "70.01 28", "70 28.01"], 4: ["28 70"], 5: ["70.1 28", "80 10"]}, [(40, "swapped"), (51, "far")]),
+    ],
+)
+def test_stray_points_and_their_causes(spark, made_up, clusters, strays):
+    schools = [
+        {"sid": 10 * bid + index, "bid": bid, "coord": f"POINT({place})"}
+        for bid, places in clusters.items()
+        for index, place in enumerate(places)
+    ]
+    data = made_up(boundaries=[*one_chain(), {"bid": 4, "parent": 2}, {"bid": 5, "parent": 2}], schools=schools)
+    assert rows_of(maps.stray_school_points(spark, data), "sid", "cause") == strays

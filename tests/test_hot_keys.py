@@ -8,7 +8,6 @@ from rollbook.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from rollbook.registry import batch_jobs
 from rollbook.schema import SOURCE_TABLES
 from rollbook.session import settings
-from rollbook.sources.store import PAGE_SIZE_SETTING
 from tests.support import assert_matches_sql, check_all_at_once, run_sql
 
 CROWDED = {
@@ -26,7 +25,6 @@ LOW_LIMITS = {
     BROADCAST_LIMIT_SETTING: 0,
     GROUP_LIMIT_SETTING: 8,
     CELL_LIMIT_SETTING: 4,
-    PAGE_SIZE_SETTING: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
@@ -62,12 +60,14 @@ def outcomes(request, spark, crowded_data):
         "enrolment_flow",
         "map_coverage",
         "nearest_open_school",
+        "photo_moderation",
         "report_catalog",
         "school_catchment",
         "school_neighbourhoods",
         "school_page",
         "school_ranking",
         "schools_within_radius",
+        "stray_school_points",
         "verified_album",
         "village_schools",
         "visit_digest",

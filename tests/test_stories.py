@@ -5,9 +5,7 @@ from pathlib import Path
 from rollbook.plans.publishing.jobs import school_page
 from rollbook.plans.stories import jobs
 from rollbook.plans.stories.intake import StoryStore
-from rollbook.session import settings
-from rollbook.sources.store import PAGE_SIZE_SETTING
-from tests.support import documents_in, one_chain, rows_of
+from tests.support import data_files, documents_in, one_chain, rows_of
 
 QUESTIONS = [
     {"sqid": 1, "qfield": "tap", "qtext": "Old wording"},
@@ -79,7 +77,7 @@ def test_ingesting_a_story_again_replaces_it_and_keeps_the_others(spark, made_up
     assert rows_of(store.ledger(), "story_id", "answers") == [(1, 2), (2, 2), (3, 2)]
 
 
-def test_a_much_visited_school_gets_further_pages_and_loses_nothing(spark, made_up, out_dir):
+def test_a_page_holds_a_schools_visits_in_order(spark, made_up, out_dir):
     days = ["01/02/2011", " 01-02-2011", None, "5/5/12", ""]
     data = made_up(
         boundaries=one_chain(),
@@ -90,14 +88,40 @@ def test_a_much_visited_school_gets_further_pages_and_loses_nothing(spark, made_
             for i, day in enumerate(days)
         ],
     )
-    with settings(spark, {PAGE_SIZE_SETTING: 3}):
-        overview = school_page(spark, data, out_dir)
+    overview = school_page(spark, data, out_dir)
     rows = rows_of(overview, "sid", "visits", "dates", "comments", "photos", "facilities_yes")
     assert rows == [(1, 3, 2, 5, 3, 1), (2, 0, 0, 0, 0, 0)]
 
-    pages = {(page["sid"], page["page"]): page for page in documents_in(f"{out_dir}/school_pages")}
-    assert pages.keys() == {(1, 1), (1, 2), (2, 1)}
-    assert pages[1, 1]["comments"] + pages[1, 2]["comments"] == [f"note {n}" for n in (4, 3, 2, 1, 0)]
-    assert pages[1, 1]["dates"] == ["01-02-2011", "5-5-12"]
-    assert pages[1, 1]["facilities"] == [{"question": "Tap", "verdict": "Yes", "answers": 5}]
-    assert pages[1, 1]["point"] == {"lon": 70, "lat": 28} and pages[2, 1]["profile"]["moi"] == "Kannada"
+    visited, unvisited = sorted(documents_in(f"{out_dir}/school_pages"), key=lambda page: page["sid"])
+    assert visited["comments"] == [f"note {n}" for n in (4, 3, 2, 1, 0)]
+    assert visited["dates"] == ["01-02-2011", "5-5-12"]
+    assert visited["facilities"] == [{"question": "Tap", "verdict": "Yes", "answers": 5}]
+    assert visited["point"] == {"lon": 70, "lat": 28} and unvisited["profile"]["moi"] == "Kannada"
+
+
+def test_a_much_visited_school_still_gets_one_whole_page(spark, made_up, out_dir):
+    notes = [f"note {number}" for number in range(10_001)]
+    stories = [form(number, comments=note) for number, note in enumerate(notes)]
+    school_page(spark, made_up(boundaries=one_chain(), schools=[{"sid": 1, "bid": 3}], stories=stories), out_dir)
+    assert [page["comments"] for page in documents_in(f"{out_dir}/school_pages")] == [notes]
+
+
+def test_a_posted_photo_is_approved_into_the_album_and_withdrawn_again(spark, made_up, out_dir, tmp_path):
+    forms = [form(1, files=[photo(b"1")] * 2), form(2, files=[photo(b"2")]), form(3, email="", files=[photo(b"3")])]
+    jobs.story_ingest(spark, made_up(stories=forms), out_dir)
+    ingested = data_files(out_dir)
+
+    def decide(name, *decisions):
+        path = str(tmp_path / name)
+        spark.createDataFrame(list(decisions), "story_id bigint, slot int, verified string").write.parquet(path)
+        gallery = jobs.photo_moderation(spark, "unused", out_dir, path)
+        return rows_of(gallery, "story_id", "slot", "verified", "decided", "pos")
+
+    approved = [(1, 1, "N", False, None), (1, 2, "Y", True, 1), (2, 1, "Y", True, 2)]
+    assert decide("first", (1, 1, "y"), (1, 2, "Y"), (2, 1, "Y"), (2, 1, "Y"), (3, 1, "Y")) == approved
+    assert decide("second", (1, 2, "N")) == [(1, 1, "N", False, None), (1, 2, "N", True, None), (2, 1, "Y", True, 1)]
+    assert ingested.items() <= data_files(out_dir).items()
+
+    # Without its marker the second update looks as if it had been cut short.
+    Path(out_dir, "story_photos/moderation/changes=1/_SUCCESS").unlink()
+    assert rows_of(StoryStore(spark, out_dir).gallery(), "story_id", "slot", "verified", "decided", "pos") == approved
