@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from rollbook.operators.skew import BROADCAST_LIMIT_SETTING
-from rollbook.plans.assessment.results import results
+from rollbook.operators.integrity import cascade
+from rollbook.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
+from rollbook.plans.assessment.results import participants, results
+from rollbook.plans.stories import photos, visits
 from rollbook.registry import batch_jobs
+from rollbook.schema import EVALUATIONS, QUESTIONS
 from rollbook.session import settings
 from rollbook.sources.tables import Tables
 
@@ -55,3 +58,39 @@ def test_the_catalogue_reads_only_paths(plan_of):
 def test_evaluations_are_shuffled_once_for_their_totals_and_their_students(spark, small_data, plan_of):
     tables = Tables(spark, small_data)
     assert len(re.findall(r"\) Exchange", plan_of(results(tables).join(tables.students, "stuid")))) == 2
+
+
+def test_without_broadcasts_enrolments_are_shuffled_by_class_and_by_student_only(spark, small_data, plan_of):
+    tables = Tables(spark, small_data)
+    too_large = tables.classes.rdd.toDF(tables.classes.schema)
+    keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_of(participants(tables.replacing(classes=too_large))))
+    assert sorted(re.sub(r"#\d+L?", "", key) for key in keys) == ["bid"] * 2 + ["clid"] * 2 + ["stuid"] * 3
+
+
+def test_the_questions_of_the_baselines_reach_the_scan_of_evaluations(plan_of):
+    assert re.search(r"evaluations.parquet\]\nPushedFilters: \[In\(qid", plan_of("baseline_cohort"))
+
+
+def test_a_cascade_does_not_shuffle_evaluations_by_question(spark, small_data, plan_of):
+    marked = cascade(Tables(spark, small_data), [QUESTIONS, EVALUATIONS], {"questions": "assid = 1"})
+    assert "hashpartitioning" not in plan_of(marked["evaluations"])
+
+
+@pytest.mark.parametrize("report", [photos.approved, photos.register, visits.repeated_posts])
+def test_stories_are_read_once_even_where_hot_keys_are_looked_for(spark, small_data, report):
+    stories, rows_read = Tables(spark, small_data).stories, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, {GROUP_LIMIT_SETTING: 1}):
+        report(stories.mapInArrow(counted, stories.schema)).collect()
+    assert rows_read.value == stories.count()
+
+
+def test_photo_contents_are_fetched_without_hashing_them_again(spark, small_data, plan_of):
+    stories = Tables(spark, small_data).stories
+    plan = plan_of(photos.contents(stories, photos.register(stories)))
+    assert "md5" not in plan and len(re.findall(r"\) Exchange", plan)) == 1
