@@ -3,6 +3,9 @@
 A vector joins its nearest cell and every cell whose border is within half the linking angle. Two
 linked vectors then both lie in the cell of their midpoint, so no link is lost to a border. The
 centroids decide only how much work is done, never the result.
+
+A large group of near copies gets a centroid to itself. Its core, the vectors within half the angle
+of that centroid, are all linked to each other, so they are counted without any products.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import list_array, offsets_of, ranges
+from rollbook.llm.arrays import list_array, offsets_of, ranges, struct_array
 from rollbook.operators.frames import spread, summarise
 from rollbook.operators.graphs import connected_components, lowest_connected
 from rollbook.operators.skew import broadcast_if_small, lookup_join, with_group_totals
@@ -26,6 +29,7 @@ _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 _CELL = ("label", "dimensions", "cell")
 _PRODUCTS_AT_ONCE = 2**21
 _ITERATIONS = 10
+_ROUNDING = 1e-7
 
 
 def find_near_duplicates(
@@ -56,8 +60,9 @@ def find_near_duplicates(
             rows.where("usable"), ["vector"], embedding="first(embedding)", copies="count(*)", least="min(vec_id)"
         )
         vectors = materialize(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
-        members = materialize(_with_cells(vectors, _fit_centroids(vectors, cell_size, sample_size), threshold))
-        found = materialize(_compare_in_blocks(members, threshold, block_size))
+        centroids = _fit_centroids(vectors, cell_size, sample_size, threshold)
+        members = materialize(_with_cells(vectors, centroids, threshold))
+        found = materialize(_compare_in_blocks(members, threshold, block_size).union(_core_links(members)))
 
         groups = connected_components(found.selectExpr("node AS src", "leader AS dst"))
         linked = summarise(found, ["node"], neighbours="sum(neighbours)").join(groups, "node")
@@ -77,10 +82,14 @@ def find_near_duplicates(
     )
 
 
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centroids for shuffled unit `points`. A centroid that attracts nothing stays where it is."""
-    centroids = points[:cells].copy()
-    step = max(1, _PRODUCTS_AT_ONCE // cells)
+def spherical_kmeans(points: np.ndarray, cells: int, closest: float = 1.0) -> np.ndarray:
+    """Up to `cells` unit centroids for shuffled unit `points`. A centroid that attracts nothing stays where it is.
+
+    No two start with a cosine above `closest`, since a dense group would lie on the borders of all its cells.
+    """
+    seeds = [seed for seed in range(cells) if (points[:seed] @ points[seed] <= closest).all()]
+    centroids = points[seeds]
+    step = max(1, _PRODUCTS_AT_ONCE // len(seeds))
     for _ in range(_ITERATIONS):
         totals = np.zeros_like(centroids)
         for start in range(0, len(points), step):
@@ -91,7 +100,7 @@ def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def _fit_centroids(vectors: DataFrame, cell_size: int, sample_size: int) -> np.ndarray:
+def _fit_centroids(vectors: DataFrame, cell_size: int, sample_size: int, threshold: float) -> np.ndarray:
     total = vectors.count()
     chosen = vectors.where(f"pmod(vector.high, {max(total, 1)}) < {sample_size}").orderBy("vector.low")
     sample = chosen.limit(sample_size).select("embedding").toArrow()["embedding"].combine_chunks()
@@ -99,7 +108,7 @@ def _fit_centroids(vectors: DataFrame, cell_size: int, sample_size: int) -> np.n
         return np.ones((1, 1))
     dimensions = int(np.median(sample.value_lengths()))
     cells = max(1, min(math.ceil(total / cell_size), len(sample) // 8))
-    return spherical_kmeans(_unit_rows(sample, dimensions), cells)
+    return spherical_kmeans(_unit_rows(sample, dimensions), cells, closest=math.cos(2 * math.acos(threshold)))
 
 
 def _unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -117,40 +126,64 @@ def _unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 def _with_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    to_midpoint = 2 * math.sin(math.acos(threshold) / 4)
 
-    @F.arrow_udf("array<int>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_nearby_cells(embeddings, shared.value, to_midpoint)))
+    @F.arrow_udf("cells array<int>, core int")
+    def place(embeddings: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(_places(embeddings, shared.value, math.acos(threshold) / 2)))
 
     described = vectors.selectExpr("node", "copies", "embedding", "vector.label", "size(embedding) AS dimensions")
-    return described.withColumn("cells", cells_of("embedding"))
+    return described.withColumn("place", place("embedding")).select(*described.columns, "place.*")
 
 
-def _nearby_cells(embeddings: pa.Array, centroids: np.ndarray, reach: float) -> Iterator[pa.Array]:
+def _places(embeddings: pa.Array, centroids: np.ndarray, half_angle: float) -> Iterator[pa.Array]:
+    """Each vector's `cells`, and the cell in whose `core` it lies, or -1."""
     step = max(1, _PRODUCTS_AT_ONCE // max(centroids.shape))
+    reach, squares = 2 * math.sin(half_angle / 2), (centroids**2).sum(axis=1)
     for start in range(0, len(embeddings), step):
         scores = _unit_rows(embeddings.slice(start, step), centroids.shape[1]) @ centroids.T
-        home = scores.argmax(axis=1)
-        squares = (centroids**2).sum(axis=1)
+        home, best = scores.argmax(axis=1), scores.max(axis=1)
         apart = np.sqrt(np.maximum(squares[home, None] + squares - 2 * centroids[home] @ centroids.T, 0))
-        nearby = scores.max(axis=1, keepdims=True) - scores <= reach * apart + 1e-7
-        yield list_array(np.nonzero(nearby)[1].astype(np.int32), offsets_of(nearby.sum(axis=1)))
+        nearby = best[:, None] - scores <= reach * apart + _ROUNDING
+        yield struct_array(
+            cells=list_array(np.nonzero(nearby)[1].astype(np.int32), offsets_of(nearby.sum(axis=1))),
+            core=np.where(best >= math.cos(half_angle) + _ROUNDING, home, -1).astype(np.int32),
+        )
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """(node, neighbours, leader) for the links within each core."""
+    inner, core = members.where("core >= 0"), ["label", "dimensions", "core"]
+    cores = materialize(summarise(inner, core, total="sum(copies)", leader="min(node)"))
+    counted = lookup_join(inner, cores, core, ["node"]).selectExpr("node", "total - copies AS neighbours", "leader")
+    return counted.where("neighbours > 0")
 
 
 def _compare_in_blocks(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """(node, neighbours, leader) for each linked vector of each pair of blocks. Pairs of vectors are never listed."""
+    """(node, neighbours, leader) for each linked vector of each pair of blocks. Pairs of vectors are never listed.
+
+    In a crowded cell the core has blocks of its own, after the outer ones, and those never meet each other.
+    """
     placed = members.withColumn("cell", F.explode("cells"))
-    crowded = summarise(placed, _CELL, blocks=f"int(ceil(count(*) / {block_size}))").where("blocks > 1")
+    crowded = summarise(
+        placed,
+        _CELL,
+        vectors="count(*)",
+        outer_blocks=f"int(ceil(count_if(core != cell) / {block_size}))",
+        core_blocks=f"int(ceil(count_if(core = cell) / {block_size}))",
+    ).where(f"vectors > {block_size}")
+    apart = "core = cell AND core_blocks > 0"
+    block = f"int(if({apart}, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks)))"
     meetings = (
         placed.join(broadcast_if_small(materialize(crowded)), list(_CELL), "left")
-        .withColumn("block", F.expr("int(pmod(xxhash64(node), coalesce(blocks, 1)))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(blocks, 1) - 1))"))
+        .fillna({"outer_blocks": 1, "core_blocks": 0})
+        .where("outer_blocks > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode(sequence(0, outer_blocks + if({apart}, 0, core_blocks) - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     keys = (*_CELL, "low", "high")
     return (
-        spread(meetings.drop("blocks", "other"), *keys)
+        spread(meetings.drop("vectors", "outer_blocks", "core_blocks", "other"), *keys)
         .groupBy(*keys)
         .applyInArrow(lambda meeting: _compare(meeting, threshold), "node bigint, neighbours bigint, leader bigint")
     )
@@ -158,7 +191,7 @@ def _compare_in_blocks(members: DataFrame, threshold: float, block_size: int) ->
 
 def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
     dimensions, cell, low, high = (meeting[name][0].as_py() for name in ("dimensions", "cell", "low", "high"))
-    nodes, copies, blocks = (meeting[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, cores = (meeting[name].to_numpy() for name in ("node", "copies", "block", "core"))
     unit = _unit_rows(meeting["embedding"].combine_chunks(), dimensions)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     close = unit[left] @ unit[right].T >= threshold
@@ -169,6 +202,7 @@ def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
     left, right, close = left[rows], right[columns], close[np.ix_(rows, columns)]
     if len(left):
         close &= ~_met_before(meeting["cells"].combine_chunks(), left, right, cell)
+        close &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     a, b = np.nonzero(close)
     a, b = left[a], right[b]
     neighbours = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)

@@ -7,11 +7,13 @@ from tests.support import assert_same_rows, components_of, rows_of
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
 
-@pytest.mark.parametrize("dimensions, cell_size, block_size", [(3, 20, 1000), (16, 40, 12)])
-def test_links_across_cells_and_blocks_equal_brute_force(spark, dimensions, cell_size, block_size):
+@pytest.mark.parametrize(
+    "dimensions, noise, cell_size, block_size", [(3, 0.13, 20, 1000), (16, 0.13, 40, 12), (16, 0.08, 40, 12)]
+)
+def test_links_across_cells_cores_and_blocks_equal_brute_force(spark, dimensions, noise, cell_size, block_size):
     rng = np.random.default_rng(12)
     centres = rng.normal(size=(40, dimensions))
-    vectors = centres[np.minimum(rng.integers(60, size=600), 39)] + rng.normal(scale=0.13, size=(600, dimensions))
+    vectors = centres[np.minimum(rng.integers(60, size=600), 39)] + rng.normal(scale=noise, size=(600, dimensions))
     vectors = np.concatenate([vectors, vectors[:30], vectors[:10], 4 * vectors[:10]]).astype(np.float32).astype(float)
     labels = rng.integers(2, size=len(vectors))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -26,6 +28,11 @@ def test_links_across_cells_and_blocks_equal_brute_force(spark, dimensions, cell
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_its_pairs(spark):
+    copies = spark.range(100_000).selectExpr("id AS vec_id", "array(1F, float(id / 1e7)) AS embedding", "0 AS label")
+    assert rows_of(find_near_duplicates(copies).groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 * copy + at, vector, 1) for copy in (1, 2) for at, vector in enumerate(unusable)]
