@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import lookup_join
 from rollbook.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,7 +53,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 def _append_walk(walks: DataFrame, onward: DataFrame) -> DataFrame:
     # An ended walk points at its own node, which keeps such rows evenly spread in the next join.
-    return walks.join(onward, "ahead", "left").selectExpr(
+    return lookup_join(walks, onward, ["ahead"], ["node"], "left").selectExpr(
         "node",
         "if(ended OR coalesce(rest.ended, true), node, rest.ahead) AS ahead",
         "if(ended, root, rest.root) AS root",
@@ -91,7 +92,7 @@ def connected_components(edges: DataFrame, chunk_size: int = _EDGES_PER_CHUNK) -
         )
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = leaders.join(labels.toDF("component", "merged"), "component", "left")
+        merged = lookup_join(leaders, labels.toDF("component", "merged"), ["component"], ["node"], "left")
         labels = merged.select("node", F.expr("coalesce(merged, component) AS component"))
     return labels
 

@@ -8,7 +8,7 @@ from rollbook.functions.points import haversine_km
 from rollbook.operators import grid
 from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.proximity import cell_limit
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.workspace import materialize, materialize_all
 
 # Level 0 is one cell around the whole globe; the cells of the last level are four metres wide.
@@ -56,10 +56,10 @@ def _cells_to_search(probes: DataFrame, cells: DataFrame) -> DataFrame:
     proven_reach = f"min({grid.span('box')}) + {grid.TOLERANCE_KM}"
     in_reach = f"{grid.gap('box')} <= reach"
 
-    bounded = summarise(_at_every_level(probes).join(cells, _CELL_KEY), _PROBE, reach=proven_reach)
+    bounded = summarise(lookup_join(_at_every_level(probes), cells, _CELL_KEY, ["id"]), _PROBE, reach=proven_reach)
     finest_level_as_wide = f"int(log({grid.REFINEMENT}, {_TOP_EDGE_KM} / reach))"
     started = bounded.selectExpr("*", f"least({finest_level_as_wide}, {_LAST_LEVEL}) AS level")
-    frontier = grid.with_cells_in_reach(started, "reach", _EDGE, "cell").join(cells, _CELL_KEY)
+    frontier = lookup_join(grid.with_cells_in_reach(started, "reach", _EDGE, "cell"), cells, _CELL_KEY, ["id"])
 
     finer = cells.selectExpr(
         "kind", "level - 1 AS level", f"{grid.coarser('cell')} AS cell", "cell AS child", "n", "box"
@@ -70,6 +70,6 @@ def _cells_to_search(probes: DataFrame, cells: DataFrame) -> DataFrame:
         searched.append(frontier.where(f"NOT ({crowded})"))
         if frontier.where(crowded).isEmpty():
             return union_all(searched)
-        children = frontier.where(crowded).drop("n").join(finer, _CELL_KEY).where(in_reach)
+        children = lookup_join(frontier.where(crowded).drop("n"), finer, _CELL_KEY, ["id"]).where(in_reach)
         tighter = summarise(children, ["id"], reach=f"least(min(reach), {proven_reach})")
         frontier = children.selectExpr(*_PROBE, "level + 1 AS level", "child AS cell", "n", "box").join(tighter, "id")

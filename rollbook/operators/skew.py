@@ -97,7 +97,7 @@ def salted_join(
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a stored table with one row per key: by broadcast if its files are small, else by `salted_join`."""
+    """Join to a stored table with few rows per key: by broadcast if its files are small, else by `salted_join`."""
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, spread_by, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import percent, rounded_quotient
 from rollbook.functions.text import capitalised
 from rollbook.operators.frames import spread, summarise
-from rollbook.operators.skew import broadcast_if_small
+from rollbook.operators.skew import broadcast_if_small, lookup_join
 from rollbook.plans.directory.hierarchy import (
     ALL_DEPTHS,
     IS_SCHOOL_LEVEL,
@@ -127,11 +127,9 @@ def progress(tallies: DataFrame, paths: DataFrame, assessments: DataFrame) -> Da
 
 
 def _beside_scopes(schools: DataFrame, scope_rows: DataFrame, paths: DataFrame, depths: Sequence[int]) -> DataFrame:
-    # `scope_rows` is a stored table: Spark broadcasts it if small, else splits a large district's partition.
     lookups = in_scopes(with_path(schools, paths), depths, named=True).withColumn("name", capitalised("name"))
-    return lookups.select(*schools.columns, "btype", *SCOPE, "name").join(
-        scope_rows, ["scope_id", "level", "cohort", "assid"]
-    )
+    keys = ["scope_id", "level", "cohort", "assid"]
+    return lookup_join(lookups.select(*schools.columns, "btype", *SCOPE, "name"), scope_rows, keys, spread_by=["sid"])
 
 
 def ancestor_totals(tallies: DataFrame, paths: DataFrame) -> DataFrame:

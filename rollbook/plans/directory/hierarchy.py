@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise
 from rollbook.operators.graphs import trace_roots
-from rollbook.operators.skew import broadcast_if_small
+from rollbook.operators.skew import broadcast_if_small, lookup_join
 from rollbook.sources.tables import Tables
 
 PRESCHOOL_TYPE = 2
@@ -116,9 +116,9 @@ def audit(tables: Tables) -> DataFrame:
     boundaries = tables.boundaries
     walks = trace_roots(boundaries.selectExpr("bid AS node", "nullif(parent, 0) AS parent"))
     expected_hid = f"depth + if(root_type = {PRESCHOOL_TYPE}, 12, 8)"
+    roots = boundaries.selectExpr("bid AS root_id", "btype AS root_type")
     return (
-        walks.toDF("bid", "state", "root_id", "depth")
-        .join(boundaries.selectExpr("bid AS root_id", "btype AS root_type"), "root_id", "left")
+        lookup_join(walks.toDF("bid", "state", "root_id", "depth"), roots, ["root_id"], ["bid"], "left")
         .join(boundaries.selectExpr("bid", "hid"), "bid")
         .join(summarise(tables.schools, ["bid"], schools="count(*)"), "bid", "left")
         .selectExpr(
