@@ -7,8 +7,10 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from rollbook.llm.arrays import binary_array, offsets_of
+from rollbook.llm.arrays import binary_array, bytes_of, offsets_of
 from rollbook.llm.bpe.vocabulary import Vocabulary
 
 ID = np.dtype("<i4")
@@ -36,12 +38,13 @@ class Merger:
         """The ids of distinct, non-empty pieces laid end to end, and each piece's number of ids."""
         if len(self._cache) > len(self._fixed) + _CACHED_PIECES:
             self._cache = dict(self._fixed)
-        cache = self._cache
-        unknown = [piece for piece in pieces if piece not in cache]
-        long = {piece: self._merge_long(piece) for piece in unknown if len(piece) > _LONG_PIECE}
-        cache.update(self._merge_short([piece for piece in unknown if len(piece) <= _LONG_PIECE]))
-        packed = [cache.get(piece) or long[piece] for piece in pieces]
-        return np.frombuffer(b"".join(packed), ID), np.fromiter(map(len, packed), np.int64) // ID.itemsize
+        packed = pa.array(list(map(self._cache.get, pieces)), pa.large_binary())
+        unknown = [pieces[place] for place in np.flatnonzero(packed.is_null())]
+        merged = self._merge_short([piece for piece in unknown if len(piece) <= _LONG_PIECE])
+        self._cache.update(merged)
+        found = pa.array([merged.get(piece) or self._merge_long(piece) for piece in unknown], pa.large_binary())
+        data, offsets = bytes_of(pc.replace_with_mask(packed, packed.is_null(), found))
+        return data.view(ID), np.diff(offsets) // ID.itemsize
 
     def _merge_short(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """All pieces side by side: each step makes one merge in every piece that still has one."""

@@ -66,13 +66,14 @@ class Splitter:
         return positions[self._starts_piece.take(before * 8 + kinds)]
 
     def _states_after(self, kinds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """A doubling prefix scan. A constant function ignores all before it, so such positions drop out."""
+        """A doubling prefix scan. A constant function ignores all before it, so it ends when all are constant."""
         functions = self._function_of.take(kinds)
         functions[firsts] = self._first_state[kinds[firsts]]
-        unsettled, reach = np.flatnonzero(functions >= 8), 1
-        while len(unsettled):
-            functions[unsettled] = composed = self._compose[functions[unsettled - reach], functions[unsettled]]
-            unsettled, reach = unsettled[composed >= 8], 2 * reach
+        reach = 1
+        while functions.max(initial=0) >= 8:
+            pairs = functions[:-reach].astype(np.uint16) * len(self._compose) + functions[reach:]
+            functions[reach:] = self._compose.take(pairs)
+            reach *= 2
         return functions
 
     def _with_look_ahead(self, points: np.ndarray, fresh: np.ndarray) -> np.ndarray:
