@@ -12,7 +12,7 @@ from rollbook.llm.jaccard.buckets import loners, prefix_buckets, sample_share
 from rollbook.llm.jaccard.search import find_components
 from rollbook.llm.jaccard.shingles import sampled_set, whole_set
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import broadcast_if_small, lookup_join, with_group_totals
+from rollbook.operators.skew import broadcast_if_small, lookup_join
 from rollbook.session import settings
 from rollbook.workspace import materialize, scratch_scope
 
@@ -70,8 +70,8 @@ def _groups(docs: DataFrame, words: int, threshold: float, tree_size: int) -> Da
         labelled = classes.join(broadcast_if_small(labels), "node", "left").selectExpr(
             "digest", "first", "if(loner, node, coalesce(component, node)) AS component"
         )
-        grouped = with_group_totals(labelled, ["component"], ["digest"], leader="min(first)")
-        leaders = keep(grouped.select("digest", "leader"))
+        firsts = materialize(summarise(labelled, ["component"], leader="min(first)"))
+        leaders = keep(lookup_join(labelled, firsts, ["component"], ["digest"]).select("digest", "leader"))
     led = lookup_join(members, leaders, ["digest"], ["document"], "left")
     return led.selectExpr("document", "size", "coalesce(leader, document) AS leader")
 
