@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import salted_join
 from rollbook.workspace import materialize, scratch_scope
 
 
@@ -39,7 +39,7 @@ def prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     with scratch_scope(sets.sparkSession) as keep:
         postings = sets.selectExpr("node", "explode(shingles) AS shingle")
         counted = summarise(postings, ["shingle"], holders="count(*)", bucket="bit_xor(node)")
-        shared = lookup_join(postings, materialize(counted.where("holders > 1")), ["shingle"], ["node"])
+        shared = salted_join(postings, materialize(counted.where("holders > 1")), ["shingle"], ["node"])
         entries = summarise(shared, ["node", "holders", "bucket"], shingles="count(*)").selectExpr(
             "bucket", "node", "sum(shingles) OVER (PARTITION BY node ORDER BY holders DESC, bucket) AS usable"
         )
