@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import list_array, offsets_of, ranges, struct_array
 from rollbook.operators.frames import spread, summarise
 from rollbook.operators.graphs import connected_components, lowest_connected
-from rollbook.operators.skew import broadcast_if_small, lookup_join, with_group_totals
+from rollbook.operators.skew import broadcast_if_small, lookup_join
 from rollbook.workspace import materialize, scratch_scope
 
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -73,7 +73,9 @@ def find_near_duplicates(
             "copies - 1 + coalesce(neighbours, 0) AS n_links",
             "coalesce(component, node) AS component",
         )
-        results = keep(with_group_totals(grouped, ["component"], ["vector"], component_id="min(least)"))
+        grouped = materialize(grouped)
+        firsts = materialize(summarise(grouped, ["component"], component_id="min(least)"))
+        results = keep(lookup_join(grouped, firsts, ["component"], ["vector"]))
     return lookup_join(rows.select("vec_id", "vector"), results, ["vector"], ["vec_id"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
