@@ -29,6 +29,7 @@ _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 _CELL = ("label", "dimensions", "cell")
 _PRODUCTS_AT_ONCE = 2**21
 _ITERATIONS = 10
+_SAMPLED_PER_CELL = 128
 _ROUNDING = 1e-7
 
 
@@ -104,6 +105,7 @@ def spherical_kmeans(points: np.ndarray, cells: int, closest: float = 1.0) -> np
 
 def _fit_centroids(vectors: DataFrame, cell_size: int, sample_size: int, threshold: float) -> np.ndarray:
     total = vectors.count()
+    sample_size = min(sample_size, _SAMPLED_PER_CELL * math.ceil(total / cell_size))
     chosen = vectors.where(f"pmod(vector.high, {max(total, 1)}) < {sample_size}").orderBy("vector.low")
     sample = chosen.limit(sample_size).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
