@@ -18,6 +18,7 @@ from rollbook.llm.toxicity.voters import CLEAN, TOXIC
 
 _STEPS_PER_LINK = 4
 _SMOOTHING = 1.0
+_PRIOR_TEXTS = 50
 _TINY = 1e-12
 
 
@@ -80,10 +81,13 @@ def fit_label_model(voters: Sequence[str], votes: np.ndarray, counts: np.ndarray
     toxic_votes, clean_votes = (votes == TOXIC).sum(axis=1), (votes == CLEAN).sum(axis=1)
     # Most voters know only one kind of abuse, so a vote for toxic starts out worth several for clean.
     belief = 1 / (1 + np.exp(np.clip(clean_votes - 3.0 * toxic_votes, -30, 30)))
+    # This plain vote also stays as a weak prior. It decides where dependences and the label explain the same.
+    prior = np.stack([1 - belief, belief]) * counts * _PRIOR_TEXTS / max(counts.sum(), 1)
     # Dependences are admitted one at a time. A whole tree at once would explain away what the label has yet to.
     for step in range(_STEPS_PER_LINK * len(voters)):
         belief = np.where(np.isnan(known), belief, known)
-        joint = np.stack([(indicators.T * (counts * share)) @ indicators for share in (1 - belief, belief)])
+        expected = np.stack([1 - belief, belief]) * counts + prior
+        joint = np.stack([(indicators.T * texts) @ indicators for texts in expected])
         joint = joint.reshape(2, len(voters), 3, len(voters), 3)
         model = LabelModel(voters, joint, _dependence_tree(joint, links=step // _STEPS_PER_LINK))
         belief = model.posterior(votes)
