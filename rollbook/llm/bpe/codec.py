@@ -20,31 +20,34 @@ from rollbook.llm.arrays import (
     runs_of_about,
     slabs,
 )
-from rollbook.llm.bpe.merging import Merger
+from rollbook.llm.bpe.merging import ID, Merger
 from rollbook.llm.bpe.splitting import Splitter
 from rollbook.llm.bpe.vocabulary import Vocabulary
 from rollbook.llm.corpus import across_cores
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, packed: bool = False) -> DataFrame:
     """Encode each whole text of (doc_id, text) to (doc_id, ids, offsets).
 
     `offsets` holds the byte at which each token starts in the UTF-8 text, so any range of tokens
     can be traced to its place. A null or empty text gives empty lists. Bytes that are not valid
     UTF-8 are read as U+FFFD.
+
+    With `packed`, ids come in the layout of `packed_ids`, which Spark moves as one value instead of id by id.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
         for doc_ids, ids, bounds in encoder.encode_batches(batches):
-            columns = {"doc_id": doc_ids, "ids": list_array(ids, bounds)}
+            columns = {"doc_id": doc_ids, "ids": _packed(ids, bounds) if packed else list_array(ids, bounds)}
             if offsets:
                 starts = decoder.byte_offsets(ids)
                 within_text = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
                 columns["offsets"] = list_array(within_text.astype(np.int32), bounds)
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, ids array<int>" + (", offsets array<int>" if offsets else "")
+    ids_type = "binary" if packed else "array<int>"
+    schema = f"doc_id bigint, ids {ids_type}" + (", offsets array<int>" if offsets else "")
     return texts_to_encode(docs).mapInArrow(encode_batches, schema)
 
 
@@ -56,12 +59,14 @@ def texts_to_encode(docs: DataFrame) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes of each row's `ids`. They are binary, since a run of ids can end inside a character.
 
-    A null list gives no bytes, and so does an id that is null or not in the vocabulary.
+    The ids are a list or packed, as in a training sequence. Null gives no bytes, and so does an id
+    that is null, cut short or not in the vocabulary.
     """
     decoder = Decoder(vocabulary)
 
     @F.arrow_udf("binary")
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_batch(ids: pa.Array) -> pa.Array:
+        lists = ids if pa.types.is_nested(ids.type) else _unpacked(ids)
         runs = runs_of_about(_lengths(lists), SLAB_BYTES // 4)
         return pa.concat_arrays([decoder.decode(lists[start:stop]) for start, stop in runs]).cast(pa.binary())
 
@@ -73,12 +78,23 @@ def packed_ids(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack_batch(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().fill_null(-1).to_numpy().astype("<i4", copy=False)
-        return binary_array(values, 4 * offsets_of(_lengths(lists))).cast(pa.binary())
+        return _packed(lists.flatten().fill_null(-1).to_numpy(), offsets_of(_lengths(lists)))
 
     return pack_batch(ids)
 
 
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype(ID, copy=False), ID.itemsize * bounds).cast(pa.binary())
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(packed.fill_null(b"").cast(pa.large_binary()))
+    counts, spare = np.divmod(np.diff(offsets), ID.itemsize)
+    if spare.any():
+        data = np.delete(data, ranges(offsets[1:] - spare, spare))
+    return list_array(data.view(ID), offsets_of(counts))
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import embedding_dedup, licenses, line_dedup, quality, token_counts, url_filter
 from rollbook.llm.bpe import codec
+from rollbook.llm.bpe.merging import ID
 from rollbook.llm.bpe.vocabulary import read_vocabulary
 from rollbook.llm.corpus import read_table, tokenizer_file
 from rollbook.llm.jaccard.join import similar_groups
@@ -64,11 +65,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of each result."""
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = codec.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False)
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False, packed=True)
     return codec.decode(encoded, vocabulary).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(codec.packed_ids("ids"), 256).alias("ids_sha256"),
+        F.expr(f"octet_length(ids) div {ID.itemsize} AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 
 from rollbook.llm import jobs
 from rollbook.llm.arrays import list_array, slabs
-from rollbook.llm.bpe.codec import Encoder, decode, encode
+from rollbook.llm.bpe.codec import Encoder, decode, encode, packed_ids
 from rollbook.llm.bpe.vocabulary import read_vocabulary
 from rollbook.llm.corpus import read_table, tokenizer_file
 from tests.llm.support import documents, odd_documents
@@ -83,6 +83,19 @@ def test_odd_rows_round_trip_with_their_offsets(spark, vocabulary, library):
     assert decode(encode(docs.limit(0), vocabulary), vocabulary).collect() == []
 
 
+def test_packed_ids_equal_the_listed_ones_and_decode_alike(spark, vocabulary):
+    docs = documents(spark, odd_documents(), "ids", "decoded")
+    listed, packed = (decode(encode(docs, vocabulary, packed=choice), vocabulary) for choice in (False, True))
+    assert rows_of(packed) == rows_of(listed.withColumn("ids", packed_ids("ids")))
+
+
+def test_packed_ids_that_are_null_cut_short_or_unknown_decode_to_nothing(spark, vocabulary, library):
+    hello = struct.pack("<I", *library.encode_ordinary(" hello"))
+    rows = [(1, None), (2, hello + hello[:3]), (3, b"\xff" * 4 + hello)]
+    decoded = decode(spark.createDataFrame(rows, "doc_id int, ids binary").coalesce(1), vocabulary)
+    assert rows_of(decoded, "doc_id", "decoded") == [(1, b""), (2, b" hello"), (3, b" hello")]
+
+
 def test_unknown_ids_decode_to_nothing_and_broken_text_is_mended(spark, vocabulary, library):
     (hello,) = library.encode_ordinary(" hello")
     lists = spark.createDataFrame([(1, None), (2, [hello, None, -5, 10**6, hello])], "doc_id int, ids array<int>")
