@@ -60,8 +60,9 @@ def data_folder(name: str) -> str:
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return connection.execute(sql)
 
 
