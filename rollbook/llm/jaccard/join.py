@@ -1,7 +1,8 @@
-"""Groups of documents whose shingle sets are linked by a Jaccard similarity at or above a threshold."""
+"""Groups and pairs of documents whose shingle sets are linked by a Jaccard similarity at or above a threshold."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import across_cores, document_key
 from rollbook.llm.jaccard.buckets import loners, prefix_buckets, sample_share
-from rollbook.llm.jaccard.search import find_components
+from rollbook.llm.jaccard.search import find_components, find_links
 from rollbook.llm.jaccard.shingles import sampled_set, whole_set
 from rollbook.operators.frames import summarise
 from rollbook.operators.skew import broadcast_if_small, lookup_join
@@ -46,25 +47,45 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return rows.join(kept, "document", "left_semi").select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, tree_size: int = 1024
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind `similar_groups`, as pairs of classes and the members of those classes.
+
+    A class holds the documents with one and the same set, and is named by its smallest doc_id. A
+    document without words is a class of its own. The pairs are (class_id, other_id, similarity), each
+    once, the earlier class first. The members are (doc_id, n_shingles, class_id, n_links) for each
+    row, where `n_links` counts the other rows that it links with, its copies and repeats included.
+
+    Copies are never expanded into pairs. A family of n different texts that all link does give
+    n (n - 1) / 2 pairs, spread over tasks, so prefer `similar_groups` where the groups are enough.
+    """
+    ratio, spark = _checked_ratio(words, threshold), docs.sparkSession
+    with settings(spark, _DROP_SHUFFLE_FILES), scratch_scope(spark) as keep:
+        members, classes, sets = _sets_to_search(docs, words, ratio, keep)
+        links = find_links(sets, prefix_buckets(sets, ratio), ratio, tree_size)
+        for end, name in (("src", "a"), ("dst", "b")):
+            described = classes.selectExpr(f"node AS {end}", f"struct(first, digest, rows) AS {name}")
+            links = lookup_join(materialize(links), described, [end], ["src", "dst"])
+        links = keep(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity"))
+
+        across = links.selectExpr("stack(2, a.digest, a.first, b.rows, b.digest, b.first, a.rows)")
+        reached = classes.selectExpr("digest", "first", "rows - 1 AS rows").union(across)
+        counted = keep(summarise(reached, ["digest", "first"], n_links="sum(rows)"))
+    pairs = links.selectExpr("a.first.doc_id AS class_id", "b.first.doc_id AS other_id", "similarity")
+    return pairs, lookup_join(members, counted, ["digest"], ["document"], "left").selectExpr(
+        "document.doc_id",
+        "size AS n_shingles",
+        "coalesce(first, document).doc_id AS class_id",
+        "coalesce(n_links, 0) AS n_links",
+    )
+
+
 def _groups(docs: DataFrame, words: int, threshold: float, tree_size: int) -> DataFrame:
     """(document, size, leader) for each row."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = across_cores(docs.select("doc_id", "text")).select(document_key(), "text")
-    spark = docs.sparkSession
-
+    ratio, spark = _checked_ratio(words, threshold), docs.sparkSession
     with settings(spark, _DROP_SHUFFLE_FILES), scratch_scope(spark) as keep:
-        with scratch_scope(spark) as keep_for_search:
-            described = texts.select("document", sampled_set("text", words, sample_share(ratio)).alias("set"))
-            samples = materialize(described.selectExpr("document", "set.*", "xxhash64(set.digest) AS node"))
-            members = keep(samples.select("document", "size", "digest"))
-            classes = keep_for_search(_distinct_sets(samples, ratio))
-
-        wanted = classes.where("NOT loner").selectExpr("first AS document", "node", "size")
-        fetched = texts.join(broadcast_if_small(wanted), "document").dropDuplicates(["node"])
-        shingled = fetched.withColumn("set", whole_set("text", words))
-        sets = materialize(shingled.select("node", "size", "set.*"))
+        members, classes, sets = _sets_to_search(docs, words, ratio, keep)
         labels = find_components(sets, prefix_buckets(sets, ratio), ratio, tree_size)
 
         labelled = classes.join(broadcast_if_small(labels), "node", "left").selectExpr(
@@ -76,6 +97,29 @@ def _groups(docs: DataFrame, words: int, threshold: float, tree_size: int) -> Da
     return led.selectExpr("document", "size", "coalesce(leader, document) AS leader")
 
 
+def _checked_ratio(words: int, threshold: float) -> Fraction:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _sets_to_search(
+    docs: DataFrame, words: int, threshold: Fraction, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables: each row's digest (through `keep`), the `_distinct_sets`, and the shingles of non-loners."""
+    texts = across_cores(docs.select("doc_id", "text")).select(document_key(), "text")
+    with scratch_scope(docs.sparkSession) as keep_for_search:
+        described = texts.select("document", sampled_set("text", words, sample_share(threshold)).alias("set"))
+        samples = materialize(described.selectExpr("document", "set.*", "xxhash64(set.digest) AS node"))
+        members = keep(samples.select("document", "size", "digest"))
+        classes = keep_for_search(_distinct_sets(samples, threshold))
+
+    wanted = classes.where("NOT loner").selectExpr("first AS document", "node", "size")
+    fetched = texts.join(broadcast_if_small(wanted), "document").dropDuplicates(["node"])
+    shingled = fetched.withColumn("set", whole_set("text", words))
+    return members, classes, materialize(shingled.select("node", "size", "set.*"))
+
+
 def _distinct_sets(samples: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each set that has copies or may have a link, with its `first` document. Copies are searched once."""
     distinct = summarise(samples.where("size > 0"), ["digest", "node", "size"], first="min(document)", rows="count(*)")

@@ -38,9 +38,7 @@ def find_components(sets: DataFrame, entries: DataFrame, threshold: Fraction, tr
         buckets = materialize(_mixed_buckets(searching, tree_size))
         if buckets.isEmpty():
             return labels
-        viable = lookup_join(searching, buckets, ["bucket"], ["node"]).where(
-            f"usable * {threshold.denominator + threshold.numerator} >= (size + least_size) * {threshold.numerator}"
-        )
+        viable = _viable(searching, buckets, threshold)
         across_trees = quota > _FIRST_QUOTA
         named = materialize(_name_partners(_meetings(viable, across_trees), threshold, quota + 1))
 
@@ -48,7 +46,7 @@ def find_components(sets: DataFrame, entries: DataFrame, threshold: Fraction, tr
         if not across_trees:
             unfinished = unfinished.union(viable.where("trees > 1").select("node"))
         verified, unfinished = materialize_all(
-            _verified(named.where(f"place <= {quota}"), sets, threshold), unfinished.distinct()
+            _verified(named.where(f"place <= {quota}"), sets, threshold).select("src", "dst"), unfinished.distinct()
         )
         if not verified.isEmpty():
             links = links.union(verified)
@@ -60,6 +58,21 @@ def find_components(sets: DataFrame, entries: DataFrame, threshold: Fraction, tr
         searching, quota = searching.withColumn("component", F.coalesce("component", "node")), quota * _QUOTA_GROWTH
 
 
+def find_links(sets: DataFrame, entries: DataFrame, threshold: Fraction, tree_size: int) -> DataFrame:
+    """(src, dst, similarity) for every two linked sets, from one traversal that skips nothing."""
+    searching = entries.selectExpr("*", "node AS component")
+    viable = _viable(searching, materialize(_mixed_buckets(searching, tree_size)), threshold)
+    ordered = _in_tree_order(_meetings(viable, across_trees=True))
+    return _verified(ordered.mapInArrow(partial(_list_all, threshold), "node bigint, partner bigint"), sets, threshold)
+
+
+def _viable(entries: DataFrame, buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries that could link with the smallest set of their bucket, each with that bucket's columns."""
+    return lookup_join(entries, buckets, ["bucket"], ["node"]).where(
+        f"usable * {threshold.denominator + threshold.numerator} >= (size + least_size) * {threshold.numerator}"
+    )
+
+
 def _mixed_buckets(entries: DataFrame, tree_size: int) -> DataFrame:
     """The buckets that hold several components, and into how many `trees` each is cut.
 
@@ -101,48 +114,65 @@ def _meetings(entries: DataFrame, across_trees: bool) -> DataFrame:
     )
 
 
+def _in_tree_order(meetings: DataFrame) -> DataFrame:
+    """Sets of like size and reach become siblings, which keeps the ranges of inner nodes narrow."""
+    return spread(meetings, *_MEETING).sortWithinPartitions(*_MEETING, "tree", "size", "usable", "component", "node")
+
+
 def _name_partners(meetings: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
     """(node, partner, place) for each set's `quota` most promising candidates."""
-    # Sets of like size and reach become siblings, which keeps the ranges of inner nodes narrow.
-    ordered = spread(meetings, *_MEETING).sortWithinPartitions(*_MEETING, "tree", "size", "usable", "component", "node")
-    offers = ordered.mapInArrow(partial(_search, threshold, quota), "node bigint, partner bigint, promise double")
+    offers = _in_tree_order(meetings).mapInArrow(
+        partial(_list_best, threshold, quota), "node bigint, partner bigint, promise double"
+    )
     distinct = summarise(offers, ["node", "partner"], promise="max(promise)")
     place = "row_number() OVER (PARTITION BY node ORDER BY promise DESC, node ^ partner) AS place"
     return distinct.selectExpr("node", "partner", place).where(f"place <= {quota}")
 
 
 def _verified(named: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs whose whole sets reach the threshold, as (src, dst)."""
+    """The candidate pairs whose whole sets reach the threshold, as (src, dst, similarity)."""
     pairs = materialize(named.selectExpr("least(node, partner) AS src", "greatest(node, partner) AS dst").distinct())
     left = sets.selectExpr("node AS src", "shingles AS a").join(broadcast_if_small(pairs), "src")
     right = sets.selectExpr("node AS dst", "shingles AS b").join(broadcast_if_small(pairs), "dst", "left_semi")
-    both = threshold.denominator + threshold.numerator
-    linked = f"size(array_intersect(a, b)) * {both}L >= (size(a) + size(b)) * {threshold.numerator}L"
-    return left.hint("merge").join(right, "dst").where(linked).select("src", "dst")
+    measured = left.hint("merge").join(right, "dst").selectExpr(
+        "src", "dst", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS total"
+    )
+    linked = f"shared * {threshold.denominator + threshold.numerator}L >= total * {threshold.numerator}L"
+    return measured.where(linked).selectExpr("src", "dst", "shared / (total - shared) AS similarity")
 
 
-def _search(threshold: Fraction, quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_best(threshold: Fraction, quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_meetings(batches):
-        bucket, low, high, tree, nodes, components, sizes, usable = (
-            rows[name].to_numpy() for name in (*_MEETING, "tree", "node", "component", "size", "usable")
-        )
-        signatures, _ = bytes_of(rows["signature"].combine_chunks().cast(pa.large_binary()))
-        leaves = Level.of_leaves(signatures.view(np.uint64).reshape(len(rows), -1), sizes, usable, components)
-        firsts = np.flatnonzero(run_starts(bucket, low, high, tree))
-        forest = Forest(leaves, np.diff(np.append(firsts, len(rows))))
-        alone = np.flatnonzero(low[firsts] == high[firsts])
-        second = np.flatnonzero(~run_starts(bucket[firsts], low[firsts], high[firsts]))
-
-        held, unsorted = [(nodes[:0], nodes[:0], np.zeros(0))], 0
-        for a, b, overlap in forest.traverse(np.append(alone, second - 1), np.append(alone, second), threshold):
-            promise = overlap / (sizes[a] + sizes[b] - overlap)
-            held += [(nodes[a], nodes[b], promise), (nodes[b], nodes[a], promise)]
+        held, unsorted = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+        for a, b, promise in _candidates(rows, threshold):
+            held += [(a, b, promise), (b, a, promise)]
             if (unsorted := unsorted + len(a)) > _HELD_CANDIDATES:
                 held, unsorted = [best_partners(*map(np.concatenate, zip(*held)), quota)], 0
         best = best_partners(*map(np.concatenate, zip(*held)), quota)
         yield pa.record_batch(list(best), ["node", "partner", "promise"])
 
 
+def _list_all(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_meetings(batches):
+        for a, b, _ in _candidates(rows, threshold):
+            yield pa.record_batch([a, b], ["node", "partner"])
+
+
+def _candidates(rows: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """Build the trees of some whole meetings and yield chunks of (node, partner, greatest possible similarity)."""
+    bucket, low, high, tree, nodes, components, sizes, usable = (
+        rows[name].to_numpy() for name in (*_MEETING, "tree", "node", "component", "size", "usable")
+    )
+    signatures, _ = bytes_of(rows["signature"].combine_chunks().cast(pa.large_binary()))
+    leaves = Level.of_leaves(signatures.view(np.uint64).reshape(len(rows), -1), sizes, usable, components)
+    firsts = np.flatnonzero(run_starts(bucket, low, high, tree))
+    forest = Forest(leaves, np.diff(np.append(firsts, len(rows))))
+    alone = np.flatnonzero(low[firsts] == high[firsts])
+    second = np.flatnonzero(~run_starts(bucket[firsts], low[firsts], high[firsts]))
+    for a, b, overlap in forest.traverse(np.append(alone, second - 1), np.append(alone, second), threshold):
+        yield nodes[a], nodes[b], overlap / (sizes[a] + sizes[b] - overlap)
+
+
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no meeting is cut in two."""
     waiting = []

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.llm import jobs
 from rollbook.llm.corpus import read_table
-from rollbook.llm.jaccard.join import drop_near_duplicates, similar_groups
+from rollbook.llm.jaccard.join import drop_near_duplicates, similar_groups, similar_pairs
 from rollbook.llm.jaccard.shingles import signature
 from rollbook.llm.jaccard.trees import Forest, Level
 from rollbook.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
@@ -94,6 +94,30 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+    assert [rows_of(part) for part in similar_pairs(documents(spark, []))] == [[], []]
+
+
+def test_pairs_and_members_equal_brute_force_among_odd_rows(spark):
+    rows = [(doc_id + 1000, text) for doc_id, text in families(random.Random(10))]
+    rows += [rows[0], (2000, rows[1][1]), *odd_documents(3000)]
+    sets = [shingles(text, 5) for _, text in rows]
+    classes = [
+        min(doc_id for (doc_id, _), other in zip(rows, sets) if other == own) if own else own_id
+        for (own_id, _), own in zip(rows, sets)
+    ]
+    expected_pairs, n_links = set(), [0] * len(rows)
+    for a, b in combinations(range(len(rows)), 2):
+        shared = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 5 * shared >= 4 * union:
+            n_links[a] += 1
+            n_links[b] += 1
+            if shared < union:
+                expected_pairs.add((*sorted([classes[a], classes[b]]), shared / union))
+
+    pairs, members = similar_pairs(documents(spark, rows, "a", "first", "rows", "n_links"), tree_size=8)
+    assert_same_rows(rows_of(pairs), expected_pairs)
+    assert_same_rows(rows_of(members), zip((doc_id for doc_id, _ in rows), map(len, sets), classes, n_links))
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, medium_data):
