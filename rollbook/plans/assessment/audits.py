@@ -8,7 +8,7 @@ from rollbook.functions.numbers import percent
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
 from rollbook.operators.skew import broadcast_if_small
-from rollbook.plans.assessment.results import programme_rules, results, typed_classes, with_programme
+from rollbook.plans.assessment.results import mark_totals, programme_rules, typed_classes, with_programme
 from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, paths, roll_up, typed_schools
 from rollbook.sources.tables import Tables
 
@@ -51,7 +51,7 @@ def reconciliation(tables: Tables) -> DataFrame:
                       WHEN size(types) = 0 THEN 'no_school'
                       WHEN NOT array_contains(types, school_type) THEN 'wrong_type'
                       ELSE 'counted' END AS outcome"""
-    sitters = results(tables).join(tables.students.selectExpr("stuid", "true AS known"), "stuid", "left")
+    sitters = mark_totals(tables).join(tables.students.selectExpr("stuid", "true AS known"), "stuid", "left")
     judged = with_programme(sitters, tables, "left").join(attended, ["stuid", "ayid"], "left")
     return summarise(judged.selectExpr("assid", outcome), ["assid", "outcome"], students="count(*)")
 

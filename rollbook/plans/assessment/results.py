@@ -5,7 +5,7 @@ Marks and scores are carried as whole hundredths, so sums and comparisons are ex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import rounded_quotient
@@ -19,6 +19,7 @@ from rollbook.sources.tables import Tables
 MARK_BANDS = 5
 SEAT_KEY = ["stuid", "ayid", "school_type"]
 _MOST_PUSHED_IDS = 1000
+_MOST_RANKED_GRADES = 100
 
 # A percentage of the attainable marks in hundredths, held within 0 and 100.
 SCORE = f"int(least({rounded_quotient('10000 * greatest(marks, 0)', 'attainable')}, 10000))"
@@ -72,14 +73,41 @@ def answers(tables: Tables) -> DataFrame:
 def results(tables: Tables) -> DataFrame:
     """Per student and assessment: the best grade, and the number, sum and attainable sum of usable marks.
 
+    Spark sorts all rows to find a least text, but finds a least number by hashing. Grades therefore
+    travel as their ranks, unless there are more kinds of them than any grading scale has.
+    """
+    scale = _grade_scale(tables)
+    if scale is None:
+        return _totals(answers(tables), grade="min(grade)")
+    ranked = answers(tables).withColumn("grade", F.array_position(scale, F.col("grade")))
+    return _totals(ranked, grade="int(min(grade))").withColumn("grade", F.element_at(scale, F.col("grade")))
+
+
+def mark_totals(tables: Tables) -> DataFrame:
+    """The rows of `results` without their grades."""
+    return _totals(answers(tables))
+
+
+def _grade_scale(tables: Tables) -> Column | None:
+    """An array of the grades that were given, best first, or None if there are too many to search for each answer."""
+    given = tables.evaluations.select("grade").dropna().distinct().select(trimmed("grade").cast("binary"))
+    grades = sorted(bytes(row[0]) for row in given.take(_MOST_RANKED_GRADES + 1))
+    if len(grades) > _MOST_RANKED_GRADES:
+        return None
+    return F.array(*map(F.lit, grades)).cast("array<string>")
+
+
+def _totals(given: DataFrame, **further: str) -> DataFrame:
+    """Aggregate answers per student and assessment.
+
     A student's answers lie scattered, so combining them before the shuffle would save nothing, and
     a student has at most one per question, so no student is a hot key. One shuffle by student
     therefore serves this aggregation, any further one per student, and the join to `students`.
     """
     return summarise(
-        answers(tables).repartition("stuid"),
+        given.repartition("stuid"),
         ["stuid", "assid"],
-        grade="min(grade)",
+        **further,
         answered="count(mark)",
         marks="bigint(sum(mark) * 100)",
         attainable="sum(attainable)",
@@ -91,7 +119,7 @@ def scores(tables: Tables) -> DataFrame:
     marked = tables.replacing(
         evaluations=tables.evaluations.where("mark IS NOT NULL"), questions=tables.questions.where("maxmarks > 0")
     )
-    return results(marked).selectExpr("stuid", "assid", "answered", f"{SCORE} AS score")
+    return mark_totals(marked).selectExpr("stuid", "assid", "answered", f"{SCORE} AS score")
 
 
 def programme_rules(tables: Tables) -> DataFrame:

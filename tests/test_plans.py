@@ -60,6 +60,20 @@ def test_evaluations_are_shuffled_once_for_their_totals_and_their_students(spark
     assert len(re.findall(r"\) Exchange", plan_of(results(tables).join(tables.students, "stuid")))) == 2
 
 
+def test_evaluations_are_not_sorted_to_find_the_best_grade(spark, small_data, plan_of):
+    assert "Sort" not in plan_of(results(Tables(spark, small_data)))
+
+
+@pytest.mark.parametrize("other_grades", [0, 150])
+def test_the_best_grade_is_the_same_however_many_grades_there_are(spark, made_up, other_grades):
+    given = {1: ["B", " A+", "a"], 2: ["é", "z", " "], 3: [None, ""], 4: ["distinction", "distinct", "😀"]}
+    given |= {100 + number: [str(number)] for number in range(other_grades)}
+    answers = [{"stuid": who, "qid": qid, "grade": grade} for who in given for qid, grade in enumerate(given[who])]
+    folder = made_up(questions=[{"qid": qid, "assid": 1} for qid in range(3)], evaluations=answers)
+    best = results(Tables(spark, folder)).where("stuid < 100").select("stuid", "grade")
+    assert dict(best.collect()) == {1: "A+", 2: "z", 3: None, 4: "distinct"}
+
+
 def test_without_broadcasts_enrolments_are_shuffled_by_class_and_by_student_only(spark, small_data, plan_of):
     tables = Tables(spark, small_data)
     too_large = tables.classes.rdd.toDF(tables.classes.schema)
