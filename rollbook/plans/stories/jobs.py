@@ -124,7 +124,12 @@ def photo_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_tag_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every image, Exif and GPS tag of every upload, to see what a photo reveals before it is shown."""
-    return photos.all_tags(Tables(spark, data_dir).stories)
+    return photos.all_tags(photos.uploads(Tables(spark, data_dir).stories), "story_id", "slot")
+
+
+def camera_tag_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every tag of the cameras' original files, which hold the thumbnails and private tags that uploads lose."""
+    return photos.all_tags(Tables(spark, data_dir).camera_files, "story_id")
 
 
 def photo_location_check(spark: SparkSession, data_dir: str, km: float = 2.0) -> DataFrame:

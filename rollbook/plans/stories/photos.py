@@ -134,10 +134,10 @@ def camera_details(stories: DataFrame) -> DataFrame:
     return details.dropna("all", subset=details.columns[2:]).distinct()
 
 
-def all_tags(stories: DataFrame) -> DataFrame:
-    """One row per tag of every image in each upload, with its printable `value` and what a coded value means.
+def all_tags(files: DataFrame, *keys: str) -> DataFrame:
+    """One row per tag of every image in each file's `content`, with its printable `value` and what a coded value means.
 
-    A tag that the standards do not name is listed all the same, with a null `name`.
+    `keys` name a file. A tag that the standards do not name is listed all the same, with a null `name`.
     """
     names = ", ".join(f"'{directory} {tag}', '{name}'" for (directory, tag), name in _STANDARD_TAGS.items())
     meanings = ", ".join(
@@ -150,11 +150,11 @@ def all_tags(stories: DataFrame) -> DataFrame:
                       WHEN field_type IN ({RATIONAL}, {SIGNED_RATIONAL})
                            THEN regexp_replace({listed}, r'(-?\d+), (-?\d+)', '$1/$2')
                       ELSE {listed} END AS value"""
-    tagged = uploads(stories).withColumn("tags", exif_tags("content"))
+    tagged = files.select(*keys, exif_tags("content").alias("tags"))
     # Dropping redeliveries before the tags are unnested shuffles one row per photo instead of one per tag.
-    tags = tagged.select("story_id", "slot", "tags").distinct().selectExpr("story_id", "slot", "inline(tags)")
+    tags = tagged.distinct().selectExpr(*keys, "inline(tags)")
     named = tags.selectExpr(
-        "story_id", "slot", "image", "directory", "tag", f"map({names})[concat(directory, ' ', tag)] AS name", value
+        *keys, "image", "directory", "tag", f"map({names})[concat(directory, ' ', tag)] AS name", value
     )
     return named.selectExpr("*", f"map({meanings})[concat(name, ' ', value)] AS meaning")
 

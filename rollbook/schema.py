@@ -222,6 +222,7 @@ STORY_QUESTIONS = table(
     Field("qtype", allowed=FORM_CONTROLS),
     Field("choices", "array<array<string>>"),
 )
+CAMERA_FILES = table("camera_files", _id("story_id"), Field("name"), Field("content", "binary"))
 SITE_FILES = table(
     "site_files",
     Field("file_path", required=True),
@@ -244,6 +245,7 @@ SOURCE_TABLES = {
         EVALUATIONS,
         STORIES,
         STORY_QUESTIONS,
+        CAMERA_FILES,
         SITE_FILES,
     )
 }

@@ -60,6 +60,7 @@ def test_only_jobs_that_sql_cannot_state_lack_a_definition():
     assert JOBS.keys() - set(DEFINED) == {
         "approx_children_reached",
         "approx_score_quantiles",
+        "camera_tag_dump",
         "constituency_report_match",
         "leaver_risk",
         "photo_location_check",

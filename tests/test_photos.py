@@ -189,3 +189,15 @@ def test_equal_content_is_registered_each_time_but_stored_once(spark, made_up, o
     name = hashlib.md5(content or b"").hexdigest() + ".jpg"
     assert rows_of(jobs.photo_register(spark, data, out_dir), "slot", "hash_file") == [(1, name), (5, name)]
     assert rows_of(spark.read.parquet(f"{out_dir}/photo_store")) == [(name, content or b"")]
+
+
+def test_original_files_are_dumped_like_uploads(spark, made_up):
+    original = jpeg(tiff(">")[0], segment(0xED, b"an earlier segment"))
+    contents = [original, None, b"", b"GIF89a", original[:30]]
+    folder = made_up(camera_files=[{"story_id": number, "content": file} for number, file in enumerate(contents)])
+    tags = jobs.camera_tag_dump(spark, folder)
+    assert rows_of(tags.groupBy("story_id", "directory").count()) == [(0, "Exif", 2), (0, "GPS", 4), (0, "Image", 5)]
+    assert rows_of(tags.where("name IN ('GPSLatitude', 'Make')"), "name", "value") == [
+        ("GPSLatitude", "28/1, 15/1, 360/10"),
+        ("Make", "Lumé Optics"),
+    ]
