@@ -13,15 +13,18 @@ from rollbook.session import build_session, local_session
 
 JOBS = (
     jobs.quality_ledger,
+    jobs.rule_ablations,
     jobs.toxicity_scores,
     jobs.url_verdicts,
     jobs.license_notices,
     jobs.deduplicated_lines,
     jobs.jaccard_groups,
+    jobs.jaccard_pairs,
     jobs.embedding_groups,
     jobs.token_lengths,
     jobs.bpe_round_trip,
     jobs.packed_pieces,
+    jobs.training_sequences,
 )
 
 

@@ -10,11 +10,11 @@ from rollbook.llm.bpe import codec
 from rollbook.llm.bpe.merging import ID
 from rollbook.llm.bpe.vocabulary import read_vocabulary
 from rollbook.llm.corpus import read_table, tokenizer_file
-from rollbook.llm.jaccard.join import similar_groups
-from rollbook.llm.packing.sequences import cut_pieces, pack
+from rollbook.llm.jaccard.join import similar_groups, similar_pairs
+from rollbook.llm.packing.sequences import assemble, cut_pieces, pack
 from rollbook.llm.toxicity import classifier
 from rollbook.llm.url_filter import Rule
-from rollbook.operators.frames import summarise
+from rollbook.operators.frames import summarise, union_all
 from rollbook.operators.skew import lookup_join
 from rollbook.workspace import materialize
 
@@ -62,6 +62,17 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*leading, *entries.drop(*leading).columns)
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quality rule under every policy: the documents that fail it, and those that it alone decides."""
+    entries = materialize(quality.ledger(read_table(spark, data_dir, "documents")))
+    return union_all(
+        [
+            quality.ablations(entries, policy).select(F.lit(policy.version).alias("policy_version"), "*")
+            for policy in (quality.BASE, quality.STANDARD, quality.STRICT)
+        ]
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of each result."""
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -102,9 +113,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack documents. A checksum stands for each piece's ids, so that a loader can verify its own."""
+    return pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves: up to 1,024 ids each, with the document and offset of every piece."""
+    return assemble(pack(_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    pieces = cut_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +131,12 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
 
 
+def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links behind `jaccard_groups`, with their similarities. The first of several copies stands for them all."""
+    pairs, _ = similar_pairs(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+    return pairs
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license labels, with the exact occurrences of `BASE_PHRASES` counted apart."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))

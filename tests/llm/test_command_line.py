@@ -1,9 +1,39 @@
+import pytest
+
 from rollbook.llm.__main__ import main
 from rollbook.llm.corpus import read_table
-from tests.support import rows_of
+from tests.support import components_of, rows_of
+
+
+@pytest.fixture
+def saved(spark, tmp_path):
+    def run(job, data_dir):
+        main([job, data_dir, "--save", str(tmp_path / job)], spark)
+        return spark.read.parquet(str(tmp_path / job))
 
+    return run
 
-def test_a_job_saves_one_row_per_document(spark, small_data, out_dir):
-    main(["deduplicated_lines", small_data, "--save", out_dir], spark)
+
+def test_a_job_saves_one_row_per_document(spark, small_data, saved):
     documents = read_table(spark, small_data, "documents")
-    assert rows_of(spark.read.parquet(out_dir), "doc_id") == rows_of(documents, "doc_id")
+    assert rows_of(saved("deduplicated_lines", small_data), "doc_id") == rows_of(documents, "doc_id")
+
+
+def test_ablations_agree_with_the_ledger(small_data, saved):
+    repetitive = saved("quality_ledger", small_data).where("100 * n_repeat_words > 20 * n_words")
+    ablated = saved("rule_ablations", small_data).where("rule = 'repeated_phrases'")
+    assert rows_of(ablated, "policy_version", "failing") == [(version, repetitive.count()) for version in (1, 2, 3)]
+    assert rows_of(ablated.where("policy_version = 1"), "decided") == [(repetitive.where("n_words >= 10").count(),)]
+
+
+def test_the_pairs_lead_to_the_first_document_of_their_group(medium_data, saved):
+    leaders = dict(rows_of(saved("jaccard_groups", medium_data), "doc_id", "component_id"))
+    groups = components_of(rows_of(saved("jaccard_pairs", medium_data), "class_id", "other_id"))
+    assert groups and all(leaders[doc_id] == min(group) for group in groups for doc_id in group)
+
+
+def test_training_sequences_hold_every_piece_and_fit(small_data, saved):
+    sequences = saved("training_sequences", small_data).selectExpr("length(ids) div 4 AS length", "doc_ids")
+    tokens, pieces, longest = sequences.selectExpr("sum(length)", "sum(size(doc_ids))", "max(length)").first()
+    assert (tokens, pieces) == saved("packed_pieces", small_data).selectExpr("sum(length)", "count(*)").first()
+    assert longest == 1024
