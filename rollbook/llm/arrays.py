@@ -25,6 +25,9 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns
         compute = prepare()
         for texts in batches:
             yield pa.concat_arrays([compute(slab) for slab in slabs(texts)])
+        # A worker outlives its task, and would otherwise sit on its peak memory through the shuffles that follow.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Otherwise Spark would copy the call into each filter on its result, and read every text twice.
     return F.arrow_udf(over_slabs, returns).asNondeterministic()

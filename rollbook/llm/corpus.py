@@ -17,6 +17,7 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +43,13 @@ def document_key() -> Column:
 
 
 def across_cores(frame: DataFrame) -> DataFrame:
-    """Deal out the rows of a few small files, which would leave most cores idle. Other input is not shuffled."""
+    """Deal out the rows of a few small files, which would leave most cores idle. Other input is not shuffled.
+
+    Unless the session sets a size for Arrow batches, it gets a small one for good. A batch of Spark's
+    default size is held several times over, outside the heap and in Python, for every core.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if input_bytes(frame) <= _ROW_GROUP_BYTES and 0 < len(frame.inputFiles()) < cores:
         return frame.repartition(cores)

@@ -41,10 +41,17 @@ def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, tree
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tree_size: int = 1024) -> DataFrame:
-    """One row, with all its columns, for each document that `similar_groups` keeps."""
-    kept = _groups(docs, words, threshold, tree_size).where("document = leader").select("document").distinct()
-    rows = docs.select(F.struct("*").alias("row"), document_key()).dropDuplicates(["document"])
-    return rows.join(kept, "document", "left_semi").select("row.*")
+    """One row, with all its columns, for each document that `similar_groups` keeps.
+
+    Texts are shuffled only if rows repeat or the list of documents to drop is too large to broadcast.
+    """
+    groups = _groups(docs, words, threshold, tree_size)
+    verdicts = summarise(groups, ["document"], rows="count(*)", kept="bool_or(document = leader)")
+    surplus = materialize(verdicts.where("rows > 1 OR NOT kept"))
+    rows = docs.select(F.struct("*").alias("row"), document_key())
+    if not surplus.where("rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["document"])
+    return rows.join(broadcast_if_small(surplus.where("NOT kept")), "document", "left_anti").select("row.*")
 
 
 def similar_pairs(
