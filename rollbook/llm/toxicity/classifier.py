@@ -50,22 +50,24 @@ def train(
 ) -> ToxicityModel:
     """Learn from the corpus (doc_id, text) and whatever (doc_id, toxic) `labels` there are, possibly none.
 
-    Lexicons are mined from at most `max_labelled` labelled documents. The label model is fitted to
-    the votes on every document. The classifier learns the posterior labels of about `max_training`
-    documents, from the lexicon hits and from hashed words. Both samples are drawn by hash.
+    Copies of a text count once throughout, so that a much repeated text cannot drown out the others.
+    Lexicons are mined from at most `max_labelled` labelled texts. The label model is fitted to the
+    votes on every text. The classifier learns the posterior labels of about `max_training` texts,
+    from the lexicon hits and from hashed words. Both samples are drawn by the hash of the text.
 
-    A null label, a label of a null id and an id whose labels disagree teach nothing.
+    A null label, a label of a null id and an id whose labels disagree teach nothing. A text has the
+    label that most of its labelled ids have, and none in a tie.
     """
     with scratch_scope(docs.sparkSession):
-        named = labels.where("doc_id IS NOT NULL")
-        agreed = summarise(named, ["doc_id"], toxic="max(toxic = 1)", least="min(toxic = 1)")
-        drawn = agreed.where("toxic = least").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-        known = F.broadcast(materialize(drawn.select("doc_id", "toxic")))
-        texts = across_cores(docs.selectExpr("doc_id", "make_valid_utf8(text) AS text"))
-
-        lexicons = [*seed_lexicons(seed_words), *mine_lexicons(texts.join(known, "doc_id"))]
-        label_model, total = _fit_to_votes(texts.join(known, "doc_id", "left"), lexicons)
-        sample = texts.where(f"pmod(xxhash64(doc_id, length(text)), {max(total, 1)}) < {max_training}")
+        valid = docs.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
+        hashed = valid.withColumn("text_hash", F.xxhash64("text"))
+        known = F.broadcast(materialize(_text_labels(hashed, labels).orderBy("text_hash").limit(max_labelled)))
+        texts = hashed.drop("doc_id")
+
+        examples = materialize(texts.join(known, "text_hash").select("text", "toxic").distinct())
+        lexicons = [*seed_lexicons(seed_words), *mine_lexicons(across_cores(examples))]
+        label_model, total = _fit_to_votes(across_cores(texts).join(known, "text_hash", "left"), lexicons)
+        sample = texts.where(f"pmod(text_hash, {max(total, 1)}) < {max_training}").select("text").distinct()
         return ToxicityModel(lexicons, label_model, *_fit_classifier(sample, lexicons, label_model))
 
 
@@ -87,14 +89,23 @@ def _score(model: ToxicityModel) -> Column:
     return text_function(lambda: model.scores, "double")(F.make_valid_utf8("text"))
 
 
+def _text_labels(hashed: DataFrame, labels: DataFrame) -> DataFrame:
+    """One (text_hash, toxic) per labelled text. Only ids and hashes are shuffled."""
+    named = labels.where("doc_id IS NOT NULL")
+    agreed = summarise(named, ["doc_id"], toxic="max(toxic = 1)", least="min(toxic = 1)").where("toxic = least")
+    labelled = hashed.select("doc_id", "text_hash").distinct().join(agreed, "doc_id")
+    margins = summarise(labelled, ["text_hash"], margin="sum(if(toxic, 1, -1))")
+    return margins.where("margin != 0").selectExpr("text_hash", "margin > 0 AS toxic")
+
+
 def _fit_to_votes(texts: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[LabelModel, int]:
-    """The label model and the number of texts. Only one row per distinct pattern of votes is collected."""
+    """The label model and the number of distinct texts. Only one row per distinct pattern of votes is collected."""
 
     def ballots(slab: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in _vote_matrix(slab, Evidence.of(slab, lexicons))], pa.binary())
 
-    cast = texts.select(text_function(lambda: ballots, "binary")("text").alias("votes"), "toxic")
-    patterns = cast.groupBy("votes", "toxic").count().toArrow()
+    cast = texts.select("text_hash", text_function(lambda: ballots, "binary")("text").alias("votes"), "toxic")
+    patterns = cast.distinct().groupBy("votes", "toxic").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     blank = next(slabs(pa.array([""])))
     voters = list(cast_votes(blank, Evidence.of(blank, lexicons)))

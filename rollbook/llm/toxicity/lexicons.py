@@ -76,11 +76,11 @@ def seed_lexicons(seed_words: Mapping[str, str] = SEED_WORDS) -> list[Lexicon]:
 
 
 def mine_lexicons(examples: DataFrame, max_terms: int = 20_000) -> list[Lexicon]:
-    """One lexicon per kind of term from (text, toxic) examples, which brings in the abuse of any language.
+    """One lexicon per kind of term from distinct (text, toxic) examples, which brings in the abuse of any language.
 
     A term qualifies if it is far likelier in toxic texts, by more than chance would give any of the
     terms tried. Each toxic text then nominates its strongest few among the best `max_terms`. That
-    leaves out the harmless words that merely travel with the many copies of one toxic text.
+    leaves out the harmless words that merely travel with the near copies of one toxic text.
     """
     tallies = examples.mapInArrow(_count_terms, "kind int, term bigint, texts bigint, toxic bigint, clean bigint")
     sums = {name: f"sum({name})" for name in ("texts", "toxic", "clean")}

@@ -65,6 +65,25 @@ def test_abuse_in_an_unknown_language_is_learnt_from_some_labels_among_odd_rows(
     assert flagged(documents(spark, [(1, late_abuse)]), model) == {1}
 
 
+def test_one_long_toxic_text_in_a_third_of_the_rows_teaches_what_one_copy_does(spark):
+    # The abuse is made up for the test. Each of its words also occurs in one clean text.
+    abuse = [f"{start}grønk" for start in "abcdefgh"]
+    quoted = {101 + 6 * place: word for place, word in enumerate(abuse)}
+    rows = [(doc_id, f"{text} {quoted.get(doc_id, '')}") for doc_id, text in corpus(abuse)]
+    rows.append((6000, f"{prose(random.Random(17), 1500)} {'agrønk bgrønk ' * 20}"))
+    copies = [(doc_id, rows[-1][1]) for doc_id in [*range(6006, 7206, 6), *[6000] * 90, *[None] * 10]]
+
+    def trained(rows):
+        labels = spark.createDataFrame([(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows if doc_id], LABELS)
+        return train(documents(spark, rows), labels, max_labelled=500, max_training=500)
+
+    once, flooded = trained(rows), trained(rows + copies)
+    assert flagged(documents(spark, rows), flooded) == {doc_id for doc_id, _ in rows if doc_id % 6 == 0}
+    assert [list(lexicon.terms) for lexicon in flooded.lexicons] == [list(lexicon.terms) for lexicon in once.lexicons]
+    assert np.allclose(flooded.label_model.joint, once.label_model.joint)
+    assert np.allclose(flooded.weights, once.weights, atol=1e-3)
+
+
 def test_no_documents_and_no_abuse(spark):
     nothing, clean = documents(spark, []), documents(spark, odd_documents(50))
     labels = spark.createDataFrame([(4, 0)], LABELS)
