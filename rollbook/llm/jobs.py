@@ -76,12 +76,13 @@ def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of each result."""
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = codec.encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False, packed=True)
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return codec.decode(encoded, vocabulary).select(
         "doc_id",
         F.expr(f"octet_length(ids) div {ID.itemsize} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(codec.packed_ids("offsets"), 256).alias("offsets_sha256"),
     )
 
 

@@ -109,7 +109,8 @@ def test_the_job_digests_what_tiktoken_gives(spark, small_data, library):
     def expected(doc_id, text):
         ids = library.encode_ordinary(text)
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
-        return doc_id, len(ids), *digests
+        starts = [0, *accumulate(map(len, library.decode_tokens_bytes(ids)))][:-1]
+        return doc_id, len(ids), *digests, hashlib.sha256(struct.pack(f"<{len(ids)}I", *starts)).hexdigest()
 
     rows = rows_of(read_table(spark, small_data, "documents"), "doc_id", "text")
     assert rows_of(jobs.bpe_round_trip(spark, small_data)) == [expected(*row) for row in rows]
