@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import summarise
-from rollbook.workspace import materialize, output_folder
+from rollbook.operators.frames import spread, summarise
+from rollbook.workspace import materialize, output_folder, scratch_scope, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _NAMES_PER_FILE = 100_000
 
@@ -18,14 +22,62 @@ _NAMES_PER_FILE = 100_000
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """The `file_path` of every file below `root`, empty and hidden ones included. No file is opened.
 
-    Directories are listed one at a time, and the names go to a scratch table in bounded chunks.
+    Tasks list the directories of one level at a time and write the names to a scratch table. A store
+    that their Arrow library cannot open is walked by the session's Hadoop client, in bounded chunks.
     """
-    names, table = _file_paths(spark, root), output_folder(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    top = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    uri, table = f"{top.getScheme()}://{top.getRawAuthority() or ''}{quote(top.getPath())}", output_folder(spark)
+    with scratch_scope(spark):
+        for names in _listed_levels(spark, uri) if _tasks_reach(spark, uri) else _walked_chunks(spark, root):
+            names.write.mode("append").parquet(table)
+    return spark.read.schema("file_path string").parquet(table)
+
+
+def _tasks_reach(spark: SparkSession, uri: str) -> bool:
+    def probe(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            store, top = FileSystem.from_uri(uri)
+            reached = store.get_file_info(top).type == FileType.Directory
+        except (OSError, pa.ArrowException):
+            reached = False
+        yield pa.record_batch({"reached": [reached]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(probe, "reached boolean").collect()[0].reached
+
+
+def _listed_levels(spark: SparkSession, uri: str) -> Iterator[DataFrame]:
+    def list_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(uri)
+        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            found = store.get_file_info(FileSelector(f"{top.rstrip('/')}/{prefix}"))
+            entries = [entry for entry in found if not _is_checksum(store, entry)]
+            columns = {
+                "file_path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
+                "is_directory": pa.array([entry.type == FileType.Directory for entry in entries], pa.bool_()),
+            }
+            yield from pa.table(columns).to_batches(_NAMES_PER_FILE)
+
+    pending = spark.sql("SELECT '' AS prefix")
+    while not pending.isEmpty():
+        listed = spread(pending, "prefix").mapInArrow(list_directories, "file_path string, is_directory boolean")
+        level = materialize(listed)
+        yield level.where("NOT is_directory").select("file_path")
+        pending = level.where("is_directory").selectExpr("concat(file_path, '/') AS prefix")
+
+
+def _is_checksum(store: FileSystem, entry: FileInfo) -> bool:
+    """Hadoop keeps a `.<name>.crc` beside each local file that it writes, and does not count it as a file."""
+    return store.type_name == "local" and entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
+
+
+def _walked_chunks(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    names = _file_paths(spark, root)
     while True:
         chunk = pa.table({"file_path": pa.array(islice(names, _NAMES_PER_FILE), pa.string())})
-        spark.createDataFrame(chunk).write.mode("append").parquet(table)
+        yield spark.createDataFrame(chunk)
         if len(chunk) < _NAMES_PER_FILE:
-            return spark.read.schema("file_path string").parquet(table)
+            return
 
 
 def _file_paths(spark: SparkSession, root: str) -> Iterator[str]:

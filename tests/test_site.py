@@ -9,6 +9,7 @@ from rollbook.operators.similarity import best_matches, joined_pairs
 from rollbook.operators.skew import GROUP_LIMIT_SETTING
 from rollbook.plans.site import jobs
 from rollbook.session import settings
+from rollbook.sources import folders
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -113,6 +114,26 @@ def test_a_folder_with_empty_and_hidden_files_gives_the_same_catalog_as_the_tabl
     assert rows_of(jobs.report_catalog(spark, "unused", site_dir=str(tmp_path))) == from_table and len(from_table) == 4
 
 
+def test_tasks_list_a_tree_with_the_same_names_as_hadoop(spark, tmp_path, monkeypatch):
+    root = tmp_path / "sité 1%20+#"
+    paths = ["top", "_a/.b/c é%41+.csv", *(f"wide/{number}/x" for number in range(20))]
+    for path in [*paths, ".top.crc"]:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).touch()
+    (root / "empty").mkdir()
+    assert sorted(folders._file_paths(spark, str(root))) == sorted(paths)
+    monkeypatch.setattr(folders, "_file_paths", lambda *_: pytest.fail("The tree was walked outside the tasks"))
+    assert_same_rows(rows_of(folders.list_tree(spark, f"{root}/")), [(path,) for path in paths])
+    assert folders.list_tree(spark, str(root / "empty")).collect() == []
+
+
+def test_a_tree_that_only_hadoop_reaches_is_listed_too(spark, tmp_path):
+    (tmp_path / "rawdata").mkdir()
+    (tmp_path / "rawdata" / "_empty.csv").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./site", tmp_path.as_uri())
+    assert rows_of(folders.list_tree(spark, "viewfs://listed/site")) == [("rawdata/_empty.csv",)]
+
+
 def test_a_repeated_key_does_not_spoil_a_feed(spark, made_up):
     body = '{"entry": [{"title": {"$t": "One"}}, {"x": 1, "x": 2, "title": {"$t": "Two"}}, {"x": 1, "x": 2}]}'
     digest = jobs.feed_digest(spark, made_up(site_files=[{"file_path": "feeds/a", "body": body}]))
