@@ -7,6 +7,7 @@ count the groups first, so evenly spread data gets the plain plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 2**20
+PORTION_SETTING = "spark.rollbook.rowsPerTask"
+DEFAULT_PORTION = 2_000_000
 
 # A rough size of a stored row, and how much smaller a part must be when each of its rows meets many partners.
 _STORED_ROW_BYTES = 32
@@ -43,10 +46,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     takes any join of small tables for huge, and clusters often switch it off, whereupon a join on a
     key with few values, such as the question, piles all facts into a few tasks.
     """
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files that a lookup table is drawn from are small enough to send to every task."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return input_bytes(lookup) <= limit
 
@@ -55,6 +59,19 @@ def _could_burden_a_task(frame: DataFrame, limit: int | None = None) -> bool:
     return input_bytes(frame) > (limit or group_limit(frame.sparkSession)) * _STORED_ROW_BYTES
 
 
+def in_portions(frame: DataFrame, *keys: str, sized_by: DataFrame | None = None, weight: int = 1) -> DataFrame:
+    """Hash rows over as many tasks as keep each task's share, and so its memory, the same at any size of input.
+
+    The rows are counted, or those of `sized_by` if the frame is costly to compute. `weight` tells how
+    many plain rows' worth of memory each takes in the steps that follow. Small files are not counted.
+    """
+    spark, source = frame.sparkSession, frame if sized_by is None else sized_by
+    portion = max(1, int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION))) // weight)
+    if input_bytes(source) <= portion:
+        return frame.repartition(*keys)
+    return frame.repartition(max(math.ceil(source.count() / portion), shuffle_partitions(spark)), *keys)
+
+
 def stored_for_probing(frame: DataFrame) -> DataFrame:
     """Store a frame whose groups are about to be counted, so that its sources are read only once."""
     return materialize(frame) if _could_burden_a_task(frame) else frame
@@ -98,7 +115,7 @@ def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a stored table with few rows per key: by broadcast if its files are small, else by `salted_join`."""
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, spread_by, how)
 

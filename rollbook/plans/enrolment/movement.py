@@ -10,6 +10,9 @@ from rollbook.plans.enrolment.summaries import active, counted
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
+# An enrolment is filed under two years, and each copy is held by several aggregations and a sort.
+_FLOW_WEIGHT = 8
+
 
 def flows(tables: Tables) -> DataFrame:
     """Per year and school, how many students repeated, advanced, moved or departed in the year after.
@@ -17,7 +20,7 @@ def flows(tables: Tables) -> DataFrame:
     Every enrolment is also filed under the year before it. One chain of aggregations then compares
     the two years, where a self-join would pair each of a student's rows with all their others.
     """
-    both_years = counted(tables).selectExpr(
+    both_years = counted(tables, weight=_FLOW_WEIGHT).selectExpr(
         "stuid", "sid", "cohort", "stack(2, bigint(ayid), true, ayid - 1L, false) AS (ayid, is_current)"
     )
     in_class = summarise(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import title_cased, trimmed
 from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small, fits_broadcast, in_portions
 from rollbook.plans.directory.hierarchy import roll_up
 from rollbook.schema import Field, table
 from rollbook.sources.store import replace_partition, write_table
@@ -49,10 +50,19 @@ def active(tables: Tables, year: int | None = None) -> DataFrame:
     return rows.drop("status")
 
 
-def counted(tables: Tables, year: int | None = None) -> DataFrame:
-    """The rows behind the summary: active enrolments whose student, class and school all exist."""
-    classes = cohorts(tables).join(tables.schools, "sid", "left_semi")
-    return active(tables, year).join(pupils(tables), "stuid").join(classes, "clid")
+def counted(tables: Tables, year: int | None = None, weight: int | None = None) -> DataFrame:
+    """The rows behind the summary: active enrolments whose student, class and school all exist.
+
+    With a `weight` (see `in_portions`) they come in portions of whole students, so that later steps
+    per student need no further shuffle.
+    """
+    rows, classes = active(tables, year), cohorts(tables).join(tables.schools, "sid", "left_semi")
+    if weight is None:
+        return rows.join(pupils(tables), "stuid").join(classes, "clid")
+    if not fits_broadcast(classes):
+        rows = in_portions(rows, "clid", sized_by=tables.enrolments)
+    placed = rows.join(broadcast_if_small(classes), "clid")
+    return in_portions(placed, "stuid", sized_by=tables.enrolments, weight=weight).join(pupils(tables), "stuid")
 
 
 def roll(tables: Tables, year: int | None = None) -> DataFrame:
