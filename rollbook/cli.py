@@ -20,6 +20,7 @@ _OPTIONS = {
     "year": {"type": int, "help": "academic year"},
     "assessment": {"type": int, "help": "rebuild only this assessment"},
     "programme": {"type": int, "help": "republish only this programme"},
+    "compression": {"choices": ["none", "gzip"], "help": "of the files; by default gzip beyond 5,000 schools"},
     "decisions": {"help": "Parquet table of moderators' decisions: story_id, slot, verified"},
     "btype": {"type": int, "help": "hierarchy: 1 primary, 2 preschool, 3 high school"},
     "levels": {"nargs": "+", "help": "keep only these levels"},

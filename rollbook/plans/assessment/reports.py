@@ -108,10 +108,10 @@ def assessment_shares(tallies: DataFrame, paths: DataFrame) -> DataFrame:
     return shares(tallies, paths, ["cohort", "assid", "pid"])
 
 
-def with_assessment(rows: DataFrame, assessments: DataFrame) -> DataFrame:
+def with_assessment(rows: DataFrame, assessments: DataFrame, how: str = "inner") -> DataFrame:
     """Add the assessment's name and start date. Rows stay keyed by `assid`, as names repeat."""
     details = assessments.selectExpr("assid", "name AS assessment", "start_date")
-    return rows.join(broadcast_if_small(details), "assid")
+    return rows.join(broadcast_if_small(details), "assid", how)
 
 
 def progress(tallies: DataFrame, paths: DataFrame, assessments: DataFrame) -> DataFrame:

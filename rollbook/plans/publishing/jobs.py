@@ -63,14 +63,16 @@ def assessment_report(
     out_dir: str | None = None,
     summary_dir: str | None = None,
     programme: int | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Publish to `assessment_reports` each programme's baseline, progress and comparisons for every scope.
 
     It works from the participation and band summaries stored in `summary_dir`, or counts afresh. With
     `programme`, only that one's documents are recomputed and replaced. Returns one row per stored percentage.
+    Beyond 5,000 schools the files are gzipped; `compression` fixes the choice at any size.
     """
     tables = Tables(spark, data_dir, summary_dir)
-    return reports.percentages(reports.publish(tables, output_folder(spark, out_dir), programme))
+    return reports.percentages(reports.publish(tables, output_folder(spark, out_dir), programme, compression))
 
 
 def rawdata_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

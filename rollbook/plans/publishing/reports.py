@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import capitalised
-from rollbook.operators.frames import spread, summarise, union_all
+from rollbook.operators.frames import summarise, union_all
+from rollbook.operators.skew import in_portions
 from rollbook.plans.assessment import programmes
 from rollbook.plans.assessment.reports import GENDER, comparisons, with_assessment, with_language
 from rollbook.plans.assessment.results import only_assessments
 from rollbook.plans.assessment.summaries import tallies
-from rollbook.plans.directory.hierarchy import SCOPE, UNIT_DEPTHS, in_scopes, level_at, paths, scopes, with_path
+from rollbook.plans.directory.hierarchy import SCOPE, in_scopes, level_at, paths, scopes, with_path
 from rollbook.sources.store import replace_partition, write_documents
 from rollbook.sources.tables import Tables
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_all
 
 _REPORTS, _FOLDER = "assessment_reports", "programme_id"
 _DOCUMENT = (*SCOPE, "pid")
 _CHART = ("pid", "section", "cohort", "item", "assid")
 
+# The memory that a row takes, in plain rows: a school's tally is copied to four scopes, and a chart holds its bands.
+_TALLY_WEIGHT, _CHART_WEIGHT = 16, 8
+# The plain reports of this many schools take about 200 MB.
+MOST_SCHOOLS_UNCOMPRESSED = 5000
+
 # What a chart of each section shows besides its cohort and its bands.
 _ASSESSMENT = "chart.assid, chart.assessment, chart.start_date"
 _SECTION_FIELDS = {
@@ -40,13 +48,19 @@ _SECTION_ITEMS = {
 }
 
 
-def publish(tables: Tables, out_dir: str, programme: int | None = None) -> DataFrame:
-    """Replace the stored reports, or recompute and replace only one programme's; return all stored documents."""
+def publish(tables: Tables, out_dir: str, programme: int | None = None, compression: str | None = None) -> DataFrame:
+    """Replace the stored reports, or recompute and replace only one programme's; return all stored documents.
+
+    Most of a document is repeated field names, so a large directory's files are gzipped, unless
+    `compression` names another codec or 'none'.
+    """
+    compression = compression or ("gzip" if tables.schools.count() > MOST_SCHOOLS_UNCOMPRESSED else "none")
     if programme is None:
-        return write_documents(documents(tables).withColumn(_FOLDER, F.col("pid")), out_dir, _REPORTS, _FOLDER)
+        filed = documents(tables).withColumn(_FOLDER, F.col("pid"))
+        return write_documents(filed, out_dir, _REPORTS, _FOLDER, compression=compression)
     chosen = only_assessments(tables, tables.assessments.where(F.col("pid") == programme))
     filed = documents(chosen).withColumn(_FOLDER, F.col("pid"))
-    return replace_partition(filed, out_dir, _REPORTS, _FOLDER, programme, "json")
+    return replace_partition(filed, out_dir, _REPORTS, _FOLDER, programme, "json", compression=compression)
 
 
 def documents(tables: Tables) -> DataFrame:
@@ -66,8 +80,10 @@ def documents(tables: Tables) -> DataFrame:
         "'comparison' AS section",
         "compared_level AS item",
     )
-    dated = with_assessment(union_all([progress, compared]), tables.assessments)
-    charts = spread(union_all([own.where("section != 'progress'"), dated]), *SCOPE)
+    gathered = _by_scope(union_all([own, compared.select(*own.columns, "name")]), sized_by=own)
+    charts = with_assessment(gathered, tables.assessments, "left").withColumn(
+        "bands", F.expr("zip_with(bands, hundredths, (band, share) -> struct(band AS band, share / 100 AS pct))")
+    )
     chart = "start_date IS NULL, start_date, cohort, assid, section, item, assessment, name, boys, girls, bands"
     listed = summarise(charts, ["scope_id", "level", "pid"], charts=f"sort_array(collect_list(struct({chart})))")
     sections = (
@@ -88,17 +104,34 @@ def documents(tables: Tables) -> DataFrame:
     )
 
 
+def _by_scope(charts: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Bring each scope's charts together. They travel as terse JSON, which is smaller than a row of many fields."""
+    names = [name for name in charts.columns if name not in SCOPE]
+    details = F.struct(*(F.col(name).alias(letter) for name, letter in zip(names, ascii_lowercase)))
+    packed = charts.select(*SCOPE, F.to_json(details).alias("details"))
+    unpacked = F.from_json("details", charts.select(details).schema[0].dataType)
+    gathered = in_portions(packed, *SCOPE, sized_by=sized_by, weight=_CHART_WEIGHT)
+    return gathered.select(*SCOPE, F.inline(F.array(unpacked))).toDF(*SCOPE, *names)
+
+
 def _charts(tally_rows: DataFrame, school_paths: DataFrame) -> DataFrame:
-    """One row per chart of each scope, with its `bands`.
+    """One row per chart of each scope, with the names of its `bands` and their shares in `hundredths` of a percent.
 
-    Classes are summed away and the units rolled up before a row is copied to its sections. A
-    school's own rows go straight to its document.
+    Classes are summed away first, and so are sex and language outside the baselines. No chart reaches
+    beyond one district, programme and cohort, so a single shuffle of the schools' sums serves all four
+    scopes and all sections.
     """
     group = ["pid", "assid", "baseline", "cohort", "sex", "language", "band"]
-    sums = {"num": "sum(num)", "participants": "sum(participants)"}
-    schools = with_path(materialize(summarise(with_language(tally_rows), ["sid", *group], **sums)), school_paths)
-    units = summarise(in_scopes(schools, UNIT_DEPTHS), [*SCOPE, *group], **sums)
-    scoped = spread(units.unionByName(in_scopes(schools, [4]).select(*units.columns)), *_DOCUMENT)
+    needed = with_language(tally_rows).withColumns(
+        {name: F.when(F.col("baseline"), F.col(name)) for name in ("sex", "language")}
+    )
+    per_school = summarise(needed, ["sid", *group], num="sum(num)", participants="sum(participants)")
+    sums, ancestors = materialize_all(
+        per_school.sortWithinPartitions("sid", *group),
+        school_paths.select("sid", "l1_id", "l2_id", "l3_id", "btype"),
+    )
+    schools = with_path(sums, ancestors)
+    scoped = in_scopes(in_portions(schools, "l1_id", "pid", "cohort", sized_by=sums, weight=_TALLY_WEIGHT))
 
     sections = f"""stack(4, 'progress', '', assid,
                             'baseline', '', NULL,
@@ -107,7 +140,7 @@ def _charts(tally_rows: DataFrame, school_paths: DataFrame) -> DataFrame:
     in_sections = scoped.selectExpr("* EXCEPT (assid)", sections)
     counts = summarise(
         in_sections.where("item IS NOT NULL AND (baseline OR section = 'progress')"),
-        [*SCOPE, *_CHART, "band"],
+        [*SCOPE, *_CHART, "l1_id", "band"],
         students="sum(num)",
         participants="sum(participants)",
         boys="sum(if(sex = 'male', participants, 0))",
@@ -115,16 +148,16 @@ def _charts(tally_rows: DataFrame, school_paths: DataFrame) -> DataFrame:
     )
     charts = summarise(
         counts,
-        ["scope_id", "level", *_CHART],
-        boys="sum(boys)",
-        girls="sum(girls)",
+        ["scope_id", "level", *_CHART, "l1_id"],
+        boys="sum(if(section = 'baseline', boys, NULL))",
+        girls="sum(if(section = 'baseline', girls, NULL))",
         total="sum(participants)",
         counts="sort_array(collect_list(struct(band, students)) FILTER (WHERE band IS NOT NULL))",
     )
-    pct = f"{rounded_quotient('10000 * entry.students', 'total')} / 100"
+    share = rounded_quotient("10000 * entry.students", "total")
     # A baseline chart stays even without bands, since it carries its cohort's boys and girls.
     return charts.where("size(counts) > 0 OR section = 'baseline'").selectExpr(
-        "* EXCEPT (total, counts)", f"transform(counts, entry -> struct(entry.band, {pct} AS pct)) AS bands"
+        "* EXCEPT (l1_id, total, counts)", "counts.band AS bands", f"transform(counts, entry -> {share}) AS hundredths"
     )
 
 

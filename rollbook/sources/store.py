@@ -22,9 +22,11 @@ def write_table(frame: DataFrame, out_dir: str, name: str, partition_by: str | N
     return _replace(frame, f"{out_dir}/{name}", "parquet", partition_by)
 
 
-def write_documents(frame: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_documents(
+    frame: DataFrame, out_dir: str, name: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Replace a set of JSON documents, one line per row of `frame`, and return them as stored."""
-    return _replace(frame, f"{out_dir}/{name}", "json", partition_by)
+    return _replace(frame, f"{out_dir}/{name}", "json", partition_by, **options)
 
 
 def write_csv(frame: DataFrame, out_dir: str, name: str, **folders: str) -> DataFrame:
@@ -48,7 +50,7 @@ def write_csv(frame: DataFrame, out_dir: str, name: str, **folders: str) -> Data
 
 
 def replace_partition(
-    frame: DataFrame, out_dir: str, name: str, column: str, value: int, file_format: str = "parquet"
+    frame: DataFrame, out_dir: str, name: str, column: str, value: int, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Replace one partition of a table or set of documents, leaving the others' files alone; return the whole.
 
@@ -58,14 +60,14 @@ def replace_partition(
     rows = materialize(frame.where(F.col(column) == value))
     if rows.isEmpty():
         # A dynamic overwrite touches only partitions that get rows, which would keep the old ones.
-        rows.drop(column).write.save(f"{path}/{column}={int(value)}", file_format, "overwrite")
+        rows.drop(column).write.save(f"{path}/{column}={int(value)}", file_format, "overwrite", **options)
     else:
-        rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
+        rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic", **options)
     return _read_like(frame, path, file_format)
 
 
-def _replace(frame: DataFrame, path: str, file_format: str, partition_by: str | None) -> DataFrame:
-    frame.write.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
+def _replace(frame: DataFrame, path: str, file_format: str, partition_by: str | None, **options: str) -> DataFrame:
+    frame.write.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static", **options)
     return _read_like(frame, path, file_format)
 
 
