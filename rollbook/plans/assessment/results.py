@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import rounded_quotient
 from rollbook.functions.text import null_if_empty, trimmed
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import broadcast_if_small
+from rollbook.operators.skew import broadcast_if_small, in_portions
 from rollbook.plans.directory.hierarchy import typed_schools
 from rollbook.plans.enrolment.summaries import cohorts, pupils
 from rollbook.sources.tables import Tables
@@ -78,14 +78,14 @@ def results(tables: Tables) -> DataFrame:
     """
     scale = _grade_scale(tables)
     if scale is None:
-        return _totals(answers(tables), grade="min(grade)")
+        return _totals(answers(tables), tables, grade="min(grade)")
     ranked = answers(tables).withColumn("grade", F.array_position(scale, F.col("grade")))
-    return _totals(ranked, grade="int(min(grade))").withColumn("grade", F.element_at(scale, F.col("grade")))
+    return _totals(ranked, tables, grade="int(min(grade))").withColumn("grade", F.element_at(scale, F.col("grade")))
 
 
 def mark_totals(tables: Tables) -> DataFrame:
     """The rows of `results` without their grades."""
-    return _totals(answers(tables))
+    return _totals(answers(tables), tables)
 
 
 def _grade_scale(tables: Tables) -> Column | None:
@@ -97,7 +97,7 @@ def _grade_scale(tables: Tables) -> Column | None:
     return F.array(*map(F.lit, grades)).cast("array<string>")
 
 
-def _totals(given: DataFrame, **further: str) -> DataFrame:
+def _totals(given: DataFrame, tables: Tables, **further: str) -> DataFrame:
     """Aggregate answers per student and assessment.
 
     A student's answers lie scattered, so combining them before the shuffle would save nothing, and
@@ -105,7 +105,7 @@ def _totals(given: DataFrame, **further: str) -> DataFrame:
     therefore serves this aggregation, any further one per student, and the join to `students`.
     """
     return summarise(
-        given.repartition("stuid"),
+        in_portions(given, "stuid", sized_by=tables.evaluations),
         ["stuid", "assid"],
         **further,
         answered="count(mark)",
