@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import summarise, union_all
-from rollbook.operators.skew import broadcast_if_small
+from rollbook.operators.skew import broadcast_if_small, fits_broadcast, in_portions
 from rollbook.workspace import materialize
 
 
@@ -71,9 +71,28 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that the keys of a stored frame had before a batch. Only those rows are shuffled."""
-        key = f"struct({', '.join(self.keys)}) AS _key"
-        keys = broadcast_if_small(wanted.selectExpr(key))
-        return self._latest(self.versions(before).selectExpr("*", key).join(keys, "_key", "left_semi").drop("_key"))
+        return self._latest(self._with_keys_of(wanted, self.versions(before)))
+
+    def merged(self, arrived: DataFrame, before: int, **measures: str) -> DataFrame:
+        """Look up the keys of a stored frame, and aggregate its rows with the row that each key had before a batch.
+
+        That row's values are kept in the struct `earlier`, null for a new key. One shuffle serves the
+        lookup and the aggregation, and if few rows arrived, only their keys' versions take part in it.
+        """
+        versions = self.versions(before)
+        if fits_broadcast(arrived):
+            rows = union_all([self._with_keys_of(arrived, versions), arrived]).repartition(*self.keys)
+        else:
+            rows = in_portions(union_all([versions, arrived]), *self.keys)
+        dated = rows.selectExpr("*", f"max(batch) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest")
+        totals = summarise(
+            dated.where(f"batch IS NULL OR (batch = _newest AND ({self.exists_if}))"),
+            self.keys,
+            **measures,
+            earlier=f"first(struct({', '.join(measures)})) FILTER (WHERE batch IS NOT NULL)",
+            _arrived="bool_or(batch IS NULL)",
+        )
+        return totals.where("_arrived").drop("_arrived")
 
     def versions(self, before: int) -> DataFrame:
         """Every version of every row from the last snapshot before a batch on."""
@@ -97,7 +116,12 @@ class KeyedTable:
         """Upsert the keys in `increments`, adding their rows' numbers to what was stored before this batch."""
         sums = {name: f"sum({name})" for name in increments.columns if name not in self.keys}
         changes = materialize(summarise(increments, self.keys, **sums))
-        self.upsert(summarise(union_all([self.lookup(changes, batch), changes]), self.keys, **sums), batch)
+        self.upsert(self.merged(changes, batch, **sums).drop("earlier"), batch)
+
+    def _with_keys_of(self, wanted: DataFrame, versions: DataFrame) -> DataFrame:
+        key = f"struct({', '.join(self.keys)}) AS _key"
+        keys = broadcast_if_small(wanted.selectExpr(key))
+        return versions.selectExpr("*", key).join(keys, "_key", "left_semi").drop("_key")
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot and the changes since, found by stepping back, so older batches are not even listed."""

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import summarise, union_all
-from rollbook.operators.skew import broadcast_if_small
+from rollbook.operators.skew import broadcast_if_small, fits_broadcast, in_portions
 from rollbook.plans.assessment.results import BAND, SEAT_KEY, answers, class_seats, with_programme
 from rollbook.schema import EVALUATIONS
 from rollbook.sources.batches import KeyedTable
@@ -41,11 +40,22 @@ class BandCounts(UpsertJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         usable = answers(self.tables.replacing(evaluations=rows)).where("grade IS NOT NULL OR mark IS NOT NULL")
-        arrived = materialize(summarise(usable.selectExpr("*", "bigint(mark * 100) AS marks"), _SHEET, **_TOTALS))
-        before = materialize(self.sheets.lookup(arrived, batch))
-        after = summarise(union_all([before, arrived]), _SHEET, **_TOTALS)
-
-        moving = union_all([before.selectExpr("*", "-1L AS students"), after.selectExpr("*", "1L AS students")])
-        banded = with_programme(moving, self.tables).selectExpr("*", f"{BAND} AS band").where("band IS NOT NULL")
-        moves = self._seats.join(broadcast_if_small(banded), SEAT_KEY).select(*self.keys, "students")
+        arrived = materialize(usable.selectExpr(*_SHEET, "grade", "bigint(mark * 100) AS marks", "attainable"))
+        changed = materialize(self.sheets.merged(arrived, batch, **_TOTALS))
+        after, moves = changed.drop("earlier"), self._moves(changed)
         side_by_side(self.tables.spark, lambda: self.sheets.upsert(after, batch), lambda: self.table.add(moves, batch))
+
+    def _moves(self, changed: DataFrame) -> DataFrame:
+        """For each seat of a student whose band has changed: -1 for the band they left, and 1 for the one they join."""
+        sheet = (*SEAT_KEY, "assid")
+        moving = (
+            with_programme(changed, self.tables)
+            .selectExpr(*sheet, f"{BAND} AS new_band", "kind", "earlier")
+            .select(*sheet, "new_band", "kind", "earlier.*")
+            .selectExpr(*sheet, "new_band", f"{BAND} AS old_band")
+            .where("old_band IS DISTINCT FROM new_band")
+        )
+        seats = self._seats if fits_broadcast(moving) else in_portions(self._seats, *SEAT_KEY)
+        steps = "stack(2, old_band, -1L, new_band, 1L) AS (band, students)"
+        moves = seats.join(broadcast_if_small(moving), SEAT_KEY).selectExpr("sid", "assid", steps)
+        return moves.where("band IS NOT NULL")
