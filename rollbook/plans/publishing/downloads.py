@@ -5,25 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import null_if_empty, trimmed
-from rollbook.operators.skew import broadcast_if_small
-from rollbook.plans.assessment.results import in_classes, with_programme
+from rollbook.operators.frames import summarise
+from rollbook.operators.skew import broadcast_if_small, fits_broadcast, in_portions
+from rollbook.plans.assessment.results import SEAT_KEY, in_classes, with_programme
 from rollbook.plans.directory.hierarchy import chains
+from rollbook.session import settings
+from rollbook.sources.store import by_folder, write_csv
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
 FOLDERS = {"programme": "pid", "in_district": "coalesce(string(district_id), 'none')"}
 
+# Packed answers grow about tenfold when a task unpacks them and sorts them into its files.
+_SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
+
+def export(tables: Tables, out_dir: str) -> DataFrame:
+    """Replace the CSV files of all programmes and districts, and return their rows."""
+    rows = answer_rows(tables)
+    with settings(tables.spark, _SMALL_PARTITIONS):
+        return write_csv(rows, out_dir, "rawdata", gathered=True, **FOLDERS)
+
 
 def answer_rows(tables: Tables) -> DataFrame:
     """Each evaluation as stored, once per class through which its student takes part, with the school and district.
 
-    Of the child it gives only the record's id, the sex and the mother tongue.
+    Of the child it gives only the record's id, the sex and the mother tongue. The rows come gathered by
+    `FOLDERS`. They travel there as one row per student, programme and class, and without the names of
+    school and district if those can be broadcast.
     """
-    evaluations = tables.evaluations.withColumn("grade", null_if_empty(trimmed("grade")))
-    asked = evaluations.join(broadcast_if_small(tables.questions.select("qid", "assid")), "qid")
     districts = chains(tables.boundaries).selectExpr("l3_id AS bid", "l1_id AS district_id", "l1_name AS district")
     schools = tables.schools.selectExpr("sid", "bid", "name AS school")
-    schools = schools.join(broadcast_if_small(districts), "bid", "left")
-    placed = in_classes(with_programme(asked, tables), tables).join(broadcast_if_small(materialize(schools)), "sid")
+    schools = materialize(schools.join(broadcast_if_small(districts), "bid", "left").drop("bid"))
+    sheets = in_classes(_answer_sheets(tables), tables)
+    if fits_broadcast(schools):
+        routes = summarise(schools, ["sid"], district_id="min(district_id)")
+        gathered = by_folder(sheets.join(broadcast_if_small(routes), "sid"), **FOLDERS)
+        placed = gathered.drop("district_id").join(broadcast_if_small(schools), "sid")
+    else:
+        placed = by_folder(in_portions(sheets, "sid", sized_by=tables.evaluations).join(schools, "sid"), **FOLDERS)
     keys = ("qid", "stuid", "clid", "pid", "assid", "district_id", "district", "sid", "school")
-    return placed.selectExpr(*keys, "cohort", "sex", "mt", "double(mark) AS mark", "grade")
+    lines = placed.selectExpr("*", "inline(answers)")
+    return lines.selectExpr(*keys, "cohort", "sex", "mt", "double(mark) AS mark", "grade")
+
+
+def _answer_sheets(tables: Tables) -> DataFrame:
+    """One row per student and programme with the distinct `answers`, of which there is at most one per question."""
+    evaluations = in_portions(tables.evaluations, "stuid").withColumn("grade", null_if_empty(trimmed("grade")))
+    asked = evaluations.join(broadcast_if_small(tables.questions.select("qid", "assid")), "qid")
+    answers = "sort_array(collect_set(struct(qid, assid, mark, grade)))"
+    return summarise(with_programme(asked, tables), [*SEAT_KEY, "pid"], answers=answers)

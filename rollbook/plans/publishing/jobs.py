@@ -77,8 +77,7 @@ def assessment_report(
 
 def rawdata_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write to `rawdata` the answers behind the reports, as CSV per programme and district, with no child's name."""
-    rows = downloads.answer_rows(Tables(spark, data_dir))
-    return write_csv(rows, output_folder(spark, out_dir), "rawdata", **downloads.FOLDERS)
+    return downloads.export(Tables(spark, data_dir), output_folder(spark, out_dir))
 
 
 def site_publish(

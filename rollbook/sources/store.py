@@ -29,10 +29,20 @@ def write_documents(
     return _replace(frame, f"{out_dir}/{name}", "json", partition_by, **options)
 
 
-def write_csv(frame: DataFrame, out_dir: str, name: str, **folders: str) -> DataFrame:
+def by_folder(frame: DataFrame, **folders: str) -> DataFrame:
+    """Bring together the rows of each folder, named by SQL expressions; a large folder is split over many tasks."""
+    return _with_folders(frame, folders).hint("rebalance", *folders).drop(*folders)
+
+
+def _with_folders(frame: DataFrame, folders: dict[str, str]) -> DataFrame:
+    return frame.withColumns({folder: F.expr(sql) for folder, sql in folders.items()})
+
+
+def write_csv(frame: DataFrame, out_dir: str, name: str, gathered: bool = False, **folders: str) -> DataFrame:
     """Replace a set of CSV files with a header line, in folders named after SQL expressions; return the stored rows.
 
     Text is kept exactly. A null is written as nothing, and an empty text as a pair of quotes.
+    Rows that were `gathered` with `by_folder` are not shuffled again.
     """
     path = f"{out_dir}/{name}"
     dialect = {
@@ -42,7 +52,7 @@ def write_csv(frame: DataFrame, out_dir: str, name: str, **folders: str) -> Data
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    divided = frame.withColumns({folder: F.expr(sql) for folder, sql in folders.items()}).hint("rebalance", *folders)
+    divided = _with_folders(frame if gathered else by_folder(frame, **folders), folders)
     divided.write.save(path, "csv", "overwrite", list(folders), partitionOverwriteMode="static", **dialect)
     # Spark's reader keeps the two apart only if its spelling of null is not the empty text.
     reader = frame.sparkSession.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **dialect)
